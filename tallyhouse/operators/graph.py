@@ -1,0 +1,268 @@
+"""Graph algorithms over a frame of links with the columns ``src`` and ``dst``.
+
+The iterative ones write their state to the shared checkpoint folder as they go, so plans stay
+short and a lost executor costs one step. No node's neighbours are ever gathered in one place.
+"""
+
+from __future__ import annotations
+
+import math
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.sets import union_all
+from tallyhouse.operators.skew import (
+    LANE,
+    HotKeys,
+    group_limit,
+    in_every_lane,
+    salted_join,
+    shuffle_width,
+)
+from tallyhouse.sources.literal import literal_rows
+from tallyhouse.sources.scratch import ScratchScope, materialize, materialize_counted
+
+_ITERATIONS_PER_CHECKPOINT = 5
+_MAX_BROADCAST_NODES = 1_000_000
+_HOPS_BEFORE_SHORTCUTS = 16
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """A ``component`` label for every ``node`` that is linked to another, ignoring direction.
+
+    This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
+    analysis", 2020): each node merges into its neighbour of lowest hash, and the merged graph is
+    contracted again. The graph shrinks by a constant factor per step, whatever its shape, so even
+    one long chain takes a logarithmic number of steps.
+    """
+    with ScratchScope(links.sparkSession) as scratch:
+        links, link_count = materialize_counted(_undirected(links))
+        merges = []
+        while link_count:
+            leaders = materialize(_leaders(links, seed=len(merges)))
+            # A leader of many nodes has as many links, so these also cover the way back.
+            hubs = HotKeys.find(_ends(links), ["node"], 2 * link_count)
+            merges.append((leaders, hubs))
+            for end in ("src", "dst"):
+                merged = salted_join(links, leaders.toDF(end, "leader"), [end], "inner", hot=hubs)
+                links = merged.drop(end).withColumnRenamed("leader", end)
+            links, link_count = materialize_counted(_undirected(links))
+
+        labels = links.selectExpr("src AS node", "dst AS component").limit(0)
+        for leaders, hubs in reversed(merges):
+            labelled = salted_join(leaders, labels.toDF("leader", "label"), ["leader"], hot=hubs)
+            labels = labelled.selectExpr("node", "coalesce(label, leader) AS component")
+        return scratch.keep(labels)
+
+
+def page_rank(links: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
+    """The ``score`` of every ``node``, for distinct links that have a ``weight``.
+
+    Nodes without outgoing links hand their score to all nodes. Instead of summing it in a job of
+    its own at every iteration, a *pool* node (the null key) carries that sum: its links give it
+    exactly what those nodes receive. An iteration is then one join and one aggregation, against
+    links that stay partitioned in the cache.
+    """
+    spark = links.sparkSession
+    with ScratchScope(spark) as scratch:
+        links, link_count = materialize_counted(links)
+        if link_count == 0:
+            return literal_rows(spark, [], "node bigint, score double")
+        outgoing = links.selectExpr("stack(2, src, weight, dst, NULL) AS (node, weight)")
+        nodes, sink_count = materialize_counted(
+            outgoing.groupBy("node").agg(
+                F.sum("weight").alias("sent"), F.count("weight").alias("fan_out")
+            ),
+            F.expr("fan_out = 0"),
+        )
+        node_count = nodes.count()
+        pool = literal_rows(
+            spark, [(None, node_count, sink_count)], "node bigint, fan_out bigint, stands_for bigint"
+        )
+        members = union_all([nodes.withColumn("stands_for", F.lit(1)), pool]).withColumn(
+            "lanes", F.expr(f"int(least(fan_out div {group_limit(spark)} + 1, {shuffle_width(spark)}))")
+        )
+        width = min(math.ceil(link_count / group_limit(spark)), shuffle_width(spark))
+        shares = materialize(_shares(links, link_count, members, node_count))
+        shares = shares.repartition(width, "src", "from_pool", LANE).persist()
+        try:
+            scores = members.selectExpr("node", "lanes", f"stands_for / {node_count} AS score")
+            for iteration in range(iterations):
+                if iteration and iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+                    scores = materialize(scores)
+                scores = _pass_on(scores, shares, damping)
+            return scratch.keep(scores.dropna(subset="node").select("node", "score"))
+        finally:
+            shares.unpersist()
+
+
+def directed_triangles(links: DataFrame, within: str) -> DataFrame:
+    """Every cycle ``a`` to ``b`` to ``c`` to ``a`` among links that agree on column ``within``.
+
+    Links are distinct, join different nodes and have a ``weight``, which is summed per cycle.
+    ``a`` is the cycle's smallest node.
+
+    A cycle is opened only at its node of lowest degree (Suri and Vassilvitskii, "Counting
+    triangles and the curse of the last reducer", 2011). A hub therefore never has its neighbours
+    paired, and a node among m links has at most about the square root of 2m to pair.
+    """
+    links, link_count = materialize_counted(links)
+    ends = _ends(links, within)
+    hubs = HotKeys.find(ends, [within, "node"], 2 * link_count)
+    degrees = ends.groupBy(within, "node").count()
+    ranked = links
+    for end in ("src", "dst"):
+        degree = degrees.toDF(within, end, f"{end}_degree")
+        ranked = salted_join(ranked, degree, [within, end], "inner", hot=hubs)
+    ranked = materialize(
+        ranked.selectExpr(*links.columns, "(src_degree, src) < (dst_degree, dst) AS rises")
+    )
+    leaving = ranked.where("rises").selectExpr(within, "src AS low", "dst AS src", "weight AS first")
+    entering = ranked.where("NOT rises").selectExpr(within, "dst AS low", "src AS dst", "weight AS last")
+    rotation = """CASE least(low, src, dst)
+        WHEN low THEN struct(low AS a, src AS b, dst AS c)
+        WHEN src THEN struct(src AS a, dst AS b, low AS c)
+        ELSE struct(dst AS a, low AS b, src AS c)
+    END AS cycle"""
+    open_cycles = leaving.join(entering, [within, "low"])
+    return (
+        salted_join(open_cycles, links, [within, "src", "dst"], "inner")
+        .selectExpr(within, rotation, "first + weight + last AS weight")
+        .select(within, "cycle.*", "weight")
+    )
+
+
+def earliest_arrivals(links: DataFrame, sources: DataFrame) -> DataFrame:
+    """The first ``day`` on which each ``node`` can be reached from ``sources``.
+
+    A link has a ``day`` and can be taken on it if its start was reached by then; any number of
+    links can be taken on one day. Each step follows only the links of nodes that have just
+    improved. If the search runs long, pointer jumping adds shortcuts that double in length with
+    every step. They are real paths, so they change the number of steps and not the result.
+    """
+    with ScratchScope(links.sparkSession) as scratch:
+        links, link_count = materialize_counted(
+            links.selectExpr("src", "day AS leaves", "dst", "day AS arrives")
+        )
+        reached, improved_count = materialize_counted(
+            sources.groupBy("node").agg(F.min("day").alias("day"), F.lit(True).alias("improved"))
+        )
+        shortcuts, shortcut_count = links.limit(0), 0
+        for hop in count(1):
+            if improved_count == 0:
+                break
+            frontier = reached.where("improved").selectExpr("node AS src", "day")
+            if improved_count <= _MAX_BROADCAST_NODES:
+                tried = links.join(F.broadcast(frontier), "src")
+            else:
+                tried = salted_join(links, frontier, ["src"], "inner")
+            if hop == _HOPS_BEFORE_SHORTCUTS:
+                shortcuts, shortcut_count = materialize_counted(_entries(links, link_count, reached))
+            if shortcut_count:
+                shortcuts, shortcut_count = materialize_counted(_doubled(shortcuts, shortcut_count))
+                starts = reached.selectExpr("node AS src", "day")
+                tried = tried.unionByName(_on_source(shortcuts, shortcut_count, starts))
+            reached, improved_count = materialize_counted(_relaxed(reached, tried), F.col("improved"))
+        return scratch.keep(reached.select("node", "day"))
+
+
+def _undirected(links: DataFrame) -> DataFrame:
+    ordered = links.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+    return ordered.where("src != dst").distinct()
+
+
+def _ends(links: DataFrame, *carried: str) -> DataFrame:
+    return links.selectExpr(*carried, "stack(2, src, dst) AS node")
+
+
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    lower = F.expr(f"IF(xxhash64({seed}, src) < xxhash64({seed}, dst), src, dst)")
+    candidates = _ends(links.withColumn("candidate", lower), "candidate")
+    leader = F.expr(f"min_by(candidate, xxhash64({seed}, candidate)) AS leader")
+    return candidates.groupBy("node").agg(leader)
+
+
+def _on_source(links: DataFrame, link_count: int, per_source: DataFrame) -> DataFrame:
+    hubs = HotKeys.find(links, ["src"], link_count)
+    return salted_join(links, per_source, ["src"], "inner", hot=hubs)
+
+
+def _shares(links: DataFrame, link_count: int, members: DataFrame, node_count: int) -> DataFrame:
+    """Each link's ``share`` of its source's score, including the links to and from the pool.
+
+    The links of a source with many are dealt into lanes, so no task holds all of them.
+    """
+    hubs = HotKeys.find(_ends(links), ["node"], 2 * link_count)
+    senders = members.selectExpr("node AS src", "sent", "lanes AS src_lanes")
+    receivers = members.selectExpr("node AS dst", "lanes", "fan_out = 0 AS is_sink")
+    known = salted_join(links, senders, ["src"], "inner", hot=hubs)
+    known = salted_join(known, receivers, ["dst"], "inner", hot=hubs)
+    spark = links.sparkSession
+    pool_lanes = min(node_count // group_limit(spark) + 1, shuffle_width(spark))
+    between_nodes = known.selectExpr(
+        "src",
+        "false AS from_pool",
+        f"int(pmod(xxhash64(dst), src_lanes)) AS {LANE}",
+        "weight / sent AS share",
+        "is_sink",
+        f"stack(2, dst, lanes, NULL, {pool_lanes}) AS (node, lanes)",
+    )
+    from_pool = members.selectExpr(
+        "0L AS src",
+        "true AS from_pool",
+        f"int(pmod(xxhash64(node), {pool_lanes})) AS {LANE}",
+        f"stands_for / {node_count} AS share",
+        "node",
+        "lanes",
+    )
+    return between_nodes.where("node IS NOT NULL OR is_sink").drop("is_sink").unionByName(from_pool)
+
+
+def _pass_on(scores: DataFrame, shares: DataFrame, damping: float) -> DataFrame:
+    # The pool also hands out the random jump, as it links to every node in equal shares.
+    sent = in_every_lane(scores, F.col("lanes")).selectExpr(
+        "coalesce(node, 0) AS src",
+        "node IS NULL AS from_pool",
+        LANE,
+        f"{damping}D * score + IF(node IS NULL, 1 - {damping}D, 0) AS amount",
+    )
+    return (
+        shares.join(sent.hint("shuffle_hash"), ["src", "from_pool", LANE])
+        .groupBy("node", "lanes")
+        .agg(F.expr("sum(amount * share) AS score"))
+    )
+
+
+def _entries(links: DataFrame, link_count: int, reached: DataFrame) -> DataFrame:
+    """For each node, the earliest of the incoming links that could still improve it."""
+    hubs = HotKeys.find(links, ["dst"], link_count)
+    return (
+        salted_join(links, reached.selectExpr("node AS dst", "day"), ["dst"], hot=hubs)
+        .where("day IS NULL OR arrives < day")
+        .groupBy("dst")
+        .agg(F.min(F.struct("arrives", "src", "leaves")).alias("entry"))
+        .select("dst", "entry.*")
+    )
+
+
+def _doubled(shortcuts: DataFrame, shortcut_count: int) -> DataFrame:
+    """Put before each shortcut the one that leads to its start, where that arrives in time."""
+    before = shortcuts.selectExpr(
+        "dst AS src", "src AS origin", "leaves AS origin_leaves", "arrives AS ready"
+    )
+    return (
+        _on_source(shortcuts, shortcut_count, before)
+        .where("ready <= leaves AND origin != dst")
+        .selectExpr("origin AS src", "origin_leaves AS leaves", "dst", "arrives")
+    )
+
+
+def _relaxed(reached: DataFrame, tried: DataFrame) -> DataFrame:
+    offers = tried.where("day <= leaves").selectExpr("dst AS node", "arrives AS day")
+    return (
+        union_all([reached.selectExpr("node", "day", "day AS known"), offers])
+        .groupBy("node")
+        .agg(F.min("day").alias("day"), F.expr("min(day) IS DISTINCT FROM min(known) AS improved"))
+    )
