@@ -1,4 +1,4 @@
-"""Controls on postings and rates: doubles, reversals, unbalanced legs, spikes and rate gaps."""
+"""Controls on postings and rates: doubles, unbalanced legs, spikes and rate gaps."""
 
 from __future__ import annotations
 
@@ -12,7 +12,6 @@ from tallyhouse.functions.money import to_money, to_roubles, total
 from tallyhouse.ledger.accounts import account_timeline, with_leg_versions, with_version
 from tallyhouse.ledger.rates import last_known_rates, rates_in_force, with_known_rate
 from tallyhouse.ledger.turnover import leg_accounts
-from tallyhouse.operators.skew import explode_range
 from tallyhouse.tables import POSTINGS
 
 
@@ -78,48 +77,6 @@ def delivery_diff(stored: DataFrame, delivered: DataFrame, period: Period) -> Da
     )
 
 
-def match_reversals(postings: DataFrame) -> DataFrame:
-    """Pair the n-th posting of each direction between the same accounts and amounts, by date.
-
-    Single postings are never ranked. Each direction is counted per day, which says at which pair
-    number a day begins. Between two such beginnings all pairs share both dates, so the windows
-    see at most two rows per calendar day and the pairs are spelled out only at the end.
-    """
-    group = ["account_a", "account_b", "amount_a", "amount_b"]
-    debits_a = "debet_account_rk < credit_account_rk"
-    daily = (
-        postings.dropna(subset=["credit_amount", "debet_amount"])
-        .where("debet_account_rk != credit_account_rk")
-        .selectExpr(
-            "least(debet_account_rk, credit_account_rk) AS account_a",
-            "greatest(debet_account_rk, credit_account_rk) AS account_b",
-            f"IF({debits_a}, debet_amount, credit_amount) AS amount_a",
-            f"IF({debits_a}, credit_amount, debet_amount) AS amount_b",
-            f"{debits_a} AS debits_a",
-            "oper_date",
-        )
-        .groupBy(*group, "debits_a", "oper_date")
-        .count()
-    )
-    whole = Window.partitionBy(*group)
-    by_date = Window.partitionBy(*group, "debits_a").orderBy("oper_date")
-    by_number = whole.orderBy("first_no")
-    directions = {"a_debited_on": "debits_a", "b_debited_on": "NOT debits_a"}
-    sizes = [F.sum(F.expr(f"IF({this}, count, 0)")).over(whole) for this in directions.values()]
-    dates = {
-        name: F.max(F.expr(f"IF({this}, oper_date, NULL)")).over(by_number)
-        for name, this in directions.items()
-    }
-    runs = (
-        daily.withColumn("pairs", F.least(*sizes))
-        .where("pairs > 0")
-        .withColumn("first_no", F.sum("count").over(by_date) - F.col("count") + 1)
-        .withColumns({**dates, "last_no": F.least(F.lead("first_no").over(by_number) - 1, "pairs")})
-        .select(*group, *dates, "first_no", "last_no")
-    )
-    return explode_range(runs, "first_no", "last_no", "pair_no").select(*group, "pair_no", *dates)
-
-
 def turnover_spikes(
     postings: DataFrame, lookback_days: int = 28, min_history_days: int = 5, factor: int = 5
 ) -> DataFrame:

@@ -42,25 +42,20 @@ def decode(raw: Column, encoding: str) -> Column:
 
 
 def split_fields(line: Column, separator: str) -> Column:
-    """Split a line into fields that still have their quotes; null if the quoting is broken."""
+    """Split a line into its fields and take off their quoting; null if the quoting is broken."""
     mark = re.escape(separator)
     # Possessive repeats keep the matcher's stack flat, however long a field is.
     field = f'(?:"(?:[^"]++|"")*+"|(?!")[^{mark}]*+)'
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f"({field}){mark}"))
+    found = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f"({field}){mark}"))
     return F.when(~line.contains(_QUOTE), F.split(line, mark)).when(
-        line.rlike(rf"\A{field}(?:{mark}{field})*+\z"), quoted_fields
+        line.rlike(rf"\A{field}(?:{mark}{field})*+\z"), F.transform(found, _unquoted)
     )
 
 
-def field_text(field: Column) -> Column:
-    """A field without its quoting. An empty field is null, quoted or not."""
+def _unquoted(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
-    unquoted = F.replace(inner, F.lit(_QUOTE * 2), F.lit(_QUOTE))
-    return (
-        F.when(field.isin("", _QUOTE * 2), None)
-        .when(field.startswith(_QUOTE), unquoted)
-        .otherwise(field)
-    )
+    unescaped = F.replace(inner, F.lit(_QUOTE * 2), F.lit(_QUOTE))
+    return F.when(field.startswith(_QUOTE), unescaped).otherwise(field)
 
 
 def parse_date(text: Column) -> Column:

@@ -30,8 +30,7 @@ def build_trial_balance(warehouse: Warehouse, report_date: date) -> int:
         accounts, chart = warehouse.read(ACCOUNTS), warehouse.read(CHART)
         balances, turnover = warehouse.read(BALANCES), warehouse.read(TURNOVER)
         has_other_days = bool(warehouse.slices(TURNOVER) - set(map(str, period)))
-        other_turnover = turnover.where(~period.holds("on_date")) if has_other_days else None
-        rows = trial_balance(accounts, balances, turnover, chart, period, other_turnover)
+        rows = trial_balance(accounts, balances, turnover, chart, period, has_other_days)
         row_count = warehouse.replace_slices(REPORT, rows, [period.last])
 
         coverage = ledger_coverage(accounts, chart).first()

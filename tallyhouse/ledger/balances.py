@@ -62,6 +62,27 @@ def net_debits(turnover: DataFrame, days: Days) -> DataFrame:
     )
 
 
+def day_weights(accounts: DataFrame, day: date) -> DataFrame:
+    """Per account and type, the ``weight`` of a debit on a day: its sign times the versions."""
+    valid = typed_versions(accounts.where(VERSION.on(day)))
+    return valid.groupBy("account_rk", "char_type").agg(F.expr("int(sum(debit_sign)) AS weight"))
+
+
+def day_movements(turnover: DataFrame, day: date) -> DataFrame:
+    """Each account's ``net_debits`` of a day, summed over its turnover rows."""
+    sums = [total(movement).alias(movement) for movement in _MOVEMENT_OF.values()]
+    return net_debits(turnover, Days([day])).groupBy("account_rk").agg(*sums)
+
+
+def previous_balances(balances: DataFrame, day: date) -> DataFrame:
+    """The distinct balances of the calendar day before, each with its number of ``copies``."""
+    return (
+        balances.where(Days([day - ONE_DAY]).holds("on_date"))
+        .groupBy("account_rk", *_MOVEMENT_OF)
+        .agg(F.expr("int(count(*)) AS copies"))
+    )
+
+
 def next_day_balances(
     accounts: DataFrame, balances: DataFrame, turnover: DataFrame, day: date
 ) -> DataFrame:
@@ -70,29 +91,15 @@ def next_day_balances(
     An account gets a row per type that it has that day and per distinct previous balance. The
     movement counts once for each valid version of the type and each copy of that balance.
     """
-    versions = (
-        typed_versions(accounts.where(VERSION.on(day)))
-        .groupBy("account_rk", "debit_sign")
-        .agg(F.expr("int(sum(debit_sign)) AS weight"))
-    )
-    previous = (
-        balances.where(Days([day - ONE_DAY]).holds("on_date"))
-        .groupBy("account_rk", *_MOVEMENT_OF)
-        .agg(F.expr("int(count(*)) AS copies"))
-    )
-    moved = (
-        net_debits(turnover, Days([day]))
-        .groupBy("account_rk")
-        .agg(*(total(movement).alias(movement) for movement in _MOVEMENT_OF.values()))
-    )
     times = F.expr("weight * coalesce(copies, 1)")
     closing = [
         to_money(or_zero(balance) + or_zero(movement) * times).alias(balance)
         for balance, movement in _MOVEMENT_OF.items()
     ]
     return (
-        versions.join(previous, "account_rk", "left")
-        .join(moved, "account_rk", "left")
+        day_weights(accounts, day)
+        .join(previous_balances(balances, day), "account_rk", "left")
+        .join(day_movements(turnover, day), "account_rk", "left")
         .select(day_literal(day).alias("on_date"), "account_rk", *closing)
     )
 

@@ -44,4 +44,5 @@ class Books:
         return prefix_totals(self.accounts, self.report_balances, self.turnover, self.period)
 
     def trial_balance(self, chart: DataFrame) -> DataFrame:
-        return trial_balance(self.accounts, self.report_balances, self.turnover, chart, self.period)
+        marts = self.report_balances, self.turnover
+        return trial_balance(self.accounts, *marts, chart, self.period, has_other_days=False)

@@ -74,22 +74,32 @@ def prefix_totals(
     )
 
 
+def posted_within_or_never(versions: DataFrame, turnover: DataFrame, period: Period) -> DataFrame:
+    """The versions whose account has turnover in the period, or has none at all."""
+    only_outside = (
+        turnover.join(versions, "account_rk", "semi")
+        .groupBy("account_rk")
+        .agg(F.bool_or(period.holds("on_date")).alias("is_within"))
+        .where("NOT is_within")
+    )
+    return versions.join(only_outside, "account_rk", "anti")
+
+
 def without_idle_prefixes(
-    totals: DataFrame, accounts: DataFrame, other_turnover: DataFrame, period: Period
+    totals: DataFrame, accounts: DataFrame, turnover: DataFrame, period: Period
 ) -> DataFrame:
     """Drop the prefixes whose accounts all have turnover, but only outside the period.
 
-    ``other_turnover`` can be years of the mart. It is read only if some prefix has no turnover in
-    the period, and then just to look up that prefix's accounts.
+    ``turnover`` can be years of the mart. It is read only if some prefix has none in the period,
+    and then just to look up that prefix's accounts.
     """
     totals, idle_count = materialize_counted(totals, F.expr("NOT has_turnover"))
     if idle_count == 0:
         return totals
-    idle_prefixes = totals.where("NOT has_turnover")
-    idle = materialize(covering_versions(accounts, period).join(idle_prefixes, "prefix", "semi"))
-    posted = other_turnover.select("account_rk").join(idle, "account_rk", "semi").distinct()
-    never_posted = idle.join(posted, "account_rk", "anti")
-    return totals.where("has_turnover").unionByName(idle_prefixes.join(never_posted, "prefix", "semi"))
+    idle = totals.where("NOT has_turnover")
+    versions = materialize(covering_versions(accounts, period).join(idle, "prefix", "semi"))
+    kept = idle.join(posted_within_or_never(versions, turnover, period), "prefix", "semi")
+    return totals.where("has_turnover").unionByName(kept)
 
 
 def trial_balance(
@@ -98,16 +108,16 @@ def trial_balance(
     turnover: DataFrame,
     chart: DataFrame,
     period: Period,
-    other_turnover: DataFrame | None = None,
+    has_other_days: bool = True,
 ) -> DataFrame:
     """The report's rows: one per prefix and version of its ledger account, whatever its dates.
 
-    Prefixes that the chart does not list are left out. Pass the mart's rows from outside the period
-    as ``other_turnover`` to apply ``without_idle_prefixes``.
+    Prefixes that the chart does not list are left out, and so are idle ones. If ``turnover`` is
+    known to lie within the period, none can be idle, and ``has_other_days=False`` saves the search.
     """
     totals = prefix_totals(accounts, balances, turnover, period)
-    if other_turnover is not None:
-        totals = without_idle_prefixes(totals, accounts, other_turnover, period)
+    if has_other_days:
+        totals = without_idle_prefixes(totals, accounts, turnover, period)
     labels = {
         "from_date": day_literal(period.first),
         "to_date": day_literal(period.last),

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.scratch import ScratchScope
+
 _CATEGORY_SLOTS = 1 << 13
 # The ridge penalty, counted in rows: it steadies a small training set and fades on a large one.
 _PENALTY_ROWS = 3.0
@@ -68,5 +70,10 @@ def with_score(
         maxIter=40,
         tol=1e-4,
     )
-    scored = regression.fit(encoded.where(trains)).transform(encoded)
+    # A fitted model holds on to its session, which cannot be sent to tasks once it has observed
+    # metrics. A saved and loaded model holds only its coefficients.
+    with ScratchScope(rows.sparkSession) as scratch:
+        folder = scratch.new_folder()
+        regression.fit(encoded.where(trains)).save(folder)
+        scored = LogisticRegressionModel.load(folder).transform(encoded)
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("score"))

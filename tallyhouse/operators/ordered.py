@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import HotKeys
+from tallyhouse.operators.skew import HotKeys, shuffle_width
 from tallyhouse.sources.scratch import materialize
 
 _CHUNK = "_chunk"
@@ -61,7 +61,8 @@ def with_running_totals(
         return running(ordinary, keys)
     chunks = heavy.groupBy(*keys, _CHUNK).agg(*(F.sum(totals[name]).alias(name) for name in totals))
     carried = {f"_before_{name}": summed(name, name, _window(keys, [_CHUNK]), -1) for name in totals}
-    completed = _carry(running(heavy, [*keys, _CHUNK]), chunks, keys, carried).withColumns(
+    within = running(_by_chunk(heavy), [*keys, _CHUNK])
+    completed = _carry(within, chunks, keys, carried).withColumns(
         {name: F.expr(f"{name} + _before_{name}").cast(types[name]) for name in totals}
     )
     return running(ordinary, keys).unionByName(completed.drop(_CHUNK, *carried))
@@ -79,8 +80,9 @@ def _with_neighbour(
     chunks = heavy.groupBy(*keys, _CHUNK).agg(at_edge(value, position).alias("_edge"))
     carried = {"_across": F.lead("_edge", offset).over(_window(keys, [_CHUNK]))}
     # The struct tells a neighbour whose value is null from no neighbour in the chunk.
-    within = F.lead(F.struct(value), offset).over(_window([*keys, _CHUNK], order))
-    completed = _carry(heavy.withColumn("_within", within), chunks, keys, carried).withColumn(
+    neighbour = F.lead(F.struct(value), offset).over(_window([*keys, _CHUNK], order))
+    within = _by_chunk(heavy).withColumn("_within", neighbour)
+    completed = _carry(within, chunks, keys, carried).withColumn(
         name, F.expr(f"IF(_within IS NULL, _across, _within.{value})")
     )
     return result.unionByName(completed.drop(_CHUNK, "_within", "_across"))
@@ -110,6 +112,11 @@ def _split(
     return rows.where(~hot.holds(keys)), materialize(chunked)
 
 
+def _by_chunk(heavy: DataFrame) -> DataFrame:
+    """A task per chunk. Hashing would give some tasks several chunks and others none."""
+    return heavy.repartitionById(shuffle_width(heavy.sparkSession), _CHUNK)
+
+
 def _carry(
     heavy: DataFrame, chunks: DataFrame, keys: Sequence[str], carried: Mapping[str, Column]
 ) -> DataFrame:

@@ -16,13 +16,11 @@ from tallyhouse.plans.defaults import MID_MONTH, MONTH, OPENING_DAY, QUARTER
 from tallyhouse.plans.inputs import open_books, unpack_delivery
 from tallyhouse.sources.dataset import Sandbox, read_table, read_tables
 from tallyhouse.sources.extracts import POSTING_EXTRACT
-from tallyhouse.sources.jdbc import Database
+from tallyhouse.sources.jdbc import JDBC_URL_SETTING, Database
 from tallyhouse.sources.run_log import RunLog, read_log
 from tallyhouse.sources.scratch import ScratchScope, materialize
 from tallyhouse.tables import ACCOUNTS, ARRIVED_POSTINGS, BALANCES, POSTINGS, RATES, TURNOVER
 
-JDBC_URL_SETTING = "spark.tallyhouse.jdbcUrl"
-
 
 def account_turnover(spark: SparkSession, data_dir: str, day: date = MID_MONTH) -> DataFrame:
     """The turnover mart after one business day is written to it."""
@@ -101,7 +99,7 @@ def late_posting_restatement(spark: SparkSession, data_dir: str, period: Period
     with Sandbox(spark, data_dir) as warehouse:
         warehouse.assume(POSTINGS, postings.where(~is_late))
         job.fill_daily_marts(warehouse, period)
-        before = materialize(warehouse.read(BALANCES))
+        before = materialize(warehouse.read(BALANCES).where(period.holds("on_date")))
 
         warehouse.assume(POSTINGS, postings)
         late_days = Days.found_in(postings.where(is_late), "oper_date")

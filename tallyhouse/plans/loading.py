@@ -10,7 +10,7 @@ from tallyhouse.functions.dates import Period
 from tallyhouse.jobs import loading
 from tallyhouse.operators.sets import union_all
 from tallyhouse.plans.defaults import MONTH
-from tallyhouse.plans.inputs import open_delivery, unpack_delivery
+from tallyhouse.plans.inputs import judged_lines, open_delivery, unpack_delivery
 from tallyhouse.sources import extracts
 from tallyhouse.sources.dataset import Sandbox, read_table
 from tallyhouse.sources.extracts import Extract
@@ -86,8 +86,7 @@ def extract_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posting_delivery_diff(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """The postings in which the redelivered file differs from the stored table."""
-    extract = extracts.POSTING_EXTRACT
-    delivered = open_delivery(spark, data_dir, extract).judged(extract).good()
+    delivered = judged_lines(spark, data_dir, extracts.POSTING_EXTRACT).good()
     return delivery_diff(read_table(spark, data_dir, POSTINGS), delivered, period)
 
 

@@ -11,7 +11,8 @@ from tallyhouse.tables import Field, Table
 _NUMBER = r"[+-]?\d+(\.\d+)?"
 
 
-def _decoded(encoding: str) -> str:
+def decoded(encoding: str) -> str:
+    """``raw_line`` as text, or null if it is not valid in the encoding."""
     if encoding == "utf-8":
         return "try(decode(raw_line))"
     page = [bytes([byte]).decode(encoding, errors="replace") for byte in range(256)]
@@ -67,7 +68,7 @@ def judged(extract: Extract) -> str:
     faults = " ".join(f"WHEN {test} THEN ['{why}', '{column}']" for why, column, test in checks)
     return f"""
 split_{name} AS (
-    SELECT line_no, octet_length(raw_line) > 0 AS filled, {_decoded(extract.encoding)} AS line,
+    SELECT line_no, octet_length(raw_line) > 0 AS filled, {decoded(extract.encoding)} AS line,
            CASE WHEN regexp_full_match(line || '{mark}', '(?:{field}{mark})*') THEN list_transform(
                regexp_extract_all(line || '{mark}', '{field}{mark}', 1),
                lambda f: if(f ^@ '"', replace(f[2:-2], '""', '"'), f)

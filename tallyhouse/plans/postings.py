@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import controls, statements
+from tallyhouse.analytics.reversals import match_reversals
 from tallyhouse.functions.dates import Period
 from tallyhouse.ledger.turnover import point_in_time_turnover
 from tallyhouse.plans.defaults import OPENING_DAY, QUARTER
@@ -26,7 +27,7 @@ def duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings matched one to one with the postings that reverse them, oldest first."""
-    return controls.match_reversals(read_table(spark, data_dir, POSTINGS))
+    return match_reversals(read_table(spark, data_dir, POSTINGS))
 
 
 def turnover_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

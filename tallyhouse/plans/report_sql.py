@@ -85,6 +85,7 @@ WHERE account_rk NOT IN (SELECT account_rk FROM listed)
 """
 
 REPORT_RESTATEMENT = f"""
+WITH {LOADED_DETAIL_LAYER}
 SELECT coalesce(o.ledger_account, n.ledger_account)::VARCHAR AS ledger_account,
        CASE WHEN o.ledger_account IS NULL THEN 'added'
             WHEN n.ledger_account IS NULL THEN 'removed' ELSE 'changed' END AS change,

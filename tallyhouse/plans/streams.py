@@ -69,18 +69,18 @@ def stream_late_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which a customer account was debited ten times or more."""
     stored = _replay_postings(spark, data_dir, alerts.alert_on_velocity, alerts.VELOCITY_ALERTS)
-    return stored.drop("alert_date")
+    return stored.drop("alert_month")
 
 
 def stream_reversal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings that an opposite posting mirrored within 24 hours."""
     stored = _replay_postings(spark, data_dir, alerts.alert_on_reversals, alerts.REVERSAL_ALERTS)
-    return stored.drop("alert_date")
+    return stored.drop("alert_month")
 
 
 def _replay_postings(spark: SparkSession, data_dir: str, job: _Job, target: Table) -> DataFrame:
     postings = read_table(spark, data_dir, ARRIVED_POSTINGS)
-    deliveries = in_batches(postings, F.unix_seconds(alerts.arrival_instant()), REPLAY_BATCHES)
+    deliveries = in_batches(postings, F.unix_date(F.to_date("arrived_at")), REPLAY_BATCHES)
     return _replayed(spark, data_dir, deliveries, ARRIVED_POSTINGS, job, target)
 
 

@@ -20,6 +20,11 @@ def _path(data_dir: str, table: Table) -> str:
     return f"{data_dir.rstrip('/')}/{table.name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
+    """Whether a dataset holds the table."""
+    return path_exists(spark, _path(data_dir, table))
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read one table of a dataset with its declared schema."""
     return spark.read.schema(table.schema).parquet(_path(data_dir, table))
@@ -60,7 +65,7 @@ class Sandbox(Warehouse):
             rows, _ = self._assumed[table]
         elif table in self._written:
             rows = self.spark.read.schema(table.schema).parquet(self.location(table))
-        elif self._in_dataset(table):
+        elif has_table(self.spark, self._data_dir, table):
             rows = read_table(self.spark, self._data_dir, table)
         else:
             rows = literal_rows(self.spark, [], table.schema)
@@ -70,13 +75,10 @@ class Sandbox(Warehouse):
         return self._assumed[table][1] if table in self._assumed else super().slices(table)
 
     def append(self, table: Table, rows: DataFrame) -> int:
-        if table not in self._written and self._in_dataset(table):
+        if table not in self._written and has_table(self.spark, self._data_dir, table):
             self.replace(table, self.read(table))
         return super().append(table, rows)
 
-    def _in_dataset(self, table: Table) -> bool:
-        return path_exists(self.spark, _path(self._data_dir, table))
-
     def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> tuple[int, set[str]]:
         if table in self._assumed:
             raise ValueError(f"{table.name} is assumed and cannot be written")

@@ -102,32 +102,40 @@ class Layout:
         """The table's columns that this delivery does not carry."""
         return [column for column in self.extract.table.columns if column not in self._names]
 
+    def split(self, lines: DataFrame) -> DataFrame:
+        """Add each column's cleaned text as ``<column>_text``, and whether the line ``fits``."""
+        extract = self.extract
+        field_count, expected = F.size("_fields"), len(self._names)
+        fits = field_count == expected if extract.by_name else field_count >= expected
+        texts = {f"{column.name}_text": self._cleaned(column) for column in extract.table.fields}
+        return (
+            lines.withColumn("_line", text.decode(F.col("raw_line"), extract.encoding))
+            .withColumn("_fields", text.split_fields(F.col("_line"), extract.separator))
+            .withColumns({"fits": fits.eqNullSafe(True), **texts})
+            .drop("_line", "_fields")
+        )
+
     def judge(self, lines: DataFrame) -> DataFrame:
         """Type and check the ``raw_line`` of each row, without a shuffle; also on a stream.
 
         Adds the table's columns, ``reason`` and ``column_name``. The last two are null for a good
         line, and so is ``raw_line``, because only the quarantine needs the original bytes.
         """
-        fields = self.extract.table.fields
-        field_count, expected = F.size("_fields"), len(self._names)
-        fits = field_count == expected if self.extract.by_name else field_count >= expected
-        line = text.decode(F.col("raw_line"), self.extract.encoding)
+        table = self.extract.table
         # Filters do not pass a generator. Pushed down, each would repeat the parsing many times.
-        verdict = F.struct(*self.extract.table.columns, "_fault.reason", "_fault.column_name")
+        verdict = F.inline(F.array(F.struct(*table.columns, "_fault.reason", "_fault.column_name")))
         return (
-            lines.withColumn("_line", line)
-            .withColumn("_fields", text.split_fields(F.col("_line"), self.extract.separator))
-            .withColumns({"_fits": fits, **{f"_{f.name}": self._cleaned(f) for f in fields}})
-            .withColumns({f.name: self._typed(f) for f in fields})
-            .withColumn("_fault", _first_fault(fields))
-            .select(*lines.columns, F.inline(F.array(verdict)))
+            self.split(lines)
+            .withColumns({column.name: self._typed(column) for column in table.fields})
+            .withColumn("_fault", _first_fault(table.fields))
+            .select(*lines.columns, verdict)
             .withColumn("raw_line", F.expr("IF(reason IS NULL, NULL, raw_line)"))
         )
 
     def _cleaned(self, column: Field) -> Column:
         if column.name not in self._names:
             return F.lit(None).cast("string")
-        value = text.field_text(F.get("_fields", self._names.index(column.name)))
+        value = F.expr(f"nullif(get(_fields, {self._names.index(column.name)}), '')")
         if self.extract.junk:
             value = text.replace_junk(value, self.extract.junk, NO_VALUE)
         if column.name in self.extract.defaults:
@@ -135,7 +143,7 @@ class Layout:
         return value
 
     def _typed(self, column: Field) -> Column:
-        value = F.col(f"_{column.name}")
+        value = F.col(f"{column.name}_text")
         if column.name in self.extract.numeric_codes:
             return text.normalize_code(value)
         return text.parse_value(value, column.type)
@@ -143,18 +151,16 @@ class Layout:
 
 def _first_fault(fields: tuple[Field, ...]) -> Column:
     checks = [
-        *(("type", f.name, f"_{f.name} IS NOT NULL AND {f.name} IS NULL") for f in fields),
+        *(("type", f.name, f"{f.name}_text IS NOT NULL AND {f.name} IS NULL") for f in fields),
         *(("missing", f.name, f"{f.name} IS NULL") for f in fields if f.required),
         *(("length", f.name, f"length({f.name}) > {f.max_length}") for f in fields if f.max_length),
     ]
-
-    def verdict(reason: str, column_name: str | None) -> Column:
-        return F.struct(F.lit(reason).alias("reason"), F.lit(column_name).alias("column_name"))
-
-    fault = F.when(F.expr("_fits IS NOT TRUE"), verdict("fields", None))
-    for reason, column_name, condition in checks:
-        fault = fault.when(F.expr(condition), verdict(reason, column_name))
-    return fault
+    faults = " ".join(
+        f"WHEN {test} THEN struct('{reason}' AS reason, '{name}' AS column_name)"
+        for reason, name, test in checks
+    )
+    misfit = "WHEN NOT fits THEN struct('fields' AS reason, NULL AS column_name)"
+    return F.expr(f"CASE {misfit} {faults} END")
 
 
 @dataclass(frozen=True)

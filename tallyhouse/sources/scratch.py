@@ -43,6 +43,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path made absolute, with its file system's scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can read."""
     file_system, location = _locate(spark, path)
@@ -56,7 +62,7 @@ class ScratchScope:
     """
 
     def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
+        self.spark = spark
         self._folders: list[str] = []
 
     def __enter__(self) -> ScratchScope:
@@ -67,14 +73,14 @@ class ScratchScope:
     def __exit__(self, *_error: object) -> None:
         _open_scope.set(self._enclosing)
         for folder in self._folders:
-            file_system, location = _locate(self._spark, folder)
+            file_system, location = _locate(self.spark, folder)
             file_system.delete(location, True)
 
-    def write(self, rows: DataFrame) -> DataFrame:
-        """Materialize rows until this scope ends."""
-        folder = new_folder(self._spark, "table")
+    def new_folder(self) -> str:
+        """An unused path that lasts until this scope ends."""
+        folder = new_folder(self.spark, "table")
         self._folders.append(folder)
-        return _write_and_read(self._spark, rows, folder)
+        return folder
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Materialize a result that has to outlive this scope."""
@@ -94,11 +100,7 @@ def materialize_counted(rows: DataFrame, counted: Column | None = None) -> tuple
 
 
 def _materialize_in(scope: ScratchScope | None, rows: DataFrame) -> DataFrame:
-    if scope:
-        return scope.write(rows)
-    return _write_and_read(rows.sparkSession, rows, new_folder(rows.sparkSession, "table"))
-
-
-def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    spark = scope.spark if scope else rows.sparkSession
+    folder = scope.new_folder() if scope else new_folder(spark, "table")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

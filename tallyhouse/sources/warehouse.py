@@ -15,7 +15,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import path_exists
+from tallyhouse.sources.scratch import path_exists, qualified
 from tallyhouse.tables import Table
 
 _EDITION = "edition"
@@ -36,7 +36,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, namespace_prefix: str = "") -> None:
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = qualified(spark, root)
         self._namespace_prefix = namespace_prefix
         self._created: set[Table] = set()
         self._catalog_lock = threading.Lock()

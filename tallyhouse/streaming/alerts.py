@@ -1,15 +1,18 @@
 """Alerts on a stream of postings that comes in order of ``arrived_at``.
 
-Watermarks keep the state to the last hours of the stream. ``disorder`` says how far the source may
-stray from arrival order; rows that stray further are past the watermark and raise no alert.
+Both jobs remember only the last hours of the stream. ``disorder`` says how far the source may stray
+from arrival order between batches; a row that strays further can miss its alert.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.analytics.reversals import quick_reversals
 from tallyhouse.functions.dates import Days
 from tallyhouse.functions.money import MONEY, total
 from tallyhouse.ledger.accounts import customer_accounts
@@ -25,105 +28,91 @@ VELOCITY_ALERTS = Table(
         Field("window_start", "timestamp_ntz"),
         Field("postings", "bigint"),
         Field("debet_amount", MONEY),
-        Field("alert_date", "date"),
+        Field("alert_month", "date"),
     ),
     key=("account_rk", "window_start"),
-    sliced_by="alert_date",
+    sliced_by="alert_month",
 )
 
-REVERSAL_ALERTS = Table(
+RECENT_POSTINGS = Table(
     "dm",
-    "live_reversal_alert",
+    "live_recent_posting",
     (
         Field("credit_account_rk", "bigint"),
         Field("debet_account_rk", "bigint"),
         *money_fields("credit_amount", "debet_amount"),
         Field("arrived_at", "timestamp_ntz"),
-        Field("reversed_at", "timestamp_ntz"),
-        Field("alert_date", "date"),
     ),
-    sliced_by="alert_date",
 )
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-_MICROS_PER_HOUR = 3_600_000_000
-_LEGS = ["credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount"]
-_SWAPPED_LEGS = ["debet_account_rk", "credit_account_rk", "debet_amount", "credit_amount"]
-
+REVERSAL_ALERTS = RECENT_POSTINGS.extended(
+    Field("reversed_at", "timestamp_ntz"),
+    Field("alert_month", "date"),
+    name="live_reversal_alert",
+    sliced_by="alert_month",
+)
 
-def arrival_instant() -> Column:
-    """``arrived_at`` read as UTC, whatever the session's time zone. Watermarks need an instant."""
-    units = ("YEAR", "MONTH", "DAY", "HOUR", "MINUTE", "SECOND")
-    parts = ", ".join(f"extract({unit} FROM arrived_at)" for unit in units)
-    return F.expr(f"make_timestamp({parts}, 'UTC')")
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_ONE_HOUR = timedelta(hours=1)
 
 
 def alert_on_velocity(
-    postings: DataFrame, warehouse: Warehouse, min_postings: int = 10, disorder: str = "1 hour"
+    postings: DataFrame,
+    warehouse: Warehouse,
+    min_postings: int = 10,
+    disorder: timedelta = _ONE_HOUR,
 ) -> DataStreamWriter:
     """Record in ``VELOCITY_ALERTS`` each hour in which a customer is debited too often.
 
     Hours start every 30 minutes. An alert is written as soon as its count is reached and updated
     while its hour lasts, so it does not wait for later postings to close the window.
     """
+    # A watermark needs an instant, so the wall clock is read as UTC, whatever the session's zone.
+    instant = f"timestamp_micros((arrived_at - {_EPOCH}) div INTERVAL '0.000001' SECOND)"
     busy_hours = (
-        _on_event_time(postings, disorder)
+        postings.dropna(subset="arrived_at")
+        .withColumn("event_time", F.expr(instant))
+        .withWatermark("event_time", f"{disorder.total_seconds():.0f} seconds")
         .groupBy(F.window("event_time", "1 hour", "30 minutes"), "debet_account_rk")
         .agg(F.count("*").alias("postings"), total("debet_amount").alias("debet_amount"))
         .where(f"postings >= {min_postings}")
-        .select(
-            F.col("debet_account_rk").alias("account_rk"),
-            _wall_clock("window.start").alias("window_start"),
+        .selectExpr(
+            "debet_account_rk AS account_rk",
+            f"timestampadd(MICROSECOND, unix_micros(window.start), {_EPOCH}) AS window_start",
             "postings",
             "debet_amount",
         )
-        .withColumn("alert_date", F.to_date("window_start"))
+        .withColumn("alert_month", F.trunc("window_start", "month"))
     )
 
     def store(batch: DataFrame, _batch_no: int) -> None:
         alerts = batch.join(customer_accounts(warehouse.read(ACCOUNTS)), "account_rk", "semi")
-        upsert_days(warehouse, VELOCITY_ALERTS, alerts, Days.found_in(alerts, "alert_date"))
+        upsert_days(warehouse, VELOCITY_ALERTS, alerts, Days.found_in(batch, "alert_month"))
 
     return for_each_batch(busy_hours, warehouse, store, "update")
 
 
 def alert_on_reversals(
-    postings: DataFrame, warehouse: Warehouse, within_hours: int = 24, disorder: str = "1 hour"
+    postings: DataFrame,
+    warehouse: Warehouse,
+    within: timedelta = 24 * _ONE_HOUR,
+    disorder: timedelta = _ONE_HOUR,
 ) -> DataStreamWriter:
     """Record in ``REVERSAL_ALERTS`` each posting that an opposite one mirrors soon after.
 
-    Identical copies are dropped before the stream is joined with itself. The join key also holds
-    a time bucket, so a payment that recurs for months is only compared with its near neighbours.
+    A batch is searched together with ``RECENT_POSTINGS``, the tail of the stream that can still be
+    mirrored. A stream-to-stream join would pass every posting through its state stores, though in
+    a large batch nearly all are too old to matter by its end. The tail moves on only after the
+    alerts are stored, which makes a replay safe.
     """
-    candidates = postings.dropna(subset=_LEGS).where("credit_account_rk != debet_account_rk")
-    distinct = _on_event_time(candidates, disorder).select(*_LEGS, "event_time").distinct()
-    bucket = f"floor(unix_micros(event_time) / {within_hours * _MICROS_PER_HOUR})"
-    originals = distinct.selectExpr("*", f"explode(array({bucket}, {bucket} + 1)) AS bucket")
-    mirrors = distinct.selectExpr(*_SWAPPED_LEGS, "event_time", bucket).toDF(
-        *_LEGS, "mirror_time", "bucket"
-    )
-    soon_after = (
-        f"mirror_time > event_time AND mirror_time <= event_time + INTERVAL {within_hours} HOURS"
-    )
-    alerts = (
-        originals.join(mirrors, [*_LEGS, "bucket"])
-        .where(soon_after)
-        .select(
-            *_LEGS,
-            _wall_clock("event_time").alias("arrived_at"),
-            _wall_clock("mirror_time").alias("reversed_at"),
-        )
-        .withColumn("alert_date", F.to_date("reversed_at"))
-    )
-    return for_each_batch(
-        alerts, warehouse, lambda batch, _: append_unseen(warehouse, REVERSAL_ALERTS, batch)
-    )
-
-
-def _on_event_time(postings: DataFrame, disorder: str) -> DataFrame:
-    timed = postings.dropna(subset="arrived_at").withColumn("event_time", arrival_instant())
-    return timed.withWatermark("event_time", disorder)
 
+    def store(batch: DataFrame, _batch_no: int) -> None:
+        searched = warehouse.read(RECENT_POSTINGS).unionByName(batch)
+        alerts = quick_reversals(searched, within)
+        append_unseen(
+            warehouse, REVERSAL_ALERTS, alerts.withColumn("alert_month", F.trunc("reversed_at", "month"))
+        )
+        cutoff = searched.select(F.max("arrived_at") - (within + disorder)).scalar()
+        warehouse.replace(RECENT_POSTINGS, searched.where(F.col("arrived_at") >= cutoff).distinct())
 
-def _wall_clock(event_time: str) -> Column:
-    return F.expr(f"timestampadd(MICROSECOND, unix_micros({event_time}), {_EPOCH})")
+    return for_each_batch(postings.selectExpr(*RECENT_POSTINGS.columns), warehouse, store)

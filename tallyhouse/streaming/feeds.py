@@ -7,12 +7,23 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.tables import Table
 
 StreamingJob = Callable[[DataFrame], DataStreamWriter]
 
+_STREAM_DEFAULTS = {
+    # State grows with the number of accounts, so it belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No job waits for the watermark to write, so a batch without rows would have nothing to do.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 
 def read_feed(
     spark: SparkSession, table: Table, folder: str, max_bytes_per_batch: int | None = None
@@ -24,9 +35,24 @@ def read_feed(
     return reader.parquet(folder)
 
 
-def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
+def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Start a job, with suitable state settings wherever the session has not chosen its own.
+
+    A query copies the session's settings as it starts, so the session is left as it was.
+    """
+    unset = [name for name in _STREAM_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STREAM_DEFAULTS[name])
+    try:
+        return writer.option("checkpointLocation", checkpoint).start()
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     """Process whatever has arrived since the checkpoint, then stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = start(spark, writer.trigger(availableNow=True), checkpoint)
     try:
         query.awaitTermination()
     finally:
@@ -51,5 +77,6 @@ def replay(deliveries: Iterable[DataFrame], table: Table, job: StreamingJob, fol
     """
     landing = f"{folder}/landing"
     for delivery in deliveries:
+        spark = delivery.sparkSession
         delivery.selectExpr(*table.columns).write.parquet(landing, mode="append")
-        catch_up(job(read_feed(delivery.sparkSession, table, landing)), f"{folder}/checkpoint")
+        catch_up(spark, job(read_feed(spark, table, landing)), f"{folder}/checkpoint")

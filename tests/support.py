@@ -1,17 +1,47 @@
-"""Comparing Spark results with SQL run by DuckDB."""
+"""Building small inputs, and comparing Spark results with SQL run by DuckDB."""
 
 from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterable
+from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.sources.literal import literal_rows
+from tallyhouse.tables import Table
 
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
 
+def typed(table: Table, row: tuple) -> tuple:
+    """A row written with text for dates and plain numbers for amounts, in the table's types."""
+
+    def convert(value: object, kind: str) -> object:
+        if value is not None and kind.startswith("decimal"):
+            return Decimal(str(value))
+        if isinstance(value, str) and kind == "date":
+            return date.fromisoformat(value)
+        if isinstance(value, str) and kind == "timestamp_ntz":
+            return datetime.fromisoformat(value)
+        return value
+
+    return tuple(convert(value, field.type) for value, field in zip(row, table.fields, strict=True))
+
+
+def frame_of(spark: SparkSession, table: Table, rows: Iterable[tuple]) -> DataFrame:
+    return literal_rows(spark, [typed(table, row) for row in rows], table.schema)
+
+
+def bag_of(table: Table, rows: Iterable[tuple]) -> Counter:
+    """Expected rows, to compare with ``rows_of``."""
+    return Counter(typed(table, row) for row in rows)
+
+
 def duck_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection in which each table of a dataset is a view."""
     connection = duckdb.connect()
