@@ -103,10 +103,12 @@ def _split(
     hot = HotKeys.find(rows, keys) if hot is None else hot
     if not hot:
         return rows, None
+    # The count is fixed here: copies compress so well that Spark would merge their chunks again.
+    chunk_count = min(sum(hot.lanes.values()), shuffle_width(rows.sparkSession))
     chunked = (
         rows.where(hot.holds(keys))
         .withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*map(F.asc_nulls_last, [*keys, *order, "_source"]))
+        .repartitionByRange(chunk_count, *map(F.asc_nulls_last, [*keys, *order, "_source"]))
         .select(*rows.columns, F.spark_partition_id().alias(_CHUNK))
     )
     return rows.where(~hot.holds(keys)), materialize(chunked)

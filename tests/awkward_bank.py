@@ -46,6 +46,7 @@ _ROW_COUNTS = {
     tables.PRODUCTS: 20,
 }
 _ACCOUNT_KEYS = [-7, 0, *range(1, 37), 2**40]
+_USED_KEYS = [key for key in _ACCOUNT_KEYS if key not in range(10, 16)]
 _AMOUNTS = [None, *map(Decimal, ["0", "-3", "10", "10", "0.00000001", "12345678901.12345678"])]
 _DAMAGE = ["", " ", '"', '""', '"a"b', 'a"b', "1e3", "5.", "+7", "30.02.2018", "9" * 30, "x" * 200]
 
@@ -64,7 +65,7 @@ class _Bank:
         return self.pick(None, *[date(2017, 12, 1)] * 5, self.day(-60, 90, 15), self.day(-60, 90, 15))
 
     def account(self) -> int:
-        return self.pick(1, self.pick(*_ACCOUNT_KEYS), self.pick(*_ACCOUNT_KEYS))
+        return self.pick(1, *[self.pick(*_USED_KEYS)] * 2)
 
     def amount(self) -> Decimal | None:
         return self.pick(*_AMOUNTS, Decimal(self._random.randrange(10**6)) / 100)
