@@ -11,7 +11,7 @@ from tallyhouse.functions.accounts import currency_class, ledger_number, ledger_
 from tallyhouse.functions.dates import Period, day_literal
 from tallyhouse.ledger.accounts import VERSION
 from tallyhouse.ledger.turnover import IS_CREDIT, IS_DEBIT, leg_accounts
-from tallyhouse.operators.intervals import Validity
+from tallyhouse.operators.intervals import Validity, reach_before
 from tallyhouse.operators.sets import union_all
 from tallyhouse.tables import ACCOUNTS
 
@@ -60,7 +60,8 @@ def version_faults(accounts: DataFrame) -> DataFrame:
     ``to_date`` give the days concerned.
     """
     start, end = VERSION.start, VERSION.end
-    earlier = Window.partitionBy("account_rk").orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("account_rk").orderBy(start)
+    reach = reach_before(F.when(VERSION.covers_a_day(), F.col(end)), in_order)
     fault = f"""CASE
         WHEN {end} < {start}
             THEN struct('inverted' AS issue, {start} AS from_date, {end} AS to_date)
@@ -70,7 +71,7 @@ def version_faults(accounts: DataFrame) -> DataFrame:
             THEN struct('gap' AS issue, reach + 1 AS from_date, {start} - 1 AS to_date)
     END"""
     return (
-        accounts.withColumn("reach", F.max(F.when(VERSION.covers_a_day(), F.col(end))).over(earlier))
+        accounts.withColumn("reach", reach)
         .withColumn("fault", F.expr(fault))
         .where("fault IS NOT NULL")
         .select("account_rk", start, "fault.*")

@@ -62,10 +62,10 @@ def anomaly_scores(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -
 
 def _amount_surprise(bank: dict[str, float]) -> Column:
     """The log density lost against the account's typical size, under a Student's t with 4 df."""
-    sized = max(bank["sized"], 1)
+    prior = _PRIOR_POSTINGS / max(bank["sized"], 1)
     weight = F.expr(f"sized - 1 + {_PRIOR_POSTINGS}")
-    mean = (F.expr("size_sum - size") + _PRIOR_POSTINGS * bank["size_sum"] / sized) / weight
-    square = (F.expr("square_sum - size * size") + _PRIOR_POSTINGS * bank["square_sum"] / sized) / weight
+    mean = (F.expr("size_sum - size") + prior * bank["size_sum"]) / weight
+    square = (F.expr("square_sum - size * size") + prior * bank["square_sum"]) / weight
     variance = F.greatest(square - mean**2, F.lit(0.01))
     return F.coalesce(2.5 * F.log1p((F.col("size") - mean) ** 2 / variance / 4), F.lit(0.0))
 

@@ -12,6 +12,8 @@ from tallyhouse.functions.money import to_money, to_roubles, total
 from tallyhouse.ledger.accounts import account_timeline, with_leg_versions, with_version
 from tallyhouse.ledger.rates import last_known_rates, rates_in_force, with_known_rate
 from tallyhouse.ledger.turnover import leg_accounts
+from tallyhouse.operators.sets import union_all
+from tallyhouse.operators.skew import in_rare_groups
 from tallyhouse.tables import POSTINGS
 
 
@@ -50,7 +52,8 @@ def double_entry_check(
 def duplicate_postings(postings: DataFrame) -> DataFrame:
     """Postings booked more than once. Several ``arrivals`` mean resends rather than copies."""
     return (
-        postings.groupBy(*POSTINGS.columns)
+        in_rare_groups(postings, POSTINGS.columns, having=F.count("*") > 1)
+        .groupBy(*POSTINGS.columns)
         .agg(
             F.count("*").alias("copies"),
             F.count_distinct("arrived_at").alias("arrivals"),
@@ -77,6 +80,36 @@ def delivery_diff(stored: DataFrame, delivered: DataFrame, period: Period) -> Da
     )
 
 
+def turnover_misstatement(booked: DataFrame, point_in_time: DataFrame) -> DataFrame:
+    """Per month and account, where the turnover mart departs from ``point_in_time_turnover``.
+
+    The mart repeats a day for every account version and overlapping rate, and converts at 1 when
+    no rate is in force. Days that have no point-in-time rate cannot be compared and are left out.
+    """
+    both_legs = "credit_amount_rub + debet_amount_rub"
+    stacked = union_all(
+        [
+            booked.selectExpr("account_rk", "on_date", f"{both_legs} AS booked"),
+            point_in_time.selectExpr("account_rk", "on_date", f"{both_legs} AS fair"),
+        ]
+    )
+    return (
+        stacked.groupBy("account_rk", "on_date")
+        .agg(
+            F.expr("count(booked) - 1 AS repeats"),
+            total("booked").alias("booked"),
+            F.max("fair").alias("fair"),
+        )
+        .where("booked != fair")
+        .groupBy(F.trunc("on_date", "month").alias("month_start"), "account_rk")
+        .agg(
+            F.count("*").alias("days"),
+            F.sum("repeats").alias("repeated_rows"),
+            total(F.expr("booked - fair")).alias("overstated_rub"),
+        )
+    )
+
+
 def turnover_spikes(
     postings: DataFrame, lookback_days: int = 28, min_history_days: int = 5, factor: int = 5
 ) -> DataFrame:

@@ -35,10 +35,8 @@ def active_accounts(postings: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> D
             F.hll_sketch_agg("account_rk", _SKETCH_BITS).alias("sketch"),
         )
     )
-    estimates = [
-        F.expr(f"hll_sketch_estimate(hll_union_agg(IF(age < {span}, sketch, NULL))) AS active_{span}d")
-        for span in spans
-    ]
+    unions = {span: F.hll_union_agg(F.expr(f"IF(age < {span}, sketch, NULL)")) for span in spans}
+    estimates = [F.hll_sketch_estimate(unions[span]).alias(f"active_{span}d") for span in spans]
     return (
         daily.withColumn("age", F.explode(F.lit(list(range(max(spans))))))
         .groupBy(F.date_add("oper_date", "age").alias("oper_date"))
@@ -55,7 +53,8 @@ def amount_quantiles(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """
     group = ["ledger_prefix", "currency_code"]
     timeline = account_timeline(accounts, Days.found_in(postings, "oper_date"), *group)
-    debits = with_leg_versions(postings.dropna(subset="debet_amount"), timeline, "debet").selectExpr(
+    with_amount = postings.dropna(subset="debet_amount")
+    debits = with_leg_versions(with_amount, timeline, "debet").selectExpr(
         *(f"debet_{column} AS {column}" for column in group),
         "debet_amount",
         "double(debet_amount) AS amount",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Days, Period
 from tallyhouse.functions.money import total
-from tallyhouse.operators.intervals import Validity
+from tallyhouse.operators.intervals import Validity, reach_before
 from tallyhouse.operators.sets import union_all
 
 _EFFECTIVE = Validity("effective_from_date", "effective_to_date")
@@ -40,9 +40,8 @@ def distinct_holidays(holidays: DataFrame) -> DataFrame:
 
 def deals_in_force(deals: DataFrame, holidays: DataFrame, days: Days) -> DataFrame:
     """One row per ``on_date`` and deal in force, with its terms and ``on_holiday``."""
-    paused = (
-        _PAUSE.per_day(_PAUSE.open_ended(distinct_holidays(holidays)), days)
-        .selectExpr("on_date", "deal_rk", "true AS paused")
+    paused = _PAUSE.per_day(_PAUSE.open_ended(distinct_holidays(holidays)), days).selectExpr(
+        "on_date", "deal_rk", "true AS paused"
     )
     stated = _EFFECTIVE.per_day(_EFFECTIVE.open_ended(deals.dropna(subset="deal_rk")), days).select(
         "on_date", "deal_rk", F.struct(_EFFECTIVE.start, *_TERMS).alias("version")
@@ -106,13 +105,13 @@ def holiday_breaches(deals: DataFrame, holidays: DataFrame) -> DataFrame:
         "overlap": f"earlier_end >= {start}",
     }
     broken = F.array(*(F.when(F.expr(test), breach) for breach, test in rules.items()))
-    earlier = Window.partitionBy("deal_rk").orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("deal_rk").orderBy(start)
     known_deals = deals.groupBy("deal_rk").agg(
         F.count("*").alias("deal_rows"), F.min("deal_start_date").alias("deal_start_date")
     )
     return (
         distinct_holidays(holidays)
-        .withColumn("earlier_end", F.max("ends_on").over(earlier))
+        .withColumn("earlier_end", reach_before(_PAUSE.end, in_order))
         .join(known_deals, "deal_rk", "left")
         .select("deal_rk", start, F.explode(broken).alias("breach"))
         .dropna(subset="breach")
@@ -186,7 +185,7 @@ def source_gaps(deals: DataFrame, holidays: DataFrame, products: DataFrame) -> D
 
 
 def _orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """Per load date and key: the date, ``children``, ``parents`` and ``orphans`` without a parent."""
+    """Per load date and key: the date, ``children``, ``parents`` and parentless ``orphans``."""
     version = [_EFFECTIVE.start, key]
     matched = f"parents > 0 AND {key} IS NOT NULL AND {_EFFECTIVE.start} IS NOT NULL"
     return (
@@ -194,5 +193,6 @@ def _orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
         .unionByName(parents.selectExpr(*version, "false AS is_child"))
         .groupBy(*version)
         .agg(F.expr("count_if(is_child) AS children"), F.expr("count_if(NOT is_child) AS parents"))
-        .selectExpr(_EFFECTIVE.start, "children", "parents", f"IF({matched}, 0, children) AS orphans")
+        .withColumn("orphans", F.expr(f"IF({matched}, 0, children)"))
+        .drop(key)
     )

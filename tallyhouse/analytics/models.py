@@ -32,7 +32,7 @@ def account_segments(postings: DataFrame, segments: int = 8) -> DataFrame:
             F.expr("sum(debits) / sum(legs) AS debit_share"),
         )
     )
-    point = [F.log1p("legs"), F.log1p("mean_amount"), F.log1p("other_accounts"), F.col("debit_share")]
+    point = [*map(F.log1p, ("legs", "mean_amount", "other_accounts")), F.col("debit_share")]
     return with_cluster(materialize(usage), point, segments, "segment")
 
 
@@ -53,7 +53,8 @@ def infer_account_types(postings: DataFrame, accounts: DataFrame, hold_out: int
     )
     # Every account is a counterparty exactly as often as it is on a leg.
     hot = HotKeys.find(leg_accounts(postings), ["account_rk"])
-    observed = salted_join(legs(postings), counterparties, ["other_account_rk"], hot=hot).selectExpr(
+    typed_legs = salted_join(legs(postings), counterparties, ["other_account_rk"], hot=hot)
+    observed = typed_legs.selectExpr(
         "account_rk",
         f"int({IS_DEBIT}) AS debit",
         "abs(double(amount)) AS size",

@@ -16,16 +16,15 @@ from tallyhouse.sources.scratch import materialize
 
 def payments(postings: DataFrame) -> DataFrame:
     """``src``, ``dst`` and ``day`` of each posting between two different accounts."""
-    links = postings.selectExpr("debet_account_rk AS src", "credit_account_rk AS dst", "oper_date AS day")
-    return links.where("src != dst")
+    links = postings.select("debet_account_rk", "credit_account_rk", "oper_date")
+    return links.toDF("src", "dst", "day").where("src != dst")
 
 
 def circular_flows(postings: DataFrame) -> DataFrame:
     """Rings of three accounts that each paid the next on one day, with their number of postings."""
     links = payments(postings).groupBy("day", "src", "dst").agg(F.count("*").alias("weight"))
-    return graph.directed_triangles(links, within="day").selectExpr(
-        "day AS oper_date", "a AS account_a", "b AS account_b", "c AS account_c", "weight AS postings"
-    )
+    rings = graph.directed_triangles(links, within="day")
+    return rings.toDF("oper_date", "account_a", "account_b", "account_c", "postings")
 
 
 def flow_rank(postings: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:

@@ -41,7 +41,7 @@ def constraint_violations(rows: DataFrame, table: Table) -> DataFrame:
     name = f"'{table.name}' AS table_name"
     checks = []
     if rules:
-        counts = ", ".join(f"'{rule}', '{column}', count_if({test})" for rule, column, test in rules)
+        counts = ", ".join(f"'{rule}', '{on}', count_if({test})" for rule, on, test in rules)
         stacked = f"stack({len(rules)}, {counts}) AS (rule, column_name, violations)"
         checks.append(rows.selectExpr(name, stacked))
     if table.key:

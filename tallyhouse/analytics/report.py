@@ -48,7 +48,11 @@ def rollup(listed: DataFrame) -> DataFrame:
 def closing_check(report: DataFrame) -> DataFrame:
     """Whether each report row's opening balance and turnover explain its closing balance."""
     movement = F.expr("turn_deb_total - turn_cre_total") * debit_sign("characteristic")
-    status = "CASE WHEN difference = 0 THEN 'ok' WHEN difference != 0 THEN 'off' ELSE 'unchecked' END"
+    status = """CASE
+        WHEN difference = 0 THEN 'ok'
+        WHEN difference != 0 THEN 'off'
+        ELSE 'unchecked'
+    END"""
     return (
         report.select(
             "ledger_account",
@@ -61,6 +65,31 @@ def closing_check(report: DataFrame) -> DataFrame:
     )
 
 
+def unexplained_accounts(
+    accounts: DataFrame, measures: DataFrame, chart: DataFrame, period: Period
+) -> DataFrame:
+    """The accounts behind the differences that ``closing_check`` finds, from ``account_measures``.
+
+    ``versions`` says how often the report counts the account under that ledger account, and
+    ``other_type`` whether one of those versions has another type than the chart gives the ledger.
+    """
+    typed_ledgers = chart.where(debit_sign("characteristic").isNotNull())
+    ledgers = typed_ledgers.select("ledger_account", "characteristic").distinct()
+    movement = F.expr("turn_deb - turn_cre") * debit_sign("characteristic")
+    return (
+        accounts.where(VERSION.throughout(period))
+        .join(ledgers, ledger_number(ledger_prefix()) == F.col("ledger_account"))
+        .join(measures, "account_rk")
+        .groupBy("ledger_account", "characteristic", "account_rk")
+        .agg(
+            F.count("*").alias("versions"),
+            F.expr("bool_or(char_type != characteristic) AS other_type"),
+            total(F.expr("balance_out - balance_in") - movement).alias("difference"),
+        )
+        .where("difference != 0")
+    )
+
+
 def omitted_accounts(
     postings: DataFrame, snapshot: DataFrame, accounts: DataFrame, chart: DataFrame, period: Period
 ) -> DataFrame:
@@ -91,7 +120,11 @@ def omitted_accounts(
 def restatement(old: DataFrame, new: DataFrame) -> DataFrame:
     """The ledger accounts that differ between two ``listed_totals``, with new less old amounts."""
     both = union_all([old.withColumn("sign", F.lit(-1)), new.withColumn("sign", F.lit(1))])
-    change = "CASE WHEN min(sign) > 0 THEN 'added' WHEN max(sign) < 0 THEN 'removed' ELSE 'changed' END"
+    change = """CASE
+        WHEN min(sign) > 0 THEN 'added'
+        WHEN max(sign) < 0 THEN 'removed'
+        ELSE 'changed'
+    END"""
     deltas = {f"{measure}_delta": f"{measure}_total * sign" for measure in REPORT_MEASURES}
     return (
         both.groupBy(F.col("ledger_account").cast("string").alias("ledger_account"))

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import explode_range, salted_join
+from tallyhouse.operators.skew import explode_range, in_rare_groups, salted_join
 from tallyhouse.sources.scratch import materialize
 
 _GROUP = ["account_a", "account_b", "amount_a", "amount_b"]
@@ -65,11 +65,7 @@ def quick_reversals(postings: DataFrame, within: timedelta) -> DataFrame:
 
 
 def _two_way(postings: DataFrame, moment: str) -> DataFrame:
-    """The postings that may have a reversal, with the legs in order of account key.
-
-    Few have one, so a first pass shuffles only a hash per posting to find the groups that occur in
-    both directions. A hash collision merely lets a one-way group through.
-    """
+    """The postings that may have a reversal, with the legs in order of account key."""
     debits_a = "debet_account_rk < credit_account_rk"
     ordered = (
         postings.dropna(subset=["credit_amount", "debet_amount"])
@@ -82,8 +78,5 @@ def _two_way(postings: DataFrame, moment: str) -> DataFrame:
             f"{debits_a} AS debits_a",
             moment,
         )
-        .withColumn("group_hash", F.xxhash64(*_GROUP))
     )
-    both_ways = F.expr("min(debits_a) != max(debits_a) AS both_ways")
-    found = materialize(ordered.groupBy("group_hash").agg(both_ways).where("both_ways"))
-    return salted_join(ordered, found, ["group_hash"], "semi").drop("group_hash")
+    return in_rare_groups(ordered, _GROUP, having=F.min("debits_a") != F.max("debits_a"))

@@ -112,6 +112,6 @@ def _load(warehouse: Warehouse, file: JudgedFile) -> LoadResult:
 
 def _quarantine(warehouse: Warehouse, file: JudgedFile) -> None:
     if file.lines_rejected:
-        warehouse.replace_slices(QUARANTINE, file.bad(), [file.extract.file_name])
+        warehouse.replace_slices(QUARANTINE, file.bad().hint("rebalance"), [file.extract.file_name])
     else:
         warehouse.clear_slices(QUARANTINE, [file.extract.file_name])

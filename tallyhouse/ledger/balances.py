@@ -150,7 +150,8 @@ def balance_spans(
     openings = balances.where(Days([period.eve]).holds("on_date"))
     if ambiguous is None:
         ambiguous = ambiguous_accounts(accounts, openings)
-    versions = typed_versions(VERSION.clipped(accounts, period)).join(ambiguous, "account_rk", "anti")
+    in_period = typed_versions(VERSION.clipped(accounts, period))
+    versions = in_period.join(ambiguous, "account_rk", "anti")
 
     by_day = Window.partitionBy("account_rk").orderBy("on_date")
     in_run = Window.partitionBy("account_rk", "run").orderBy("on_date")

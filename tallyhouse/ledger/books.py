@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import Period
 from tallyhouse.ledger.balances import balance_spans, daily_balances, opening_balances
-from tallyhouse.ledger.trial_balance import balance_days, prefix_totals, trial_balance
+from tallyhouse.ledger.trial_balance import (
+    account_measures,
+    balance_days,
+    prefix_totals,
+    trial_balance,
+)
 from tallyhouse.ledger.turnover import account_turnover
 
 
@@ -40,6 +45,9 @@ class Books:
         """The balance mart's rows for the period's eve and its last day."""
         return self.openings.unionByName(daily_balances(self.spans, balance_days(self.period)))
 
+    def account_measures(self) -> DataFrame:
+        return account_measures(self.report_balances, self.turnover, self.period)
+
     def prefix_totals(self) -> DataFrame:
         return prefix_totals(self.accounts, self.report_balances, self.turnover, self.period)
 

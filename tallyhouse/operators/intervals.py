@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Days, Period, day_literal
@@ -15,6 +15,11 @@ from tallyhouse.functions.dates import Days, Period, day_literal
 _FEW_DAYS = 64
 
 
+def reach_before(end: Column | str, in_order: WindowSpec) -> Column:
+    """The greatest end among the rows that come before this one."""
+    return F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+
+
 @dataclass(frozen=True)
 class Validity:
     """The two columns that bound a row's validity. A null in either makes it valid on no day."""
@@ -83,7 +88,7 @@ class Validity:
         marked = versions.where(self.covers_a_day()).withColumns(
             {
                 "_until": F.date_sub(F.lead(start).over(in_order), 1),
-                "_reach": F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
+                "_reach": reach_before(end, in_order),
             }
         )
         own = marked.withColumn(end, F.least(end, "_until"))
@@ -92,8 +97,7 @@ class Validity:
             key, f"date_add({end}, 1) AS _from", "least(_reach, _until) AS _to"
         )
         superseded = marked.where(f"{end} > _until").drop("_until", "_reach")
-        newer = Window.partitionBy(key, "_from").orderBy(F.desc(start))
-        taken_until = F.max(end).over(newer.rowsBetween(Window.unboundedPreceding, -1))
+        taken_until = reach_before(end, Window.partitionBy(key, "_from").orderBy(F.desc(start)))
         resumed = (
             holes.join(superseded, key)
             .where(self.on(F.col("_from")))

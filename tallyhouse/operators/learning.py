@@ -37,7 +37,9 @@ def with_cluster(
     if rows.isEmpty():
         return rows.withColumn(name, F.lit(0))
     points = rows.withColumn("_point", standard_scores(rows, features))
-    means = KMeans(featuresCol="_point", predictionCol=name, k=clusters, maxIter=30, tol=0.02, seed=seed)
+    means = KMeans(
+        featuresCol="_point", predictionCol=name, k=clusters, maxIter=30, tol=0.02, seed=seed
+    )
     return means.fit(points).transform(points).drop("_point")
 
 
@@ -62,7 +64,8 @@ def with_score(
             outputCol="_categories",
         )
         assembler = VectorAssembler(inputCols=["_numbers", "_categories"], outputCol="_features")
-        encoded = assembler.transform(hasher.transform(encoded.withColumnRenamed("_features", "_numbers")))
+        hashed = hasher.transform(encoded.withColumnRenamed("_features", "_numbers"))
+        encoded = assembler.transform(hashed)
     regression = LogisticRegression(
         featuresCol="_features",
         regParam=_PENALTY_ROWS / size,

@@ -60,7 +60,8 @@ def with_running_totals(
     if heavy is None:
         return running(ordinary, keys)
     chunks = heavy.groupBy(*keys, _CHUNK).agg(*(F.sum(totals[name]).alias(name) for name in totals))
-    carried = {f"_before_{name}": summed(name, name, _window(keys, [_CHUNK]), -1) for name in totals}
+    across = _window(keys, [_CHUNK])
+    carried = {f"_before_{name}": summed(name, name, across, -1) for name in totals}
     within = running(_by_chunk(heavy), [*keys, _CHUNK])
     completed = _carry(within, chunks, keys, carried).withColumns(
         {name: F.expr(f"{name} + _before_{name}").cast(types[name]) for name in totals}

@@ -35,8 +35,8 @@ def stratified_sample(
     found = sizes.join(candidates.groupBy(stratum).count(), stratum, "left")
     if not found.where("coalesce(count, 0) < _quota").isEmpty():
         candidates = materialize(drawn)
-    places = {"_place": "_one"}
-    ranked = with_running_totals(candidates.selectExpr("*", "1L AS _one"), [stratum], ["_draw"], places)
+    counted = candidates.selectExpr("*", "1L AS _one")
+    ranked = with_running_totals(counted, [stratum], ["_draw"], {"_place": "_one"})
     return ranked.where("_place <= _quota").select(*rows.columns, "stratum_size")
 
 

@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.scratch import materialize
+
 GROUP_LIMIT_SETTING = "spark.tallyhouse.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 50_000
 LANE = "_lane"
@@ -114,7 +116,8 @@ def salted_join(
     matches = F.expr(" AND ".join(f"{key} {equals} {alias}" for key, alias in aliases.items()))
     if condition is not None:
         matches &= condition
-    return facts.join(lookup.withColumnsRenamed(aliases), matches, how).drop(LANE, *aliases.values())
+    joined = facts.join(lookup.withColumnsRenamed(aliases), matches, how)
+    return joined.drop(LANE, *aliases.values())
 
 
 def balanced_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -136,6 +139,18 @@ def balanced_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -
     return ordinary.unionByName(matched).unionByName(unmatched, allowMissingColumns=True)
 
 
+def in_rare_groups(rows: DataFrame, keys: Sequence[str], having: Column) -> DataFrame:
+    """Narrow rows down to the groups for which an aggregate condition holds, when few do.
+
+    The search shuffles one hash per group instead of its wide key. Groups whose hashes collide are
+    judged together, so more rows must never turn ``having`` false, and a few groups that do not
+    qualify may come through.
+    """
+    hashed = rows.withColumn("_group", F.xxhash64(*keys))
+    found = materialize(hashed.groupBy("_group").agg(having.alias("_holds")).where("_holds"))
+    return salted_join(hashed, found, ["_group"], "semi").drop("_group")
+
+
 def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
     """Repeat each row for every integer from column ``first`` to column ``last``, as ``name``.
 

@@ -10,18 +10,24 @@ from tallyhouse.plans.defaults import MONTH, QUARTER
 from tallyhouse.plans.inputs import open_books
 
 
-def daily_ledger_balances(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
+def daily_ledger_balances(
+    spark: SparkSession, data_dir: str, period: Period = QUARTER
+) -> DataFrame:
     """A balance sheet for every day: rouble and foreign balances per ledger prefix."""
     books = open_books(spark, data_dir, period)
     return balances.daily_ledger_balances(books.spans, books.accounts, period)
 
 
-def average_daily_balance(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
+def average_daily_balance(
+    spark: SparkSession, data_dir: str, period: Period = QUARTER
+) -> DataFrame:
     """Each account's monthly average, lowest, highest and last balance, for interest and fees."""
     return balances.monthly_averages(open_books(spark, data_dir, period).spans)
 
 
-def negative_balance_spells(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
+def negative_balance_spells(
+    spark: SparkSession, data_dir: str, period: Period = QUARTER
+) -> DataFrame:
     """Every stretch of days on which an account was overdrawn."""
     return balances.negative_spells(open_books(spark, data_dir, period).spans, period)
 

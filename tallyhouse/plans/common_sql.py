@@ -146,8 +146,8 @@ moved AS (
     FROM turnover GROUP BY ALL
 ),
 covering AS (
-    SELECT from_date, to_date, left(account_number, 5) AS prefix,
-           currency_code IN {ROUBLES} AS is_rouble,
+    SELECT from_date, to_date, a.account_rk, left(account_number, 5) AS prefix,
+           char_type AS own_type, currency_code IN {ROUBLES} AS is_rouble,
            i.rub AS balance_in, turn_deb, turn_cre, o.rub AS balance_out,
            m.account_rk IS NOT NULL OR a.account_rk NOT IN (SELECT account_rk FROM moved) AS shown
     FROM months

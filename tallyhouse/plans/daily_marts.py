@@ -8,9 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics import controls
 from tallyhouse.functions.dates import Days, Period, day_literal
 from tallyhouse.jobs import daily_marts as job
 from tallyhouse.jobs.loading import load_detail_layer
+from tallyhouse.ledger import balances
 from tallyhouse.ledger.turnover import point_in_time_turnover
 from tallyhouse.plans.defaults import MID_MONTH, MONTH, OPENING_DAY, QUARTER
 from tallyhouse.plans.inputs import open_books, unpack_delivery
@@ -91,7 +93,9 @@ def replace_turnover_slice(
         return warehouse.read(TURNOVER)
 
 
-def late_posting_restatement(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
+def late_posting_restatement(
+    spark: SparkSession, data_dir: str, period: Period = MONTH
+) -> DataFrame:
     """The balances that change once the postings that arrived after the period are absorbed."""
     postings = read_table(spark, data_dir, ARRIVED_POSTINGS).where(period.holds("oper_date"))
     is_late = (F.to_date("arrived_at") > day_literal(period.last)).eqNullSafe(True)
@@ -139,3 +143,19 @@ def turnover_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turnover with exactly one row per account and day, at the last known rate."""
     tables = read_tables(spark, data_dir, POSTINGS, ACCOUNTS, RATES)
     return point_in_time_turnover(*tables).drop("ledger_prefix")
+
+
+def turnover_misstatement(
+    spark: SparkSession, data_dir: str, period: Period = QUARTER
+) -> DataFrame:
+    """By how much repeated rows and missing rates distort each account's booked turnover."""
+    books = open_books(spark, data_dir, period)
+    postings = books.postings.where(period.holds("oper_date"))
+    point_in_time = point_in_time_turnover(postings, books.accounts, books.rates)
+    return controls.turnover_misstatement(books.turnover, point_in_time)
+
+
+def ambiguous_accounts(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
+    """The accounts that get no daily balances because they have no single one, and why."""
+    books = open_books(spark, data_dir, period)
+    return balances.ambiguous_accounts(books.accounts, books.openings)

@@ -30,7 +30,8 @@ SELECT DATE '2018-01-01' AS on_date, account_rk,
        (coalesce(o.balance_out, 0)
            + {total(f"{SIGN} * (debet_amount - credit_amount)")})::{MONEY} AS balance_out,
        (coalesce(o.balance_out_rub, 0)
-           + {total(f"{SIGN} * (debet_amount_rub - credit_amount_rub)")})::{MONEY} AS balance_out_rub
+           + {total(f"{SIGN} * (debet_amount_rub - credit_amount_rub)")})::{MONEY}
+           AS balance_out_rub
 FROM md_account_d a LEFT JOIN opening o USING (account_rk) LEFT JOIN turnover USING (account_rk)
 WHERE char_type IN {TYPES} AND {valid_on("DATE '2018-01-01'")}
 GROUP BY account_rk, char_type, o.balance_out, o.balance_out_rub
@@ -69,7 +70,9 @@ SELECT * FROM turnover
 """
 
 LATE_POSTING_RESTATEMENT = f"""
-WITH early_ft_posting_f AS (FROM ft_posting_f WHERE arrived_at IS NULL OR arrived_at < '2018-02-01'),
+WITH early_ft_posting_f AS (
+    FROM ft_posting_f WHERE arrived_at IS NULL OR arrived_at < '2018-02-01'
+),
 early_ft_balance_f AS (FROM ft_balance_f),
 early_md_account_d AS (FROM md_account_d),
 early_md_exchange_rate_d AS (FROM md_exchange_rate_d)
@@ -92,3 +95,18 @@ FROM (
 )
 LEFT JOIN day_versions USING (oper_date, account_rk)
 """
+
+TURNOVER_MISSTATEMENT = f"""
+WITH {turnover("2018-01-01", "2018-03-31")},
+booked AS (
+    SELECT on_date, account_rk, count(*) AS copies, sum(credit_amount_rub + debet_amount_rub) AS rub
+    FROM turnover GROUP BY ALL
+)
+SELECT date_trunc('month', on_date)::DATE AS month_start, account_rk, count(*) AS days,
+       sum(copies - 1)::BIGINT AS repeated_rows,
+       {total("rub - credit_amount_rub - debet_amount_rub")} AS overstated_rub
+FROM booked JOIN ({TURNOVER_POINT_IN_TIME}) USING (on_date, account_rk)
+WHERE rub != credit_amount_rub + debet_amount_rub GROUP BY ALL
+"""
+
+AMBIGUOUS_ACCOUNTS = f"WITH RECURSIVE {marts('2018-01-31')} SELECT * FROM ambiguous"

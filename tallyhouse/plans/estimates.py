@@ -48,7 +48,9 @@ def loan_holiday_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.holiday_propensity(*read_tables(spark, data_dir, DEALS, HOLIDAYS))
 
 
-def ledger_volume_forecast(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
+def ledger_volume_forecast(
+    spark: SparkSession, data_dir: str, period: Period = QUARTER
+) -> DataFrame:
     """Daily postings per ledger account in the period's last month, forecast from those before."""
     horizon = Period.month_of(period.last)
     tables = read_tables(spark, data_dir, POSTINGS, ACCOUNTS)

@@ -80,7 +80,8 @@ def rate_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def to_base_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot in roubles at the rates of its own dates."""
-    return rate_interval_join(spark, data_dir).withColumn("balance_out_rub", to_roubles("balance_out"))
+    rated = rate_interval_join(spark, data_dir)
+    return rated.withColumn("balance_out_rub", to_roubles("balance_out"))
 
 
 def to_money(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +136,8 @@ def ledger_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account version's prefix, and the ledger account that it names."""
     prefix = account_rules.ledger_prefix()
     number = account_rules.ledger_number(prefix).alias("ledger_account")
-    return read_table(spark, data_dir, ACCOUNTS).select(*ACCOUNTS.key, prefix.alias("prefix"), number)
+    versions = read_table(spark, data_dir, ACCOUNTS)
+    return versions.select(*ACCOUNTS.key, prefix.alias("prefix"), number)
 
 
 def union_account_types(spark: SparkSession, data_dir: str, day: date = MID_MONTH) -> DataFrame:
@@ -172,7 +174,8 @@ def report_period(spark: SparkSession, data_dir: str) -> DataFrame:
     days = Days.found_in(read_table(spark, data_dir, POSTINGS), "oper_date")
     periods = {day: Period.month_before(day) for day in days}
     rows = [(day, period.first, period.last, period.eve) for day, period in periods.items()]
-    return literal_rows(spark, rows, "report_date date, from_date date, to_date date, opening_day date")
+    schema = "report_date date, from_date date, to_date date, opening_day date"
+    return literal_rows(spark, rows, schema)
 
 
 def period_or_idle_join(

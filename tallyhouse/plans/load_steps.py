@@ -17,7 +17,7 @@ from tallyhouse.jobs.loading import LOAD_JOB, import_file, load_detail_layer, pr
 from tallyhouse.jobs.setup import copy_table, create_warehouse
 from tallyhouse.operators.sets import union_all
 from tallyhouse.operators.upsert import first_copies
-from tallyhouse.plans.defaults import MID_MONTH
+from tallyhouse.plans.defaults import MONTH
 from tallyhouse.plans.inputs import judged_lines, open_delivery, unpack_delivery
 from tallyhouse.sources import extracts
 from tallyhouse.sources.dataset import Sandbox, read_table
@@ -30,8 +30,6 @@ from tallyhouse.tables import ACCOUNTS, DEALS, DEPARTMENT_ACCOUNTS, EXTRACT_LINE
 # What spreadsheets leave in a cell that has no value.
 SPREADSHEET_JUNK = ("#REF", "n/a")
 
-_FIRST_HALF = Period(MID_MONTH.replace(day=1), MID_MONTH)
-
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good lines of the account extract as read from its files, numbered in file order."""
@@ -107,7 +105,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         return warehouse.read(copy)
 
 
-def replace_slice(spark: SparkSession, data_dir: str, period: Period = _FIRST_HALF) -> DataFrame:
+def replace_slice(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """Postings stored by day, after only a period's days are replaced from the delivery."""
     by_day = POSTINGS.extended(name="posting_by_day", sliced_by="oper_date", sorted_by=())
     delivered = judged_lines(spark, data_dir, POSTING_EXTRACT).good()
@@ -143,10 +141,12 @@ def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading the account extract logs, without the times."""
     with Sandbox(spark, data_dir) as warehouse:
         load_detail_layer(warehouse, unpack_delivery(warehouse, ACCOUNT_EXTRACT), [ACCOUNT_EXTRACT])
-        return read_log(warehouse, LOAD_JOB).select("entry_no", "step", "row_count", "specification")
+        log = read_log(warehouse, LOAD_JOB)
+        return log.select("entry_no", "step", "row_count", "specification")
 
 
 def _texts(spark: SparkSession, data_dir: str, extract: Extract) -> DataFrame:
     delivery = open_delivery(spark, data_dir, extract)
     split = delivery.layout(extract).split(delivery.body(extract).where("length(raw_line) > 0"))
-    return split.selectExpr("line_no", *(f"{name}_text AS {name}" for name in extract.table.columns))
+    texts = [f"{column}_text AS {column}" for column in extract.table.columns]
+    return split.selectExpr("line_no", *texts)

@@ -42,7 +42,7 @@ def _typed(extract: Extract, column: Field) -> str:
         )
         return f"CASE {cases} END"
     shape = _NUMBER if column.type.startswith("decimal") else r"[+-]?\d+"
-    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN try_cast({text} AS {column.type}) END"
+    return f"if(regexp_full_match({text}, '{shape}'), try_cast({text} AS {column.type}), NULL)"
 
 
 def _text(extract: Extract, position: int, column: Field) -> str:
@@ -106,8 +106,9 @@ def loaded(extract: Extract) -> str:
         if extract.drop_repeats:
             lines = f"(SELECT {columns}, min(line_no) AS line_no FROM {lines} GROUP BY ALL)"
         header = f"(SELECT arg_min(fields, line_no) FROM split_{name})"
+        names = f"list_transform({header}, lambda f: lower(f))"
         merged = ", ".join(
-            f"if(line_no IS NOT NULL AND '{column}' IN list_transform({header}, lambda f: lower(f)),"
+            f"if(line_no IS NOT NULL AND '{column}' IN {names},"
             f" n.{column}, s.{column}) AS {column}"
             for column in table.columns
         )
@@ -163,7 +164,9 @@ def _key_quality(table: Table) -> str:
 
 def _violations(table: Table) -> list[str]:
     key = ", ".join(table.key)
-    counts = [("not_null", f.name, f"count(*) - count({f.name})") for f in table.fields if f.required]
+    counts = [
+        ("not_null", f.name, f"count(*) - count({f.name})") for f in table.fields if f.required
+    ]
     counts += [
         ("max_length", f.name, f"count(*) FILTER (len({f.name}) > {f.max_length})")
         for f in table.fields

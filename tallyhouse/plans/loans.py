@@ -36,12 +36,16 @@ def loan_source_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return loans.source_gaps(*read_tables(spark, data_dir, DEALS, HOLIDAYS, PRODUCTS))
 
 
-def loan_portfolio_as_of(spark: SparkSession, data_dir: str, day: date = PORTFOLIO_DAY) -> DataFrame:
+def loan_portfolio_as_of(
+    spark: SparkSession, data_dir: str, day: date = PORTFOLIO_DAY
+) -> DataFrame:
     """Each loan once as it stood on a day, and whether it was on holiday."""
     return loans.portfolio_as_of(*read_tables(spark, data_dir, DEALS, HOLIDAYS, PRODUCTS), day)
 
 
-def loan_holiday_exposure(spark: SparkSession, data_dir: str, period: Period = LOAN_PERIOD) -> DataFrame:
+def loan_holiday_exposure(
+    spark: SparkSession, data_dir: str, period: Period = LOAN_PERIOD
+) -> DataFrame:
     """Per month end and department, how much of the portfolio is on holiday."""
     return loans.holiday_exposure(*read_tables(spark, data_dir, DEALS, HOLIDAYS), period)
 

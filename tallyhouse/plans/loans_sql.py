@@ -16,7 +16,9 @@ pauses AS (
     GROUP BY 1, 2
 )"""
 
-_GREATEST_TERMS = "deal_sum DESC NULLS LAST, product_rk DESC NULLS LAST, department_rk DESC NULLS LAST"
+_GREATEST_TERMS = (
+    "deal_sum DESC NULLS LAST, product_rk DESC NULLS LAST, department_rk DESC NULLS LAST"
+)
 
 
 def _mart(source: str) -> str:

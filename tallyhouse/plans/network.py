@@ -27,6 +27,8 @@ def account_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.flow_rank(read_table(spark, data_dir, POSTINGS))
 
 
-def loan_funds_tracing(spark: SparkSession, data_dir: str, since: date = QUARTER.first) -> DataFrame:
+def loan_funds_tracing(
+    spark: SparkSession, data_dir: str, since: date = QUARTER.first
+) -> DataFrame:
     """The customer accounts that newly paid-out loans could have reached, and how early."""
     return network.trace_loan_funds(*read_tables(spark, data_dir, POSTINGS, ACCOUNTS, DEALS), since)

@@ -42,7 +42,8 @@ WITH RECURSIVE shares AS MATERIALIZED (
     FROM ft_posting_f WHERE debet_account_rk != credit_account_rk GROUP BY 1, 2
 ),
 nodes AS MATERIALIZED (
-    SELECT account_rk, account_rk NOT IN (SELECT payer FROM shares) AS is_sink, count(*) OVER () AS n
+    SELECT account_rk, account_rk NOT IN (SELECT payer FROM shares) AS is_sink,
+           count(*) OVER () AS n
     FROM (SELECT payer AS account_rk FROM shares UNION SELECT payee FROM shares)
 ),
 scores AS (

@@ -40,7 +40,9 @@ def rate_calendar(spark: SparkSession, data_dir: str, period: Period = QUARTER)
     return controls.rate_calendar(*read_tables(spark, data_dir, RATES, ACCOUNTS, POSTINGS), period)
 
 
-def account_statement(spark: SparkSession, data_dir: str, opening_day: date = OPENING_DAY) -> DataFrame:
+def account_statement(
+    spark: SparkSession, data_dir: str, opening_day: date = OPENING_DAY
+) -> DataFrame:
     """Every account's statement: each leg in order with the running balance after it."""
     tables = read_tables(spark, data_dir, ARRIVED_POSTINGS, SNAPSHOT, ACCOUNTS)
     return statements.account_statements(*tables, opening_day)

@@ -39,7 +39,9 @@ def trial_balance(spark: SparkSession, data_dir: str, report_date: date = REPORT
         return warehouse.read(REPORT)
 
 
-def trial_balance_quarter(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
+def trial_balance_quarter(
+    spark: SparkSession, data_dir: str, period: Period = QUARTER
+) -> DataFrame:
     """The trial balance of each month of a period, from marts that span all of it."""
     books = open_books(spark, data_dir, period)
     turnover = materialize(books.turnover)
@@ -72,7 +74,9 @@ def report_import(spark: SparkSession, data_dir: str, report_date: date = REPORT
         return warehouse.read(REPORT_COPY)
 
 
-def month_end_close(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+def month_end_close(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
+) -> DataFrame:
     """The re-imported trial balance at the end of a whole close from the delivered files."""
     with Sandbox(spark, data_dir) as warehouse:
         close_month(warehouse, unpack_delivery(warehouse, *extracts.DETAIL_EXTRACTS), report_date)
@@ -96,6 +100,12 @@ def trial_balance_check(spark: SparkSession, data_dir: str, period: Period = MON
     return checks.closing_check(report)
 
 
+def trial_balance_breaks(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
+    """The accounts that keep report rows from adding up, each with its part of the difference."""
+    books, chart = open_books(spark, data_dir, period), read_table(spark, data_dir, CHART)
+    return checks.unexplained_accounts(books.accounts, books.account_measures(), chart, period)
+
+
 def report_omitted_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts with balances or postings that January's report leaves out, and why."""
     tables = read_tables(spark, data_dir, POSTINGS, SNAPSHOT, ACCOUNTS, CHART)

@@ -64,11 +64,24 @@ SELECT ledger_account, characteristic, balance_out_total,
 FROM (SELECT *, characteristic AS char_type FROM report)
 """
 
+TRIAL_BALANCE_BREAKS = f"""
+WITH RECURSIVE {report()}
+SELECT ledger_account, char_type AS characteristic, account_rk, count(*) AS versions,
+       bool_or(own_type != char_type) AS other_type,
+       ({total("balance_out")} - {total("balance_in")}
+           - {SIGN} * ({total("turn_deb")} - {total("turn_cre")}))::{MONEY} AS difference
+FROM covering
+JOIN (SELECT DISTINCT ledger_account, characteristic AS char_type FROM md_ledger_account_s)
+    ON ledger_account = {prefix_number("prefix")}
+GROUP BY 1, 2, 3 HAVING difference != 0
+"""
+
 REPORT_OMITTED_ACCOUNTS = f"""
 WITH {legs()},
 january AS (FROM legs WHERE oper_date BETWEEN '2018-01-01' AND '2018-01-31'),
 covering AS (
-    FROM md_account_d WHERE data_actual_date <= '2018-01-01' AND data_actual_end_date >= '2018-01-31'
+    FROM md_account_d
+    WHERE data_actual_date <= '2018-01-01' AND data_actual_end_date >= '2018-01-31'
 ),
 listed AS (
     FROM covering

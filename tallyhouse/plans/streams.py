@@ -32,7 +32,8 @@ def stream_posting_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_account_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account dimension after a stream of changed versions that come out of order."""
-    return _replay_lines(spark, data_dir, ACCOUNT_EXTRACT, ingest.upsert_accounts, ingest.LIVE_ACCOUNTS)
+    target = ingest.LIVE_ACCOUNTS
+    return _replay_lines(spark, data_dir, ACCOUNT_EXTRACT, ingest.upsert_accounts, target)
 
 
 def stream_posting_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,8 @@ def stream_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance history with corrected openings, from a stream of its rows in no order."""
     history = read_table(spark, data_dir, HISTORY)
     deliveries = in_batches(history, F.hash(*HISTORY.columns), REPLAY_BATCHES)
-    stored = _replayed(spark, data_dir, deliveries, HISTORY, ingest.repair_history, ingest.LIVE_HISTORY)
+    target = ingest.LIVE_HISTORY
+    stored = _replayed(spark, data_dir, deliveries, HISTORY, ingest.repair_history, target)
     return stored.select(*HISTORY.columns, "corrected_account_in_sum")
 
 

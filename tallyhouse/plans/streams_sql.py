@@ -39,7 +39,8 @@ STREAM_LATE_POSTINGS = """
 SELECT arrival_date, count(*) AS postings, count(late_from) AS late_postings,
        (arrival_date - min(late_from))::INT AS max_delay_days, min(late_from) AS rerun_from
 FROM (
-    SELECT arrived_at::DATE AS arrival_date, if(arrival_date > oper_date, oper_date, NULL) AS late_from
+    SELECT arrived_at::DATE AS arrival_date,
+           if(arrival_date > oper_date, oper_date, NULL) AS late_from
     FROM ft_posting_f
 )
 GROUP BY arrival_date

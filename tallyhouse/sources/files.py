@@ -7,6 +7,8 @@ starts with the same header, which is how Spark itself writes a large CSV file.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from fnmatch import fnmatch
+from posixpath import basename
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -89,7 +91,7 @@ def _measure_splits(judged: DataFrame) -> list[Row]:
         F.expr(f"{in_body('_filled AND reason IS NOT NULL')} AS rejected"),
     )
     # Shorter names first, so that part-100000 follows part-99999.
-    return sorted(measured.collect(), key=lambda s: (len(s["_part"]), s["_part"], s["_split_start"]))
+    return sorted(measured.collect(), key=lambda split: (len(split["_part"]), split))
 
 
 def _line_offsets(spark: SparkSession, splits: list[Row]) -> DataFrame:
@@ -105,7 +107,13 @@ def write_delimited(rows: DataFrame, path: str, separator: str = ";") -> None:
     """Write UTF-8 text with a header and CRLF line ends, in place of an earlier export.
 
     Nulls become empty fields, text keeps its spaces and amounts are written without exponents.
+    A path that holds anything but the parts of an export is refused.
     """
+    spark = rows.sparkSession
+    if path_exists(spark, path):
+        present = spark.read.text(path, recursiveFileLookup=True).inputFiles()
+        if not all(fnmatch(basename(file), "part-*.csv") for file in present):
+            raise FileExistsError(f"{path} is not an earlier export")
     plain_amounts = {
         column.name: F.expr(f"format_number({column.name}, '0.{'#' * column.dataType.scale}')")
         for column in rows.schema

@@ -25,7 +25,9 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def read(self, table: str, split_by: str | None = None, span: Period | None = None) -> DataFrame:
+    def read(
+        self, table: str, split_by: str | None = None, span: Period | None = None
+    ) -> DataFrame:
         """Read a whole table, in parallel if a date column and its usual span are given.
 
         The span only places the cuts between connections; rows outside it are read too.

@@ -27,6 +27,13 @@ def _quoted(text: str) -> str:
     return f"'{escaped}'"
 
 
+def _gathered(table: Table, rows: DataFrame) -> DataFrame:
+    """Rebalancing gives each slice few files, yet splits a heavy slice over many tasks."""
+    if not table.sliced_by:
+        return rows
+    return rows.selectExpr(*table.columns).hint("rebalance", table.sliced_by)
+
+
 class Warehouse:
     """The tables under ``root``, one catalog namespace per layer.
 
@@ -72,22 +79,21 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows to the table and return their number."""
-        row_count, _ = self._insert(table, rows, overwrite=False)
+        row_count, _ = self._insert(table, _gathered(table, rows), overwrite=False)
         return row_count
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Make ``rows`` the table's whole content and return their number."""
-        return self.replace_slices(table, rows, self.slices(table))
+        return self._overwrite(table, _gathered(table, rows), self.slices(table))
 
     def replace_slices(self, table: Table, rows: DataFrame, slices: Iterable[object]) -> int:
         """Replace the given slices with ``rows``, clearing those that get none.
 
         Slices that are neither named nor found in ``rows`` stay untouched.
         """
-        stale = self.slices(table) & set(map(str, slices))
-        row_count, written = self._insert(table, rows, overwrite=True)
-        self._empty(table, stale - written)
-        return row_count
+        named = set(map(str, slices))
+        arranged = rows if len(named) == 1 else _gathered(table, rows)
+        return self._overwrite(table, arranged, self.slices(table) & named)
 
     def clear_slices(self, table: Table, slices: Iterable[object]) -> None:
         """Remove all rows of the given slices."""
@@ -112,15 +118,16 @@ class Warehouse:
         if has_files:
             self.spark.catalog.recoverPartitions(self.name(table))
 
+    def _overwrite(self, table: Table, rows: DataFrame, outdated: set[str]) -> int:
+        row_count, written = self._insert(table, rows, overwrite=True)
+        self._empty(table, outdated - written)
+        return row_count
+
     def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> tuple[int, set[str]]:
         self.create(table)
         partition = table.sliced_by or _EDITION
         values = [column for column in table.columns if column != partition]
-        if table.sliced_by:
-            # Rebalancing gives each slice few files, yet splits a heavy slice over many tasks.
-            laid_out = rows.selectExpr(*values, partition).hint("rebalance", partition)
-        else:
-            laid_out = rows.selectExpr(*values, f"'{_CURRENT}' AS {partition}")
+        laid_out = rows.selectExpr(*values, table.sliced_by or f"'{_CURRENT}' AS {_EDITION}")
         written = Observation()
         metrics = F.count(F.lit(1)).alias("rows"), F.collect_set(partition).alias("slices")
         laid_out = laid_out.observe(written, *metrics)

@@ -16,6 +16,7 @@ from tallyhouse.analytics.reversals import quick_reversals
 from tallyhouse.functions.dates import Days
 from tallyhouse.functions.money import MONEY, total
 from tallyhouse.ledger.accounts import customer_accounts
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.sinks import append_unseen, for_each_batch, upsert_days
 from tallyhouse.tables import ACCOUNTS, Field, Table, money_fields
@@ -109,9 +110,8 @@ def alert_on_reversals(
     def store(batch: DataFrame, _batch_no: int) -> None:
         searched = warehouse.read(RECENT_POSTINGS).unionByName(batch)
         alerts = quick_reversals(searched, within)
-        append_unseen(
-            warehouse, REVERSAL_ALERTS, alerts.withColumn("alert_month", F.trunc("reversed_at", "month"))
-        )
+        dated = alerts.withColumn("alert_month", F.trunc("reversed_at", "month"))
+        append_unseen(warehouse, REVERSAL_ALERTS, materialize(dated))
         cutoff = searched.select(F.max("arrived_at") - (within + disorder)).scalar()
         warehouse.replace(RECENT_POSTINGS, searched.where(F.col("arrived_at") >= cutoff).distinct())
 

@@ -20,7 +20,9 @@ from tallyhouse.tables import ACCOUNTS, HISTORY, POSTINGS, QUARANTINE, Field, Ta
 
 _LINE_NO, _BATCH_NO = Field("line_no", "bigint"), Field("batch_no", "bigint")
 
-INGESTED_POSTINGS = POSTINGS.extended(_LINE_NO, _BATCH_NO, name="live_posting", sliced_by="batch_no")
+INGESTED_POSTINGS = POSTINGS.extended(
+    _LINE_NO, _BATCH_NO, name="live_posting", sliced_by="batch_no"
+)
 DISTINCT_POSTINGS = POSTINGS.extended(name="live_distinct_posting", sliced_by="oper_date")
 LIVE_ACCOUNTS = ACCOUNTS.extended(_LINE_NO, name="live_account")
 LIVE_HISTORY = HISTORY.extended(
@@ -49,7 +51,7 @@ def ingest_postings(lines: DataFrame, warehouse: Warehouse, layout: Layout) -> D
         numbered = judged.good().withColumn("batch_no", F.lit(batch_no))
         warehouse.replace_slices(INGESTED_POSTINGS, numbered, [batch_no])
 
-    return for_each_batch(layout.judge(lines.where("length(raw_line) > 0")), warehouse, store)
+    return for_each_batch(lines, warehouse, store)
 
 
 def seed_live_accounts(warehouse: Warehouse) -> None:
@@ -78,7 +80,7 @@ def upsert_accounts(lines: DataFrame, warehouse: Warehouse, layout: Layout) -> D
         )
         warehouse.replace(LIVE_ACCOUNTS, upsert(stored, newer, key, keep=layout.absent_columns))
 
-    return for_each_batch(layout.judge(lines.where("length(raw_line) > 0")), warehouse, store)
+    return for_each_batch(lines, warehouse, store)
 
 
 def deduplicate_postings(postings: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -126,7 +128,8 @@ def repair_history(history: DataFrame, warehouse: Warehouse) -> DataStreamWriter
 def _set_bad_lines_aside(
     warehouse: Warehouse, table: Table, layout: Layout, batch: DataFrame, batch_no: int
 ) -> JudgedLines:
-    judged = JudgedLines(layout, batch)
-    rejected = judged.bad().withColumn("batch_no", F.lit(batch_no))
+    filled = batch.select("line_no", "raw_line").where("length(raw_line) > 0")
+    judged = JudgedLines(layout, materialize(layout.judge(filled)))
+    rejected = judged.bad().withColumn("batch_no", F.lit(batch_no)).hint("rebalance")
     warehouse.replace_slices(quarantine_of(table), rejected, [batch_no])
     return judged

@@ -81,7 +81,9 @@ def follow_turnover(postings: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     return for_each_batch(postings, warehouse, store)
 
 
-def follow_balances(postings: DataFrame, warehouse: Warehouse, opening_day: date) -> DataStreamWriter:
+def follow_balances(
+    postings: DataFrame, warehouse: Warehouse, opening_day: date
+) -> DataStreamWriter:
     """Keep in ``LIVE_BALANCES`` the balance of every account posted to after ``opening_day``.
 
     The state is one running total per account. A batch publishes the new totals of the accounts
@@ -98,7 +100,8 @@ def follow_balances(postings: DataFrame, warehouse: Warehouse, opening_day: date
     )
 
     def publish(changed: DataFrame, _batch_no: int) -> None:
-        positions = starting_positions(warehouse.read(SNAPSHOT), warehouse.read(ACCOUNTS), opening_day)
+        snapshot, accounts = warehouse.read(SNAPSHOT), warehouse.read(ACCOUNTS)
+        positions = starting_positions(snapshot, accounts, opening_day)
         balances = changed.join(positions, "account_rk", "left").withColumn(
             "balance_out", to_money(F.expr("opening + debit_sign * net_debits"))
         )

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.functions.dates import Days
 from tallyhouse.operators.skew import NO_HOT_KEYS, salted_join
 from tallyhouse.operators.upsert import upsert
-from tallyhouse.sources.scratch import ScratchScope, materialize_counted
+from tallyhouse.sources.scratch import ScratchScope, materialize
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.tables import Table
 
@@ -21,17 +21,15 @@ def for_each_batch(
     apply: Callable[[DataFrame, int], object],
     output_mode: str = "append",
 ) -> DataStreamWriter:
-    """Call ``apply`` with every non-empty micro-batch and its number.
+    """Call ``apply`` with every micro-batch and its number, and remove its scratch afterwards.
 
-    The batch is written to scratch first. A stateful plan must be run exactly once and to its end,
-    whereas ``apply`` may read its rows several times. Scratch is removed after every batch.
+    In the ``update`` and ``complete`` modes the batch is written to scratch first: a stateful plan
+    must be run exactly once and to its end, whereas ``apply`` may read its rows several times.
     """
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         with ScratchScope(warehouse.spark):
-            rows, row_count = materialize_counted(batch)
-            if row_count:
-                apply(rows, batch_no)
+            apply(batch if output_mode == "append" else materialize(batch), batch_no)
 
     return stream.writeStream.outputMode(output_mode).foreachBatch(handle)
 
@@ -44,7 +42,8 @@ def upsert_days(warehouse: Warehouse, table: Table, rows: DataFrame, days: Days)
 
 def append_unseen(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     """Append the distinct rows that the table lacks, reading only the days that they fall on."""
-    stored = warehouse.read(table).where(Days.found_in(rows, table.sliced_by).holds(table.sliced_by))
+    days = Days.found_in(rows, table.sliced_by)
+    stored = warehouse.read(table).where(days.holds(table.sliced_by))
     distinct = rows.selectExpr(*table.columns).distinct()
     unseen = salted_join(distinct, stored, table.columns, "anti", hot=NO_HOT_KEYS, match_nulls=True)
     warehouse.append(table, unseen)

@@ -62,7 +62,7 @@ class _Bank:
         return date(2018, 1, 1) + timedelta(self._random.randrange(first, last, step))
 
     def load_day(self) -> date | None:
-        return self.pick(None, *[date(2017, 12, 1)] * 5, self.day(-60, 90, 15), self.day(-60, 90, 15))
+        return self.pick(None, *[date(2017, 12, 1)] * 5, *[self.day(-60, 90, 15)] * 2)
 
     def account(self) -> int:
         return self.pick(1, *[self.pick(*_USED_KEYS)] * 2)
@@ -77,7 +77,8 @@ class _Bank:
         day, amount = self.pick(self.day(), self.day(13, 17), self.day(68, 71)), self.amount()
         minutes = self.pick(0, 30, 59, 130, 150, 1440, 1441, 60_000, -5)
         arrived = self.pick(None, *[datetime.combine(day, time()) + timedelta(minutes=minutes)] * 9)
-        return day, self.account(), self.account(), amount, self.pick(amount, self.amount()), arrived
+        accounts = self.account(), self.account()
+        return day, *accounts, amount, self.pick(amount, self.amount()), arrived
 
     def ft_balance_f(self) -> tuple:
         day = self.pick(*[date(2017, 12, 31)] * 5, date(2017, 11, 30))
@@ -123,13 +124,13 @@ class _Bank:
 
     def rd_deal_info(self) -> tuple:
         parties = 5, self.pick(None, *_ACCOUNT_KEYS), 6
-        terms = self.load_day(), self.pick(None, 1, 2), self.pick(None, 1, 2, 9), self.pick(None, "a")
-        ends = self.pick(None, self.day())
-        return self._deal(), "n", ' "x", y', self.amount(), *parties, *terms, self.load_day(), ends
+        terms = self.load_day(), self.pick(None, 1, 2), self.pick(None, 1, 2, 9)
+        kind, validity = self.pick(None, "a"), (self.load_day(), self.pick(None, self.day()))
+        return self._deal(), "n", ' "x", y', self.amount(), *parties, *terms, kind, *validity
 
     def rd_loan_holiday(self) -> tuple:
-        start, planned, actual, limit = (self.pick(None, *[self.day(-60, 90, 6)] * 3) for _ in range(4))
-        terms = self.pick(None, "FULL", "full"), start, planned, actual, self.pick(None, True, False)
+        *dates, limit = (self.pick(None, *[self.day(-60, 90, 6)] * 3) for _ in range(4))
+        terms = self.pick(None, "FULL", "full"), *dates, self.pick(None, True, False)
         return self.pick(99, *[self._deal()] * 9), *terms, limit, self.load_day(), self.day()
 
     def rd_product(self) -> tuple:
@@ -159,7 +160,8 @@ class _Bank:
 
     def _written(self, value: object, separator: str) -> str:
         if isinstance(value, date):
-            return self.pick(f"{value}", f" {value:%d.%m.%Y}", f"{value.day}-{value.month}-{value.year} ")
+            unpadded = f"{value.day}-{value.month}-{value.year} "
+            return self.pick(f"{value}", f" {value:%d.%m.%Y}", unpadded)
         text = "" if value is None else f"{value:f}" if isinstance(value, Decimal) else str(value)
         quoted = '"' + text.replace('"', '""') + '"'
         return quoted if separator in text or '"' in text else self.pick(text, text, quoted)

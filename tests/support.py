@@ -77,6 +77,6 @@ def _exact_part(row: tuple) -> str:
 
 def _nearly_equal(row: tuple, other: tuple) -> bool:
     return all(
-        math.isclose(a, b, rel_tol=1e-9) if isinstance(a, float) and isinstance(b, float) else a == b
+        math.isclose(a, b, rel_tol=1e-9) if type(a) is type(b) is float else a == b
         for a, b in zip(row, other, strict=True)
     )

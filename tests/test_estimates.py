@@ -163,7 +163,9 @@ def test_holiday_chances_are_learned_without_the_held_out_labels(spark, bank_dir
     assert _scores(again) == pytest.approx(_scores(scored))
 
 
-@pytest.mark.parametrize("plan", [estimates.account_type_inference, estimates.loan_holiday_propensity])
+@pytest.mark.parametrize(
+    "plan", [estimates.account_type_inference, estimates.loan_holiday_propensity]
+)
 def test_rows_full_of_nulls_are_scored_too(spark, awkward_dir, plan):
     scores = _scores(plan(spark, awkward_dir))
     assert scores and all(0 <= score <= 1 for score in scores.values())
@@ -206,7 +208,8 @@ def test_each_kind_of_anomaly_tops_its_own_score(spark):
     ).collect()
     for part, posting in planted.items():
         assert max(scored, key=lambda row: row[part]).credit_amount == posting[3]
-    assert {row.credit_amount for row in sorted(scored, key=lambda row: -row.score)[:3]} == {1, 2, 3}
+    highest = sorted(scored, key=lambda row: row.score)[-3:]
+    assert {row.credit_amount for row in highest} == {1, 2, 3}
 
 
 @pytest.mark.usefixtures("small_groups")

@@ -33,7 +33,8 @@ def test_reports_per_account_add_no_shuffle_to_the_balances(spark, awkward_dir,
 
 
 def test_the_top_accounts_are_limited_before_their_shuffle(spark, awkward_dir, explained):
-    assert "row_number(), 10, Partial" in explained(postings.top_accounts_per_ledger(spark, awkward_dir))
+    plan = explained(postings.top_accounts_per_ledger(spark, awkward_dir))
+    assert "row_number(), 10, Partial" in plan
 
 
 def test_a_filter_on_parsed_values_does_not_repeat_the_parsing(spark, awkward_dir, explained):

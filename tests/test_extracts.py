@@ -112,7 +112,8 @@ def test_the_currency_extract_is_decoded_and_cleaned(spark, tmp_path):
         b"5;1.1.2018;\x98;A",
         b"6;1.1.2018;1;\x81",
     )
-    assert sorted(file.good().select("currency_rk", "currency_code", "code_iso_char").collect()) == [
+    codes = file.good().select("currency_rk", "currency_code", "code_iso_char")
+    assert sorted(codes.collect()) == [
         (1, "643", "NoV"),
         (2, "36", "X\N{SMALL TILDE}"),
         (3, "-1", "NoV"),
@@ -157,9 +158,17 @@ def test_a_missing_file_is_an_error_unless_allowed(spark, tmp_path):
 
 
 def test_written_text_and_amounts_read_back_unchanged(spark, tmp_path):
-    table = tables.Table("dm", "sample", (tables.Field("name", "string"), tables.Field("sum", MONEY)))
+    fields = tables.Field("name", "string"), tables.Field("sum", MONEY)
+    table = tables.Table("dm", "sample", fields)
     rows = [(' a;"б" ', 0), (None, "0.00000001"), ("\\", "-999999999999999.99999999"), ("#", None)]
     path = str(tmp_path / "export")
     write_delimited(frame_of(spark, table, rows), path)
     file = read_extract(spark, path, extracts.positional("export", table, ";"))
     assert rows_of(file.good().drop("line_no")) == bag_of(table, rows)
+
+
+def test_an_export_does_not_overwrite_other_files(spark, tmp_path):
+    (tmp_path / "note.txt").write_text("not an export")
+    with pytest.raises(FileExistsError):
+        write_delimited(spark.range(1), str(tmp_path))
+    assert (tmp_path / "note.txt").exists()

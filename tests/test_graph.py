@@ -80,8 +80,8 @@ def test_a_long_chain_is_followed_in_time_order_and_in_few_steps(spark, monkeypa
     too_early, loop = [(350, 500, 7), (500, 501, 9)], [(600, 601, 9), (601, 602, 9), (602, 600, 9)]
     late_bypass = [(0, 250, 9), (250, 700, 8)]
     links, sources = chain + too_early + loop + late_bypass, [(0, 5), (800, 1)]
-    steps, relax = [], graph._relaxed
-    monkeypatch.setattr(graph, "_relaxed", lambda *frames: steps.append(1) or relax(*frames))
+    steps, relax = [], graph.arrivals._relaxed
+    monkeypatch.setattr(graph.arrivals, "_relaxed", lambda *rows: steps.append(1) or relax(*rows))
     reached = graph.earliest_arrivals(
         literal_rows(spark, links, "src long, dst long, day int"),
         literal_rows(spark, sources, "node long, day int"),

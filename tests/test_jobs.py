@@ -64,7 +64,8 @@ def _files(tmp_path, table):
 
 
 def test_the_last_line_wins_but_a_repeated_rate_does_not(spark, warehouse, inbox):
-    warehouse.replace(tables.RATES, frame_of(spark, tables.RATES, [("2017-01-01", None, 2, 1, "840")]))
+    stored_rate = ("2017-01-01", None, 2, 1, "840")
+    warehouse.replace(tables.RATES, frame_of(spark, tables.RATES, [stored_rate]))
     first = loading.load_detail_layer(warehouse, inbox, [SNAPSHOT_EXTRACT, RATE_EXTRACT])
     second = loading.load_detail_layer(warehouse, inbox, [SNAPSHOT_EXTRACT, RATE_EXTRACT])
     assert [(load.rows_inserted, load.rows_updated) for load in first] == [(1, 0), (0, 1)]
@@ -104,9 +105,8 @@ def test_a_run_that_dies_between_writing_and_logging_resumes(
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="boom"):
         patch.setattr(warehouse, "replace_slices", die_in_the_second_step)
         daily_marts.fill_daily_marts(warehouse, JANUARY, resume=True, days_per_step=16)
-    finished = {
-        file for file in _files(tmp_path, tables.BALANCES) if file.parent.name < "on_date=2018-01-17"
-    }
+    written = _files(tmp_path, tables.BALANCES)
+    finished = {file for file in written if file.parent.name < "on_date=2018-01-17"}
 
     daily_marts.fill_daily_marts(warehouse, JANUARY, resume=True, days_per_step=16)
     unbroken = f"SELECT * EXCLUDE (run_no) FROM ({daily_marts_sql.DAILY_MARTS_RESUME})"

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import Days, Period
+from tallyhouse.functions.dates import ONE_DAY, Days, Period
 from tallyhouse.operators import ordered, skew
 from tallyhouse.operators.intervals import Validity
 from tallyhouse.sources.literal import literal_rows
@@ -126,12 +126,12 @@ def test_a_timeline_gives_each_day_its_latest_starting_version(spark, stretches)
         found = [((key, day), value) for key, day, _, value in _covered_days(result.collect())]
         assert sorted(found) == sorted(winners.items())
     run_starts = [
-        key for (key, day), value in winners.items() if winners.get((key, day - timedelta(1))) != value
+        key for (key, day), value in winners.items() if winners.get((key, day - ONE_DAY)) != value
     ]
     assert merged.count() == len(run_starts)
 
 
-@pytest.mark.parametrize("days", [YEAR, YEAR.month_ends(), Days(list(YEAR)[::3]), Days([])], ids=len)
+@pytest.mark.parametrize("days", [YEAR, YEAR.month_ends(), Days(list(YEAR)[::3]), Days([])])
 def test_rows_are_repeated_for_exactly_their_days(spark, stretches, days):
     daily = STRETCH.per_day(_stretch_frame(spark, stretches), days)
     expected = Counter(row for row in _covered_days(stretches) if row[1] in days)
@@ -142,4 +142,5 @@ def test_daily_sums_equal_summing_every_day(spark, stretches):
     rows = _stretch_frame(spark, stretches)
     spelled_out = STRETCH.per_day(rows, YEAR).groupBy("on_date", "key")
     expected = spelled_out.agg(F.count("*"), F.sum("value"))
-    assert rows_of(STRETCH.daily_sums(rows.where(STRETCH.covers_a_day()), ["key"], ["value"])) == rows_of(expected)
+    summed = STRETCH.daily_sums(rows.where(STRETCH.covers_a_day()), ["key"], ["value"])
+    assert rows_of(summed) == rows_of(expected)

@@ -59,13 +59,14 @@ def test_named_slices_are_replaced_or_cleared_and_others_stay(spark, warehouse):
 
 
 def test_a_sandbox_changes_no_dataset_and_leaves_no_namespace(spark, awkward_dir):
-    stored, namespaces = read_table(spark, awkward_dir, HISTORY).count(), spark.sql("SHOW DATABASES")
+    stored = read_table(spark, awkward_dir, HISTORY).count()
+    namespaces = rows_of(spark.sql("SHOW DATABASES"))
     with Sandbox(spark, awkward_dir) as sandbox:
         sandbox.append(HISTORY, frame_of(spark, HISTORY, [(1, None, 1, 1)]))
         result = sandbox.read(HISTORY)
     assert result.count() == stored + 1
     assert read_table(spark, awkward_dir, HISTORY).count() == stored
-    assert rows_of(spark.sql("SHOW DATABASES")) == rows_of(namespaces)
+    assert rows_of(spark.sql("SHOW DATABASES")) == namespaces
 
 
 def test_a_scope_removes_its_own_tables_but_not_those_it_keeps(spark):
@@ -104,4 +105,5 @@ def test_a_database_table_is_replaced_exactly_or_not_at_all(spark):
         database.replace("balances", _failing(materialize(frame_of(spark, BALANCES, ROWS))))
     stored = database.read("balances", "on_date", Period.month_of(date(2018, 1, 1)))
     assert rows_of(stored) == bag_of(BALANCES, exact)
-    assert database.read("(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t").count() == 1
+    left_behind = database.read("(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t")
+    assert left_behind.collect() == [("BALANCES",)]
