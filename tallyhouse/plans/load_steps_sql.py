@@ -62,9 +62,9 @@ FULL_REFRESH = f"SELECT * EXCLUDE (line_no) FROM ({CONFORM_TYPES})"
 
 REPLACE_SLICE = f"""
 WITH {loaded(POSTING_EXTRACT)}
-SELECT {POSTING} FROM ft_posting_f WHERE oper_date NOT BETWEEN '2018-01-01' AND '2018-01-15'
+SELECT {POSTING} FROM ft_posting_f WHERE oper_date NOT BETWEEN '2018-01-01' AND '2018-01-31'
 UNION ALL
-SELECT {POSTING} FROM good_ft_posting_f WHERE oper_date BETWEEN '2018-01-01' AND '2018-01-15'
+SELECT {POSTING} FROM good_ft_posting_f WHERE oper_date BETWEEN '2018-01-01' AND '2018-01-31'
 """
 
 REWRITE_IN_PLACE = ACCOUNT_VERSION_COMPACTION

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable
 from itertools import pairwise
 
@@ -23,6 +24,7 @@ _STREAM_DEFAULTS = {
     # No job waits for the watermark to write, so a batch without rows would have nothing to do.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_starting = threading.Lock()
 
 
 def read_feed(
@@ -40,14 +42,15 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> Str
 
     A query copies the session's settings as it starts, so the session is left as it was.
     """
-    unset = [name for name in _STREAM_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STREAM_DEFAULTS[name])
-    try:
-        return writer.option("checkpointLocation", checkpoint).start()
-    finally:
+    with _starting:
+        unset = [name for name in _STREAM_DEFAULTS if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, _STREAM_DEFAULTS[name])
+        try:
+            return writer.option("checkpointLocation", checkpoint).start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:

@@ -2,26 +2,34 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from tallyhouse.operators.skew import GROUP_LIMIT_SETTING
 from tallyhouse.plans.catalog import PLANS, stated_sql
 from tests.support import duck_over, mismatch
 
-EXACT = [name for name, plan in PLANS.items() if stated_sql(plan)]
-WHOLE = [name for name in EXACT if not PLANS[name].__module__.endswith("_steps")]
-
 
-def _mismatch(spark, name, data_dir):
-    plan = PLANS[name]
-    return mismatch(plan(spark, data_dir), duck_over(data_dir), stated_sql(plan))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, awkward_dir):
+    """The selected comparisons, run side by side because each alone leaves most cores idle."""
+    with_hot_keys = spark.newSession()
+    with_hot_keys.conf.set(GROUP_LIMIT_SETTING, "20")
+    inputs = {"usual": (spark, f"{data_root}/sf0.001"), "awkward": (with_hot_keys, awkward_dir)}
 
+    def compare(name, bank):
+        (session, data_dir), plan = inputs[bank], PLANS[name]
+        return mismatch(plan(session, data_dir), duck_over(data_dir), stated_sql(plan))
 
-@pytest.mark.parametrize("name", EXACT)
-def test_plan_matches_its_sql(spark, data_root, name):
-    assert _mismatch(spark, name, f"{data_root}/sf0.001") is None
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {item: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("small_groups")
-@pytest.mark.parametrize("name", WHOLE)
-def test_plan_matches_its_sql_on_awkward_rows_with_hot_keys(spark, awkward_dir, name):
-    assert _mismatch(spark, name, awkward_dir) is None
+@pytest.mark.parametrize("bank", ["usual", "awkward"])
+@pytest.mark.parametrize("name", [name for name, plan in PLANS.items() if stated_sql(plan)])
+def test_plan_matches_its_sql(request, comparisons, name, bank):
+    difference = comparisons[request.node].result()
+    assert difference is None, f"{name} on the {bank} bank: {difference}"
