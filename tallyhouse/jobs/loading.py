@@ -16,6 +16,7 @@ from tallyhouse.operators.concurrency import run_concurrently
 from tallyhouse.operators.upsert import first_copies, latest_per_key, upsert
 from tallyhouse.sources.extracts import DETAIL_EXTRACTS, Extract, JudgedLines, positional
 from tallyhouse.sources.files import JudgedFile, read_extract
+from tallyhouse.sources.paths import path_exists
 from tallyhouse.sources.run_log import RunLog
 from tallyhouse.sources.scratch import ScratchScope, materialize_counted
 from tallyhouse.sources.warehouse import Warehouse
@@ -42,8 +43,10 @@ def load_detail_layer(
     """Load the extracts in ``folder``, side by side.
 
     Tables with a key are upserted. Postings have none and are replaced whole. A file that is
-    absent counts as empty, which for postings empties the table.
+    absent counts as empty, which for postings empties the table. An absent folder is an error.
     """
+    if not path_exists(warehouse.spark, folder):
+        raise FileNotFoundError(folder)
     warehouse.create(RUN_LOG, QUARANTINE, *(extract.table for extract in extracts))
     with RunLog(warehouse, LOAD_JOB) as log, ScratchScope(warehouse.spark):
 

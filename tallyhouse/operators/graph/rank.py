@@ -11,9 +11,7 @@ lanes, and the node's score is sent to each lane.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph.links import find_hubs, with_both_ends
@@ -28,20 +26,21 @@ _SENDER = ["src", "from_pool", LANE]
 def page_rank(links: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
     """The ``score`` of every ``node``, for distinct links that have a ``weight``."""
     spark = links.sparkSession
+    limit, width = group_limit(spark), shuffle_width(spark)
     with ScratchScope(spark) as scratch:
         links, link_count = materialize_counted(links)
         if link_count == 0:
             return literal_rows(spark, [], "node bigint, score double")
-        nodes, sink_count = materialize_counted(_nodes(links), F.expr("fan_out = 0"))
+        nodes, sink_count = materialize_counted(_nodes(links, limit, width), F.isnull("sends"))
         node_count = nodes.count()
-        pool = [(None, node_count, sink_count / node_count)]
-        scores = nodes.selectExpr("node", "fan_out", f"1 / {node_count} AS score").unionByName(
-            literal_rows(spark, pool, "node bigint, fan_out bigint, score double")
+        pool_lanes = min(node_count // limit + 1, width)
+        pool = [(None, pool_lanes, sink_count / node_count)]
+        scores = nodes.selectExpr("node", "lanes", f"1 / {node_count} AS score").unionByName(
+            literal_rows(spark, pool, "node bigint, lanes int, score double")
         )
         described = with_both_ends(links, nodes, find_hubs(links, link_count))
-        width = min(math.ceil(link_count / group_limit(spark)), shuffle_width(spark))
-        shares = materialize(_shares(described, scores, node_count))
-        shares = shares.repartition(width, *_SENDER).persist()
+        shares = materialize(_shares(described, scores, pool_lanes))
+        shares = shares.repartition(min(link_count // limit + 1, width), *_SENDER).persist()
         try:
             for iteration in range(iterations):
                 if iteration and iteration % _ITERATIONS_PER_CHECKPOINT == 0:
@@ -52,35 +51,30 @@ def page_rank(links: DataFrame, damping: float = 0.85, iterations: int = 20) ->
             shares.unpersist()
 
 
-def _nodes(links: DataFrame) -> DataFrame:
+def _nodes(links: DataFrame, links_per_lane: int, max_lanes: int) -> DataFrame:
+    """Each node with the total weight that it ``sends``, null for a sink, and its ``lanes``."""
     outgoing = links.selectExpr("stack(2, src, weight, dst, NULL) AS (node, weight)")
-    return outgoing.groupBy("node").agg(
-        F.sum("weight").alias("total_weight"), F.count("weight").alias("fan_out")
-    )
-
+    lanes = f"int(least(count(weight) div {links_per_lane} + 1, {max_lanes})) AS lanes"
+    return outgoing.groupBy("node").agg(F.sum("weight").alias("sends"), F.expr(lanes))
 
-def _lane_count(spark: SparkSession, fan_out: str | int) -> str:
-    return f"int(least({fan_out} div {group_limit(spark)} + 1, {shuffle_width(spark)}))"
 
-
-def _shares(links: DataFrame, even_scores: DataFrame, node_count: int) -> DataFrame:
+def _shares(links: DataFrame, even_scores: DataFrame, pool_lanes: int) -> DataFrame:
     """The ``share`` of its sender's score that each link gives to its receiving ``node``."""
-    spark = links.sparkSession
     from_nodes = links.selectExpr(
         "src",
         "false AS from_pool",
-        f"pmod(hash(dst), {_lane_count(spark, 'src_fan_out')}) AS {LANE}",
-        "weight / src_total_weight AS share",
-        "dst_fan_out = 0 AS into_sink",
-        f"stack(2, dst, dst_fan_out, NULL, {node_count}L) AS (node, fan_out)",
+        f"pmod(hash(dst), src_lanes) AS {LANE}",
+        "weight / src_sends AS share",
+        "dst_sends IS NULL AS into_sink",
+        f"stack(2, dst, dst_lanes, NULL, {pool_lanes}) AS (node, lanes)",
     )
     from_pool = even_scores.selectExpr(
         "0L AS src",
         "true AS from_pool",
-        f"pmod(hash(node), {_lane_count(spark, node_count)}) AS {LANE}",
+        f"pmod(hash(node), {pool_lanes}) AS {LANE}",
         "score AS share",
         "node",
-        "fan_out",
+        "lanes",
     )
     needed = from_nodes.where("node IS NOT NULL OR into_sink").drop("into_sink")
     return needed.unionByName(from_pool)
@@ -88,7 +82,7 @@ def _shares(links: DataFrame, even_scores: DataFrame, node_count: int) -> DataFr
 
 def _pass_on(scores: DataFrame, shares: DataFrame, damping: float) -> DataFrame:
     # The pool also hands out the random jump, as it links to every node in equal shares.
-    sent = in_every_lane(scores, F.expr(_lane_count(scores.sparkSession, "fan_out"))).selectExpr(
+    sent = in_every_lane(scores, F.col("lanes")).selectExpr(
         "coalesce(node, 0) AS src",
         "node IS NULL AS from_pool",
         LANE,
@@ -96,6 +90,6 @@ def _pass_on(scores: DataFrame, shares: DataFrame, damping: float) -> DataFrame:
     )
     return (
         shares.join(sent.hint("shuffle_hash"), _SENDER)
-        .groupBy("node", "fan_out")
+        .groupBy("node", "lanes")
         .agg(F.expr("sum(amount * share) AS score"))
     )

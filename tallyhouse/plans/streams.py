@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.plans.defaults import OPENING_DAY
-from tallyhouse.plans.inputs import open_delivery
-from tallyhouse.sources.dataset import Sandbox, read_table
+from tallyhouse.sources.archive import DeliveryArchive
+from tallyhouse.sources.dataset import Sandbox
 from tallyhouse.sources.extracts import ACCOUNT_EXTRACT, POSTING_EXTRACT, Extract
 from tallyhouse.streaming import alerts, ingest, marts
 from tallyhouse.streaming.feeds import in_batches, replay
@@ -25,84 +25,81 @@ _Job = Callable[..., DataStreamWriter]
 
 def stream_posting_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings parsed from a stream of extract lines, each with its line number."""
-    target = ingest.INGESTED_POSTINGS
-    stored = _replay_lines(spark, data_dir, POSTING_EXTRACT, ingest.ingest_postings, target)
-    return stored.select("line_no", *POSTINGS.columns)
+    with Sandbox(spark, data_dir) as warehouse:
+        _replay_lines(warehouse, POSTING_EXTRACT, ingest.ingest_postings)
+        return warehouse.read(ingest.INGESTED_POSTINGS).select("line_no", *POSTINGS.columns)
 
 
 def stream_account_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account dimension after a stream of changed versions that come out of order."""
-    target = ingest.LIVE_ACCOUNTS
-    return _replay_lines(spark, data_dir, ACCOUNT_EXTRACT, ingest.upsert_accounts, target)
+    with Sandbox(spark, data_dir) as warehouse:
+        _replay_lines(warehouse, ACCOUNT_EXTRACT, ingest.upsert_accounts)
+        return warehouse.read(ingest.LIVE_ACCOUNTS)
 
 
 def stream_posting_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting once, from a stream in which some are resent much later."""
-    return _replay_postings(spark, data_dir, ingest.deduplicate_postings, ingest.DISTINCT_POSTINGS)
+    with Sandbox(spark, data_dir) as warehouse:
+        _replay_postings(warehouse, ingest.deduplicate_postings)
+        return warehouse.read(ingest.DISTINCT_POSTINGS)
 
 
 def stream_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance history with corrected openings, from a stream of its rows in no order."""
-    history = read_table(spark, data_dir, HISTORY)
-    deliveries = in_batches(history, F.hash(*HISTORY.columns), REPLAY_BATCHES)
-    target = ingest.LIVE_HISTORY
-    stored = _replayed(spark, data_dir, deliveries, HISTORY, ingest.repair_history, target)
-    return stored.select(*HISTORY.columns, "corrected_account_in_sum")
+    with Sandbox(spark, data_dir) as warehouse:
+        shuffled = in_batches(warehouse.read(HISTORY), F.hash(*HISTORY.columns), REPLAY_BATCHES)
+        _replay(warehouse, shuffled, HISTORY, ingest.repair_history)
+        return warehouse.read(ingest.LIVE_HISTORY).drop("batch_no", "month")
 
 
 def stream_account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turnover mart as a stream of postings, late ones included, leaves it."""
-    return _replay_postings(spark, data_dir, marts.follow_turnover, TURNOVER)
+    with Sandbox(spark, data_dir) as warehouse:
+        _replay_postings(warehouse, marts.follow_turnover)
+        return warehouse.read(TURNOVER)
 
 
 def stream_account_balance(
     spark: SparkSession, data_dir: str, opening_day: date = OPENING_DAY
 ) -> DataFrame:
     """Every posted account's live balance at the end of the stream."""
-    job = partial(marts.follow_balances, opening_day=opening_day)
-    return _replay_postings(spark, data_dir, job, marts.LIVE_BALANCES)
+    with Sandbox(spark, data_dir) as warehouse:
+        _replay_postings(warehouse, partial(marts.follow_balances, opening_day=opening_day))
+        return marts.live_balances(warehouse)
 
 
 def stream_late_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backdated postings per arrival day, and the day from which balances must be redone."""
-    return _replay_postings(spark, data_dir, marts.monitor_late_postings, marts.LATE_POSTINGS)
+    with Sandbox(spark, data_dir) as warehouse:
+        _replay_postings(warehouse, marts.monitor_late_postings)
+        return warehouse.read(marts.LATE_POSTINGS)
 
 
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which a customer account was debited ten times or more."""
-    stored = _replay_postings(spark, data_dir, alerts.alert_on_velocity, alerts.VELOCITY_ALERTS)
-    return stored.drop("alert_month")
+    with Sandbox(spark, data_dir) as warehouse:
+        _replay_postings(warehouse, alerts.alert_on_velocity)
+        return warehouse.read(alerts.VELOCITY_ALERTS).drop("alert_month")
 
 
 def stream_reversal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings that an opposite posting mirrored within 24 hours."""
-    stored = _replay_postings(spark, data_dir, alerts.alert_on_reversals, alerts.REVERSAL_ALERTS)
-    return stored.drop("alert_month")
+    with Sandbox(spark, data_dir) as warehouse:
+        _replay_postings(warehouse, alerts.alert_on_reversals)
+        return warehouse.read(alerts.REVERSAL_ALERTS).drop("alert_month")
 
 
-def _replay_postings(spark: SparkSession, data_dir: str, job: _Job, target: Table) -> DataFrame:
-    postings = read_table(spark, data_dir, ARRIVED_POSTINGS)
-    deliveries = in_batches(postings, F.unix_date(F.to_date("arrived_at")), REPLAY_BATCHES)
-    return _replayed(spark, data_dir, deliveries, ARRIVED_POSTINGS, job, target)
+def _replay_postings(warehouse: Sandbox, job: _Job) -> None:
+    arrival_day = F.unix_date(F.to_date("arrived_at"))
+    as_arrived = in_batches(warehouse.read(ARRIVED_POSTINGS), arrival_day, REPLAY_BATCHES)
+    _replay(warehouse, as_arrived, ARRIVED_POSTINGS, job)
 
 
-def _replay_lines(
-    spark: SparkSession, data_dir: str, extract: Extract, job: _Job, target: Table
-) -> DataFrame:
-    delivery = open_delivery(spark, data_dir, extract)
-    deliveries = in_batches(delivery.body(extract), F.hash("line_no"), REPLAY_BATCHES)
-    bound = partial(job, layout=delivery.layout(extract))
-    return _replayed(spark, data_dir, deliveries, EXTRACT_LINES, bound, target)
-
-
-def _replayed(
-    spark: SparkSession,
-    data_dir: str,
-    deliveries: list[DataFrame],
-    source: Table,
-    job: _Job,
-    target: Table,
-) -> DataFrame:
-    with Sandbox(spark, data_dir) as warehouse:
-        replay(deliveries, source, partial(job, warehouse=warehouse), f"{warehouse.root}/stream")
-        return warehouse.read(target)
+def _replay_lines(warehouse: Sandbox, extract: Extract, job: _Job) -> None:
+    delivery = DeliveryArchive(warehouse.read(EXTRACT_LINES), [extract])
+    shuffled = in_batches(delivery.body(extract), F.hash("line_no"), REPLAY_BATCHES)
+    _replay(warehouse, shuffled, EXTRACT_LINES, partial(job, layout=delivery.layout(extract)))
+
+
+def _replay(warehouse: Sandbox, deliveries: list[DataFrame], source: Table, job: _Job) -> None:
+    replay(deliveries, source, partial(job, warehouse=warehouse), f"{warehouse.root}/stream")

@@ -11,6 +11,11 @@ _SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs and iterations repeat the same stages, so compiled code is worth keeping and sharing.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording a Python call site for every expression takes longer than many small stages.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -19,3 +24,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the session; the master and its resources come from ``spark-submit``."""
     chosen = {**_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("tallyhouse").config(map=chosen).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -11,7 +11,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.literal import literal_rows
-from tallyhouse.sources.scratch import new_folder, path_exists
+from tallyhouse.sources.paths import path_exists
+from tallyhouse.sources.scratch import new_folder
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.tables import Table
 

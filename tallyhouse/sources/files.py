@@ -16,7 +16,8 @@ from pyspark.sql.types import DecimalType
 
 from tallyhouse.sources.extracts import Extract, JudgedLines, Layout
 from tallyhouse.sources.literal import literal_rows
-from tallyhouse.sources.scratch import materialize, path_exists
+from tallyhouse.sources.paths import path_exists
+from tallyhouse.sources.scratch import materialize
 
 LINE_END = "\r\n"
 

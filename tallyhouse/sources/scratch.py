@@ -11,11 +11,13 @@ import tempfile
 import uuid
 from contextvars import ContextVar
 from pathlib import Path
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.session import is_local
+from tallyhouse.sources.paths import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _open_scope: ContextVar[ScratchScope | None] = ContextVar("open_scope", default=None)
@@ -27,7 +29,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="tallyhouse-")).as_uri())
     return context.getCheckpointDir()
@@ -38,23 +40,6 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/tallyhouse/{purpose}-{uuid.uuid4().hex}"
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def qualified(spark: SparkSession, path: str) -> str:
-    """A path made absolute, with its file system's scheme."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString()
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system that Spark can read."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
-
 class ScratchScope:
     """Removes, on exit, the tables that ``materialize`` wrote while the scope was open.
 
@@ -73,7 +58,7 @@ class ScratchScope:
     def __exit__(self, *_error: object) -> None:
         _open_scope.set(self._enclosing)
         for folder in self._folders:
-            file_system, location = _locate(self.spark, folder)
+            file_system, location = locate(self.spark, folder)
             file_system.delete(location, True)
 
     def new_folder(self) -> str:

@@ -15,7 +15,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import path_exists, qualified
+from tallyhouse.sources.paths import make_folder, path_exists, qualified
 from tallyhouse.tables import Table
 
 _EDITION = "edition"
@@ -108,6 +108,7 @@ class Warehouse:
             f"LOCATION {_quoted(f'{self.root}/_namespaces/{table.layer}')}"
         )
         has_files = path_exists(self.spark, self.location(table))
+        make_folder(self.spark, self.location(table))
         columns = table.schema if table.sliced_by else f"{table.schema}, {_EDITION} string"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet "
@@ -142,7 +143,7 @@ class Warehouse:
         partition = table.sliced_by or _EDITION
         nulls = ", ".join("NULL" for column in table.columns if column != partition)
         for value in sorted(slices):
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.name(table)} PARTITION ({partition} = {_quoted(value)}) "
-                f"SELECT {nulls} WHERE false"
-            )
+            named = f"PARTITION ({partition} = {_quoted(value)})"
+            # Dropping the partition alone would leave its files for a new catalog to find.
+            self.spark.sql(f"INSERT OVERWRITE {self.name(table)} {named} SELECT {nulls} LIMIT 0")
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP {named}")

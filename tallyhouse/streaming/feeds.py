@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.session import is_local
 from tallyhouse.tables import Table
 
 StreamingJob = Callable[[DataFrame], DataStreamWriter]
@@ -42,10 +43,14 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> Str
 
     A query copies the session's settings as it starts, so the session is left as it was.
     """
+    defaults = dict(_STREAM_DEFAULTS)
+    if is_local(spark):
+        # Every state partition commits after every batch, so one per core is enough.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _starting:
-        unset = [name for name in _STREAM_DEFAULTS if spark.conf.get(name, None) is None]
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, _STREAM_DEFAULTS[name])
+            spark.conf.set(name, defaults[name])
         try:
             return writer.option("checkpointLocation", checkpoint).start()
         finally:

@@ -15,7 +15,7 @@ from tallyhouse.operators.upsert import upsert
 from tallyhouse.sources.extracts import JudgedLines, Layout
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.sinks import append_unseen, for_each_batch
+from tallyhouse.streaming.sinks import append_unseen, for_each_batch, store_batch
 from tallyhouse.tables import ACCOUNTS, HISTORY, POSTINGS, QUARANTINE, Field, Table
 
 _LINE_NO, _BATCH_NO = Field("line_no", "bigint"), Field("batch_no", "bigint")
@@ -48,8 +48,7 @@ def ingest_postings(lines: DataFrame, warehouse: Warehouse, layout: Layout) -> D
 
     def store(batch: DataFrame, batch_no: int) -> None:
         judged = _set_bad_lines_aside(warehouse, INGESTED_POSTINGS, layout, batch, batch_no)
-        numbered = judged.good().withColumn("batch_no", F.lit(batch_no))
-        warehouse.replace_slices(INGESTED_POSTINGS, numbered, [batch_no])
+        store_batch(warehouse, INGESTED_POSTINGS, judged.good(), batch_no)
 
     return for_each_batch(lines, warehouse, store)
 
@@ -130,6 +129,5 @@ def _set_bad_lines_aside(
 ) -> JudgedLines:
     filled = batch.select("line_no", "raw_line").where("length(raw_line) > 0")
     judged = JudgedLines(layout, materialize(layout.judge(filled)))
-    rejected = judged.bad().withColumn("batch_no", F.lit(batch_no)).hint("rebalance")
-    warehouse.replace_slices(quarantine_of(table), rejected, [batch_no])
+    store_batch(warehouse, quarantine_of(table), judged.bad().hint("rebalance"), batch_no)
     return judged

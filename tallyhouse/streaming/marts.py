@@ -12,11 +12,13 @@ from tallyhouse.functions.dates import Days, day_literal
 from tallyhouse.functions.money import MONEY, to_money, total
 from tallyhouse.ledger.balances import starting_positions
 from tallyhouse.ledger.turnover import IS_DEBIT, book_totals, daily_totals, legs
-from tallyhouse.operators.upsert import upsert
+from tallyhouse.operators.upsert import latest_per_key, upsert
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.sinks import for_each_batch
+from tallyhouse.streaming.sinks import for_each_batch, store_batch
 from tallyhouse.tables import ACCOUNTS, RATES, SNAPSHOT, TURNOVER, Field, Table, money_fields
 
+_ACCOUNT = ["account_rk"]
+
 TURNOVER_PARTS = Table(
     "dm",
     "live_turnover_part",
@@ -30,16 +32,18 @@ TURNOVER_PARTS = Table(
     sorted_by=("on_date",),
 )
 
-LIVE_BALANCES = Table(
+BALANCE_CHANGES = Table(
     "dm",
-    "live_account_balance",
+    "live_balance_change",
     (
         Field("account_rk", "bigint"),
         Field("legs", "bigint"),
         Field("last_oper_date", "date"),
         Field("balance_out", MONEY),
+        Field("batch_no", "bigint"),
     ),
-    key=("account_rk",),
+    key=("account_rk", "batch_no"),
+    sliced_by="batch_no",
 )
 
 LATE_POSTINGS = Table(
@@ -66,8 +70,7 @@ def follow_turnover(postings: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     """
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        part = daily_totals(batch).withColumn("batch_no", F.lit(batch_no))
-        warehouse.replace_slices(TURNOVER_PARTS, part, [batch_no])
+        store_batch(warehouse, TURNOVER_PARTS, daily_totals(batch), batch_no)
         days = Days.found_in(batch, "oper_date")
         totals = (
             warehouse.read(TURNOVER_PARTS)
@@ -82,12 +85,13 @@ def follow_turnover(postings: DataFrame, warehouse: Warehouse) -> DataStreamWrit
 
 
 def follow_balances(
-    postings: DataFrame, warehouse: Warehouse, opening_day: date
+    postings: DataFrame, warehouse: Warehouse, opening_day: date, compact_every: int = 50
 ) -> DataStreamWriter:
-    """Keep in ``LIVE_BALANCES`` the balance of every account posted to after ``opening_day``.
+    """Publish the balances that each batch changes; ``live_balances`` reads the current ones.
 
-    The state is one running total per account. A batch publishes the new totals of the accounts
-    that it changed, not increments, so publishing it twice does no harm.
+    The state is one running total per account posted to after ``opening_day``. A batch writes its
+    new balances as its own slice of ``BALANCE_CHANGES``, so its cost follows its size and a replay
+    does no harm. Once ``compact_every`` slices have piled up, a batch folds them into its own.
     """
     movements = (
         legs(postings.where(F.col("oper_date") > day_literal(opening_day)))
@@ -99,18 +103,32 @@ def follow_balances(
         )
     )
 
-    def publish(changed: DataFrame, _batch_no: int) -> None:
-        snapshot, accounts = warehouse.read(SNAPSHOT), warehouse.read(ACCOUNTS)
-        positions = starting_positions(snapshot, accounts, opening_day)
+    def publish(changed: DataFrame, batch_no: int) -> None:
+        accounts = warehouse.read(ACCOUNTS).join(changed, "account_rk", "semi")
+        positions = starting_positions(warehouse.read(SNAPSHOT), accounts, opening_day)
         balances = changed.join(positions, "account_rk", "left").withColumn(
             "balance_out", to_money(F.expr("opening + debit_sign * net_debits"))
         )
-        stored = warehouse.read(LIVE_BALANCES)
-        warehouse.replace(LIVE_BALANCES, upsert(stored, balances, LIVE_BALANCES.key))
+        earlier = warehouse.slices(BALANCE_CHANGES) - {str(batch_no)}
+        folded = earlier if len(earlier) >= compact_every else set()
+        # A replay keeps what its first attempt had already folded into this slice.
+        in_slice = F.col("batch_no").isin(batch_no, *map(int, folded))
+        rows = upsert(_latest(warehouse.read(BALANCE_CHANGES).where(in_slice)), balances, _ACCOUNT)
+        store_batch(warehouse, BALANCE_CHANGES, rows, batch_no)
+        warehouse.clear_slices(BALANCE_CHANGES, folded)
 
     return for_each_batch(movements, warehouse, publish, "update")
 
 
+def live_balances(warehouse: Warehouse) -> DataFrame:
+    """Each account's latest published balance."""
+    return _latest(warehouse.read(BALANCE_CHANGES))
+
+
+def _latest(changes: DataFrame) -> DataFrame:
+    return latest_per_key(changes, _ACCOUNT, "batch_no").drop("batch_no")
+
+
 def monitor_late_postings(postings: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Count backdated postings per arrival day in ``LATE_POSTINGS``.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.dates import Days
@@ -34,6 +35,11 @@ def for_each_batch(
     return stream.writeStream.outputMode(output_mode).foreachBatch(handle)
 
 
+def store_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch_no: int) -> None:
+    """Make ``rows`` the batch's own slice of a table that is sliced by ``batch_no``."""
+    warehouse.replace_slices(table, rows.withColumn("batch_no", F.lit(batch_no)), [batch_no])
+
+
 def upsert_days(warehouse: Warehouse, table: Table, rows: DataFrame, days: Days) -> None:
     """Replace the stored rows that share a key with ``rows``, rewriting only their ``days``."""
     stored = warehouse.read(table).where(days.holds(table.sliced_by))

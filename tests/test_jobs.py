@@ -76,6 +76,14 @@ def test_the_last_line_wins_but_a_repeated_rate_does_not(spark, warehouse, inbox
     )
 
 
+def test_a_mistyped_folder_does_not_empty_the_postings(spark, warehouse, tmp_path):
+    posting = (JANUARY.first, 1, 2, 3, 3)
+    warehouse.replace(tables.POSTINGS, frame_of(spark, tables.POSTINGS, [posting]))
+    with pytest.raises(FileNotFoundError):
+        loading.load_detail_layer(warehouse, str(tmp_path / "inobx"))
+    assert warehouse.read(tables.POSTINGS).count() == 1
+
+
 def test_an_import_appends_again_and_a_mended_file_clears_its_rejects(warehouse, tmp_path):
     path = tmp_path / "names.csv"
     path.write_text("any header\n810,RUR,1.1.2000,,extra\n840,USD\n")

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import Period
 from tallyhouse.sources.dataset import Sandbox, read_table
 from tallyhouse.sources.jdbc import Database
+from tallyhouse.sources.paths import path_exists
 from tallyhouse.sources.run_log import RunLog, read_log
-from tallyhouse.sources.scratch import ScratchScope, materialize, path_exists, shared_root
+from tallyhouse.sources.scratch import ScratchScope, materialize, shared_root
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.tables import BALANCES, HISTORY
 from tests.support import bag_of, frame_of, rows_of
@@ -56,6 +57,7 @@ def test_named_slices_are_replaced_or_cleared_and_others_stay(spark, warehouse):
     days = Period(date(2018, 1, 1), date(2018, 1, 2))
     warehouse.replace_slices(BALANCES, frame_of(spark, BALANCES, new), days)
     assert rows_of(warehouse.read(BALANCES)) == bag_of(BALANCES, new + ROWS[2:])
+    assert warehouse.slices(BALANCES) == {"2018-01-01", "2018-01-03"}
 
 
 def test_a_sandbox_changes_no_dataset_and_leaves_no_namespace(spark, awkward_dir):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 import pytest
@@ -75,3 +75,12 @@ def test_a_mirror_in_a_later_batch_counts_for_exactly_a_day(warehouse):
         (1, 2, 10, 20, datetime(2018, 1, 1, 12), datetime(2018, 1, 2, 12))
     ]
     assert warehouse.read(alerts.RECENT_POSTINGS).count() == 1
+
+
+def test_folding_balance_changes_keeps_the_accounts_of_earlier_batches(warehouse):
+    batches = [[("2018-01-05", 1, other, 1, 1, None)] for other in (2, 3, 4)]
+    job = partial(marts.follow_balances, opening_day=date(2017, 12, 31), compact_every=2)
+    _replay(warehouse, job, *batches)
+    assert warehouse.slices(marts.BALANCE_CHANGES) == {"2"}
+    legs = marts.live_balances(warehouse).select("account_rk", "legs")
+    assert dict(legs.collect()) == {1: 3, 2: 1, 3: 1, 4: 1}
