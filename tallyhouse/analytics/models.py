@@ -53,17 +53,21 @@ def infer_account_types(postings: DataFrame, accounts: DataFrame, hold_out: int
     )
     # Every account is a counterparty exactly as often as it is on a leg.
     hot = HotKeys.find(leg_accounts(postings), ["account_rk"])
-    typed_legs = salted_join(legs(postings), counterparties, ["other_account_rk"], hot=hot)
+    # Of two legs in different currencies the larger is usually in roubles, so sizes compare.
+    sized = postings.selectExpr("*", "double(abs(greatest(credit_amount, debet_amount))) AS size")
+    typed_legs = salted_join(legs(sized, "size"), counterparties, ["other_account_rk"], hot=hot)
     observed = typed_legs.selectExpr(
         "account_rk",
         f"int({IS_DEBIT}) AS debit",
-        "abs(double(amount)) AS size",
+        "size",
         "int(weekday(oper_date) >= 5) AS weekend",
         "IF(account_rk = other_account_rk, NULL, other_sign) AS other_sign",
     )
+    debit_odds = "ln((sum(debit) + 2) / (sum(1 - debit) + 2))"
     features = {
         "activity": "ln(count(*))",
-        "debit_odds": "ln((sum(debit) + 2) / (sum(1 - debit) + 2))",
+        "debit_odds": debit_odds,
+        "debit_evidence": f"{debit_odds} * ln(count(*))",
         "debit_volume_share": "try_divide(sum(debit * size), sum(size))",
         "typical_size": "avg(log1p(size))",
         "weekend_share": "avg(weekend)",

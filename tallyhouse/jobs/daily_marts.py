@@ -109,12 +109,14 @@ def absorb_late_postings(
     """Bring the marts up to date after postings of ``late_days`` were added to the detail layer.
 
     Turnover changes on those days only. Each balance builds on the one before, so balances are
-    rolled again from the earliest of them to ``last_day``.
+    rolled again from the earliest of them to ``last_day``. The opening balances never change.
     """
     with RunLog(warehouse, LATE_POSTINGS_JOB) as log:
         if late_days:
             fill_turnover(warehouse, late_days, log)
-            fill_balances(warehouse, Period(late_days.first, last_day), log, opening_day)
+        affected = Days(day for day in late_days if opening_day < day <= last_day)
+        if affected:
+            fill_balances(warehouse, Period(affected.first, last_day), log, opening_day)
 
 
 def _unfinished(period: Period, finished: set[date], days_per_step: int) -> list[Period]:

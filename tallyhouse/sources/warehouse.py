@@ -8,6 +8,7 @@ otherwise into the single partition ``edition=current``. A table has one writer
 
 from __future__ import annotations
 
+import json
 import threading
 from collections.abc import Iterable
 from urllib.parse import unquote
@@ -101,6 +102,7 @@ class Warehouse:
 
     def _declare(self, table: Table) -> None:
         if self.spark.catalog.tableExists(self.name(table)):
+            self._check_location(table)
             return
         # Tables lie outside their namespace's folder, so dropping a namespace drops no data.
         self.spark.sql(
@@ -119,6 +121,12 @@ class Warehouse:
         if has_files:
             self.spark.catalog.recoverPartitions(self.name(table))
 
+    def _check_location(self, table: Table) -> None:
+        (described,) = self.spark.sql(f"DESCRIBE EXTENDED {self.name(table)} AS JSON").first()
+        found = qualified(self.spark, json.loads(described)["location"])
+        if found != self.location(table):
+            raise ValueError(f"{self.name(table)} already lies in {found}, not under {self.root}")
+
     def _overwrite(self, table: Table, rows: DataFrame, outdated: set[str]) -> int:
         row_count, written = self._insert(table, rows, overwrite=True)
         self._empty(table, outdated - written)
@@ -130,14 +138,14 @@ class Warehouse:
         values = [column for column in table.columns if column != partition]
         laid_out = rows.selectExpr(*values, table.sliced_by or f"'{_CURRENT}' AS {_EDITION}")
         written = Observation()
-        metrics = F.count(F.lit(1)).alias("rows"), F.collect_set(partition).alias("slices")
-        laid_out = laid_out.observe(written, *metrics)
+        slices = F.collect_set(partition).cast("array<string>")
+        laid_out = laid_out.observe(written, F.count("*").alias("rows"), slices.alias("slices"))
         if table.sorted_by:
             laid_out = laid_out.sortWithinPartitions(partition, *table.sorted_by)
         laid_out.write.insertInto(self.name(table), overwrite)
         self.spark.catalog.refreshTable(self.name(table))
         seen = written.get
-        return seen["rows"], set(map(str, seen["slices"]))
+        return seen["rows"], set(seen["slices"])
 
     def _empty(self, table: Table, slices: set[str]) -> None:
         partition = table.sliced_by or _EDITION

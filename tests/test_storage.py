@@ -60,6 +60,14 @@ def test_named_slices_are_replaced_or_cleared_and_others_stay(spark, warehouse):
     assert warehouse.slices(BALANCES) == {"2018-01-01", "2018-01-03"}
 
 
+def test_a_namespace_cannot_serve_two_warehouses(spark, tmp_path):
+    prefix = f"shared_{uuid.uuid4().hex}_"
+    for _ in range(2):
+        Warehouse(spark, str(tmp_path / "first bank"), prefix).create(BALANCES)
+    with pytest.raises(ValueError, match="already lies in"):
+        Warehouse(spark, str(tmp_path / "second bank"), prefix).create(BALANCES)
+
+
 def test_a_sandbox_changes_no_dataset_and_leaves_no_namespace(spark, awkward_dir):
     stored = read_table(spark, awkward_dir, HISTORY).count()
     namespaces = rows_of(spark.sql("SHOW DATABASES"))
