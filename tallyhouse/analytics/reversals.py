@@ -7,8 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import explode_range, in_rare_groups, salted_join
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.skew import HotKeys, explode_range, in_rare_groups, salted_join
+from tallyhouse.sources.scratch import materialize_counted
 
 _GROUP = ["account_a", "account_b", "amount_a", "amount_b"]
 
@@ -45,7 +45,8 @@ def quick_reversals(postings: DataFrame, within: timedelta) -> DataFrame:
     Copies are merged before the join, and its key holds the arrival day, so a payment that recurs
     for months is only compared with its near neighbours.
     """
-    arrivals = materialize(_two_way(postings.dropna(subset="arrived_at"), "arrived_at").distinct())
+    timed = _two_way(postings.dropna(subset="arrived_at"), "arrived_at")
+    arrivals, arrival_count = materialize_counted(timed.distinct())
     originals = arrivals.withColumn("deadline", F.col("arrived_at") + within).withColumn(
         "day", F.expr("explode(sequence(date(arrived_at), date(deadline)))")
     )
@@ -54,7 +55,8 @@ def quick_reversals(postings: DataFrame, within: timedelta) -> DataFrame:
     )
     soon_after = F.expr("reversed_at > arrived_at AND reversed_at <= deadline")
     key = [*_GROUP, "debits_a", "day"]
-    return salted_join(originals, mirrors, key, "inner", condition=soon_after).selectExpr(
+    hot = HotKeys.find(originals, key, arrival_count)
+    return salted_join(originals, mirrors, key, "inner", condition=soon_after, hot=hot).selectExpr(
         "IF(debits_a, account_b, account_a) AS credit_account_rk",
         "IF(debits_a, account_a, account_b) AS debet_account_rk",
         "IF(debits_a, amount_b, amount_a) AS credit_amount",

@@ -8,10 +8,10 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from tallyhouse.functions.dates import Period
-from tallyhouse.jobs import daily_marts, loading, month_end, report, setup, wide_marts
+from tallyhouse.jobs import daily_marts, exchange, loading, month_end, report, setup, wide_marts
 from tallyhouse.plans.catalog import PLANS
 from tallyhouse.session import build_session
-from tallyhouse.sources.jdbc import JDBC_URL_SETTING, Database
+from tallyhouse.sources.jdbc import JDBC_URL_SETTING, Database, ReadSplit
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.tables import ALL_TABLES, Table
 
@@ -41,10 +41,19 @@ def _fill_marts(
     )
 
 
-def _publish(warehouse: Warehouse, table: Table) -> None:
-    """Copy a table to the database that the Spark setting spark.tallyhouse.jdbcUrl names."""
-    database = Database(warehouse.spark, warehouse.spark.conf.get(JDBC_URL_SETTING))
-    database.replace(table.name, warehouse.read(table))
+def _publish(warehouse: Warehouse, table: Table, name: str | None) -> None:
+    """Copy a table to the database at the Spark setting spark.tallyhouse.jdbcUrl."""
+    exchange.publish_table(warehouse, _database(warehouse), table, name or table.name)
+
+
+def _fetch(warehouse: Warehouse, table: Table, name: str | None, split: list[str] | None) -> None:
+    """Copy a table from the database at the Spark setting spark.tallyhouse.jdbcUrl."""
+    shared = ReadSplit(*split) if split else None
+    exchange.fetch_table(warehouse, _database(warehouse), table, name or table.name, shared)
+
+
+def _database(warehouse: Warehouse) -> Database:
+    return Database(warehouse.spark, warehouse.spark.conf.get(JDBC_URL_SETTING))
 
 
 def _show(warehouse: Warehouse, table: Table, rows: int) -> None:
@@ -119,7 +128,12 @@ def _parser() -> argparse.ArgumentParser:
     job("repair-history", wide_marts.repair_history)
     job("history-mart", wide_marts.refresh_history_mart)
     job("loan-mart", wide_marts.refresh_loan_mart)
-    job("publish", _publish).add_argument("table", type=_table)
+
+    publishing, fetching = job("publish", _publish), job("fetch", _fetch)
+    for copying in (publishing, fetching):
+        copying.add_argument("table", type=_table)
+        copying.add_argument("--name", help="the table's name in the database, if it differs")
+    fetching.add_argument("--split", nargs=3, metavar=("COLUMN", "LOW", "HIGH"))
 
     showing = job("show", _show)
     showing.add_argument("table", type=_table)

@@ -21,13 +21,13 @@ GROUP_LIMIT_SETTING = "spark.tallyhouse.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 50_000
 LANE = "_lane"
 
-# A key outside the heaviest thousand holds less than a thousandth of the rows.
-_MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_AT_LIMIT = 100
+# Lanes are hashed to tasks, so they are kept small enough for several to share one.
+_LANES_PER_TASK = 8
 
 
 def group_limit(spark: SparkSession) -> int:
-    """The number of rows above which one key is divided among tasks."""
+    """The number of rows up to which one key is never divided among tasks."""
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
@@ -44,33 +44,39 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> HotKeys:
-        """Estimate them from a thin sample, unless a known ``row_count`` rules them out."""
+        """Estimate them from a thin sample, unless a known ``row_count`` rules them out.
+
+        A key is hot if it passes the group limit and would fill half a task of a full shuffle by
+        itself. So there are fewer than two per task, however large the input.
+        """
         limit, width = group_limit(rows.sparkSession), shuffle_width(rows.sparkSession)
         if row_count is not None and row_count <= limit:
             return cls({})
         sampled_limit = min(limit, _SAMPLED_ROWS_AT_LIMIT)
-        heaviest = (
+        heaviest = dict(
             rows.select(*keys)
             .sample(sampled_limit / limit, seed=0)
-            .groupBy(F.xxhash64(*keys))
+            .rollup(F.xxhash64(*keys))
             .count()
             .where(f"count > {sampled_limit}")
             .orderBy(F.desc("count"))
-            .take(_MAX_HOT_KEYS)
+            .take(2 * width)
         )
-        return cls({key: min(math.ceil(count / sampled_limit), width) for key, count in heaviest})
+        per_task = heaviest.pop(None, 0) / width
+        per_lane = max(sampled_limit, per_task / _LANES_PER_TASK)
+        hot = {key: count for key, count in heaviest.items() if count > per_task / 2}
+        return cls({key: math.ceil(count / per_lane) for key, count in hot.items()})
 
     def __bool__(self) -> bool:
         return bool(self.lanes)
 
     def holds(self, keys: Sequence[str]) -> Column:
         """Whether a row's key is hot; never null. Hashes depend on the key columns' types."""
-        return F.xxhash64(*keys).isin(list(self.lanes))
+        hashes = ", ".join(f"{key}L" for key in self.lanes)
+        return F.expr(f"xxhash64({', '.join(keys)}) IN ({hashes})" if self else "false")
 
     def lane_count(self, keys: Sequence[str]) -> Column:
         """The number of lanes of a row's key, which is 1 unless it is hot."""
-        if not self:
-            return F.lit(1)
         pairs = ", ".join(f"{key}L, {count}" for key, count in self.lanes.items())
         return F.when(self.holds(keys), F.expr(f"map({pairs})")[F.xxhash64(*keys)]).otherwise(1)
 

@@ -13,12 +13,12 @@ from tallyhouse.functions.dates import Days, Period, day_literal
 from tallyhouse.jobs import daily_marts as job
 from tallyhouse.jobs.loading import load_detail_layer
 from tallyhouse.ledger import balances
-from tallyhouse.ledger.turnover import point_in_time_turnover
+from tallyhouse.ledger.turnover import leg_accounts, point_in_time_turnover
 from tallyhouse.plans.defaults import MID_MONTH, MONTH, OPENING_DAY, QUARTER
 from tallyhouse.plans.inputs import open_books, unpack_delivery
 from tallyhouse.sources.dataset import Sandbox, read_table, read_tables
 from tallyhouse.sources.extracts import POSTING_EXTRACT
-from tallyhouse.sources.jdbc import JDBC_URL_SETTING, Database
+from tallyhouse.sources.jdbc import JDBC_URL_SETTING, Database, ReadSplit
 from tallyhouse.sources.run_log import RunLog, read_log
 from tallyhouse.sources.scratch import ScratchScope, materialize
 from tallyhouse.tables import ACCOUNTS, ARRIVED_POSTINGS, BALANCES, POSTINGS, RATES, TURNOVER
@@ -99,11 +99,13 @@ def late_posting_restatement(
     """The balances that change once the postings that arrived after the period are absorbed."""
     postings = read_table(spark, data_dir, ARRIVED_POSTINGS).where(period.holds("oper_date"))
     is_late = (F.to_date("arrived_at") > day_literal(period.last)).eqNullSafe(True)
+    late_accounts = leg_accounts(postings.where(is_late)).select("account_rk").distinct()
     key, amounts = ["on_date", "account_rk"], ["balance_out", "balance_out_rub"]
     with Sandbox(spark, data_dir) as warehouse:
         warehouse.assume(POSTINGS, postings.where(~is_late))
         job.fill_daily_marts(warehouse, period)
-        before = materialize(warehouse.read(BALANCES).where(period.holds("on_date")))
+        on_time = warehouse.read(BALANCES).where(period.holds("on_date"))
+        before = materialize(on_time.join(late_accounts, "account_rk", "semi"))
 
         warehouse.assume(POSTINGS, postings)
         late_days = Days.found_in(postings.where(is_late), "oper_date")
@@ -136,7 +138,7 @@ def database_round_trip(
         turnover = materialize(open_books(spark, data_dir, period).turnover)
         database.replace(table, turnover)
         database.replace(table, turnover)
-    return database.read(table, split_by="on_date", span=period)
+    return database.read(table, ReadSplit("on_date", period.first, period.last))
 
 
 def turnover_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,16 +6,26 @@ import uuid
 from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.dates import ONE_DAY, Period
-
 JDBC_URL_SETTING = "spark.tallyhouse.jdbcUrl"
 
 _ROWS_PER_TRIP = "10000"
 
 
+class ReadSplit(NamedTuple):
+    """A date or number column and its usual range, by which to share a read among connections.
+
+    The range only places the cuts; rows outside it are read too.
+    """
+
+    column: str
+    low: object
+    high: object
+
+
 @dataclass(frozen=True)
 class Database:
     """Where a database is, how to log in, and how many connections it may be sent at once."""
@@ -25,19 +35,14 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def read(
-        self, table: str, split_by: str | None = None, span: Period | None = None
-    ) -> DataFrame:
-        """Read a whole table, in parallel if a date column and its usual span are given.
-
-        The span only places the cuts between connections; rows outside it are read too.
-        """
+    def read(self, table: str, split: ReadSplit | None = None) -> DataFrame:
+        """Read a whole table, through one connection unless a ``split`` is given."""
         properties = {"fetchsize": _ROWS_PER_TRIP, **self.properties}
-        if split_by and span:
+        if split:
             properties |= {
-                "partitionColumn": split_by,
-                "lowerBound": str(span.first),
-                "upperBound": str(span.last + ONE_DAY),
+                "partitionColumn": split.column,
+                "lowerBound": str(split.low),
+                "upperBound": str(split.high),
                 "numPartitions": str(self.connections),
             }
         return self.spark.read.jdbc(self.url, table, properties=properties)
@@ -51,6 +56,7 @@ class Database:
         """
         staging = f"{table}_{uuid.uuid4().hex[:8]}"
         self._append(table, rows.limit(0))
+        rows = rows.select(*self.read(table).columns)
         self._append(staging, rows.limit(0))
         try:
             self._append(staging, rows)

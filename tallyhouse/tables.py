@@ -24,7 +24,7 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table.
+    """A table. Loads enforce ``key`` in the detail layer; elsewhere it states an intent.
 
     ``sliced_by`` names the column whose values can be replaced one at a time. Files are sorted by
     ``sorted_by``, so that filters on those columns skip most of each file.

@@ -9,6 +9,7 @@ import pytest
 
 from tallyhouse.operators.skew import GROUP_LIMIT_SETTING
 from tallyhouse.session import build_session
+from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.warehouse import Warehouse
 from tests.awkward_bank import write_awkward_bank
 
@@ -50,9 +51,15 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex}_")
 
 
+@pytest.fixture
+def database(spark):
+    """An in-memory database inside Spark's own process."""
+    return Database(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true")
+
+
 @pytest.fixture
 def small_groups(spark):
-    """Treat any key with more than 20 rows as hot, so that small inputs take the split paths."""
+    """Let a key be hot from 20 rows on, so that small inputs take the split paths."""
     spark.conf.set(GROUP_LIMIT_SETTING, "20")
     yield
     spark.conf.unset(GROUP_LIMIT_SETTING)

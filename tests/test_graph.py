@@ -88,3 +88,15 @@ def test_a_long_chain_is_followed_in_time_order_and_in_few_steps(spark, monkeypa
     )
     assert dict(reached.collect()) == _reached(links, sources)
     assert len(steps) < 40
+
+
+@pytest.mark.usefixtures("small_groups")
+def test_a_frontier_too_large_to_broadcast_gives_the_same_arrivals(spark, monkeypatch):
+    random = Random(3)
+    links = [(*link, random.randrange(6)) for link in _with_hub(random, 80, 120)]
+    monkeypatch.setattr(graph.arrivals, "_MAX_BROADCAST_NODES", 0)
+    reached = graph.earliest_arrivals(
+        literal_rows(spark, links, "src long, dst long, day int"),
+        literal_rows(spark, [(0, 2)], "node long, day int"),
+    )
+    assert dict(reached.collect()) == _reached(links, [(0, 2)])

@@ -11,10 +11,11 @@ import pytest
 from tallyhouse import cli, tables
 from tallyhouse.functions.accounts import ACTIVE, PASSIVE
 from tallyhouse.functions.dates import Period
-from tallyhouse.jobs import daily_marts, loading, month_end, report
+from tallyhouse.jobs import daily_marts, exchange, loading, month_end, report
 from tallyhouse.jobs.setup import create_warehouse
 from tallyhouse.plans import daily_marts_sql
 from tallyhouse.sources.extracts import RATE_EXTRACT, SNAPSHOT_EXTRACT
+from tallyhouse.sources.jdbc import ReadSplit
 from tallyhouse.sources.run_log import read_log
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import bag_of, duck_over, frame_of, mismatch, rows_of
@@ -145,6 +146,18 @@ def test_a_short_line_fails_the_report_import_whole(warehouse, tmp_path):
     assert warehouse.read(tables.REPORT_COPY).isEmpty()
 
 
+def test_a_published_table_can_be_fetched_with_the_declared_types(spark, warehouse, database):
+    loose_types = {"account_rk": "decimal(20,0)", "balance_out": "double"}
+    fields = [tables.Field(f.name, loose_types.get(f.name, f.type)) for f in tables.SNAPSHOT.fields]
+    loose = tables.Table("rd", "loose_snapshot", tuple(reversed(fields)))
+    rows = [(JANUARY.eve, 1, None, "0.1"), (JANUARY.eve, 2**40, 2, None)]
+    warehouse.replace(loose, frame_of(spark, tables.SNAPSHOT, rows))
+    exchange.publish_table(warehouse, database, loose, "snapshot")
+    split = ReadSplit("account_rk", 0, 100)
+    assert exchange.fetch_table(warehouse, database, tables.SNAPSHOT, "snapshot", split) == 2
+    assert rows_of(warehouse.read(tables.SNAPSHOT)) == bag_of(tables.SNAPSHOT, rows)
+
+
 def test_a_close_can_be_repeated(warehouse, inbox):
     for _ in range(2):
         month_end.close_month(warehouse, inbox, date(2018, 2, 1))
@@ -170,3 +183,10 @@ def test_the_command_line_closes_one_month_and_continues_into_the_next(spark, tm
         (JANUARY.last, 500, 600),
         (date(2018, 2, 28), 600, 550),
     ]
+
+
+def test_the_command_line_lists_and_runs_queries(spark, awkward_dir, tmp_path, capsys):
+    cli.main(["queries"])
+    assert "Form 101" in capsys.readouterr().out
+    cli.main(["query", "ledger_coverage", awkward_dir, "--output", str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).first().prefixes_in_use == 7

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Period
 from tallyhouse.sources.dataset import Sandbox, read_table
-from tallyhouse.sources.jdbc import Database
+from tallyhouse.sources.jdbc import Database, ReadSplit
 from tallyhouse.sources.paths import path_exists
 from tallyhouse.sources.run_log import RunLog, read_log
 from tallyhouse.sources.scratch import ScratchScope, materialize, shared_root
@@ -94,6 +94,15 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_session_may_go_without_a_shared_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    assert shared_root(SimpleNamespace(conf={}, sparkContext=context)).startswith(tmp_path.as_uri())
+
+
 def test_a_run_clears_only_its_own_log_and_records_its_failure(warehouse):
     for job in ("one", "other"):
         with RunLog(warehouse, job) as log:
@@ -106,14 +115,29 @@ def test_a_run_clears_only_its_own_log_and_records_its_failure(warehouse):
     assert read_log(warehouse, "other").count() == 1
 
 
-def test_a_database_table_is_replaced_exactly_or_not_at_all(spark):
-    database = Database(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true")
+def test_a_database_table_is_replaced_exactly_or_not_at_all(spark, database):
     exact = [*ROWS, ("2019-06-01", 2**62, "999999999999999.99999999", None), (None, 5, 0, 0)]
     database.replace("balances", frame_of(spark, BALANCES, ROWS))
     database.replace("balances", frame_of(spark, BALANCES, exact))
     with pytest.raises(Exception, match="boom"):
         database.replace("balances", _failing(materialize(frame_of(spark, BALANCES, ROWS))))
-    stored = database.read("balances", "on_date", Period.month_of(date(2018, 1, 1)))
+    stored = database.read("balances", ReadSplit("on_date", "2018-01-01", "2018-01-31"))
     assert rows_of(stored) == bag_of(BALANCES, exact)
     left_behind = database.read("(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t")
     assert left_behind.collect() == [("BALANCES",)]
+
+
+def test_rows_doubled_by_a_retried_task_never_reach_the_table(spark, database, monkeypatch):
+    database.replace("balances", frame_of(spark, BALANCES, ROWS))
+    append = Database._append
+    monkeypatch.setattr(Database, "_append", lambda *call: (append(*call), append(*call)))
+    with pytest.raises(RuntimeError, match="staged 2 rows"):
+        database.replace("balances", frame_of(spark, BALANCES, ROWS[:1]))
+    assert rows_of(database.read("balances")) == bag_of(BALANCES, ROWS)
+
+
+def test_rows_that_the_table_refuses_do_not_empty_it(spark, database):
+    database.replace("numbers", spark.range(3).selectExpr("int(id) AS n"))
+    with pytest.raises(Exception, match="outside the range"):
+        database.replace("numbers", spark.range(1).selectExpr(f"{2**40} AS n"))
+    assert database.read("numbers").count() == 3
