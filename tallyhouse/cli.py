@@ -6,16 +6,27 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
-from tallyhouse.functions.dates import Period
+from tallyhouse.functions.dates import Days, Period
 from tallyhouse.jobs import daily_marts, exchange, loading, month_end, report, setup, wide_marts
 from tallyhouse.plans.catalog import PLANS
 from tallyhouse.session import build_session
 from tallyhouse.sources.jdbc import JDBC_URL_SETTING, Database, ReadSplit
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.tables import ALL_TABLES, Table
+from tallyhouse.streaming import alerts, feeds, ingest, marts
+from tallyhouse.tables import ALL_TABLES, ARRIVED_POSTINGS, HISTORY, Table
 
 _TABLES = {table.name: table for table in ALL_TABLES}
+_STREAMS = {
+    "turnover": (ARRIVED_POSTINGS, marts.follow_turnover),
+    "balances": (ARRIVED_POSTINGS, marts.follow_balances),
+    "late-postings": (ARRIVED_POSTINGS, marts.monitor_late_postings),
+    "distinct-postings": (ARRIVED_POSTINGS, ingest.deduplicate_postings),
+    "velocity-alerts": (ARRIVED_POSTINGS, alerts.alert_on_velocity),
+    "reversal-alerts": (ARRIVED_POSTINGS, alerts.alert_on_reversals),
+    "history": (HISTORY, ingest.repair_history),
+}
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPENING_HELP = "when the balance mart was opened, if it is to be continued rather than reopened"
 
@@ -41,6 +52,22 @@ def _fill_marts(
     )
 
 
+def _absorb_late(warehouse: Warehouse, days: list[date], last: date, opening_day: date) -> None:
+    """Update the marts after postings of past days were added to the detail layer."""
+    daily_marts.absorb_late_postings(warehouse, Days(days), last, opening_day)
+
+
+def _follow(warehouse: Warehouse, name: str, folder: str, opening_day: date | None) -> None:
+    """Run a streaming job over the Parquet files that have landed since it last ran."""
+    source, streaming_job = _STREAMS[name]
+    if streaming_job is marts.follow_balances:
+        if opening_day is None:
+            raise SystemExit("live balances need --opening-day")
+        streaming_job = partial(streaming_job, opening_day=opening_day)
+    writer = streaming_job(feeds.read_feed(warehouse.spark, source, folder), warehouse)
+    feeds.catch_up(warehouse.spark, writer, f"{warehouse.root}/_checkpoints/{name}")
+
+
 def _publish(warehouse: Warehouse, table: Table, name: str | None) -> None:
     """Copy a table to the database at the Spark setting spark.tallyhouse.jdbcUrl."""
     exchange.publish_table(warehouse, _database(warehouse), table, name or table.name)
@@ -109,11 +136,21 @@ def _parser() -> argparse.ArgumentParser:
     importing.add_argument("path")
     importing.add_argument("table", type=_table)
 
-    marts = job("marts", _fill_marts)
-    marts.add_argument("--first", required=True, **_DAY)
-    marts.add_argument("--last", required=True, **_DAY)
-    marts.add_argument("--opening-day", help=_OPENING_HELP, **_DAY)
-    marts.add_argument("--resume", action="store_true", help="leave finished dates alone")
+    filling = job("marts", _fill_marts)
+    filling.add_argument("--first", required=True, **_DAY)
+    filling.add_argument("--last", required=True, **_DAY)
+    filling.add_argument("--opening-day", help=_OPENING_HELP, **_DAY)
+    filling.add_argument("--resume", action="store_true", help="leave finished dates alone")
+
+    absorbing = job("absorb-late", _absorb_late)
+    absorbing.add_argument("days", nargs="+", **_DAY)
+    absorbing.add_argument("--last", required=True, help="the balance mart's last day", **_DAY)
+    absorbing.add_argument("--opening-day", required=True, **_DAY)
+
+    following = job("follow", _follow)
+    following.add_argument("name", choices=_STREAMS)
+    following.add_argument("folder")
+    following.add_argument("--opening-day", help="the snapshot date for live balances", **_DAY)
 
     job("report", report.build_trial_balance).add_argument("--report-date", required=True, **_DAY)
     job("export-report", report.export_report).add_argument("folder")

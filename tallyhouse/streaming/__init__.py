@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep warehouse tables current as rows arrive.
 
-Each job takes a streaming DataFrame from any replayable source and returns a ``DataStreamWriter``.
-The caller gives it a checkpoint location and a trigger, and starts it. After a stop Spark delivers
-the last batch again; every sink here is idempotent, so no row is lost or doubled.
+Each job takes a streaming DataFrame from any replayable source and returns a ``DataStreamWriter``,
+which ``feeds.start`` or ``feeds.catch_up`` runs. After a stop Spark delivers the last batch again;
+every sink here is idempotent, so no row is lost or doubled. Several sinks recognise a replay by its
+batch number, so a job's tables and its checkpoint belong together: never reset only one of them.
 """

@@ -12,6 +12,7 @@ from tallyhouse.functions.dates import Days, day_literal
 from tallyhouse.functions.money import MONEY, to_money, total
 from tallyhouse.ledger.balances import starting_positions
 from tallyhouse.ledger.turnover import IS_DEBIT, book_totals, daily_totals, legs
+from tallyhouse.operators.sets import union_all
 from tallyhouse.operators.upsert import latest_per_key, upsert
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.sinks import for_each_batch, store_batch
@@ -19,17 +20,17 @@ from tallyhouse.tables import ACCOUNTS, RATES, SNAPSHOT, TURNOVER, Field, Table,
 
 _ACCOUNT = ["account_rk"]
 
-TURNOVER_PARTS = Table(
+DAILY_TOTALS = Table(
     "dm",
-    "live_turnover_part",
+    "live_daily_total",
     (
         Field("on_date", "date"),
         Field("account_rk", "bigint"),
         *money_fields("credit_amount", "debet_amount"),
         Field("batch_no", "bigint"),
     ),
-    sliced_by="batch_no",
-    sorted_by=("on_date",),
+    key=("on_date", "account_rk"),
+    sliced_by="on_date",
 )
 
 BALANCE_CHANGES = Table(
@@ -64,20 +65,26 @@ def follow_turnover(postings: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     """Keep the turnover mart equal to the batch rule over all postings streamed so far.
 
     Any past day can still change, so a state store would keep every account and day for ever.
-    Instead each batch stores its own daily totals as a slice of ``TURNOVER_PARTS``, sorted by day
-    so that reads skip other days. The days that it touches are then summed from all their parts,
-    converted once and replaced in the mart.
+    The totals are kept in ``DAILY_TOTALS`` instead, where a batch reads and rewrites only the days
+    that it touches. Those days are then converted and replaced in the mart. Each day is stamped
+    with the last batch added to it, which keeps a replay from adding it twice.
     """
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        store_batch(warehouse, TURNOVER_PARTS, daily_totals(batch), batch_no)
         days = Days.found_in(batch, "oper_date")
-        totals = (
-            warehouse.read(TURNOVER_PARTS)
-            .where(days.holds("on_date"))
-            .groupBy("on_date", "account_rk")
+        stored = warehouse.read(DAILY_TOTALS).where(days.holds("on_date"))
+        added = Days.found_in(stored.where(f"batch_no = {batch_no}"), "on_date")
+        pending = Days(set(days) - set(added))
+        raised = (
+            union_all([stored, daily_totals(batch)])
+            .where(pending.holds("on_date"))
+            .groupBy(*DAILY_TOTALS.key)
             .agg(*(total(amount).alias(amount) for amount in ("credit_amount", "debet_amount")))
+            .withColumn("batch_no", F.lit(batch_no))
         )
+        warehouse.replace_slices(DAILY_TOTALS, raised, pending)
+
+        totals = warehouse.read(DAILY_TOTALS).where(days.holds("on_date"))
         booked = book_totals(totals, warehouse.read(ACCOUNTS), warehouse.read(RATES), days)
         warehouse.replace_slices(TURNOVER, booked, days)
 

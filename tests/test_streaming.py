@@ -8,11 +8,13 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse import cli
 from tallyhouse.functions.accounts import PASSIVE
 from tallyhouse.plans import streams
 from tallyhouse.plans.catalog import PLANS, stated_sql
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import alerts, feeds, ingest, marts, sinks
-from tallyhouse.tables import ACCOUNTS, ARRIVED_POSTINGS
+from tallyhouse.tables import ACCOUNTS, ARRIVED_POSTINGS, TURNOVER
 from tests.support import duck_over, frame_of, mismatch
 
 STREAMS = [name for name, plan in PLANS.items() if plan.__module__ == streams.__name__]
@@ -84,3 +86,13 @@ def test_folding_balance_changes_keeps_the_accounts_of_earlier_batches(warehouse
     assert warehouse.slices(marts.BALANCE_CHANGES) == {"2"}
     legs = marts.live_balances(warehouse).select("account_rk", "legs")
     assert dict(legs.collect()) == {1: 3, 2: 1, 3: 1, 4: 1}
+
+
+def test_the_command_line_takes_each_landed_file_once(spark, tmp_path):
+    root, landing, prefix = str(tmp_path / "bank"), str(tmp_path / "landing"), "followed_"
+    posting = frame_of(spark, ARRIVED_POSTINGS, [("2018-01-05", 1, 1, 3, 4, None)])
+    for _ in range(2):
+        posting.write.parquet(landing, mode="append")
+        cli.main(["follow", "turnover", landing, "--warehouse", root, "--namespace-prefix", prefix])
+    stored = Warehouse(spark, root, prefix).read(TURNOVER)
+    assert stored.collect() == [(date(2018, 1, 5), 1, 6, 6, 8, 8)]
