@@ -26,7 +26,7 @@ def anomaly_scores(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -
 
     ``score`` is the sum of three parts that tell an auditor what stood out: ``amount_score`` for
     the rouble value, ``timing_score`` for the day, hour and delay, and ``counterparty_score`` for
-    the credited account. A posting is judged against its account's *other* postings, so it cannot
+    the credited account. A posting is compared with its account's *other* postings, so it cannot
     make itself look normal. Accounts with few postings lean on the habits of the whole bank.
     """
     account, pair = ["debet_account_rk"], ["debet_account_rk", "credit_account_rk"]
@@ -48,14 +48,14 @@ def anomaly_scores(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -
     bank = habits.agg(*sums).first().asDict()
 
     repeats = pairs.selectExpr(*pair, "postings AS pair_postings")
-    judged = salted_join(observed, repeats, pair, hot=HotKeys.find(postings, pair))
-    judged = salted_join(judged, habits, account, hot=HotKeys.find(postings, account))
+    checked = salted_join(observed, repeats, pair, hot=HotKeys.find(postings, pair))
+    checked = salted_join(checked, habits, account, hot=HotKeys.find(postings, account))
     parts = {
         "amount_score": _amount_surprise(bank),
         "timing_score": _timing_surprise(bank),
         "counterparty_score": _counterparty_surprise(),
     }
-    return judged.withColumns(parts).selectExpr(
+    return checked.withColumns(parts).selectExpr(
         *postings.columns, "debet_rub", *parts, f"{' + '.join(parts)} AS score"
     )
 

@@ -37,7 +37,7 @@ def account_segments(postings: DataFrame, segments: int = 8) -> DataFrame:
 
 
 def infer_account_types(postings: DataFrame, accounts: DataFrame, hold_out: int = 5) -> DataFrame:
-    """The chance that each posted account is active, judged by its postings alone.
+    """The chance that each posted account is active, going by its postings alone.
 
     ``label`` is the dimension's answer where it has one. Labelled accounts whose key is a multiple
     of ``hold_out`` are ``held_out``: they are scored but their labels are used for nothing, not

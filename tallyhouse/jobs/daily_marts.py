@@ -128,9 +128,12 @@ def _unfinished(period: Period, finished: set[date], days_per_step: int) -> list
 def _replace_days(
     warehouse: Warehouse, mart: Table, rows: DataFrame, days: Days, log: RunLog, step: str
 ) -> None:
-    warehouse.replace_slices(mart, rows, days)
-    written = warehouse.read(mart).where(days.holds("on_date"))
-    counts = dict(written.groupBy("on_date").count().collect())
+    written = warehouse.replace_slices(mart, rows, days)
+    if len(days) == 1:
+        counts = {days.first: written}
+    else:
+        stored = warehouse.read(mart).where(days.holds("on_date"))
+        counts = dict(stored.groupBy("on_date").count().collect())
     for day in days:
         row_count = counts.get(day, 0)
         log.record(step, f"Wrote {step} for {day}: {row_count} rows", day, row_count)

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.operators.concurrency import run_concurrently
 from tallyhouse.operators.upsert import first_copies, latest_per_key, upsert
-from tallyhouse.sources.extracts import DETAIL_EXTRACTS, Extract, JudgedLines, positional
-from tallyhouse.sources.files import JudgedFile, read_extract
+from tallyhouse.sources.extracts import DETAIL_EXTRACTS, CheckedLines, Extract, positional
+from tallyhouse.sources.files import CheckedFile, read_extract
 from tallyhouse.sources.paths import path_exists
 from tallyhouse.sources.run_log import RunLog
 from tallyhouse.sources.scratch import ScratchScope, materialize_counted
@@ -79,23 +79,23 @@ def import_file(warehouse: Warehouse, path: str, table: Table) -> int:
         return added
 
 
-def winning_lines(judged: JudgedLines) -> DataFrame:
+def winning_lines(checked: CheckedLines) -> DataFrame:
     """The good line that decides each key of a keyed table: the last one in the file."""
-    lines = judged.good()
-    if judged.extract.drop_repeats:
+    lines = checked.good()
+    if checked.extract.drop_repeats:
         lines = first_copies(lines, "line_no")
-    return latest_per_key(lines, judged.extract.table.key, "line_no")
+    return latest_per_key(lines, checked.extract.table.key, "line_no")
 
 
-def preview_load(stored: DataFrame, judged: JudgedLines) -> DataFrame:
+def preview_load(stored: DataFrame, checked: CheckedLines) -> DataFrame:
     """The rows that a table would hold after the load, without writing anything."""
-    table = judged.extract.table
+    table = checked.extract.table
     if not table.key:
-        return judged.good().drop("line_no")
-    return upsert(stored, winning_lines(judged), table.key, keep=judged.layout.absent_columns)
+        return checked.good().drop("line_no")
+    return upsert(stored, winning_lines(checked), table.key, keep=checked.layout.absent_columns)
 
 
-def _load(warehouse: Warehouse, file: JudgedFile) -> LoadResult:
+def _load(warehouse: Warehouse, file: CheckedFile) -> LoadResult:
     table = file.extract.table
     _quarantine(warehouse, file)
     stored = warehouse.read(table)
@@ -113,7 +113,7 @@ def _load(warehouse: Warehouse, file: JudgedFile) -> LoadResult:
     )
 
 
-def _quarantine(warehouse: Warehouse, file: JudgedFile) -> None:
+def _quarantine(warehouse: Warehouse, file: CheckedFile) -> None:
     if file.lines_rejected:
         warehouse.replace_slices(QUARANTINE, file.bad().hint("rebalance"), [file.extract.file_name])
     else:

@@ -137,7 +137,8 @@ class Validity:
         summed = ["valid_rows", *amounts]
         in_order = Window.partitionBy(*keys).orderBy("_day")
         return (
-            rows.selectExpr(*keys, *amounts, edges)
+            rows.where(self.covers_a_day())
+            .selectExpr(*keys, *amounts, edges)
             .selectExpr(*keys, "_day", "valid_rows", *signed)
             .groupBy(*keys, "_day")
             .agg(*(F.sum(column).alias(column) for column in summed))

@@ -41,6 +41,7 @@ class HotKeys:
     """The hashes of the heaviest keys, each with the number of lanes that it needs."""
 
     lanes: Mapping[int, int]
+    key_types: Sequence[str] = ()
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> HotKeys:
@@ -53,9 +54,9 @@ class HotKeys:
         if row_count is not None and row_count <= limit:
             return cls({})
         sampled_limit = min(limit, _SAMPLED_ROWS_AT_LIMIT)
+        keyed = rows.select(*keys)
         heaviest = dict(
-            rows.select(*keys)
-            .sample(sampled_limit / limit, seed=0)
+            keyed.sample(sampled_limit / limit, seed=0)
             .rollup(F.xxhash64(*keys))
             .count()
             .where(f"count > {sampled_limit}")
@@ -65,20 +66,26 @@ class HotKeys:
         per_task = heaviest.pop(None, 0) / width
         per_lane = max(sampled_limit, per_task / _LANES_PER_TASK)
         hot = {key: count for key, count in heaviest.items() if count > per_task / 2}
-        return cls({key: math.ceil(count / per_lane) for key, count in hot.items()})
+        lanes = {key: math.ceil(count / per_lane) for key, count in hot.items()}
+        return cls(lanes, [key_type for _, key_type in keyed.dtypes])
 
     def __bool__(self) -> bool:
         return bool(self.lanes)
 
     def holds(self, keys: Sequence[str]) -> Column:
-        """Whether a row's key is hot; never null. Hashes depend on the key columns' types."""
+        """Whether a row's key is hot; never null. There must be hot keys."""
         hashes = ", ".join(f"{key}L" for key in self.lanes)
-        return F.expr(f"xxhash64({', '.join(keys)}) IN ({hashes})" if self else "false")
+        return F.expr(f"{self._hash(keys)} IN ({hashes})")
 
     def lane_count(self, keys: Sequence[str]) -> Column:
         """The number of lanes of a row's key, which is 1 unless it is hot."""
         pairs = ", ".join(f"{key}L, {count}" for key, count in self.lanes.items())
-        return F.when(self.holds(keys), F.expr(f"map({pairs})")[F.xxhash64(*keys)]).otherwise(1)
+        return F.when(self.holds(keys), F.expr(f"map({pairs})[{self._hash(keys)}]")).otherwise(1)
+
+    def _hash(self, keys: Sequence[str]) -> str:
+        """Hashes depend on types, and equal keys must hash alike on both sides of a join."""
+        typed = zip(keys, self.key_types, strict=True)
+        return f"xxhash64({', '.join(f'try_cast({key} AS {kind})' for key, kind in typed)})"
 
 
 NO_HOT_KEYS = HotKeys({})
@@ -111,8 +118,6 @@ def salted_join(
     hot = HotKeys.find(facts, keys) if hot is None else hot
     on = list(keys)
     if hot:
-        types = facts.schema
-        lookup = lookup.withColumns({key: F.col(key).cast(types[key].dataType) for key in keys})
         lane_count = hot.lane_count(keys)
         facts = facts.withColumn(LANE, F.spark_partition_id() % lane_count)
         lookup = in_every_lane(lookup, lane_count)
@@ -149,7 +154,7 @@ def in_rare_groups(rows: DataFrame, keys: Sequence[str], having: Column) -> Data
     """Narrow rows down to the groups for which an aggregate condition holds, when few do.
 
     The search shuffles one hash per group instead of its wide key. Groups whose hashes collide are
-    judged together, so more rows must never turn ``having`` false, and a few groups that do not
+    tested together, so more rows must never turn ``having`` false, and a few groups that do not
     qualify may come through.
     """
     hashed = rows.withColumn("_group", F.xxhash64(*keys))

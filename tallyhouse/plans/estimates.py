@@ -1,4 +1,4 @@
-"""Sketches, samples and models. Their results are judged by error bounds, not by equality."""
+"""Sketches, samples and models. Their results are held to error bounds, not to equality."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and extreme amounts per ledger account and currency, for setting review limits."""
+    """Typical and extreme amounts per ledger account and currency, for setting limits."""
     return estimates.amount_quantiles(*read_tables(spark, data_dir, POSTINGS, ACCOUNTS))
 
 

@@ -8,7 +8,7 @@ from tallyhouse.functions.dates import Period
 from tallyhouse.ledger.books import Books
 from tallyhouse.sources.archive import DeliveryArchive
 from tallyhouse.sources.dataset import read_table, read_tables
-from tallyhouse.sources.extracts import Extract, JudgedLines
+from tallyhouse.sources.extracts import CheckedLines, Extract
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.tables import ACCOUNTS, EXTRACT_LINES, POSTINGS, RATES, SNAPSHOT
 
@@ -23,9 +23,9 @@ def open_delivery(spark: SparkSession, data_dir: str, *extracts: Extract) -> Del
     return DeliveryArchive(read_table(spark, data_dir, EXTRACT_LINES), extracts)
 
 
-def judged_lines(spark: SparkSession, data_dir: str, extract: Extract) -> JudgedLines:
+def checked_lines(spark: SparkSession, data_dir: str, extract: Extract) -> CheckedLines:
     """One archived file, typed and checked."""
-    return open_delivery(spark, data_dir, extract).judged(extract)
+    return open_delivery(spark, data_dir, extract).checked(extract)
 
 
 def unpack_delivery(warehouse: Warehouse, *extracts: Extract) -> str:

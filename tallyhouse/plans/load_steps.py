@@ -18,7 +18,7 @@ from tallyhouse.jobs.setup import copy_table, create_warehouse
 from tallyhouse.operators.sets import union_all
 from tallyhouse.operators.upsert import first_copies
 from tallyhouse.plans.defaults import MONTH
-from tallyhouse.plans.inputs import judged_lines, open_delivery, unpack_delivery
+from tallyhouse.plans.inputs import checked_lines, open_delivery, unpack_delivery
 from tallyhouse.sources import extracts
 from tallyhouse.sources.dataset import Sandbox, read_table
 from tallyhouse.sources.extracts import ACCOUNT_EXTRACT, POSTING_EXTRACT, SNAPSHOT_EXTRACT, Extract
@@ -62,7 +62,7 @@ def replace_junk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good lines of the balance extract in the declared types, before any is dropped by key."""
-    return judged_lines(spark, data_dir, SNAPSHOT_EXTRACT).good()
+    return checked_lines(spark, data_dir, SNAPSHOT_EXTRACT).good()
 
 
 def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,13 +79,13 @@ def normalize_code(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct delivered posting with the line on which it first comes."""
-    return first_copies(judged_lines(spark, data_dir, POSTING_EXTRACT).good(), "line_no")
+    return first_copies(checked_lines(spark, data_dir, POSTING_EXTRACT).good(), "line_no")
 
 
 def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account versions that the delivery would insert or alter; nothing is written."""
     stored = read_table(spark, data_dir, ACCOUNTS)
-    return preview_load(stored, judged_lines(spark, data_dir, ACCOUNT_EXTRACT)).subtract(stored)
+    return preview_load(stored, checked_lines(spark, data_dir, ACCOUNT_EXTRACT)).subtract(stored)
 
 
 def csv_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,14 +101,14 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the balance snapshot after the delivered lines replace it whole."""
     with Sandbox(spark, data_dir) as warehouse:
         copy = copy_table(warehouse, SNAPSHOT_EXTRACT.table, "refreshed_snapshot")
-        warehouse.replace(copy, judged_lines(spark, data_dir, SNAPSHOT_EXTRACT).good())
+        warehouse.replace(copy, checked_lines(spark, data_dir, SNAPSHOT_EXTRACT).good())
         return warehouse.read(copy)
 
 
 def replace_slice(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """Postings stored by day, after only a period's days are replaced from the delivery."""
     by_day = POSTINGS.extended(name="posting_by_day", sliced_by="oper_date", sorted_by=())
-    delivered = judged_lines(spark, data_dir, POSTING_EXTRACT).good()
+    delivered = checked_lines(spark, data_dir, POSTING_EXTRACT).good()
     with Sandbox(spark, data_dir) as warehouse:
         warehouse.replace(by_day, warehouse.read(POSTINGS))
         warehouse.replace_slices(by_day, delivered.where(period.holds("oper_date")), period)

@@ -10,7 +10,7 @@ from tallyhouse.functions.dates import Period
 from tallyhouse.jobs import loading
 from tallyhouse.operators.sets import union_all
 from tallyhouse.plans.defaults import MONTH
-from tallyhouse.plans.inputs import judged_lines, open_delivery, unpack_delivery
+from tallyhouse.plans.inputs import checked_lines, open_delivery, unpack_delivery
 from tallyhouse.sources import extracts
 from tallyhouse.sources.dataset import Sandbox, read_table
 from tallyhouse.sources.extracts import Extract
@@ -78,7 +78,7 @@ def import_deals(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every bad line of the delivery, with its reason, without loading anything."""
     delivery = open_delivery(spark, data_dir, *extracts.ALL_EXTRACTS)
-    rejected = union_all(delivery.judged(extract).bad() for extract in extracts.ALL_EXTRACTS)
+    rejected = union_all(delivery.checked(extract).bad() for extract in extracts.ALL_EXTRACTS)
     with Sandbox(spark, data_dir) as warehouse:
         warehouse.replace(QUARANTINE, rejected)
         return warehouse.read(QUARANTINE).drop("raw_line")
@@ -86,7 +86,7 @@ def extract_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posting_delivery_diff(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """The postings in which the redelivered file differs from the stored table."""
-    delivered = judged_lines(spark, data_dir, extracts.POSTING_EXTRACT).good()
+    delivered = checked_lines(spark, data_dir, extracts.POSTING_EXTRACT).good()
     return delivery_diff(read_table(spark, data_dir, POSTINGS), delivered, period)
 
 

@@ -55,8 +55,8 @@ def _text(extract: Extract, position: int, column: Field) -> str:
     return f"{text} AS text_{column.name}"
 
 
-def judged(extract: Extract) -> str:
-    """``judged_<table>``: each non-empty line after the header, typed, with its ``fault``."""
+def checked(extract: Extract) -> str:
+    """``checked_<table>``: each non-empty line after the header, typed, with its ``fault``."""
     name, columns, mark = extract.table.name, extract.table.fields, extract.separator
     field = f'("(?:[^"]|"")*"|[^"{mark}][^{mark}]*|)'
     fits = "len(fields) = len(names)" if extract.by_name else f"len(fields) >= {len(columns)}"
@@ -84,7 +84,7 @@ text_{name} AS (
     )
     WHERE filled AND line_no > header_no
 ),
-judged_{name} AS MATERIALIZED (
+checked_{name} AS MATERIALIZED (
     SELECT *, CASE WHEN fits IS NOT TRUE THEN ['fields', NULL] {faults} END AS fault
     FROM (
         SELECT *, {", ".join(f"{_typed(extract, c)} AS {c.name}" for c in columns)} FROM text_{name}
@@ -116,8 +116,8 @@ def loaded(extract: Extract) -> str:
             SELECT {merged} FROM (SELECT {columns} FROM {stored}) s FULL JOIN (
                 FROM {lines} QUALIFY line_no = max(line_no) OVER (PARTITION BY {key})
             ) n USING ({key})"""
-    return f"""{judged(extract)},
-good_{name} AS (SELECT line_no, {columns} FROM judged_{name} WHERE fault IS NULL),
+    return f"""{checked(extract)},
+good_{name} AS (SELECT line_no, {columns} FROM checked_{name} WHERE fault IS NULL),
 loaded_{name} AS MATERIALIZED ({result})"""
 
 
@@ -140,13 +140,13 @@ def _load_counts(extract: Extract) -> str:
            {keys("EXCEPT") if key else "count(*) - count(fault)"} AS rows_inserted,
            {keys("INTERSECT") if key else "0::BIGINT"} AS rows_updated,
            (SELECT count(*) FROM loaded_{name}) AS rows_after
-    FROM judged_{name}"""
+    FROM checked_{name}"""
 
 
 def _rejects(extract: Extract) -> str:
     return f"""
     SELECT '{extract.file_name}' AS file_name, line_no, fault[1] AS reason, fault[2] AS column_name
-    FROM judged_{extract.table.name} WHERE fault IS NOT NULL"""
+    FROM checked_{extract.table.name} WHERE fault IS NOT NULL"""
 
 
 def _key_quality(table: Table) -> str:
@@ -197,7 +197,7 @@ IMPORT_CURRENCY_DICTIONARY = _after_load(extracts.CURRENCY_NAME_FILE)
 IMPORT_DEALS = _after_load(extracts.DEAL_FILE)
 
 EXTRACT_REJECTS = f"""
-WITH {", ".join(map(judged, extracts.ALL_EXTRACTS))}
+WITH {", ".join(map(checked, extracts.ALL_EXTRACTS))}
 {" UNION ALL ".join(map(_rejects, extracts.ALL_EXTRACTS))}
 """
 

@@ -125,7 +125,7 @@ def report_restatement(spark: SparkSession, data_dir: str, period: Period = MONT
 
     def after_load(extract: extracts.Extract) -> DataFrame:
         stored = read_table(spark, data_dir, extract.table)
-        return materialize(preview_load(stored, delivery.judged(extract)))
+        return materialize(preview_load(stored, delivery.checked(extract)))
 
     *detail, chart = run_concurrently(spark, after_load, needed)
     old_totals = open_books(spark, data_dir, period).prefix_totals()

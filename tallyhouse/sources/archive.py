@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.concurrency import run_concurrently
-from tallyhouse.sources.extracts import Extract, JudgedLines, Layout
+from tallyhouse.sources.extracts import CheckedLines, Extract, Layout
 from tallyhouse.sources.files import LINE_END
 
 # monotonically_increasing_id keeps a row's place within its partition in the lower 33 bits.
@@ -40,11 +40,11 @@ class DeliveryArchive:
         after_header = F.col("line_no") > self._header_no.get(extract.file_name, 0)
         return self._lines.where((F.col("file_name") == extract.file_name) & after_header)
 
-    def judged(self, extract: Extract) -> JudgedLines:
+    def checked(self, extract: Extract) -> CheckedLines:
         """Type and check a file where it lies, keeping the archive's line numbers."""
         layout = self.layout(extract)
         filled = self.body(extract).where("length(raw_line) > 0")
-        return JudgedLines(layout, layout.judge(filled.select("line_no", "raw_line")))
+        return CheckedLines(layout, layout.check(filled.select("line_no", "raw_line")))
 
     def unpack(self, folder: str) -> None:
         """Restore the files under a new ``folder``, each as ordered parts written in parallel."""

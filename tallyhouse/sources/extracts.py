@@ -115,7 +115,7 @@ class Layout:
             .drop("_line", "_fields")
         )
 
-    def judge(self, lines: DataFrame) -> DataFrame:
+    def check(self, lines: DataFrame) -> DataFrame:
         """Type and check the ``raw_line`` of each row, without a shuffle; also on a stream.
 
         Adds the table's columns, ``reason`` and ``column_name``. The last two are null for a good
@@ -123,12 +123,12 @@ class Layout:
         """
         table = self.extract.table
         # Filters do not pass a generator. Pushed down, each would repeat the parsing many times.
-        verdict = F.inline(F.array(F.struct(*table.columns, "_fault.reason", "_fault.column_name")))
+        outcome = F.inline(F.array(F.struct(*table.columns, "_fault.reason", "_fault.column_name")))
         return (
             self.split(lines)
             .withColumns({column.name: self._typed(column) for column in table.fields})
             .withColumn("_fault", _first_fault(table.fields))
-            .select(*lines.columns, verdict)
+            .select(*lines.columns, outcome)
             .withColumn("raw_line", F.expr("IF(reason IS NULL, NULL, raw_line)"))
         )
 
@@ -164,8 +164,8 @@ def _first_fault(fields: tuple[Field, ...]) -> Column:
 
 
 @dataclass(frozen=True)
-class JudgedLines:
-    """The non-empty lines after a file's header, each with its ``line_no`` and its verdict."""
+class CheckedLines:
+    """The non-empty lines after a file's header, each with its ``line_no`` and its outcome."""
 
     layout: Layout
     lines: DataFrame

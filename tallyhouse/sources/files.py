@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tallyhouse.sources.extracts import Extract, JudgedLines, Layout
+from tallyhouse.sources.extracts import CheckedLines, Extract, Layout
 from tallyhouse.sources.literal import literal_rows
 from tallyhouse.sources.paths import path_exists
 from tallyhouse.sources.scratch import materialize
@@ -26,8 +26,8 @@ _SCANNED = "_part string, _split_start bigint, _row_id bigint, raw_line binary"
 
 
 @dataclass(frozen=True)
-class JudgedFile(JudgedLines):
-    """The judged lines of a file, with the counts that were taken while reading it."""
+class CheckedFile(CheckedLines):
+    """The checked lines of a file, with the counts that were taken while reading it."""
 
     lines_read: int
     lines_rejected: int
@@ -35,7 +35,7 @@ class JudgedFile(JudgedLines):
 
 def read_extract(
     spark: SparkSession, path: str, extract: Extract, missing_ok: bool = False
-) -> JudgedFile:
+) -> CheckedFile:
     """Read, type and check a file in parallel, and number its lines.
 
     The text is scanned and parsed once, into a scratch table. Lines are numbered without a sort:
@@ -49,15 +49,15 @@ def read_extract(
         raise FileNotFoundError(path)
     first_line = scanned.where("_split_start = 0").head() if extract.by_name else None
     layout = Layout(extract, bytes(first_line.raw_line) if first_line else b"")
-    judged = materialize(layout.judge(scanned.withColumn("_filled", F.length("raw_line") > 0)))
+    checked = materialize(layout.check(scanned.withColumn("_filled", F.length("raw_line") > 0)))
 
-    splits = _measure_splits(judged)
+    splits = _measure_splits(checked)
     lines = (
-        judged.join(_line_offsets(spark, splits), _SPLIT)
+        checked.join(_line_offsets(spark, splits), _SPLIT)
         .where("_filled AND _row_id >= _first_body_id")
         .withColumn("line_no", F.expr("_row_id - _first_body_id + _first_line_no"))
     )
-    return JudgedFile(
+    return CheckedFile(
         layout,
         lines,
         lines_read=sum(split.filled for split in splits),
@@ -79,13 +79,13 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _measure_splits(judged: DataFrame) -> list[Row]:
+def _measure_splits(checked: DataFrame) -> list[Row]:
     """One row of counts per input split, leaving out the header that starts each part."""
 
     def in_body(condition: str) -> str:
         return f"count_if({condition}) - int(_split_start = 0 AND min_by({condition}, _row_id))"
 
-    measured = judged.groupBy(*_SPLIT).agg(
+    measured = checked.groupBy(*_SPLIT).agg(
         F.expr("min(_row_id) + int(_split_start = 0) AS first_body_id"),
         F.expr(f"{in_body('true')} AS lines"),
         F.expr(f"{in_body('_filled')} AS filled"),

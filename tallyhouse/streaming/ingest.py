@@ -12,7 +12,7 @@ from tallyhouse.ledger.history import with_corrected_opening
 from tallyhouse.operators.sets import union_all
 from tallyhouse.operators.skew import HotKeys, salted_join
 from tallyhouse.operators.upsert import upsert
-from tallyhouse.sources.extracts import JudgedLines, Layout
+from tallyhouse.sources.extracts import CheckedLines, Layout
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.sinks import append_unseen, for_each_batch, store_batch
@@ -47,8 +47,8 @@ def ingest_postings(lines: DataFrame, warehouse: Warehouse, layout: Layout) -> D
     """
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        judged = _set_bad_lines_aside(warehouse, INGESTED_POSTINGS, layout, batch, batch_no)
-        store_batch(warehouse, INGESTED_POSTINGS, judged.good(), batch_no)
+        checked = _set_bad_lines_aside(warehouse, INGESTED_POSTINGS, layout, batch, batch_no)
+        store_batch(warehouse, INGESTED_POSTINGS, checked.good(), batch_no)
 
     return for_each_batch(lines, warehouse, store)
 
@@ -70,10 +70,10 @@ def upsert_accounts(lines: DataFrame, warehouse: Warehouse, layout: Layout) -> D
     seed_live_accounts(warehouse)
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        judged = _set_bad_lines_aside(warehouse, LIVE_ACCOUNTS, layout, batch, batch_no)
+        checked = _set_bad_lines_aside(warehouse, LIVE_ACCOUNTS, layout, batch, batch_no)
         stored = warehouse.read(LIVE_ACCOUNTS)
         newer = (
-            winning_lines(judged)
+            winning_lines(checked)
             .join(stored.selectExpr(*key, "line_no AS applied_no"), key, "left")
             .where("applied_no IS NULL OR line_no > applied_no")
         )
@@ -126,8 +126,8 @@ def repair_history(history: DataFrame, warehouse: Warehouse) -> DataStreamWriter
 
 def _set_bad_lines_aside(
     warehouse: Warehouse, table: Table, layout: Layout, batch: DataFrame, batch_no: int
-) -> JudgedLines:
+) -> CheckedLines:
     filled = batch.select("line_no", "raw_line").where("length(raw_line) > 0")
-    judged = JudgedLines(layout, materialize(layout.judge(filled)))
-    store_batch(warehouse, quarantine_of(table), judged.bad().hint("rebalance"), batch_no)
-    return judged
+    checked = CheckedLines(layout, materialize(layout.check(filled)))
+    store_batch(warehouse, quarantine_of(table), checked.bad().hint("rebalance"), batch_no)
+    return checked

@@ -6,7 +6,7 @@ import pytest
 
 from tallyhouse.plans import balances, postings
 from tallyhouse.plans.defaults import MONTH
-from tallyhouse.plans.inputs import judged_lines, open_books
+from tallyhouse.plans.inputs import checked_lines, open_books
 from tallyhouse.sources.extracts import POSTING_EXTRACT
 
 
@@ -38,5 +38,5 @@ def test_the_top_accounts_are_limited_before_their_shuffle(spark, awkward_dir, e
 
 
 def test_a_filter_on_parsed_values_does_not_repeat_the_parsing(spark, awkward_dir, explained):
-    good = judged_lines(spark, awkward_dir, POSTING_EXTRACT).good()
+    good = checked_lines(spark, awkward_dir, POSTING_EXTRACT).good()
     assert explained(good.where(MONTH.holds("oper_date"))).count("regexp_extract_all") == 1

@@ -1,4 +1,4 @@
-"""The accounting rules on a bank small enough to work out by hand."""
+"""The accounting rules on a made-up bank small enough to work out by hand."""
 
 from __future__ import annotations
 

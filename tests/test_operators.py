@@ -106,7 +106,9 @@ def test_a_salted_join_shares_a_hot_key_among_tasks(spark, skewed, lookup):
 
 def test_a_balanced_left_join_is_exact_whichever_side_is_hot(skewed, lookup):
     also_hot = skewed.where("place = 1").toDF("key", "other_place", "other_value")
-    for left, right in ((skewed, lookup), (lookup, skewed), (skewed, also_hot)):
+    narrower_key = lookup.withColumn("key", F.col("key").cast("int"))
+    sides = (skewed, lookup), (lookup, skewed), (narrower_key, skewed), (skewed, also_hot)
+    for left, right in sides:
         balanced = skew.balanced_left_join(left, right, ["key"])
         assert rows_of(balanced) == rows_of(left.join(right, "key", "left"))
 
@@ -142,5 +144,4 @@ def test_daily_sums_equal_summing_every_day(spark, stretches):
     rows = _stretch_frame(spark, stretches)
     spelled_out = STRETCH.per_day(rows, YEAR).groupBy("on_date", "key")
     expected = spelled_out.agg(F.count("*"), F.sum("value"))
-    summed = STRETCH.daily_sums(rows.where(STRETCH.covers_a_day()), ["key"], ["value"])
-    assert rows_of(summed) == rows_of(expected)
+    assert rows_of(STRETCH.daily_sums(rows, ["key"], ["value"])) == rows_of(expected)
