@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from tallyhouse.ledger.balances import next_day_balances
+from tallyhouse.ledger.history import history_mart
+from tallyhouse.ledger.loans import loan_mart
 from tallyhouse.plans import balances, postings
 from tallyhouse.plans.defaults import MONTH
 from tallyhouse.plans.inputs import checked_lines, open_books
+from tallyhouse.sources.dataset import read_table, read_tables
 from tallyhouse.sources.extracts import POSTING_EXTRACT
+from tallyhouse.tables import (
+    CHART,
+    CURRENCY_NAMES,
+    DEALS,
+    DEPARTMENT_ACCOUNTS,
+    HISTORY,
+    HOLIDAYS,
+    PRODUCTS,
+)
 
 
 @pytest.fixture
@@ -40,3 +55,15 @@ def test_the_top_accounts_are_limited_before_their_shuffle(spark, awkward_dir, e
 def test_a_filter_on_parsed_values_does_not_repeat_the_parsing(spark, awkward_dir, explained):
     good = checked_lines(spark, awkward_dir, POSTING_EXTRACT).good()
     assert explained(good.where(MONTH.holds("oper_date"))).count("regexp_extract_all") == 1
+
+
+def test_the_marts_need_no_python_and_join_only_on_equal_keys(spark, awkward_dir, explained):
+    books = open_books(spark, awkward_dir, MONTH)
+    raw = read_tables(spark, awkward_dir, DEPARTMENT_ACCOUNTS, HISTORY, CURRENCY_NAMES)
+    for frame in (
+        books.trial_balance(read_table(spark, awkward_dir, CHART)),
+        next_day_balances(books.accounts, books.openings, books.turnover, MONTH.first),
+        loan_mart(*read_tables(spark, awkward_dir, DEALS, HOLIDAYS, PRODUCTS)),
+        history_mart(*raw),
+    ):
+        assert not re.search("Python|NestedLoop|Cartesian|SinglePartition", explained(frame))
