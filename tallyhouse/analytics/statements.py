@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Days, day_literal
-from tallyhouse.functions.money import to_money, total
+from tallyhouse.functions.money import total
 from tallyhouse.ledger.accounts import account_timeline, with_leg_versions
 from tallyhouse.ledger.balances import starting_positions
 from tallyhouse.ledger.turnover import IS_DEBIT, leg_accounts, legs
 from tallyhouse.operators.ordered import with_running_totals
-from tallyhouse.operators.skew import HotKeys, salted_join
+from tallyhouse.operators.sets import union_all
+from tallyhouse.operators.skew import HotKeys
 
 _ENTRY_ORDER = ["oper_date", "arrived_at", "side", "other_account_rk", "amount"]
 
@@ -23,25 +24,35 @@ def account_statements(
 ) -> DataFrame:
     """Every leg after ``opening_day``, numbered within its account, with the balance after it.
 
-    The balance is null for an account that is unknown or neither active nor passive.
+    The balance is null for an account that is unknown or neither active nor passive. An account's
+    opening balance and sign enter as a row before its first leg, so the running totals carry them
+    along and the legs are shuffled once, with no join.
     """
-    account = ["account_rk"]
     counted = postings.where(F.col("oper_date") > day_literal(opening_day))
-    hot = HotKeys.find(leg_accounts(counted), account)
     entries = legs(counted, "arrived_at").selectExpr(
         "*", "1L AS entry", f"IF({IS_DEBIT}, amount, -amount) AS net_debit"
     )
-    totals = {"entry_no": "entry", "net_debits": "net_debit"}
-    running = with_running_totals(entries, account, _ENTRY_ORDER, totals, hot)
-    positions = starting_positions(snapshot, accounts, opening_day)
-    return salted_join(running, positions, account, hot=hot).select(
+    brought_forward = starting_positions(snapshot, accounts, opening_day).select(
+        "account_rk",
+        "debit_sign",
+        day_literal(opening_day).alias("oper_date"),
+        F.expr("IF(debit_sign > 0, opening, -opening) AS net_debit"),
+    )
+    running = with_running_totals(
+        union_all([entries, brought_forward]),
+        ["account_rk"],
+        _ENTRY_ORDER,
+        {"entry_no": "entry", "net_debits": "net_debit", "sign": "debit_sign"},
+        hot=HotKeys.find(leg_accounts(counted), ["account_rk"]),
+    )
+    return running.where("entry_no > 0").selectExpr(
         "account_rk",
         "entry_no",
         "oper_date",
         "side",
         "other_account_rk",
         "amount",
-        to_money(F.expr("opening + debit_sign * net_debits")).alias("running_balance"),
+        "CASE sign WHEN 1 THEN net_debits WHEN -1 THEN -net_debits END AS running_balance",
     )
 
 

@@ -28,7 +28,7 @@ _STREAMS = {
     "history": (HISTORY, ingest.repair_history),
 }
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-_OPENING_HELP = "when the balance mart was opened, if it is to be continued rather than reopened"
+_OPENING_HELP = "the day on which the snapshot opens the balances; found from the mart if omitted"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

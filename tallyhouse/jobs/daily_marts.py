@@ -80,17 +80,15 @@ def fill_daily_marts(
 ) -> None:
     """Fill both marts for a period: turnover, then the opening balances, then daily balances.
 
-    The snapshot opens the balance mart on the period's eve, unless an earlier ``opening_day`` says
-    that the mart is already open and its stored balances are to be carried on.
+    A balance mart that has been rolled up to the period's eve is carried on. Otherwise, or if the
+    eve is named as the ``opening_day``, the snapshot opens the mart on that day.
 
     Progress is stored after every ``days_per_step`` days, and ``stop_after`` ends the run once
     that day's balances are. With ``resume``, dates that the log shows as finished are left alone.
     Without it the log is cleared and every date is written anew.
     """
-    opening_day = opening_day or period.eve
-    if opening_day > period.eve:
-        raise ValueError(f"the opening day {opening_day} is not before the period {period}")
     warehouse.create(TURNOVER, BALANCES, AMBIGUOUS_ACCOUNTS, RUN_LOG)
+    opening_day = _opening_day(warehouse, period, opening_day)
     with RunLog(warehouse, MARTS_JOB, resume) as log:
         for step in _unfinished(period, log.finished_days(TURNOVER_STEP), days_per_step):
             fill_turnover(warehouse, step, log)
@@ -119,6 +117,18 @@ def absorb_late_postings(
             fill_balances(warehouse, Period(affected.first, last_day), log, opening_day)
 
 
+def _opening_day(warehouse: Warehouse, period: Period, named: date | None) -> date:
+    """The day from whose snapshot the period's balances descend."""
+    stored = Days(map(date.fromisoformat, warehouse.slices(BALANCES)))
+    if named is None:
+        return stored.first if period.eve in stored else period.eve
+    if named > period.eve:
+        raise ValueError(f"the opening day {named} is not before the period {period}")
+    if named < period.eve and period.eve not in stored:
+        raise ValueError(f"there are no balances of {period.eve} to carry on")
+    return named
+
+
 def _unfinished(period: Period, finished: set[date], days_per_step: int) -> list[Period]:
     """The steps from the period's first unfinished day to its end."""
     restart = next((day for day in period if day not in finished), None)

@@ -12,15 +12,14 @@ def link_ends(links: DataFrame, *carried: str) -> DataFrame:
     return links.selectExpr(*carried, "stack(2, src, dst) AS node")
 
 
-def find_hubs(links: DataFrame, link_count: int, *within: str) -> HotKeys:
-    """The nodes with very many links, per value of the ``within`` columns."""
-    return HotKeys.find(link_ends(links, *within), [*within, "node"], link_count)
+def find_hubs(links: DataFrame, link_count: int) -> HotKeys:
+    """The nodes with very many links."""
+    return HotKeys.find(link_ends(links), ["node"], link_count)
 
 
-def with_both_ends(links: DataFrame, nodes: DataFrame, hubs: HotKeys, *within: str) -> DataFrame:
+def with_both_ends(links: DataFrame, nodes: DataFrame, hubs: HotKeys) -> DataFrame:
     """Add each further column of ``nodes`` as ``src_<column>`` and ``dst_<column>``."""
-    facts = [column for column in nodes.columns if column not in (*within, "node")]
     for end in ("src", "dst"):
-        named = nodes.withColumnsRenamed({"node": end, **{fact: f"{end}_{fact}" for fact in facts}})
-        links = salted_join(links, named, [*within, end], "inner", hot=hubs)
+        names = [end if column == "node" else f"{end}_{column}" for column in nodes.columns]
+        links = salted_join(links, nodes.toDF(*names), [end], "inner", hot=hubs)
     return links

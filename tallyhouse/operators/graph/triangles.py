@@ -25,21 +25,23 @@ def directed_triangles(links: DataFrame, within: str) -> DataFrame:
     ``a`` is the cycle's smallest node.
 
     A cycle is opened only at its node of lowest degree. A hub therefore never has its neighbours
-    paired, and among m links no node has more than about the square root of 2m to pair.
+    paired, and among m links no node has more than about the square root of 2m to pair. Degrees
+    are counted over all links, which keeps their table to one row per node.
     """
     with ScratchScope(links.sparkSession) as scratch:
         links, link_count = materialize_counted(links)
-        degrees = link_ends(links, within).groupBy(within, "node").count()
-        hubs = find_hubs(links, link_count, within)
-        ranked = with_both_ends(links, degrees, hubs, within)
+        degrees = materialize(link_ends(links).groupBy("node").count())
+        hubs = find_hubs(links, link_count)
+        ranked = with_both_ends(links, degrees, hubs)
         rises = "(src_count, src) < (dst_count, dst) AS rises"
         ranked = materialize(ranked.selectExpr(within, "src", "dst", "weight", rises))
         leaving = ranked.where("rises").drop("rises").toDF(within, "low", "src", "first")
         entering = ranked.where("NOT rises").drop("rises").toDF(within, "dst", "low", "last")
         paths = leaving.join(entering, [within, "low"])
+        closing, hot = [within, "src", "dst"], NO_HOT_KEYS
         # Very many paths can wait for the same closing link only if it joins two hubs.
-        closing = [within, "src", "dst"]
-        hot = HotKeys.find(paths, closing) if hubs else NO_HOT_KEYS
+        if len(hubs.lanes) > 1:
+            hot = HotKeys.find(paths.where(hubs.holds(["src"]) & hubs.holds(["dst"])), closing)
         return scratch.keep(
             salted_join(paths, links, closing, "inner", hot=hot)
             .selectExpr(within, f"{_SMALLEST_FIRST} AS cycle", "first + weight + last AS weight")

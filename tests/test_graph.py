@@ -63,6 +63,7 @@ def test_triangles_equal_trying_every_triple(spark):
     weights = {
         (day, *link): random.randint(1, 3) for day in (1, 2) for link in _with_hub(random, 24, 90)
     }
+    weights |= {(1, *link): 1 for node in range(23) for link in ((23, node), (node, 23))}
     expected = Counter()
     for day in (1, 2):
         for a, b, c in permutations(range(24), 3):

@@ -128,6 +128,12 @@ def test_a_run_that_dies_between_writing_and_logging_resumes(
     assert not warehouse.read(tables.AMBIGUOUS_ACCOUNTS).isEmpty()
 
 
+@pytest.mark.parametrize("opening_day", [date(2017, 11, 30), JANUARY.first])
+def test_balances_are_not_rolled_from_an_impossible_opening(warehouse, opening_day):
+    with pytest.raises(ValueError, match="no balances|not before"):
+        daily_marts.fill_daily_marts(warehouse, JANUARY, opening_day=opening_day)
+
+
 def test_an_export_replaces_only_the_earlier_export(spark, warehouse, tmp_path):
     warehouse.replace(tables.REPORT, frame_of(spark, tables.REPORT, [REPORT_ROW]))
     report.export_report(warehouse, str(tmp_path / "out"))
@@ -171,10 +177,9 @@ def test_a_close_can_be_repeated(warehouse, inbox):
 
 def test_the_command_line_closes_one_month_and_continues_into_the_next(spark, tmp_path, inbox):
     root, prefix = str(tmp_path / "warehouse"), f"cli_{uuid.uuid4().hex}_"
-    february = ["--first", "2018-02-01", "--last", "2018-02-28", "--opening-day", "2017-12-31"]
     for command in (
         ["close", inbox, "--report-date", "2018-02-01"],
-        ["marts", *february],
+        ["marts", "--first", "2018-02-01", "--last", "2018-02-28"],
         ["report", "--report-date", "2018-03-01"],
     ):
         cli.main([*command, "--warehouse", root, "--namespace-prefix", prefix])
