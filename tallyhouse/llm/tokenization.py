@@ -85,6 +85,7 @@ class ChunkMemo:
         data = texts.values
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = ((data == ord(" ")) | (data == ord("\n")))[:-1] & self._opens_chunk[data[1:]]
+        is_cut[texts.offsets - 1] = False  # What follows a text's last byte is another text.
         is_cut[texts.offsets] = True
         cuts = np.flatnonzero(is_cut)
         return Ragged(data, cuts).to_binary(), np.searchsorted(cuts, texts.offsets)
