@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,6 +23,9 @@ from tallyhouse.llm.workers import text_function
 
 # Elements that are parts of running text rather than regions of a page.
 _TEXT_TAGS = HEADINGS | {"", "blockquote", "dd", "dl", "dt", "li", "ol", "p", "pre", "ul"}
+# Menus can make the body, and so the threshold, thinner than any stray line. A further part of the
+# article must therefore also have this share of the core's density sum.
+_LEAST_SHARE = 0.25
 
 
 def extract_main_text(pages: DataFrame, *, html_column: str = "html") -> DataFrame:
@@ -44,7 +48,7 @@ def main_text(html: str) -> str:
     """The article's blocks in page order, one per line, with single spaces within a block."""
     nodes = _without_furniture(read_nodes(html))
     scores = _score(nodes)
-    content = _content_roots(nodes[0], scores)
+    content = _content_roots(nodes, scores)
     for node in nodes:
         if node.parent in content and not scores[node].is_link_list:
             content.add(node)
@@ -125,22 +129,32 @@ def _score(nodes: list[Node]) -> dict[Node, _Score]:
     return scores
 
 
-def _content_roots(body: Node, scores: dict[Node, _Score]) -> set[Node]:
+def _content_roots(nodes: list[Node], scores: dict[Node, _Score]) -> set[Node]:
     """The subtrees that make up the article."""
+    body = nodes[0]
     if scores[body].chars == scores[body].link_chars:
         return set()
-    core = _region(scores[body].core, body)
-    path = list(_path_up(core))
-    # A page that marks out the article around the core has settled how far the content reaches.
-    if article := next((node for node in path if node.is_article), None):
-        return {article}
 
+    def core_sum(node: Node) -> float:
+        return scores[scores[node].core].density_sum
+
+    # Where the page marks out articles, the densest one settles how far the content reaches.
+    titled = {node for title in nodes if title.tag == "h1" for node in islice(_path_up(title), 4)}
+    least_sum = _LEAST_SHARE * core_sum(body)
+    marked = [node for node in nodes if node.is_article]
+    if articles := [node for node in marked if node in titled or core_sum(node) >= least_sum]:
+        core = scores[max(articles, key=lambda node: (node in titled, core_sum(node)))].core
+        return {next(node for node in _path_up(core) if node.is_article)}
+
+    path = list(_path_up(_region(scores[body].core, body)))
     threshold = min(scores[node].density for node in path)
-    roots, dense = {core}, [body]
+    roots, dense = {path[0]}, [body]
     while dense:
         node = dense.pop()
         roots.add(_region(scores[node].core, node))
-        dense += [child for child in node.children if scores[child].density >= threshold]
+        for child in node.children:
+            if scores[child].density >= threshold and core_sum(child) >= least_sum:
+                dense.append(child)
     # Headings are too short to be dense, but those beside the path introduce the core.
     return roots | {child for node in path[1:3] for child in node.children if child.tag == "h1"}
 
