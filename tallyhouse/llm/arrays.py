@@ -13,6 +13,9 @@ import pyarrow as pa
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+_LIMB = 8
+_LIMB_MASKS = np.array([(1 << 8 * size) - 1 for size in range(_LIMB + 1)], np.uint64)
+
 
 @dataclass(frozen=True)
 class Ragged:
@@ -64,7 +67,8 @@ class Ragged:
 
     def take(self, rows: np.ndarray) -> Ragged:
         """The rows chosen by numbers or by a mask."""
-        return self.cut(self.starts[rows], self.lengths[rows])
+        starts = self.starts[rows]
+        return self.cut(starts, self.offsets[1:][rows] - starts)
 
     def where(self, mask: np.ndarray) -> Ragged:
         """The same rows with only the values that the mask keeps."""
@@ -101,6 +105,19 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each non-empty span of bytes, read eight bytes, one *limb*, at a time."""
+    limb_counts = (sizes + _LIMB - 1) // _LIMB
+    skipped = _LIMB * ranges(0, limb_counts)
+    remaining = np.repeat(sizes, limb_counts) - skipped
+    padded = np.concatenate([data, np.zeros(_LIMB, np.uint8)])
+    at_each_byte = np.ndarray(len(data), "<u8", padded, strides=1)
+    limbs = at_each_byte[np.repeat(starts, limb_counts) + skipped]
+    limbs &= _LIMB_MASKS[np.minimum(remaining, _LIMB)]
+    running = np.cumsum(mix(mix(limbs) + remaining.view(np.uint64) * GOLDEN_GAMMA))
+    return np.diff(running[np.cumsum(limb_counts) - 1], prepend=np.uint64(0)).view(np.int64)
+
+
 def smallest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of ``count`` nodes, the smallest node that links ``left``-``right`` lead to."""
     roots = np.arange(count)

@@ -19,7 +19,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tallyhouse.llm.tokenization import TOKENIZER_SLICE_BYTES, ChunkMemo, share_tokenizer
 from tallyhouse.llm.workers import text_function
 
-_REMEMBERED_WORDS = 1 << 17
+_REMEMBERED_WORDS = 1 << 15
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -110,7 +110,7 @@ class _TokenCounter:
 def _counter(definition: str) -> ChunkMemo:
     settings = json.loads(definition)
     counter = _TokenCounter(Tokenizer.from_str(definition), settings)
-    return ChunkMemo(settings, lambda chunks: [(counter.count(chunk),) for chunk in chunks])
+    return ChunkMemo(settings, lambda chunk: (counter.count(chunk.decode(errors="replace")),))
 
 
 def _require_byte_level_bpe(settings: dict) -> None:

@@ -6,29 +6,38 @@ The supported tokenizers never let a token span the start of a word. Texts are t
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
+import re
+import string
 from collections.abc import Callable, Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tallyhouse.llm.arrays import Ragged
+from tallyhouse.llm.arrays import Ragged, hash_spans
 from tallyhouse.llm.workers import slices
 
 # Looking chunks up has a cost per call, so texts come in larger slices than elsewhere.
-TOKENIZER_SLICE_BYTES = 8 << 20
+TOKENIZER_SLICE_BYTES = 2 << 20
 
-_MEMO_BYTES = 64 << 20
-_NEW_CHUNK_BYTES = 1 << 15
+_MEMO_BYTES = 48 << 20
+_NEW_CHUNK_BYTES = 1 << 13
 # ASCII white space and separators, and the first UTF-8 bytes of all other white space.
 _MAY_START_SPACE = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
+# ASCII punctuation, but for the apostrophe of contractions and the brackets of special tokens.
+_CLOSING_MARKS = sorted(set(string.punctuation.encode()) - set(b"'<|>"))
+# Latin or Cyrillic letters in UTF-8, which a byte-level tokenizer takes as one word with its space.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|(?!\xc3[\x97\xb7])[\xc3-\xc8\xd0\xd1][\x80-\xbf])++")
 # The steps of a tokenizer file that are known to treat the words of a text one by one.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLITTER = {
@@ -55,45 +64,61 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
 
 
 class ChunkMemo:
-    """Maps texts to integers chunk by chunk, and remembers a bounded number of chunks."""
+    """Maps texts to integers chunk by chunk, and remembers a bounded number of chunks.
+
+    A chunk is found through a sorted array of hashes and then compared byte by byte.
+    """
 
     def __init__(
         self,
         settings: dict,
-        compute: Callable[[list[str]], Sequence[Sequence[int]]],
+        compute: Callable[[bytes], Sequence[int]],
         max_bytes: int = _MEMO_BYTES,
     ) -> None:
-        self._opens_chunk = _chunk_openers(settings)
+        self._cutter = _Cutter(settings)
         self._compute = compute
         self._max_bytes = max_bytes
         self._chunks = pa.array([], pa.large_binary())
         self._results = Ragged(np.zeros(0, np.int32), np.zeros(1, np.int64))
+        self._hashes, self._numbers = np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def __call__(self, texts: pa.Array) -> Ragged:
         """For each text, the results of its chunks end to end."""
-        chunks, first_chunks = self._cut(Ragged.of_texts(texts))
-        known = len(self._chunks)
-        # Known chunks come first, so they keep their numbers and new ones follow them.
-        coded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        self._results = self._with_results_of(coded.dictionary[known:])
-        self._chunks = coded.dictionary
-        results = self._results.take(coded.indices.to_numpy()[known:])
+        chunks, first_chunks = self._cutter.cut(Ragged.of_texts(texts))
+        coded = chunks.to_binary().dictionary_encode()
+        numbers = self._remember(coded.dictionary)
+        results = self._results.take(numbers).take(coded.indices.to_numpy())
         self._trim()
         return Ragged(results.values, results.offsets[first_chunks])
 
-    def _cut(self, texts: Ragged) -> tuple[pa.Array, np.ndarray]:
-        data = texts.values
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = ((data == ord(" ")) | (data == ord("\n")))[:-1] & self._opens_chunk[data[1:]]
-        is_cut[texts.offsets - 1] = False  # What follows a text's last byte is another text.
-        is_cut[texts.offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        return Ragged(data, cuts).to_binary(), np.searchsorted(cuts, texts.offsets)
+    def _remember(self, distinct: pa.Array) -> np.ndarray:
+        """The number under which each chunk's result is stored, computing those that are new."""
+        spans = Ragged.of_texts(distinct)
+        hashes = hash_spans(spans.values, spans.starts, spans.lengths)
+        new = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[new])
+        numbers = np.empty(len(distinct), np.int32)
+        if len(self._chunks):
+            numbers[new] = self._numbers.take(places, mode="clip")
+            differs = np.asarray(pc.not_equal(self._chunks.take(numbers), distinct))[new]
+            new, places = new[differs], places[differs]
+
+        as_met = np.sort(new)
+        numbers[as_met] = len(self._chunks) + np.arange(len(new))
+        unknown = distinct.take(as_met)
+        self._results = self._with_results_of(unknown)
+        self._chunks = pa.concat_arrays([self._chunks, unknown], pa.system_memory_pool())
+        self._hashes = np.insert(self._hashes, places, hashes[new])
+        self._numbers = np.insert(self._numbers, places, numbers[new])
+        return numbers
 
     def _with_results_of(self, chunks: pa.Array) -> Ragged:
         values, lengths = [self._results.values], [self._results.lengths]
         for part in slices(chunks, _NEW_CHUNK_BYTES):
-            found = self._compute([raw.decode(errors="replace") for raw in chunks[part].tolist()])
+            spans = Ragged.of_texts(chunks[part])
+            data = spans.values.tobytes()
+            bounds = pairwise(spans.offsets.tolist())
+            found = [self._compute(data[start:stop]) for start, stop in bounds]
             values.append(np.fromiter(chain.from_iterable(found), np.int32))
             lengths.append(np.fromiter(map(len, found), np.int64))
         return Ragged.of_lengths(np.concatenate(values), np.concatenate(lengths))
@@ -102,9 +127,36 @@ class ChunkMemo:
         """Forget the chunks that turned up last, as frequent ones turn up early."""
         while self._chunks.nbytes + self._results.values.nbytes > self._max_bytes:
             kept = len(self._chunks) * 7 // 8
-            offsets = self._results.offsets[: kept + 1]
+            offsets, stays = self._results.offsets[: kept + 1], self._numbers < kept
             self._chunks = self._chunks[:kept]
             self._results = Ragged(self._results.values[: offsets[-1]], offsets)
+            self._hashes, self._numbers = self._hashes[stays], self._numbers[stays]
+
+
+class _Cutter:
+    """Cuts texts where no token can span the cut. An unknown kind of tokenizer gets no cuts."""
+
+    def __init__(self, settings: dict) -> None:
+        added = [token["content"] for token in settings["added_tokens"]]
+        self._is_safe = _works_word_by_word(settings)
+        unsure = [*_MAY_START_SPACE, *(content.encode()[0] for content in added)]
+        self._starts_word = ~np.isin(np.arange(256), unsure)
+        self._is_mark = np.isin(np.arange(256), _CLOSING_MARKS)
+
+    def cut(self, texts: Ragged) -> tuple[Ragged, np.ndarray]:
+        """The chunks of all texts, and the number of chunks before each text and after the last."""
+        data = texts.values
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[texts.offsets] = True
+        if self._is_safe:
+            this, following = data[:-1], data[1:]
+            before_word = self._starts_word.take(following) & ~is_cut[1:-1]
+            is_newline = this == ord("\n")
+            is_cut[:-2] |= before_word & (is_newline | (this == ord(" ")))
+            is_cut[1:-1] |= before_word & is_newline
+            is_cut[1:-1] |= _ends_letter(this) & self._is_mark.take(following)
+        cuts = np.flatnonzero(is_cut)
+        return Ragged(data, cuts), np.searchsorted(cuts, texts.offsets)
 
 
 def encode_documents(definition: str, texts: pa.Array, end_id: int) -> Ragged:
@@ -119,28 +171,52 @@ def _encoder(definition: str) -> ChunkMemo:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    settings = json.loads(definition)
 
-    def encode(chunks: list[str]) -> list[list[int]]:
-        encodings = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+    def encode(chunk: bytes) -> list[int]:
+        return tokenizer.encode(chunk.decode(errors="replace"), add_special_tokens=False).ids
 
-    return ChunkMemo(json.loads(definition), encode)
+    if not _spells_plain_words_as_bytes(settings):
+        return ChunkMemo(settings, encode)
 
+    # Such a word can go straight to the library's model, which is three times as fast.
+    merge, spelling = tokenizer.model.tokenize, _byte_spelling()
 
-def _chunk_openers(settings: dict) -> np.ndarray:
-    """Whether a text can be cut before a space or newline that a given byte follows.
+    def encode_word(chunk: bytes) -> list[int]:
+        if _PLAIN_WORD.fullmatch(chunk):
+            return [token.id for token in merge(codecs.charmap_decode(chunk, None, spelling)[0])]
+        return encode(chunk)
 
-    No byte qualifies for a tokenizer of an unknown kind, whose chunks are thus whole texts.
-    """
-    added = [token["content"] for token in settings["added_tokens"]]
-    takes_space = any(token["lstrip"] or token["rstrip"] for token in settings["added_tokens"])
-    holds_space = any(character.isspace() for character in "".join(added))
-    opens = np.full(256, _works_word_by_word(settings) and not (takes_space or holds_space))
-    opens[[*_MAY_START_SPACE, *(content.encode()[0] for content in added)]] = False
-    return opens
+    return ChunkMemo(settings, encode_word)
+
+
+def _ends_letter(data: np.ndarray) -> np.ndarray:
+    """Whether each byte is the last of an ASCII or a Latin-1 letter."""
+    ends = (data | 0x20) - np.uint8(ord("a")) < 26
+    ends[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+    return ends
+
+
+def _byte_spelling() -> str:
+    """The character for each byte. Those that cannot stand for themselves follow U+00FF."""
+    alphabet = set(ByteLevel.alphabet())
+    stand_ins = map(chr, range(0x100, 0x200))
+    return "".join(own if own in alphabet else next(stand_ins) for own in map(chr, range(256)))
+
+
+def _spells_plain_words_as_bytes(settings: dict) -> bool:
+    return (
+        _works_word_by_word(settings)
+        and settings["pre_tokenizer"]["type"] == "ByteLevel"
+        and not any(token["content"].isalpha() for token in settings["added_tokens"])
+    )
 
 
 def _works_word_by_word(settings: dict) -> bool:
+    for token in settings["added_tokens"]:
+        may_span_a_cut = set(token["content"].encode()) & {*b" \n", *_CLOSING_MARKS}
+        if may_span_a_cut or token["lstrip"] or token["rstrip"]:
+            return False
     normalizers = _steps(settings["normalizer"], "normalizers")
     splitters = _steps(settings["pre_tokenizer"], "pretokenizers")
     drops_space = splitters[:1] == [_WORD_SPLITTER]

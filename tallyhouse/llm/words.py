@@ -12,10 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyhouse.llm.arrays import GOLDEN_GAMMA, Ragged, mix, ranges
-
-_LIMB = 8
-_LIMB_MASKS = np.array([(1 << 8 * size) - 1 for size in range(_LIMB + 1)], np.uint64)
+from tallyhouse.llm.arrays import GOLDEN_GAMMA, Ragged, hash_spans, mix, ranges
 
 
 @dataclass(frozen=True)
@@ -39,18 +36,10 @@ class Words:
         return cls(lowered, Ragged(starts, np.searchsorted(starts, lowered.offsets)), stops)
 
     def hashes(self) -> Ragged:
-        """A row of word hashes per text. Words are read eight bytes, one *limb*, at a time."""
-        sizes = self.stops - self.starts.values
-        limb_counts = (sizes + _LIMB - 1) // _LIMB
-        skipped = _LIMB * ranges(0, limb_counts)
-        remaining = np.repeat(sizes, limb_counts) - skipped
-        padded = np.concatenate([self.texts.values, np.zeros(_LIMB, np.uint8)])
-        at_each_byte = np.ndarray(len(self.texts.values), "<u8", padded, strides=1)
-        limbs = at_each_byte[np.repeat(self.starts.values, limb_counts) + skipped]
-        limbs &= _LIMB_MASKS[np.minimum(remaining, _LIMB)]
-        running = np.cumsum(mix(mix(limbs) + remaining.view(np.uint64) * GOLDEN_GAMMA))
-        hashes = np.diff(running[np.cumsum(limb_counts) - 1], prepend=np.uint64(0))
-        return Ragged(hashes.view(np.int64), self.starts.offsets)
+        """A row of word hashes per text."""
+        starts = self.starts.values
+        hashes = hash_spans(self.texts.values, starts, self.stops - starts)
+        return Ragged(hashes, self.starts.offsets)
 
     def line_offsets(self) -> np.ndarray:
         """The number of the first word of each line that has words, then the number of words."""
