@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tallyhouse.llm.arrays import mix
+from tallyhouse.llm.arrays import GOLDEN_GAMMA, mix
 
 _HEADER = struct.Struct("<QI")
 _FINGERPRINT = np.dtype("<u2")
@@ -54,7 +54,7 @@ class FuseFilter:
 
     def _locate(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Three rows of slots, and the fingerprints."""
-        hashed = mix(keys.view(np.uint64) + np.uint64(self.seed))
+        hashed = mix(mix(keys.view(np.uint64) + GOLDEN_GAMMA) + np.uint64(self.seed))
         first_segments = (hashed >> 16) % (len(self.table) // self.segment_length - 2)
         steps = np.arange(3, dtype=np.uint64)[:, None]
         within = (mix(hashed) >> steps * _MAX_SEGMENT_BITS) & (self.segment_length - 1)
