@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegralType, StringType
 
-from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.skew import NO_HOT_KEYS, HotKeys, salted_join
 from tallyhouse.sources.literal import literal_rows
 from tallyhouse.sources.scratch import ScratchScope, materialize
@@ -48,9 +48,31 @@ def unused_name(rows: DataFrame, wish: str) -> str:
     return wish
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A written table of scalar columns, and whether its measured size allows a broadcast."""
+
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Lookup:
+        width = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns))
+        for field in rows.schema:
+            if isinstance(field.dataType, StringType | BinaryType):
+                width += F.coalesce(F.octet_length(field.name), F.lit(0))
+        measured = Observation()
+        written = materialize(rows.observe(measured, F.sum(width).alias("bytes")))
+        limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+        return cls(written, (measured.get["bytes"] or 0) <= int(limit))
+
+    def select(self, *expressions: str) -> Lookup:
+        return Lookup(self.rows.selectExpr(*expressions), self.is_small)
+
+
 def look_up(
     facts: DataFrame,
-    lookup: DataFrame,
+    lookup: DataFrame | Lookup,
     keys: Sequence[str],
     how: str = "inner",
     *,
@@ -62,16 +84,9 @@ def look_up(
     The lookup is written and measured first. Within the broadcast limit it is broadcast; beyond
     it both sides are shuffled, with the hot keys of ``facts`` spread.
     """
-    width = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(lookup.columns))
-    for field in lookup.schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            width += F.coalesce(F.octet_length(field.name), F.lit(0))
-    measured = Observation()
-    lookup = materialize(lookup.observe(measured, F.sum(width).alias("bytes")))
-    limit = facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    if (measured.get["bytes"] or 0) <= int(limit):
-        lookup, hot = F.broadcast(lookup), NO_HOT_KEYS
-    return salted_join(facts, lookup, keys, how, hot=hot, match_nulls=match_nulls)
+    lookup = lookup if isinstance(lookup, Lookup) else Lookup.of(lookup)
+    rows, hot = (F.broadcast(lookup.rows), NO_HOT_KEYS) if lookup.is_small else (lookup.rows, hot)
+    return salted_join(facts, rows, keys, how, hot=hot, match_nulls=match_nulls)
 
 
 def by_key(facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
@@ -167,14 +182,42 @@ def in_tiles(members: DataFrame, capacity: int) -> DataFrame:
     )
 
 
-def components(links: DataFrame) -> DataFrame:
-    """Each ``key`` at an end of a link ``src``-``dst``, with the smallest of its ``component``."""
-    labels = connected_components(links).toDF("key", "label")
-    smallest = labels.groupBy("label").agg(F.min("key").alias("component"))
-    return salted_join(labels, smallest, ["label"], "inner").drop("label")
+def components(links: DataFrame) -> Lookup:
+    """Each ``key`` that links ``src``-``dst`` join to a smaller one, with the smallest of all.
+
+    Each node is hooked to its smallest neighbour, and the trees that this makes are flattened. If
+    links are left over, the trees are contracted and the step is repeated; their number halves at
+    least every second time. The operators emit stars, for which one or two steps are enough.
+    """
+    ordered = links.selectExpr("greatest(src, dst) AS key", "least(src, dst) AS lower")
+    ordered = materialize(ordered.where("key != lower"))
+    hooks = ordered.groupBy("key").agg(
+        F.expr("min(lower) AS component"), F.expr("min(lower) != max(lower) AS flag")
+    )
+    labels, has_other_links = _labels_and_flag(hooks)
+    has_moved = True
+    while has_moved:  # Every jump doubles the distance that a pointer spans.
+        parents = labels.select("key AS component", "component AS onward")
+        jumped = look_up(labels.rows, parents, ["component"], "left").selectExpr(
+            "key", "coalesce(onward, component) AS component", "onward IS NOT NULL AS flag"
+        )
+        labels, has_moved = _labels_and_flag(jumped)
+    if not has_other_links:
+        return labels
+    contracted = relabel(relabel(ordered, "key", labels), "lower", labels)
+    of_roots = components(contracted.toDF("src", "dst").distinct())
+    return Lookup.of(relabel(labels.rows, "component", of_roots).union(of_roots.rows))
 
 
-def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def relabel(rows: DataFrame, column: str, labels: Lookup) -> DataFrame:
     """Replace the keys in ``column`` that ``labels`` lists by their component."""
-    joined = look_up(rows, labels.toDF(column, "_label"), [column], "left")
+    renamed = labels.select(f"key AS {column}", "component AS _label")
+    joined = look_up(rows, renamed, [column], "left")
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
+
+
+def _labels_and_flag(rows: DataFrame) -> tuple[Lookup, bool]:
+    """The ``key`` and ``component`` of some rows, and whether any of them has its ``flag`` set."""
+    seen = Observation()
+    labels = Lookup.of(rows.observe(seen, F.bool_or("flag").alias("any")).drop("flag"))
+    return labels, bool(seen.get["any"])

@@ -126,7 +126,7 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sets = materialize(map_texts(wanted, whole_sets, "key long, shingles array<long>"))
     prefixes = _shared_prefixes(sets, similarity)
     homes = _homes(prefixes, similarity)
-    at_home = materialize(components(_search_homes(sets, homes, similarity)))
+    at_home = components(_search_homes(sets, homes, similarity))
     homes = materialize(relabel(homes.withColumn("component", F.col("key")), "component", at_home))
     visits = _visits(prefixes, homes, similarity)
     abroad = components(_search_visited(sets, homes, visits, similarity))
@@ -185,8 +185,9 @@ def _shared_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
             F.row_number().over(common_first).cast("long").alias("remaining"),
             (F.col("size") - F.count("*").over(document)).alias("private"),
         )
-        remaining = F.col("remaining")
-        prefixes = materialize(ranked.where(similarity.is_reached(remaining, F.col("size"), remaining)))
+        # A shingle is in the prefix if a partner made of just the remaining ones would link.
+        in_prefix = similarity.is_reached(F.col("remaining"), F.col("size"), F.col("remaining"))
+        prefixes = materialize(ranked.where(in_prefix))
         lists = prefixes.groupBy("shingle").agg(
             F.expr("count(1) AS popularity"), F.expr("min(struct(private, key)).key AS hub")
         )
@@ -260,5 +261,5 @@ def _search_visited(
     columns = "key", "component", "shard AS bucket", "size AS weight"
     members = homes.selectExpr(*columns, "false AS visitor")
     members = members.union(visits.selectExpr(*columns, "true AS visitor"))
-    tiles = in_tiles(members, 2 * similarity.shard_shingles)
+    tiles = in_tiles(members, similarity.shard_shingles)
     return map_groups(by_key(sets, tiles), TILE, search, _LINK_COLUMNS)

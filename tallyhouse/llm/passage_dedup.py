@@ -24,7 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import GOLDEN_GAMMA, Ragged, mix, spanning_links
-from tallyhouse.llm.frames import TILE, Keyed, by_key, components, in_tiles, look_up, working_scope
+from tallyhouse.llm.frames import (
+    TILE,
+    Keyed,
+    by_key,
+    components,
+    in_tiles,
+    look_up,
+    relabel,
+    working_scope,
+)
 from tallyhouse.llm.jaccard_join import Similarity
 from tallyhouse.llm.words import Words, shingle_sets, shingles, sliding, without_runs
 from tallyhouse.llm.workers import Values, map_groups, map_texts, numpy_columns
@@ -173,8 +182,8 @@ def _similar_paragraphs(suspects: DataFrame, bands: DataFrame, repeats: Repeats)
         sets = paragraphs.selectExpr("paragraph AS key", "n_words AS weight", "shingles")
         links = _verify(bands.selectExpr("bucket", "paragraph AS key"), sets, repeats.similarity)
 
-        labels = components(links).withColumnRenamed("key", "paragraph")
-        clustered = materialize(paragraphs.drop("shingles").join(labels, "paragraph"))
+        alone = paragraphs.drop("shingles").withColumnRenamed("paragraph", "component")
+        clustered = materialize(relabel(alone, "component", components(links)))
         keepers = clustered.groupBy("component").agg(F.min("key").alias("keeper"))
         removed = look_up(clustered, keepers, ["component"]).where("key != keeper")
         return scope.keep(removed.selectExpr("key", "first_word", "1L AS mask", "n_words"))
