@@ -135,7 +135,8 @@ def _tiles(vectors: DataFrame, hashing: Hashing) -> DataFrame:
 
 def _compare_tile(threshold: float, tile: pa.RecordBatch) -> list[Values]:
     """For each vector with new links: how many rows they lead to, and a vector to connect it to."""
-    leaders, copies, lane, low, high = numpy_columns(tile, "leader", "copies", "lane", "low", "high")
+    leaders, copies = numpy_columns(tile, "leader", "copies")
+    lane, low, high = numpy_columns(tile, "lane", "low", "high")
     vectors = _matrix(tile["vector"])
     squares = np.einsum("ij,ij->i", vectors, vectors)
     rows, columns = np.flatnonzero(lane == low), np.flatnonzero(lane == high)

@@ -109,13 +109,11 @@ def _without_furniture(nodes: list[Node]) -> list[Node]:
 
 
 def _score(nodes: list[Node]) -> dict[Node, _Score]:
-    scores = {
-        node: _Score(len(node.text), node.link_chars, node.links, node.links, node) for node in nodes
-    }
+    scores: dict[Node, _Score] = {}
     page_chars = max(sum(len(node.text) for node in nodes), 1)
     page_link_share = max(sum(node.link_chars for node in nodes), 1) / page_chars
     for node in reversed(nodes):
-        score = scores[node]
+        score = scores[node] = _Score(len(node.text), node.link_chars, node.links, node.links, node)
         for child in node.children:
             part = scores[child]
             score.chars += part.chars

@@ -131,7 +131,7 @@ def lower_bound(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> int:
     makes the changed total a bound. These are Fekete and Schepers's: items below a threshold
     vanish, those that leave less than it fill a bin, and the rest are rounded to ``1/k`` of a bin.
     """
-    thresholds = np.append(np.minimum(np.minimum(lengths, capacity - lengths + 1), capacity // 2), 0)
+    thresholds = np.append(np.minimum(lengths, capacity - lengths + 1).clip(max=capacity // 2), 0)
     first_middle = np.searchsorted(lengths, thresholds)
     first_large = np.searchsorted(lengths, capacity - thresholds, "right")
     large = counts.sum() - np.append(0, np.cumsum(counts))[first_large]
