@@ -7,7 +7,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import HotKeys, explode_range, in_rare_groups, salted_join
+from tallyhouse.operators.skew import (
+    NO_HOT_KEYS,
+    HotKeys,
+    explode_range,
+    group_limit,
+    in_rare_groups,
+    salted_join,
+)
 from tallyhouse.sources.scratch import materialize_counted
 
 _GROUP = ["account_a", "account_b", "amount_a", "amount_b"]
@@ -55,8 +62,14 @@ def quick_reversals(postings: DataFrame, within: timedelta) -> DataFrame:
     )
     soon_after = F.expr("reversed_at > arrived_at AND reversed_at <= deadline")
     key = [*_GROUP, "debits_a", "day"]
-    hot = HotKeys.find(originals, key, arrival_count)
-    return salted_join(originals, mirrors, key, "inner", condition=soon_after, hot=hot).selectExpr(
+    hot = NO_HOT_KEYS
+    if arrival_count**2 > group_limit(postings.sparkSession):
+        of_originals, of_mirrors = HotKeys.of_join(originals, mirrors, key)
+        hot = HotKeys({**of_originals.lanes, **of_mirrors.lanes}, of_originals.key_types)
+    pairs = salted_join(
+        originals, mirrors, key, "inner", condition=soon_after, hot=hot, multiplies=True
+    )
+    return pairs.selectExpr(
         "IF(debits_a, account_b, account_a) AS credit_account_rk",
         "IF(debits_a, account_a, account_b) AS debet_account_rk",
         "IF(debits_a, amount_b, amount_a) AS credit_amount",

@@ -69,6 +69,32 @@ class HotKeys:
         lanes = {key: math.ceil(count / per_lane) for key, count in hot.items()}
         return cls(lanes, [key_type for _, key_type in keyed.dtypes])
 
+    @classmethod
+    def of_join(cls, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[HotKeys]:
+        """The keys to spread on each side of a many-to-many join, judged by the rows they yield.
+
+        A key can be rare on both sides and still fill a task, which a sample would miss, so hashes
+        of all keys are counted. It is spread on the side on which it has more rows.
+        """
+        limit, width = group_limit(left.sparkSession), shuffle_width(left.sparkSession)
+        sides = left.selectExpr(*keys, "true AS _left").union(right.selectExpr(*keys, "false"))
+        sized = sides.groupBy(F.xxhash64(*keys).alias("key")).agg(
+            F.expr("greatest(count_if(_left), 1) * greatest(count_if(NOT _left), 1D) AS work"),
+            F.expr("count_if(_left) >= count_if(NOT _left) AS on_left"),
+        )
+        # All keys within the limit make up one row, which only adds to the total.
+        heavy = F.expr(f"IF(work > {limit}, struct(key, on_left), NULL) AS heavy")
+        summed = sized.groupBy(heavy).agg(F.sum("work").alias("work"))
+        heaviest = summed.orderBy(F.desc("work")).take(2 * width + 1)
+        per_task = sum(work for _, work in heaviest) / width
+        per_lane = max(limit, per_task / _LANES_PER_TASK)
+        lanes: dict[bool, dict[int, int]] = {True: {}, False: {}}
+        for found, work in heaviest:
+            if found and work > per_task / 2:
+                lanes[found.on_left][found.key] = math.ceil(work / per_lane)
+        key_types = [key_type for _, key_type in sides.select(*keys).dtypes]
+        return [cls(side, key_types) for side in lanes.values()]
+
     def __bool__(self) -> bool:
         return bool(self.lanes)
 
@@ -105,30 +131,36 @@ def salted_join(
     condition: Column | None = None,
     hot: HotKeys | None = None,
     match_nulls: bool = False,
+    multiplies: bool = False,
 ) -> DataFrame:
     """Join on equal ``keys`` and an optional further condition, spreading hot keys of ``facts``.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Only the keys may share names between the
     sides. Pass ``hot`` if the hot keys are known or ``facts`` is costly to scan twice. Spark still
-    broadcasts a lookup that it finds small enough.
+    broadcasts a lookup that it finds small enough. Spark sizes tasks by their input, so if the join
+    ``multiplies`` rows, the lanes are dealt to tasks explicitly.
 
-    A fact's lane follows from the partition that it is read in. That also separates identical
-    rows and, unlike a random salt, is the same when a lost task is run again.
+    A fact's lane follows from its values and the partition that it is read in. Unlike a random
+    salt, that is the same when a lost task is run again.
     """
     hot = HotKeys.find(facts, keys) if hot is None else hot
     on = list(keys)
     if hot:
         lane_count = hot.lane_count(keys)
-        facts = facts.withColumn(LANE, F.spark_partition_id() % lane_count)
+        hashable = [facts[name] for name, kind in facts.dtypes if "map<" not in kind]
+        salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), lane_count)
+        facts = facts.withColumn(LANE, F.when(hot.holds(keys), salt).otherwise(0))
         lookup = in_every_lane(lookup, lane_count)
         on.append(LANE)
+        if multiplies:
+            facts = facts.repartition(shuffle_width(facts.sparkSession), *on)
     aliases = {key: f"_lookup_{key}" for key in on}
     equals = "<=>" if match_nulls else "="
     matches = F.expr(" AND ".join(f"{key} {equals} {alias}" for key, alias in aliases.items()))
     if condition is not None:
         matches &= condition
     joined = facts.join(lookup.withColumnsRenamed(aliases), matches, how)
-    return joined.drop(LANE, *aliases.values())
+    return joined.drop(*on[len(keys) :], *aliases.values())
 
 
 def balanced_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -138,13 +170,14 @@ def balanced_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -
     every unmatched repeat. So in that case the matches and the unmatched rows are found apart.
     """
     right = right.dropna(subset=list(keys))
-    hot_left, hot_right = HotKeys.find(left, keys), HotKeys.find(right, keys)
+    hot_left, hot_right = HotKeys.of_join(left, right, keys)
     if not hot_right:
-        return salted_join(left, right, keys, hot=hot_left)
+        return salted_join(left, right, keys, hot=hot_left, multiplies=True)
     is_heavy = hot_right.holds(keys)
     heavy_left, heavy_right = left.where(is_heavy), right.where(is_heavy)
-    ordinary = salted_join(left.where(~is_heavy), right.where(~is_heavy), keys, hot=hot_left)
-    matched = salted_join(heavy_right, heavy_left, keys, "inner", hot=hot_right)
+    light_left, light_right = left.where(~is_heavy), right.where(~is_heavy)
+    ordinary = salted_join(light_left, light_right, keys, hot=hot_left, multiplies=True)
+    matched = salted_join(heavy_right, heavy_left, keys, "inner", hot=hot_right, multiplies=True)
     found = heavy_right.select(*keys).distinct()
     unmatched = salted_join(heavy_left, found, keys, "anti", hot=hot_left)
     return ordinary.unionByName(matched).unionByName(unmatched, allowMissingColumns=True)
