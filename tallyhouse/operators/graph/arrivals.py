@@ -10,6 +10,7 @@ from tallyhouse.operators.skew import HotKeys, salted_join
 from tallyhouse.sources.scratch import ScratchScope, materialize, materialize_counted
 
 _MAX_BROADCAST_NODES = 1_000_000
+_HOPS_BEFORE_PRUNING = 4
 _HOPS_BEFORE_SHORTCUTS = 16
 
 
@@ -18,8 +19,9 @@ def earliest_arrivals(links: DataFrame, sources: DataFrame) -> DataFrame:
 
     A link has a ``day`` and can be taken on it if its start was reached by then; any number of
     links can be taken on one day. Each step follows only the links of nodes that have just
-    improved. If the search runs long, pointer jumping adds shortcuts that double in length with
-    every step. They are real paths, so they change the number of steps and not the result.
+    improved, and links that can improve nothing are dropped every few steps. If the search runs
+    long, pointer jumping adds shortcuts that double in length with every step. They are real
+    paths, so they change the number of steps and not the result.
     """
     with ScratchScope(links.sparkSession) as scratch:
         links = materialize(links.selectExpr("src", "day AS leaves", "dst", "day AS arrives"))
@@ -29,15 +31,18 @@ def earliest_arrivals(links: DataFrame, sources: DataFrame) -> DataFrame:
         hops, shortcuts, shortcut_count = 0, None, 0
         while frontier_size:
             hops += 1
+            if hops % _HOPS_BEFORE_PRUNING == 0:
+                links = materialize(_still_useful(links, reached))
             tried = _from_frontier(links, reached, frontier_size)
             if hops % _HOPS_BEFORE_SHORTCUTS == 0:
-                shortcuts, shortcut_count = materialize_counted(_entries(links, reached))
+                shortcuts, shortcut_count = materialize_counted(_entries(links))
             if shortcut_count:
                 shortcuts, shortcut_count = materialize_counted(_doubled(shortcuts, shortcut_count))
                 starts = reached.selectExpr("node AS src", "day")
                 tried = tried.unionByName(_on_source(shortcuts, shortcut_count, starts))
             relaxed = _relaxed(reached, tried)
             reached, frontier_size = materialize_counted(relaxed, F.col("improved"))
+            scratch.release_all_but(links, reached, shortcuts)
         return scratch.keep(reached.select("node", "day"))
 
 
@@ -53,15 +58,16 @@ def _on_source(links: DataFrame, link_count: int, per_source: DataFrame) -> Data
     return salted_join(links, per_source, ["src"], "inner", hot=hubs)
 
 
-def _entries(links: DataFrame, reached: DataFrame) -> DataFrame:
-    """For each node, the earliest of the incoming links that could still improve it."""
-    return (
-        salted_join(links, reached.selectExpr("node AS dst", "day"), ["dst"])
-        .where("day IS NULL OR arrives < day")
-        .groupBy("dst")
-        .agg(F.min(F.struct("arrives", "src", "leaves")).alias("entry"))
-        .select("dst", "entry.*")
-    )
+def _still_useful(links: DataFrame, reached: DataFrame) -> DataFrame:
+    """The links that could still improve the node that they lead to."""
+    ends = salted_join(links, reached.selectExpr("node AS dst", "day"), ["dst"])
+    return ends.where("day IS NULL OR arrives < day").drop("day")
+
+
+def _entries(links: DataFrame) -> DataFrame:
+    """For each node, the earliest of its incoming links."""
+    earliest = F.min(F.struct("arrives", "src", "leaves")).alias("entry")
+    return links.groupBy("dst").agg(earliest).select("dst", "entry.*")
 
 
 def _doubled(shortcuts: DataFrame, shortcut_count: int) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from contextvars import ContextVar
+from functools import cache
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -25,14 +26,18 @@ _open_scope: ContextVar[ScratchScope | None] = ContextVar("open_scope", default=
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="tallyhouse-")).as_uri())
-    return context.getCheckpointDir()
+    return f"file:{Path(_local_root().name).as_posix()}"
+
+
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tallyhouse-", ignore_cleanup_errors=True)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -49,6 +54,7 @@ class ScratchScope:
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
         self._folders: list[str] = []
+        self._folder_of: dict[DataFrame, str] = {}
 
     def __enter__(self) -> ScratchScope:
         self._enclosing = _open_scope.get()
@@ -58,8 +64,7 @@ class ScratchScope:
     def __exit__(self, *_error: object) -> None:
         _open_scope.set(self._enclosing)
         for folder in self._folders:
-            file_system, location = locate(self.spark, folder)
-            file_system.delete(location, True)
+            self._remove(folder)
 
     def new_folder(self) -> str:
         """An unused path that lasts until this scope ends."""
@@ -71,6 +76,15 @@ class ScratchScope:
         """Materialize a result that has to outlive this scope."""
         return _materialize_in(self._enclosing, rows)
 
+    def release_all_but(self, *needed: DataFrame | None) -> None:
+        """Remove this scope's other tables now, such as those of a loop's earlier steps."""
+        for table in self._folder_of.keys() - set(needed):
+            self._remove(self._folder_of.pop(table))
+
+    def _remove(self, folder: str) -> None:
+        file_system, location = locate(self.spark, folder)
+        file_system.delete(location, True)
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return the written copy."""
@@ -88,4 +102,7 @@ def _materialize_in(scope: ScratchScope | None, rows: DataFrame) -> DataFrame:
     spark = scope.spark if scope else rows.sparkSession
     folder = scope.new_folder() if scope else new_folder(spark, "table")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    if scope:
+        scope._folder_of[table] = folder
+    return table
