@@ -26,11 +26,12 @@ from tallyhouse.llm.arrays import Ragged
 from tallyhouse.llm.frames import Keyed, by_key, look_up, working_scope
 from tallyhouse.llm.fuse_filter import FuseFilter
 from tallyhouse.llm.workers import Values, map_groups, ship_library, text_function
-from tallyhouse.operators.skew import LANE, in_every_lane, salted_join
+from tallyhouse.operators.skew import LANE, NO_HOT_KEYS, in_every_lane, salted_join, shuffle_width
 from tallyhouse.sources.scratch import ScratchScope, materialize, materialize_counted
 
 _TEXT_COLUMNS = "bucket int, probe long, text_id long, body binary"
 _FILTER_COLUMNS = "bucket int, buckets int, filter binary"
+_MAX_LISTED_BUCKETS = 500
 
 
 def sha256(body: memoryview) -> bytes:
@@ -55,8 +56,8 @@ class Snapshot:
         novel = novel.withColumn("bucket", F.pmod("probe", F.lit(buckets)).cast("int"))
 
         texts = _with_bodies(batch, novel).selectExpr("bucket", "probe", "key AS text_id", "body")
-        bucketed = texts.repartitionById(buckets, "bucket").sortWithinPartitions("probe")
-        bucketed.write.parquet(f"{path}/texts")
+        bucketed = texts.repartitionById(min(buckets, shuffle_width(batch.sparkSession)), "bucket")
+        bucketed.sortWithinPartitions("bucket").write.parquet(f"{path}/texts")
 
         def build_filter(group: pa.RecordBatch) -> list[Values]:
             built = FuseFilter.of(group["probe"].to_numpy())
@@ -88,6 +89,13 @@ class Snapshot:
         filters = in_every_lane(self.filters, lanes).groupBy("bucket", LANE)
         return routed.groupBy("bucket", LANE).cogroup(filters).applyInArrow(_passing, "probe long")
 
+    def texts_of(self, probes: DataFrame) -> DataFrame:
+        """The stored texts with these probes. If few buckets hold them, the others stay unread."""
+        buckets = probes.select(F.pmod("probe", F.lit(self.buckets))).distinct()
+        wanted = [bucket for (bucket,) in buckets.take(_MAX_LISTED_BUCKETS + 1)]
+        is_wanted = F.col("bucket").isin(wanted) | F.lit(len(wanted) > _MAX_LISTED_BUCKETS)
+        return look_up(self.texts.where(is_wanted), probes, ["probe"], "semi", hot=NO_HOT_KEYS)
+
 
 def match_batch(
     batch: DataFrame,
@@ -116,8 +124,7 @@ def match_batch(
 
         groups = suspects.groupBy("probe", "body").agg(F.max("key").alias("text_id"))
         for snapshot, passed in zip(snapshots, positives, strict=True):
-            stored = snapshot.texts.selectExpr("probe", "body", "text_id AS stored_id")
-            stored = look_up(stored, passed, ["probe"], "semi")
+            stored = snapshot.texts_of(passed).selectExpr("probe", "body", "text_id AS stored_id")
             groups = groups.join(stored, ["probe", "body"], "left")
             groups = groups.selectExpr("probe", "body", "coalesce(stored_id, text_id) AS text_id")
 
