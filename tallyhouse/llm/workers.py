@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import io
+import threading
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
+from contextlib import closing
+from importlib.util import find_spec
 from itertools import pairwise
 from pathlib import Path
+from weakref import WeakSet
 from zipfile import ZipFile
 
 import numpy as np
@@ -27,6 +30,10 @@ BatchFunction = Callable[[pa.RecordBatch], Sequence[Values]]
 # Text is handled in slices of about this size, so that working arrays stay small.
 SLICE_BYTES = 1 << 19
 
+_PACKAGE = Path(__file__).resolve().parents[1]
+_supplied: WeakSet[SparkContext] = WeakSet()
+_shipping = threading.Lock()
+
 
 def map_texts(
     rows: DataFrame, function: BatchFunction, schema: str, slice_bytes: int = SLICE_BYTES
@@ -92,25 +99,29 @@ def slices(texts: pa.Array, slice_bytes: int) -> list[slice]:
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, through the shared folder."""
-    _ship_once(spark.sparkContext)
+    """Send this library to executors that cannot import it, once, through the shared folder."""
+    with _shipping:
+        if spark.sparkContext not in _supplied and not _executors_have_library(spark):
+            spark.sparkContext.addPyFile(_write_archive(spark))
+        _supplied.add(spark.sparkContext)
+
+
+def _executors_have_library(spark: SparkSession) -> bool:
+    package = _PACKAGE.name
+
+    def pass_if_importable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch for batch in batches if find_spec(package))
+
+    return bool(spark.range(0, 1, 1, 1).mapInArrow(pass_if_importable, "id long").collect())
 
 
-@lru_cache(maxsize=1)
-def _ship_once(context: SparkContext) -> None:
-    package = Path(__file__).resolve().parents[1]
-    if not package.is_dir():
-        return  # It was imported from an archive, which spark-submit has distributed.
+def _write_archive(spark: SparkSession) -> str:
     packed = io.BytesIO()
     with ZipFile(packed, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    spark = SparkSession.active()
+        for module in _PACKAGE.rglob("*.py"):
+            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
     path = qualified(spark, new_folder(spark, "library") + ".zip")
     file_system, location = locate(spark, path)
-    stream = file_system.create(location)
-    try:
+    with closing(file_system.create(location)) as stream:
         stream.write(packed.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(path)
+    return path
