@@ -153,7 +153,7 @@ def salted_join(
         lookup = in_every_lane(lookup, lane_count)
         on.append(LANE)
         if multiplies:
-            facts = facts.repartition(shuffle_width(facts.sparkSession), *on)
+            facts = facts.repartition(shuffle_width(facts.sparkSession), *on).hint("merge")
     aliases = {key: f"_lookup_{key}" for key in on}
     equals = "<=>" if match_nulls else "="
     matches = F.expr(" AND ".join(f"{key} {equals} {alias}" for key, alias in aliases.items()))
