@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
@@ -13,11 +15,28 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources.scratch import ScratchScope
 
-_CATEGORY_SLOTS = 1 << 13
+# Hashed into this many slots each, few categories share theirs with another.
+_SLOTS_PER_CATEGORY = 32
 # The ridge penalty, counted in rows: it steadies a small training set and fades on a large one.
 _PENALTY_ROWS = 3.0
 
 
+class FitLimitReached(RuntimeWarning):
+    """A fit used all its iterations, so its model may be short of the best one."""
+
+
+class Stopping(NamedTuple):
+    """A fit ends once it moves by less than ``tolerance``, or else after ``max_iterations``."""
+
+    tolerance: float
+    max_iterations: int = 300
+
+    def report(self, model_name: str, iterations: int) -> None:
+        if iterations >= self.max_iterations:
+            message = f"{model_name} stopped at its limit of {self.max_iterations} iterations"
+            warnings.warn(message, FitLimitReached, stacklevel=3)
+
+
 def standard_scores(rows: DataFrame, features: Sequence[Column]) -> Column:
     """A vector of the features, standardised over ``rows``; 0 where null or constant."""
     moments = [
@@ -31,20 +50,29 @@ def standard_scores(rows: DataFrame, features: Sequence[Column]) -> Column:
 
 
 def with_cluster(
-    rows: DataFrame, features: Sequence[Column], clusters: int, name: str, seed: int = 0
+    rows: DataFrame,
+    features: Sequence[Column],
+    clusters: int,
+    name: str,
+    seed: int = 0,
+    stopping: Stopping = Stopping(tolerance=1e-4),
 ) -> DataFrame:
     """Add each row's k-means cluster over the standardised features, as ``name``."""
     if rows.isEmpty():
         return rows.withColumn(name, F.lit(0))
     points = rows.withColumn("_point", standard_scores(rows, features))
-    means = KMeans(
-        featuresCol="_point", predictionCol=name, k=clusters, maxIter=30, tol=0.02, seed=seed
-    )
-    return means.fit(points).transform(points).drop("_point")
+    means = KMeans(featuresCol="_point", predictionCol=name, k=clusters, seed=seed)
+    model = means.setMaxIter(stopping.max_iterations).setTol(stopping.tolerance).fit(points)
+    stopping.report("k-means", model.summary.numIter)
+    return model.transform(points).drop("_point")
 
 
 def with_score(
-    rows: DataFrame, trains: Column, numbers: Sequence[Column], categories: Sequence[str] = ()
+    rows: DataFrame,
+    trains: Column,
+    numbers: Sequence[Column],
+    categories: Sequence[str] = (),
+    stopping: Stopping = Stopping(tolerance=1e-6),
 ) -> DataFrame:
     """Add ``score``: the chance that ``label`` is 1, by logistic regression.
 
@@ -52,13 +80,15 @@ def with_score(
     are hashed, so they need no vocabulary, and a null or unseen one simply adds nothing.
     """
     training = rows.where(trains)
-    size, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    size, positives, *variety = training.agg(
+        F.count("*"), F.count_if(F.col("label") == 1), *map(F.approx_count_distinct, categories)
+    ).first()
     if positives in (0, size):
         return rows.withColumn("score", F.lit((positives + 1) / (size + 2)))
     encoded = rows.withColumn("_features", standard_scores(training, numbers))
     if categories:
         hasher = FeatureHasher(
-            numFeatures=_CATEGORY_SLOTS,
+            numFeatures=1 << (_SLOTS_PER_CATEGORY * sum(variety)).bit_length(),
             inputCols=list(categories),
             categoricalCols=list(categories),
             outputCol="_categories",
@@ -70,13 +100,15 @@ def with_score(
         featuresCol="_features",
         regParam=_PENALTY_ROWS / size,
         standardization=False,
-        maxIter=40,
-        tol=1e-4,
+        maxIter=stopping.max_iterations,
+        tol=stopping.tolerance,
     )
     # A fitted model holds on to its session, which cannot be sent to tasks once it has observed
     # metrics. A saved and loaded model holds only its coefficients.
     with ScratchScope(rows.sparkSession) as scratch:
         folder = scratch.new_folder()
-        regression.fit(encoded.where(trains)).save(folder)
+        model = regression.fit(encoded.where(trains))
+        stopping.report("logistic regression", model.summary.totalIterations)
+        model.save(folder)
         scored = LogisticRegressionModel.load(folder).transform(encoded)
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("score"))

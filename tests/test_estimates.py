@@ -16,6 +16,7 @@ from tallyhouse.analytics.anomalies import anomaly_scores
 from tallyhouse.analytics.forecast import volume_forecast
 from tallyhouse.functions.accounts import ACTIVE, PASSIVE
 from tallyhouse.functions.dates import Period
+from tallyhouse.operators import learning
 from tallyhouse.operators.sampling import stratified_sample
 from tallyhouse.plans import estimates
 from tallyhouse.plans.catalog import PLANS, stated_sql
@@ -218,3 +219,15 @@ def test_every_posting_gets_one_finite_anomaly_score(spark, awkward_dir):
     postings = read_table(spark, awkward_dir, ARRIVED_POSTINGS)
     assert Counter(row[: len(postings.columns)] for row in scored) == rows_of(postings)
     assert all(0 <= row.score < math.inf for row in scored)
+
+
+def test_a_fit_says_so_only_if_it_hits_its_limit(spark, recwarn):
+    rows = spark.range(300).selectExpr("sqrt(id) AS x", "int(id % 7 < id / 50) AS label")
+    features, trains, hasty = [F.col("x")], F.lit(True), learning.Stopping(1e-9, max_iterations=1)
+    learning.with_cluster(rows, features, 3, "cluster")
+    learning.with_score(rows, trains, features)
+    assert not any(warning.category is learning.FitLimitReached for warning in recwarn)
+    with pytest.warns(learning.FitLimitReached, match="k-means"):
+        learning.with_cluster(rows, features, 3, "cluster", stopping=hasty)
+    with pytest.warns(learning.FitLimitReached, match="regression"):
+        learning.with_score(rows, trains, features, stopping=hasty)
