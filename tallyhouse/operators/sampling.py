@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordered import with_running_totals
-from tallyhouse.operators.skew import explode_range
+from tallyhouse.operators.skew import explode_range, in_rare_groups
 from tallyhouse.sources.scratch import materialize
 
 
@@ -31,19 +31,25 @@ def stratified_sample(
     )
     drawn = _with_draws(rows, seed).join(sizes, stratum)
     cut = f"(_quota + {margin}D * (sqrt(_quota) + {margin}D)) / stratum_size"
-    candidates = materialize(drawn.where(f"_draw / power(2, 64) + 0.5 <= {cut}"))
+    candidates = materialize(drawn.where(f"_draw / power(2, 64) + 0.5 <= {cut}").distinct())
     found = sizes.join(candidates.groupBy(stratum).count(), stratum, "left")
     if not found.where("coalesce(count, 0) < _quota").isEmpty():
-        candidates = materialize(drawn)
+        candidates = materialize(drawn.distinct())
     counted = candidates.selectExpr("*", "1L AS _one")
     ranked = with_running_totals(counted, [stratum], ["_draw"], {"_place": "_one"})
     return ranked.where("_place <= _quota").select(*rows.columns, "stratum_size")
 
 
 def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
-    counted = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _copies"), F.expr("1L AS _copy"))
-    repeats = explode_range(counted.where("_copies > 1"), "_copy", "_copies", "_copy")
+    """Every row as a first copy, and the further copies of repeated rows, which hashes reveal.
+
+    First copies are not merged here, so that they can be filtered before they are ever shuffled.
+    """
+    suspects = in_rare_groups(rows, rows.columns, having=F.count("*") > 1)
+    counted = suspects.groupBy(*rows.columns).agg(F.expr("count(*) AS _copies"))
+    further = explode_range(counted.selectExpr("*", "2L AS _copy"), "_copy", "_copies", "_copy")
     # The hash skips nulls, so the flags keep rows apart that differ only in where the null is.
     flags = [F.isnull(column) for column in rows.columns]
     draw = F.xxhash64(F.lit(seed), *rows.columns, *flags, "_copy").alias("_draw")
-    return counted.where("_copies = 1").unionByName(repeats).select(*rows.columns, draw)
+    copies = rows.selectExpr("*", "1L AS _copy").unionByName(further.drop("_copies"))
+    return copies.select(*rows.columns, draw)
