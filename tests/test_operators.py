@@ -151,6 +151,6 @@ def test_daily_sums_equal_summing_every_day(spark, stretches):
 def test_a_join_is_spread_by_its_output_even_from_one_partition(spark, left_rows, right_rows):
     left = spark.range(-left_rows, 5, 1, 1).selectExpr("greatest(id, -1) AS key", "id")
     right = spark.range(0, right_rows, 1, 1).selectExpr("-1L AS key", "id AS other")
-    joined = skew.balanced_left_join(left, right, ["key"])
+    joined = skew.balanced_left_join(materialize(left), materialize(right), ["key"])
     assert rows_of(joined) == rows_of(left.join(right, "key", "left"))
     assert _largest_share(joined) < 0.5
