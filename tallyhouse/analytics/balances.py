@@ -107,6 +107,36 @@ def negative_spells(spans: DataFrame, period: Period) -> DataFrame:
     )
 
 
+def aged_balances(spans: DataFrame, openings: DataFrame, period: Period) -> DataFrame:
+    """The period's closing balances, split by the days on which they arose.
+
+    Each rise of a positive balance opens an item, and falls settle the oldest items first. So what
+    is left of an item is the closing balance less all later rises, and no queue has to be kept.
+    A day without a balance, or with a negative one, settles everything.
+    """
+    in_order = Window.partitionBy("account_rk").orderBy(SPAN.start)
+    newest_first = Window.partitionBy("account_rk").orderBy(F.desc(SPAN.start))
+    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    follows = F.datediff(SPAN.start, F.lag(SPAN.end).over(in_order)) == 1
+    level_before = or_zero(F.when(follows, F.lag("level").over(in_order)))
+    closing = F.max(F.when(SPAN.on(period.last), F.col("level"))).over(newest_first)
+    opened = openings.withColumns({SPAN.start: F.col("on_date"), SPAN.end: F.col("on_date")})
+    return (
+        spans.unionByName(opened.select(*spans.columns))
+        .withColumn("level", or_zero(F.expr("IF(balance_out > 0, balance_out, NULL)")))
+        .withColumn("rise", to_money(F.col("level") - F.least("level", level_before)))
+        .withColumn("unsettled", closing - or_zero(F.sum("rise").over(later)))
+        .where("rise > 0 AND unsettled > 0")
+        .select(
+            "account_rk",
+            F.col(SPAN.start).alias("origin_date"),
+            F.datediff(day_literal(period.last), SPAN.start).alias("age_days"),
+            F.col("rise").alias("original_amount"),
+            to_money(F.least("rise", "unsettled")).alias("open_amount"),
+        )
+    )
+
+
 def department_balances(accounts: DataFrame, history: DataFrame, period: Period) -> DataFrame:
     """The last known balances of the history, totalled per month end, department and currency."""
     month_ends = period.month_ends()

@@ -21,6 +21,13 @@ def day_literal(day: date) -> Column:
     return F.expr(_as_sql(day))
 
 
+def month_before(report_date: Column) -> list[Column]:
+    """``Period.month_before`` as the columns ``from_date``, ``to_date`` and ``opening_day``."""
+    first = F.add_months(report_date, -1)
+    last, eve = F.date_sub(report_date, 1), F.date_sub(first, 1)
+    return [first.alias("from_date"), last.alias("to_date"), eve.alias("opening_day")]
+
+
 class Days:
     """A set of calendar days in order. The calendar bounds its size, not the data."""
 

@@ -1,4 +1,4 @@
-"""Filling the turnover and balance marts from the detail layer.
+"""Filling the turnover, balance and interest marts from the detail layer.
 
 Every step replaces whole dates and logs each date with the number of rows that the mart then
 holds for it. A date is logged only after it is written, so the log is also the record of progress
@@ -11,6 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.analytics.interest import account_accruals, loan_accruals
 from tallyhouse.functions.dates import Days, Period
 from tallyhouse.ledger import balances
 from tallyhouse.ledger.turnover import account_turnover
@@ -18,9 +19,14 @@ from tallyhouse.sources.run_log import RunLog
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.tables import (
     ACCOUNTS,
+    ACCRUALS,
     AMBIGUOUS_ACCOUNTS,
     BALANCES,
+    DEALS,
+    HOLIDAYS,
+    LEDGER_INTEREST,
     POSTINGS,
+    PRODUCT_INTEREST,
     RATES,
     RUN_LOG,
     SNAPSHOT,
@@ -30,9 +36,14 @@ from tallyhouse.tables import (
 
 MARTS_JOB = "fill_daily_marts"
 LATE_POSTINGS_JOB = "absorb_late_postings"
+INTEREST_JOB = "accrue_interest"
 TURNOVER_STEP, OPENING_STEP, BALANCE_STEP = "turnover", "opening", "balance"
 
 
+class SkippedDays(ValueError):
+    """The balance mart ends before the eve of the period that is to be filled."""
+
+
 def fill_turnover(warehouse: Warehouse, days: Days, log: RunLog) -> None:
     """Replace ``days`` in the turnover mart; a day without postings is cleared."""
     postings, accounts, rates = map(warehouse.read, (POSTINGS, ACCOUNTS, RATES))
@@ -66,7 +77,8 @@ def fill_balances(
     warehouse.replace(AMBIGUOUS_ACCOUNTS, balances.ambiguous_accounts(accounts, openings))
     ambiguous = warehouse.read(AMBIGUOUS_ACCOUNTS)
     spans = balances.balance_spans(accounts, stored, turnover, period, ambiguous)
-    _replace_days(warehouse, BALANCES, balances.daily_balances(spans), period, log, BALANCE_STEP)
+    rows = balances.daily_balances(balances.SPAN.gathered_by_week(spans))
+    _replace_days(warehouse, BALANCES, rows, period, log, BALANCE_STEP, arranged=True)
 
 
 def fill_daily_marts(
@@ -80,15 +92,16 @@ def fill_daily_marts(
 ) -> None:
     """Fill both marts for a period: turnover, then the opening balances, then daily balances.
 
-    A balance mart that has been rolled up to the period's eve is carried on. Otherwise, or if the
-    eve is named as the ``opening_day``, the snapshot opens the mart on that day.
+    A balance mart that has been rolled up to the period's eve is carried on, and one that ends
+    earlier raises ``SkippedDays``. If it holds no earlier day, or the eve is named as the
+    ``opening_day``, the snapshot opens the mart on the eve.
 
     Progress is stored after every ``days_per_step`` days, and ``stop_after`` ends the run once
     that day's balances are. With ``resume``, dates that the log shows as finished are left alone.
     Without it the log is cleared and every date is written anew.
     """
     warehouse.create(TURNOVER, BALANCES, AMBIGUOUS_ACCOUNTS, RUN_LOG)
-    opening_day = _opening_day(warehouse, period, opening_day)
+    opening_day = find_opening_day(warehouse, period, opening_day)
     with RunLog(warehouse, MARTS_JOB, resume) as log:
         for step in _unfinished(period, log.finished_days(TURNOVER_STEP), days_per_step):
             fill_turnover(warehouse, step, log)
@@ -117,16 +130,28 @@ def absorb_late_postings(
             fill_balances(warehouse, Period(affected.first, last_day), log, opening_day)
 
 
-def _opening_day(warehouse: Warehouse, period: Period, named: date | None) -> date:
+def accrue_interest(warehouse: Warehouse, period: Period) -> None:
+    """Replace a period's daily interest on the stored balances and on the loans in force."""
+    with RunLog(warehouse, INTEREST_JOB) as log:
+        of_accounts = map(warehouse.read, (BALANCES, ACCOUNTS, LEDGER_INTEREST))
+        of_loans = map(warehouse.read, (DEALS, HOLIDAYS, PRODUCT_INTEREST))
+        rows = account_accruals(*of_accounts, period).union(loan_accruals(*of_loans, period))
+        _replace_days(warehouse, ACCRUALS, rows, period, log, "interest")
+
+
+def find_opening_day(warehouse: Warehouse, period: Period, named: date | None = None) -> date:
     """The day from whose snapshot the period's balances descend."""
-    stored = Days(map(date.fromisoformat, warehouse.slices(BALANCES)))
-    if named is None:
-        return stored.first if period.eve in stored else period.eve
-    if named > period.eve:
-        raise ValueError(f"the opening day {named} is not before the period {period}")
-    if named < period.eve and period.eve not in stored:
-        raise ValueError(f"there are no balances of {period.eve} to carry on")
-    return named
+    stored = map(date.fromisoformat, warehouse.slices(BALANCES))
+    earlier = Days(day for day in stored if day <= period.eve)
+    opening_day = named or min(earlier.first, period.eve)
+    if opening_day > period.eve:
+        raise ValueError(f"the opening day {opening_day} is not before the period {period}")
+    if opening_day < period.eve and period.eve not in earlier:
+        raise SkippedDays(
+            f"there are no balances of {period.eve} to carry on; "
+            "fill the days up to it first, or name it as the opening day"
+        )
+    return opening_day
 
 
 def _unfinished(period: Period, finished: set[date], days_per_step: int) -> list[Period]:
@@ -136,14 +161,15 @@ def _unfinished(period: Period, finished: set[date], days_per_step: int) -> list
 
 
 def _replace_days(
-    warehouse: Warehouse, mart: Table, rows: DataFrame, days: Days, log: RunLog, step: str
+    warehouse: Warehouse,
+    mart: Table,
+    rows: DataFrame,
+    days: Days,
+    log: RunLog,
+    step: str,
+    arranged: bool = False,
 ) -> None:
-    written = warehouse.replace_slices(mart, rows, days)
-    if len(days) == 1:
-        counts = {days.first: written}
-    else:
-        stored = warehouse.read(mart).where(days.holds("on_date"))
-        counts = dict(stored.groupBy("on_date").count().collect())
+    written = warehouse.replace_slices(mart, rows, days, arranged)
     for day in days:
-        row_count = counts.get(day, 0)
+        row_count = written[str(day)]
         log.record(step, f"Wrote {step} for {day}: {row_count} rows", day, row_count)

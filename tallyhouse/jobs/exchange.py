@@ -10,10 +10,10 @@ from tallyhouse.tables import Table
 
 def publish_table(warehouse: Warehouse, database: Database, table: Table, name: str) -> int:
     """Replace the database table ``name`` with a warehouse table; return its number of rows."""
-    with RunLog(warehouse, f"publish_{table.name}") as log:
-        log.record("start", f"Publishing {table.name} as {name}")
+    starts = {table: f"Publishing {table.name} as {name}"}
+    with RunLog(warehouse, f"publish_{table.name}", starts=starts) as log:
         row_count = database.replace(name, warehouse.read(table))
-        log.record("finish", f"Published {row_count} rows", row_count=row_count)
+        log.record("finish", f"Published {row_count} rows", row_count=row_count, table=table)
         return row_count
 
 
@@ -26,11 +26,13 @@ def fetch_table(
 ) -> int:
     """Replace a warehouse table with the database table ``name``; return its number of rows.
 
-    Columns are matched by name and cast to their declared types.
+    Columns are matched by name and cast to their declared types. Without a ``split`` the read is
+    shared out by a column that the database is asked for.
     """
     declared = [f"CAST({field.name} AS {field.type}) AS {field.name}" for field in table.fields]
-    with RunLog(warehouse, f"fetch_{table.name}") as log:
-        log.record("start", f"Fetching {name} into {table.name}")
+    starts = {table: f"Fetching {name} into {table.name}"}
+    with RunLog(warehouse, f"fetch_{table.name}", starts=starts) as log:
+        split = split or database.find_split(name)
         row_count = warehouse.replace(table, database.read(name, split).selectExpr(*declared))
-        log.record("finish", f"Fetched {row_count} rows", row_count=row_count)
+        log.record("finish", f"Fetched {row_count} rows", row_count=row_count, table=table)
         return row_count

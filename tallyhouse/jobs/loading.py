@@ -7,20 +7,24 @@ table changes in one write, so a stopped run can simply be started again.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
+from operator import call
 from posixpath import basename
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.concurrency import run_concurrently
+from tallyhouse.operators.sets import union_all
 from tallyhouse.operators.upsert import first_copies, latest_per_key, upsert
 from tallyhouse.sources.extracts import DETAIL_EXTRACTS, CheckedLines, Extract, positional
 from tallyhouse.sources.files import CheckedFile, read_extract
 from tallyhouse.sources.paths import path_exists
-from tallyhouse.sources.run_log import RunLog
+from tallyhouse.sources.run_log import RunLog, read_log
 from tallyhouse.sources.scratch import ScratchScope, materialize_counted
-from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.tables import QUARANTINE, RUN_LOG, Table
+from tallyhouse.sources.warehouse import Warehouse, in_slices, slices_of
+from tallyhouse.tables import DETAIL_TABLES, QUARANTINE, Table
 
 LOAD_JOB = "load_detail_layer"
 
@@ -42,26 +46,48 @@ def load_detail_layer(
 ) -> list[LoadResult]:
     """Load the extracts in ``folder``, side by side.
 
-    Tables with a key are upserted. Postings have none and are replaced whole. A file that is
-    absent counts as empty, which for postings empties the table. An absent folder is an error.
+    Tables with a key are upserted. Postings have none and are replaced whole. A delivery that
+    lacks a file is refused before anything changes, even the log. All files are read and checked
+    before the first table is written.
     """
-    if not path_exists(warehouse.spark, folder):
-        raise FileNotFoundError(folder)
-    warehouse.create(RUN_LOG, QUARANTINE, *(extract.table for extract in extracts))
-    with RunLog(warehouse, LOAD_JOB) as log, ScratchScope(warehouse.spark):
-
-        def load(extract: Extract) -> LoadResult:
-            log.record("start", f"Loading {extract.table.name}")
-            path = f"{folder}/{extract.file_name}"
-            result = _load(warehouse, read_extract(warehouse.spark, path, extract, missing_ok=True))
+    spark = warehouse.spark
+    absent = [e.file_name for e in extracts if not path_exists(spark, f"{folder}/{e.file_name}")]
+    if absent:
+        raise FileNotFoundError(f"{folder} lacks {', '.join(absent)}")
+    starts = {extract.table: f"Loading {extract.table.name}" for extract in extracts}
+    with RunLog(warehouse, LOAD_JOB, starts=starts) as log, ScratchScope(spark):
+
+        def prepare(extract: Extract) -> _Load:
+            return _Load(warehouse, read_extract(spark, f"{folder}/{extract.file_name}", extract))
+
+        def finish(load: _Load) -> LoadResult:
+            result = load.write()
             message = (
                 f"Loaded {result.table_name}: {result.rows_inserted} rows inserted, "
                 f"{result.rows_updated} updated, {result.lines_rejected} lines rejected"
             )
-            log.record("finish", message, row_count=result.rows_after)
+            log.record("finish", message, row_count=result.rows_after, table=load.table)
+            log.flush()
             return result
 
-        return run_concurrently(warehouse.spark, load, extracts)
+        loads = run_concurrently(spark, prepare, extracts)
+        set_aside = partial(_quarantine, warehouse, [load.file for load in loads])
+        writes = [*(partial(finish, load) for load in loads), set_aside]
+        return run_concurrently(spark, call, writes)[: len(loads)]
+
+
+def load_progress(warehouse: Warehouse) -> DataFrame:
+    """How far the last load got: each table's logged ``starts`` and ``finishes``, and its rows."""
+    sizes = [
+        warehouse.read(table).selectExpr(f"'{table.name}' AS table_name", "count(*) AS row_count")
+        for table in DETAIL_TABLES
+    ]
+    logged = read_log(warehouse, LOAD_JOB).select("table_name", "step").dropna()
+    return union_all([*sizes, logged]).groupBy("table_name").agg(
+        F.expr("count_if(step = 'start') AS starts"),
+        F.expr("count_if(step = 'finish') AS finishes"),
+        F.sum("row_count").alias("row_count"),
+    )
 
 
 def import_file(warehouse: Warehouse, path: str, table: Table) -> int:
@@ -69,13 +95,13 @@ def import_file(warehouse: Warehouse, path: str, table: Table) -> int:
 
     Nothing is matched or removed, so importing a file again adds its rows again.
     """
-    with RunLog(warehouse, f"import_{table.name}") as log, ScratchScope(warehouse.spark):
-        log.record("start", f"Importing {path}")
+    run_log = RunLog(warehouse, f"import_{table.name}", starts={table: f"Importing {path}"})
+    with run_log as log, ScratchScope(warehouse.spark):
         file = read_extract(warehouse.spark, path, positional(basename(path.rstrip("/")), table))
-        _quarantine(warehouse, file)
+        _quarantine(warehouse, [file])
         added = warehouse.append(table, file.good())
         message = f"Appended {added} rows to {table.name}, {file.lines_rejected} lines rejected"
-        log.record("finish", message, row_count=added)
+        log.record("finish", message, row_count=added, table=table)
         return added
 
 
@@ -95,26 +121,47 @@ def preview_load(stored: DataFrame, checked: CheckedLines) -> DataFrame:
     return upsert(stored, winning_lines(checked), table.key, keep=checked.layout.absent_columns)
 
 
-def _load(warehouse: Warehouse, file: CheckedFile) -> LoadResult:
-    table = file.extract.table
-    _quarantine(warehouse, file)
-    stored = warehouse.read(table)
-    before = stored.count()
-    if table.key:
-        changes, named_keys = materialize_counted(winning_lines(file))
-        merged = upsert(stored, changes, table.key, keep=file.layout.absent_columns)
-        after = warehouse.replace(table, merged)
-        inserted, updated = after - before, named_keys - (after - before)
-    else:
-        after = warehouse.replace(table, file.good())
-        inserted, updated = after, 0
-    return LoadResult(
-        table.name, file.lines_read, file.lines_rejected, before, inserted, updated, after
-    )
-
-
-def _quarantine(warehouse: Warehouse, file: CheckedFile) -> None:
-    if file.lines_rejected:
-        warehouse.replace_slices(QUARANTINE, file.bad().hint("rebalance"), [file.extract.file_name])
+class _Load:
+    """The load of one file, worked out as far as it can be without changing the table."""
+
+    def __init__(self, warehouse: Warehouse, file: CheckedFile) -> None:
+        self._warehouse = warehouse
+        self.file, self.table = file, file.extract.table
+        warehouse.create(self.table)
+        self._stored = warehouse.read(self.table)
+        slice_column = self.table.sliced_by or F.lit(None)
+        self._slice_sizes = dict(self._stored.groupBy(slice_column).count().collect())
+        if self.table.key:
+            self._changes, self._named_keys = materialize_counted(winning_lines(file))
+
+    def write(self) -> LoadResult:
+        before = sum(self._slice_sizes.values())
+        if self.table.key:
+            inserted = self._upsert() if self._named_keys else 0
+            changes = inserted, self._named_keys - inserted, before + inserted
+        else:
+            inserted = self._warehouse.replace(self.table, self.file.good())
+            changes = inserted, 0, inserted
+        lines = self.file.lines_read, self.file.lines_rejected
+        return LoadResult(self.table.name, *lines, before, *changes)
+
+    def _upsert(self) -> int:
+        """Rewrite the slices that the file names; return by how many rows the table has grown."""
+        table, keep = self.table, self.file.layout.absent_columns
+        merged = upsert(self._stored, self._changes, table.key, keep)
+        if not table.sliced_by:
+            return self._warehouse.replace(table, merged) - sum(self._slice_sizes.values())
+        named = slices_of(table, self._changes)
+        replaced = sum(size for value, size in self._slice_sizes.items() if str(value) in named)
+        rewritten = merged.where(in_slices(table, named))
+        return self._warehouse.replace_slices(table, rewritten, named).total() - replaced
+
+
+def _quarantine(warehouse: Warehouse, files: Sequence[CheckedFile]) -> None:
+    """Replace the rejects of all files in one write, as the table can have only one writer."""
+    names = [file.extract.file_name for file in files]
+    if rejects := [file.bad() for file in files if file.lines_rejected]:
+        gathered = union_all(rejects).hint("rebalance", QUARANTINE.sliced_by)
+        warehouse.replace_slices(QUARANTINE, gathered, names, arranged=True)
     else:
-        warehouse.clear_slices(QUARANTINE, [file.extract.file_name])
+        warehouse.clear_slices(QUARANTINE, names)

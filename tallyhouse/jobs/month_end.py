@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from tallyhouse.functions.dates import Period
-from tallyhouse.jobs.daily_marts import fill_daily_marts
+from tallyhouse.jobs.daily_marts import fill_daily_marts, find_opening_day
 from tallyhouse.jobs.loading import load_detail_layer
 from tallyhouse.jobs.report import build_trial_balance, export_report, import_report
 from tallyhouse.sources.run_log import RunLog
@@ -26,22 +26,28 @@ def close_month(
 
     Every stage replaces what it writes, so a stopped close can be started again and ends in the
     same state. The export goes under the warehouse's root unless a folder is given.
-    ``opening_day`` is as in ``fill_daily_marts``.
+    ``opening_day`` is as in ``fill_daily_marts``; a close that would skip days fails at once.
     """
     period = Period.month_before(report_date)
+    opening_day = find_opening_day(warehouse, period, opening_day)
     with RunLog(warehouse, CLOSE_JOB) as log:
+
+        def finished(step: str, message: str, row_count: int | None = None) -> None:
+            log.record(step, message, period.last, row_count)
+            log.flush()
+
         loads = load_detail_layer(warehouse, extract_folder)
         rejected = sum(load.lines_rejected for load in loads)
-        log.record("load", f"Loaded {len(loads)} extracts, {rejected} lines rejected")
+        finished("load", f"Loaded {len(loads)} extracts, {rejected} lines rejected")
 
         fill_daily_marts(warehouse, period, opening_day=opening_day)
-        log.record("marts", f"Filled the daily marts for {period}")
+        finished("marts", f"Filled the daily marts for {period}")
 
         reported = build_trial_balance(warehouse, report_date)
-        log.record("report", f"Built the trial balance for {period}", period.last, reported)
+        finished("report", f"Built the trial balance for {period}", reported)
 
         path = export_report(warehouse, export_folder or f"{warehouse.root}/export")
-        log.record("export", f"Exported the report to {path}")
+        finished("export", f"Exported the report to {path}")
 
         imported = import_report(warehouse, path, replace=True)
-        log.record("import", "Imported the export into the report's copy", row_count=imported)
+        finished("import", "Imported the export into the report's copy", imported)

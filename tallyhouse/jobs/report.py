@@ -31,7 +31,7 @@ def build_trial_balance(warehouse: Warehouse, report_date: date) -> int:
         balances, turnover = warehouse.read(BALANCES), warehouse.read(TURNOVER)
         has_other_days = bool(warehouse.slices(TURNOVER) - set(map(str, period)))
         rows = trial_balance(accounts, balances, turnover, chart, period, has_other_days)
-        row_count = warehouse.replace_slices(REPORT, rows, [period.last])
+        row_count = warehouse.replace_slices(REPORT, rows, [period.last]).total()
 
         coverage = ledger_coverage(accounts, chart).first()
         message = (
@@ -49,13 +49,13 @@ def export_report(warehouse: Warehouse, folder: str) -> str:
     Only an earlier export is replaced. Whatever else lies in the folder stays.
     """
     path = f"{folder.rstrip('/')}/{REPORT_FILE.file_name}"
-    with RunLog(warehouse, EXPORT_JOB) as log:
-        log.record("start", f"Exporting {REPORT.name} to {path}")
+    starts = {REPORT: f"Exporting {REPORT.name} to {path}"}
+    with RunLog(warehouse, EXPORT_JOB, starts=starts) as log:
         report = warehouse.read(REPORT)
         write_delimited(report, path, REPORT_FILE.separator)
         row_count = report.count()
         log.record("rows", f"Exported {row_count} rows", row_count=row_count)
-        log.record("finish", "Export finished")
+        log.record("finish", "Export finished", table=REPORT)
     return path
 
 
@@ -66,8 +66,8 @@ def import_report(warehouse: Warehouse, path: str, replace: bool = False) -> int
     the copy's whole content, which makes the import safe to repeat.
     """
     warehouse.create(REPORT_COPY)
-    with RunLog(warehouse, IMPORT_JOB) as log, ScratchScope(warehouse.spark):
-        log.record("start", f"Importing {path} into {REPORT_COPY.name}")
+    starts = {REPORT_COPY: f"Importing {path} into {REPORT_COPY.name}"}
+    with RunLog(warehouse, IMPORT_JOB, starts=starts) as log, ScratchScope(warehouse.spark):
         file = read_extract(warehouse.spark, path, REPORT_FILE)
         if file.lines_rejected:
             first = file.bad().orderBy("line_no").first()
@@ -78,5 +78,5 @@ def import_report(warehouse: Warehouse, path: str, replace: bool = False) -> int
         write = warehouse.replace if replace else warehouse.append
         row_count = write(REPORT_COPY, file.good())
         log.record("rows", f"Imported {row_count} rows", row_count=row_count)
-        log.record("finish", "Import finished")
+        log.record("finish", "Import finished", table=REPORT_COPY)
         return row_count

@@ -29,8 +29,15 @@ def create_warehouse(warehouse: Warehouse, data_dir: str | None = None) -> dict[
     return dict(zip(unfilled, run_concurrently(spark, fill, unfilled), strict=True))
 
 
+def create_like(warehouse: Warehouse, table: Table, name: str) -> Table:
+    """Create ``name`` as an empty table with the same columns and layout, unless it exists."""
+    clone = table.extended(name=name)
+    warehouse.create(clone)
+    return clone
+
+
 def copy_table(warehouse: Warehouse, table: Table, name: str) -> Table:
     """Make ``name`` a table with the same columns, layout and rows, such as a backup."""
-    copy = table.extended(name=name)
+    copy = create_like(warehouse, table, name)
     warehouse.replace(copy, warehouse.read(table))
     return copy

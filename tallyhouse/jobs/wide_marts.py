@@ -59,8 +59,10 @@ def restore_history_mart(warehouse: Warehouse, folder: str) -> int:
 def _rebuild(
     warehouse: Warehouse, target: Table, rule: Callable[..., DataFrame], *sources: Table
 ) -> int:
-    with RunLog(warehouse, f"rebuild_{target.name}") as log, ScratchScope(warehouse.spark):
-        log.record("start", f"Rebuilding {target.name}")
+    starts = {target: f"Rebuilding {target.name}"}
+    run_log = RunLog(warehouse, f"rebuild_{target.name}", starts=starts)
+    with run_log as log, ScratchScope(warehouse.spark):
         row_count = warehouse.replace(target, rule(*map(warehouse.read, sources)))
-        log.record("finish", f"Rebuilt {target.name}: {row_count} rows", row_count=row_count)
+        message = f"Rebuilt {target.name}: {row_count} rows"
+        log.record("finish", message, row_count=row_count, table=target)
         return row_count

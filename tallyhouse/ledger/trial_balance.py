@@ -102,6 +102,11 @@ def without_idle_prefixes(
     return totals.where("has_turnover").unionByName(kept)
 
 
+def with_chart_versions(totals: DataFrame, chart: DataFrame) -> DataFrame:
+    """Pair each prefix with every version of its ledger account; unlisted prefixes go."""
+    return totals.join(chart, "ledger_account")
+
+
 def trial_balance(
     accounts: DataFrame,
     balances: DataFrame,
@@ -123,7 +128,7 @@ def trial_balance(
         "to_date": day_literal(period.last),
         "ledger_account": F.col("ledger_account").cast("string"),
     }
-    return totals.join(chart, "ledger_account").withColumns(labels).selectExpr(*REPORT.columns)
+    return with_chart_versions(totals, chart).withColumns(labels).selectExpr(*REPORT.columns)
 
 
 def ledger_coverage(accounts: DataFrame, chart: DataFrame) -> DataFrame:

@@ -69,6 +69,20 @@ class Validity:
         walked = self.touching(rows, days).withColumn(name, F.explode(F.sequence(first, last)))
         return walked.where(days.holds(name))
 
+    def gathered_by_week(self, rows: DataFrame) -> DataFrame:
+        """Cut rows at the ends of weeks and bring each week's together.
+
+        Spelled out by day afterwards, they can be written to few files per day, although the
+        daily rows themselves are never shuffled.
+        """
+        mondays = f"sequence(trunc({self.start}, 'week'), {self.end}, INTERVAL 7 DAYS)"
+        bounds = {
+            self.start: F.greatest(self.start, "_monday"),
+            self.end: F.least(self.end, F.date_add("_monday", 6)),
+        }
+        weekly = rows.withColumn("_monday", F.explode(F.expr(mondays))).withColumns(bounds)
+        return weekly.hint("rebalance", "_monday").drop("_monday")
+
     def latest_on(self, rows: DataFrame, key: str, day: date) -> DataFrame:
         """Per key, the row valid on ``day``; the latest start wins among several."""
         others = [column for column in rows.columns if column != key]

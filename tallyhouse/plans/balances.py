@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import balances
+from tallyhouse.analytics.interest import monthly_interest
 from tallyhouse.functions.dates import Period
+from tallyhouse.jobs.daily_marts import accrue_interest
+from tallyhouse.ledger.balances import daily_balances
 from tallyhouse.plans.defaults import MONTH, QUARTER
 from tallyhouse.plans.inputs import open_books
+from tallyhouse.sources.dataset import Sandbox
+from tallyhouse.tables import ACCRUALS, BALANCES
 
 
 def daily_ledger_balances(
@@ -42,3 +47,17 @@ def currency_position(spark: SparkSession, data_dir: str, period: Period = QUART
     """The bank's daily open position in each foreign currency."""
     books = open_books(spark, data_dir, period)
     return balances.currency_position(books.spans, books.accounts, books.rates, period)
+
+
+def balance_aging(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
+    """Each closing balance by the days on which it arose, to show what has long stood open."""
+    books = open_books(spark, data_dir, period)
+    return balances.aged_balances(books.spans, books.openings, period)
+
+
+def interest_accrual(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
+    """Each account's and loan's interest per month, from the written daily accruals."""
+    with Sandbox(spark, data_dir) as warehouse:
+        warehouse.assume(BALANCES, daily_balances(open_books(spark, data_dir, period).spans))
+        accrue_interest(warehouse, period)
+        return monthly_interest(warehouse.read(ACCRUALS))

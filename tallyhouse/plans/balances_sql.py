@@ -6,11 +6,14 @@ from tallyhouse.plans.common_sql import (
     SIGN,
     TYPES,
     converted,
+    days,
     last_rate,
     marts,
+    prefix_number,
     total,
     valid_on,
 )
+from tallyhouse.plans.loans_sql import deals_in_force
 
 _QUARTER = marts("2018-03-31")
 
@@ -75,3 +78,56 @@ sides AS (
 SELECT *, {converted("net_position", last_rate("s.currency_rk", "s.on_date"))} AS net_position_rub
 FROM sides s
 """
+
+BALANCE_AGING = f"""
+WITH RECURSIVE {_QUARTER},
+levels AS (
+    SELECT account_rk, on_date, greatest(coalesce(balance_out, 0), 0) AS level
+    FROM (SELECT DISTINCT account_rk FROM balances) CROSS JOIN {days("2017-12-31", "2018-03-31")}
+    LEFT JOIN (FROM opening UNION ALL FROM balances) USING (account_rk, on_date)
+),
+steps AS (
+    SELECT *,
+           level - coalesce(lag(level) OVER (PARTITION BY account_rk ORDER BY on_date), 0) AS step
+    FROM levels
+)
+SELECT account_rk, on_date AS origin_date, (DATE '2018-03-31' - on_date)::INT AS age_days,
+       step::{MONEY} AS original_amount,
+       least(step, sum(greatest(step, 0)) OVER (PARTITION BY account_rk ORDER BY on_date)
+           + sum(least(step, 0)) OVER (PARTITION BY account_rk))::{MONEY} AS open_amount
+FROM steps QUALIFY open_amount > 0
+"""
+
+
+def _annual_rate(rates: str, belongs: str) -> str:
+    return f"""(
+        SELECT arg_max(annual_rate, start_date) FROM {rates} r
+        WHERE {belongs} AND annual_rate IS NOT NULL
+          AND d.on_date BETWEEN start_date AND coalesce(end_date, '9999-12-31')
+    ) AS rate"""
+
+
+# A day's interest is rounded in integers that count the eighth decimal place.
+INTEREST_ACCRUAL = f"""
+WITH RECURSIVE {_QUARTER}, {_PLACED}, {deals_in_force(days("2018-01-01", "2018-03-31"))},
+daily AS (
+    SELECT 'account' AS kind, account_rk AS entity_rk, on_date, balance_out AS base,
+           false AS paused,
+           {_annual_rate("md_ledger_interest_d", "r.ledger_account = d.ledger_account")}
+    FROM (SELECT *, {prefix_number("left(account_number, 5)")} AS ledger_account FROM placed) d
+    UNION ALL
+    SELECT 'loan', deal_rk, on_date, coalesce(deal_sum, 0), on_holiday,
+           {_annual_rate("md_product_interest_d", "r.product_rk = d.product_rk")}
+    FROM in_force d
+),
+earned AS (
+    SELECT *, (base * 100000000)::HUGEINT * (rate::{MONEY} * 100000000)::HUGEINT AS yearly,
+           sign(yearly) * ((abs(yearly) + 18250000000) // 36500000000) AS units
+    FROM daily
+)
+SELECT kind, entity_rk, date_trunc('month', on_date)::DATE AS month_start, count(*) AS days,
+       count(*) FILTER (paused) AS paused_days,
+       count(*) FILTER (NOT paused AND rate IS NULL) AS unrated_days,
+       {total("units::DECIMAL(23,0) * 0.00000001", "NOT paused")} AS interest
+FROM earned GROUP BY ALL
+"""

@@ -90,7 +90,13 @@ opening AS (
 
 def marts(last: str, source: str = "") -> str:
     """``turnover``, ``opening``, ``ambiguous`` and ``balances``; needs ``WITH RECURSIVE``."""
-    return f"""{turnover("2018-01-01", last, source)}, {opening(source)},
+    first = "2018-01-01"
+    return f"{turnover(first, last, source)}, {opening(source)}, {balances(first, last, source)}"
+
+
+def balances(first: str, last: str, source: str, brought_forward: str = "opening") -> str:
+    """``ambiguous`` and ``balances``, from ``turnover``, ``opening`` and the eve's balances."""
+    return f"""
 ambiguous AS (
     SELECT account_rk, 'several_openings' AS reason FROM opening GROUP BY 1 HAVING count(*) > 1
     UNION
@@ -102,7 +108,7 @@ ambiguous AS (
 ),
 open_days AS (
     SELECT on_date, account_rk, sum({SIGN})::INT AS weight
-    FROM {days("2018-01-01", last)} JOIN {source}md_account_d a ON {valid_on("on_date")}
+    FROM {days(first, last)} JOIN {source}md_account_d a ON {valid_on("on_date")}
     WHERE char_type IN {TYPES} AND account_rk NOT IN (SELECT account_rk FROM ambiguous)
     GROUP BY ALL
 ),
@@ -113,8 +119,8 @@ movements AS MATERIALIZED (
     FROM open_days LEFT JOIN turnover USING (on_date, account_rk) GROUP BY ALL
 ),
 rolled AS (
-    SELECT DATE '2017-12-31' AS on_date, account_rk, balance_out, balance_out_rub
-    FROM (SELECT DISTINCT account_rk FROM open_days) LEFT JOIN opening USING (account_rk)
+    SELECT DATE '{first}' - 1 AS on_date, account_rk, balance_out, balance_out_rub
+    FROM (SELECT DISTINCT account_rk FROM open_days) LEFT JOIN {brought_forward} USING (account_rk)
     UNION ALL
     SELECT p.on_date + 1, p.account_rk, (coalesce(balance_out, 0) + own)::{MONEY},
            (coalesce(balance_out_rub, 0) + rub)::{MONEY}
@@ -122,28 +128,33 @@ rolled AS (
     LEFT JOIN movements m ON m.account_rk = p.account_rk AND m.on_date = p.on_date + 1
     WHERE p.on_date < '{last}'
 ),
-balances AS (SELECT * FROM rolled WHERE on_date >= '2018-01-01' AND balance_out IS NOT NULL)"""
+balances AS (SELECT * FROM rolled WHERE on_date >= '{first}' AND balance_out IS NOT NULL)"""
 
 
 def report(last: str = "2018-01-31", source: str = "") -> str:
     """The marts, then ``prefixes`` and ``report`` for each month up to ``last``."""
+    balance_mart = "balance_mart AS (SELECT * FROM opening UNION ALL SELECT * FROM balances)"
+    return f"{marts(last, source)}, {balance_mart}, {monthly_reports('2018-01-01', last, source)}"
+
+
+def monthly_reports(first: str, last: str, source: str, turnover_mart: str = "turnover") -> str:
+    """``prefixes`` and ``report``, from ``balance_mart`` and the turnover."""
     parts = (("rub", "is_rouble"), ("val", "NOT is_rouble"), ("total", "true"))
     amounts = ", ".join(
         f"{total(measure, condition)} AS {measure}_{part}"
         for measure in MEASURES
         for part, condition in parts
     )
-    return f"""{marts(last, source)},
-balance_mart AS (SELECT * FROM opening UNION ALL SELECT * FROM balances),
+    return f"""
 months AS (
     SELECT date_trunc('month', on_date)::DATE AS from_date, on_date AS to_date
-    FROM {days("2018-01-01", last)} WHERE on_date = last_day(on_date)
+    FROM {days(first, last)} WHERE on_date = last_day(on_date)
 ),
 held AS (SELECT on_date, account_rk, sum(balance_out_rub) AS rub FROM balance_mart GROUP BY ALL),
 moved AS (
     SELECT last_day(on_date) AS month_end, account_rk,
            sum(debet_amount_rub) AS turn_deb, sum(credit_amount_rub) AS turn_cre
-    FROM turnover GROUP BY ALL
+    FROM {turnover_mart} GROUP BY ALL
 ),
 covering AS (
     SELECT from_date, to_date, a.account_rk, left(account_number, 5) AS prefix,

@@ -10,7 +10,7 @@ from tallyhouse.sources.archive import DeliveryArchive
 from tallyhouse.sources.dataset import read_table, read_tables
 from tallyhouse.sources.extracts import CheckedLines, Extract
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.tables import ACCOUNTS, EXTRACT_LINES, POSTINGS, RATES, SNAPSHOT
+from tallyhouse.tables import ACCOUNTS, EXTRACT_LINES, POSTINGS, RATES, SNAPSHOT, Table
 
 
 def open_books(spark: SparkSession, data_dir: str, period: Period) -> Books:
@@ -28,8 +28,10 @@ def checked_lines(spark: SparkSession, data_dir: str, extract: Extract) -> Check
     return open_delivery(spark, data_dir, extract).checked(extract)
 
 
-def unpack_delivery(warehouse: Warehouse, *extracts: Extract) -> str:
-    """Restore archived files into the warehouse's inbox, and return that folder."""
-    folder = f"{warehouse.root}/inbox"
-    DeliveryArchive(warehouse.read(EXTRACT_LINES), extracts).unpack(folder)
+def unpack_delivery(
+    warehouse: Warehouse, *extracts: Extract, archive: Table = EXTRACT_LINES
+) -> str:
+    """Restore archived files into the warehouse's inbox for that archive; return that folder."""
+    folder = f"{warehouse.root}/inbox/{archive.name}"
+    DeliveryArchive(warehouse.read(archive), extracts).unpack(folder)
     return folder

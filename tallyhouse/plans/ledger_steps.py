@@ -10,9 +10,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.report import listed_totals
 from tallyhouse.functions import accounts as account_rules
-from tallyhouse.functions.dates import Days, Period
+from tallyhouse.functions.dates import Days, Period, month_before
 from tallyhouse.functions.money import to_roubles, total
 from tallyhouse.jobs.daily_marts import fill_turnover
 from tallyhouse.ledger import balances
@@ -20,13 +19,16 @@ from tallyhouse.ledger.accounts import VERSION
 from tallyhouse.ledger.history import with_currency_name
 from tallyhouse.ledger.loans import with_product_name
 from tallyhouse.ledger.rates import with_booking_rate
-from tallyhouse.ledger.trial_balance import covering_versions, posted_within_or_never
+from tallyhouse.ledger.trial_balance import (
+    covering_versions,
+    posted_within_or_never,
+    with_chart_versions,
+)
 from tallyhouse.ledger.turnover import daily_totals, leg_accounts, legs
 from tallyhouse.operators.skew import balanced_left_join
 from tallyhouse.plans.defaults import MID_MONTH, MONTH, QUARTER
 from tallyhouse.plans.inputs import open_books
 from tallyhouse.sources.dataset import Sandbox, read_table, read_tables
-from tallyhouse.sources.literal import literal_rows
 from tallyhouse.sources.run_log import RunLog, read_log
 from tallyhouse.tables import (
     ACCOUNTS,
@@ -171,11 +173,8 @@ def previous_day_join(spark: SparkSession, data_dir: str, day: date = MONTH.firs
 
 def report_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each business day taken as a report date, the period and the day that opens it."""
-    days = Days.found_in(read_table(spark, data_dir, POSTINGS), "oper_date")
-    periods = {day: Period.month_before(day) for day in days}
-    rows = [(day, period.first, period.last, period.eve) for day, period in periods.items()]
-    schema = "report_date date, from_date date, to_date date, opening_day date"
-    return literal_rows(spark, rows, schema)
+    days = read_table(spark, data_dir, POSTINGS).selectExpr("oper_date AS report_date").distinct()
+    return days.select("report_date", *month_before(F.col("report_date")))
 
 
 def period_or_idle_join(
@@ -198,10 +197,10 @@ def measure_total(spark: SparkSession, data_dir: str, period: Period = MONTH) ->
 
 
 def ledger_join(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
-    """The report's totals once per listed prefix, under its latest entry in the chart."""
+    """The report's totals of each listed prefix, once per version of its entry in the chart."""
     totals = open_books(spark, data_dir, period).prefix_totals()
-    listed = listed_totals(totals, read_table(spark, data_dir, CHART))
-    return listed.select("prefix", "ledger_account", "chapter", "characteristic", *_TOTALS)
+    listed = with_chart_versions(totals, read_table(spark, data_dir, CHART))
+    return listed.select("prefix", *CHART.key, "chapter", "characteristic", *_TOTALS)
 
 
 def lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:

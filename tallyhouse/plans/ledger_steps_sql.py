@@ -137,9 +137,8 @@ MEASURE_TOTAL = f"WITH RECURSIVE {report()} SELECT prefix, {_TOTALS} FROM prefix
 
 LEDGER_JOIN = f"""
 WITH RECURSIVE {report()}
-SELECT prefix, ledger_account, chapter, characteristic, {_TOTALS}
+SELECT prefix, ledger_account, start_date, chapter, characteristic, {_TOTALS}
 FROM prefixes JOIN md_ledger_account_s USING (ledger_account)
-QUALIFY start_date = max(start_date) OVER (PARTITION BY prefix)
 """
 
 LOOKUP_JOIN = """

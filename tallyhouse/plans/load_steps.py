@@ -14,21 +14,19 @@ from tallyhouse.analytics.accounts import compact_versions
 from tallyhouse.functions import text
 from tallyhouse.functions.dates import Period
 from tallyhouse.jobs.loading import LOAD_JOB, import_file, load_detail_layer, preview_load
-from tallyhouse.jobs.setup import copy_table, create_warehouse
+from tallyhouse.jobs.setup import copy_table, create_like, create_warehouse
 from tallyhouse.operators.sets import union_all
 from tallyhouse.operators.upsert import first_copies
 from tallyhouse.plans.defaults import MONTH
 from tallyhouse.plans.inputs import checked_lines, open_delivery, unpack_delivery
 from tallyhouse.sources import extracts
+from tallyhouse.sources.archive import DeliveryArchive
 from tallyhouse.sources.dataset import Sandbox, read_table
 from tallyhouse.sources.extracts import ACCOUNT_EXTRACT, POSTING_EXTRACT, SNAPSHOT_EXTRACT, Extract
 from tallyhouse.sources.files import read_extract
 from tallyhouse.sources.literal import literal_rows
 from tallyhouse.sources.run_log import read_log
-from tallyhouse.tables import ACCOUNTS, DEALS, DEPARTMENT_ACCOUNTS, EXTRACT_LINES, HISTORY, POSTINGS
-
-# What spreadsheets leave in a cell that has no value.
-SPREADSHEET_JUNK = ("#REF", "n/a")
+from tallyhouse.tables import ACCOUNTS, DEALS, EXTRACT_LINES, HISTORY, POSTINGS
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +50,13 @@ def csv_scan_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lowercase_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account extract's fields as text, bound to columns by its mixed-case header."""
-    return _texts(spark, data_dir, ACCOUNT_EXTRACT)
+    return _texts(open_delivery(spark, data_dir, ACCOUNT_EXTRACT), ACCOUNT_EXTRACT)
 
 
 def replace_junk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posting extract's fields as text, with spreadsheet junk marked as having no value."""
-    return _texts(spark, data_dir, replace(POSTING_EXTRACT, junk=SPREADSHEET_JUNK))
+    """Every field of the six extracts, with the currency file's junk byte read as no value."""
+    files = [replace(extract, defaults={}) for extract in extracts.DETAIL_EXTRACTS]
+    return _fields(spark, data_dir, *files)
 
 
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +65,8 @@ def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The department accounts, with the currency dimension's default for a missing code."""
-    default = extracts.CURRENCY_EXTRACT.defaults["currency_code"]
-    return read_table(spark, data_dir, DEPARTMENT_ACCOUNTS).fillna({"currency_cd": default})
+    """Every field of the six extracts as it goes to be typed, with defaults in empty ones."""
+    return _fields(spark, data_dir, *extracts.DETAIL_EXTRACTS)
 
 
 def normalize_code(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,12 +105,11 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_slice(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """Postings stored by day, after only a period's days are replaced from the delivery."""
-    by_day = POSTINGS.extended(name="posting_by_day", sliced_by="oper_date", sorted_by=())
     delivered = checked_lines(spark, data_dir, POSTING_EXTRACT).good()
     with Sandbox(spark, data_dir) as warehouse:
-        warehouse.replace(by_day, warehouse.read(POSTINGS))
-        warehouse.replace_slices(by_day, delivered.where(period.holds("oper_date")), period)
-        return warehouse.read(by_day)
+        copy = copy_table(warehouse, POSTINGS, "redelivered_posting")
+        warehouse.replace_slices(copy, delivered.where(period.holds("oper_date")), period)
+        return warehouse.read(copy)
 
 
 def rewrite_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,9 +121,11 @@ def rewrite_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clone_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A backup of the balance history, such as one takes before repairing it."""
+    """A backup of the balance history: cloned empty, filled, and left alone when cloned again."""
+    name = f"{HISTORY.name}_backup"
     with Sandbox(spark, data_dir) as warehouse:
-        return warehouse.read(copy_table(warehouse, HISTORY, f"{HISTORY.name}_backup"))
+        warehouse.append(create_like(warehouse, HISTORY, name), warehouse.read(HISTORY))
+        return warehouse.read(create_like(warehouse, HISTORY, name))
 
 
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,8 +144,17 @@ def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
         return log.select("entry_no", "step", "row_count", "specification")
 
 
-def _texts(spark: SparkSession, data_dir: str, extract: Extract) -> DataFrame:
-    delivery = open_delivery(spark, data_dir, extract)
+def _fields(spark: SparkSession, data_dir: str, *files: Extract) -> DataFrame:
+    delivery = open_delivery(spark, data_dir, *files)
+    return union_all(
+        _texts(delivery, file)
+        .withColumn("file_name", F.lit(file.file_name))
+        .unpivot(["file_name", "line_no"], file.table.columns, "column_name", "field")
+        for file in files
+    )
+
+
+def _texts(delivery: DeliveryArchive, extract: Extract) -> DataFrame:
     split = delivery.layout(extract).split(delivery.body(extract).where("length(raw_line) > 0"))
     texts = [f"{column}_text AS {column}" for column in extract.table.columns]
     return split.selectExpr("line_no", *texts)

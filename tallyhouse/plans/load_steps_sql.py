@@ -5,12 +5,12 @@ from dataclasses import replace
 from tallyhouse import tables
 from tallyhouse.plans.accounts_sql import ACCOUNT_VERSION_COMPACTION
 from tallyhouse.plans.common_sql import POSTING
-from tallyhouse.plans.load_steps import SPREADSHEET_JUNK
-from tallyhouse.plans.loading_sql import LOAD_DETAIL_LAYER, decoded, loaded
+from tallyhouse.plans.loading_sql import LOAD_DETAIL_LAYER, checked, decoded, loaded
 from tallyhouse.sources.extracts import (
     ACCOUNT_EXTRACT,
     ALL_EXTRACTS,
     DEAL_FILE,
+    DETAIL_EXTRACTS,
     POSTING_EXTRACT,
     SNAPSHOT_EXTRACT,
     Extract,
@@ -22,6 +22,17 @@ def _texts(extract: Extract) -> str:
     return f"WITH {loaded(extract)} SELECT line_no, {texts} FROM text_{extract.table.name}"
 
 
+def _fields(*files: Extract) -> str:
+    fields = " UNION ALL ".join(
+        f"SELECT '{file.file_name}' AS file_name, line_no, "
+        f"unnest({file.table.columns}) AS column_name, "
+        f"unnest([{', '.join(f'text_{column}' for column in file.table.columns)}]) AS field "
+        f"FROM text_{file.table.name}"
+        for file in files
+    )
+    return f"WITH {', '.join(map(checked, files))} {fields}"
+
+
 CSV_SCAN = f"""
 WITH {loaded(ACCOUNT_EXTRACT)},
 places AS (SELECT line_no, row_number() OVER (ORDER BY line_no) AS place FROM split_md_account_d)
@@ -36,11 +47,11 @@ CSV_SCAN_ENCODED = " UNION ALL ".join(
 
 LOWERCASE_COLUMNS = _texts(ACCOUNT_EXTRACT)
 
-REPLACE_JUNK = _texts(replace(POSTING_EXTRACT, junk=SPREADSHEET_JUNK))
+REPLACE_JUNK = _fields(*(replace(extract, defaults={}) for extract in DETAIL_EXTRACTS))
 
 CONFORM_TYPES = f"WITH {loaded(SNAPSHOT_EXTRACT)} SELECT * FROM good_ft_balance_f"
 
-FILL_DEFAULTS = "SELECT * REPLACE (coalesce(currency_cd, '-1') AS currency_cd) FROM rd_account"
+FILL_DEFAULTS = _fields(*DETAIL_EXTRACTS)
 
 NORMALIZE_CODE = r"""
 SELECT data_actual_date, account_rk, currency_code,
@@ -74,8 +85,8 @@ CLONE_TABLE = "SELECT * FROM rd_account_balance"
 CREATE_TABLES = " UNION ALL ".join(
     f"SELECT '{table.layer}' AS layer, '{table.name}' AS table_name, count(*) AS row_count "
     f"FROM {table.name}"
-    for table in (*tables.DETAIL_TABLES, *tables.UNCONSTRAINED_TABLES)
-    if table != tables.CURRENCIES
+    for table in (*tables.DETAIL_TABLES, *tables.UNCONSTRAINED_TABLES, *tables.INTEREST_TABLES)
+    if table not in (tables.CURRENCIES, tables.ACCRUALS)
 )
 
 RUN_LOG = f"""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics.controls import delivery_diff
@@ -15,6 +18,7 @@ from tallyhouse.sources import extracts
 from tallyhouse.sources.dataset import Sandbox, read_table
 from tallyhouse.sources.extracts import Extract
 from tallyhouse.sources.literal import literal_rows
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.tables import (
     ACCOUNTS,
     CHART,
@@ -23,6 +27,7 @@ from tallyhouse.tables import (
     RATES,
     SNAPSHOT,
     UNCONSTRAINED_TABLES,
+    Table,
 )
 
 
@@ -35,6 +40,25 @@ def load_detail_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_rows(spark, results, f"table_name string, {counts}")
 
 
+def load_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored log and tables after an incomplete delivery, a killed load and a whole one."""
+    keyed = [extract for extract in extracts.DETAIL_EXTRACTS if extract.table.key]
+    with _Drill(spark, data_dir) as warehouse:
+        folder = unpack_delivery(warehouse, *keyed)
+        with suppress(FileNotFoundError):
+            loading.load_detail_layer(warehouse, folder)
+        refused = materialize(loading.load_progress(warehouse))
+
+        unpack_delivery(warehouse, extracts.POSTING_EXTRACT)
+        with warehouse.killed_before_writing(POSTINGS):
+            loading.load_detail_layer(warehouse, folder)
+        killed = materialize(loading.load_progress(warehouse))
+
+        loading.load_detail_layer(warehouse, folder)
+        runs = enumerate((refused, killed, loading.load_progress(warehouse)), start=1)
+        return union_all(state.selectExpr(f"{run_no} AS run_no", "*") for run_no, state in runs)
+
+
 def load_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings after the delivered extract has replaced them all."""
     return _loaded(spark, data_dir, extracts.POSTING_EXTRACT)
@@ -105,6 +129,24 @@ def check_detail_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+class _Drill(Sandbox):
+    """A sandbox in which a job can be cut off, to rehearse the recovery."""
+
+    _fatal: Table | None = None
+
+    @contextmanager
+    def killed_before_writing(self, table: Table) -> Iterator[None]:
+        self._fatal = table
+        with suppress(SystemExit):
+            yield
+        self._fatal = None
+
+    def replace(self, table: Table, rows: DataFrame) -> int:
+        if table == self._fatal:
+            raise SystemExit(f"killed before writing {table.name}")
+        return super().replace(table, rows)
+
+
 def _loaded(spark: SparkSession, data_dir: str, extract: Extract) -> DataFrame:
     with Sandbox(spark, data_dir) as warehouse:
         loading.load_detail_layer(warehouse, unpack_delivery(warehouse, extract), [extract])

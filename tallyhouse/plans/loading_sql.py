@@ -187,6 +187,13 @@ LOAD_DETAIL_LAYER = f"""
 WITH {LOADED_DETAIL_LAYER} {" UNION ALL ".join(map(_load_counts, extracts.DETAIL_EXTRACTS))}
 """
 
+LOAD_RECOVERY = f"""
+SELECT run_no, table_name, (run_no > 1)::BIGINT AS starts,
+       (run_no = 3 OR run_no = 2 AND table_name != 'ft_posting_f')::BIGINT AS finishes,
+       if(finishes = 1, rows_after, rows_before) AS row_count
+FROM ({LOAD_DETAIL_LAYER}), (VALUES (1), (2), (3)) runs(run_no)
+"""
+
 LOAD_POSTINGS = _after_load(extracts.POSTING_EXTRACT)
 LOAD_BALANCES = _after_load(extracts.SNAPSHOT_EXTRACT)
 LOAD_ACCOUNTS = _after_load(extracts.ACCOUNT_EXTRACT)

@@ -34,7 +34,7 @@ def _mart(source: str) -> str:
     LEFT JOIN {source}rd_product p USING (product_rk, effective_from_date)"""
 
 
-def _in_force(dates: str) -> str:
+def deals_in_force(dates: str) -> str:
     return f"""{_PAUSES},
 in_force AS (
     SELECT on_date, d.*, EXISTS (
@@ -73,7 +73,7 @@ GROUP BY 1
 """
 
 LOAN_PORTFOLIO_AS_OF = f"""
-WITH {_in_force(days("2018-03-15", "2018-03-15"))}
+WITH {deals_in_force(days("2018-03-15", "2018-03-15"))}
 SELECT deal_rk, effective_from_date, department_rk, product_rk, (
            SELECT product_name FROM rd_product p
            WHERE p.product_rk = d.product_rk AND p.effective_from_date <= on_date
@@ -85,7 +85,7 @@ FROM in_force d
 
 LOAN_HOLIDAY_EXPOSURE = f"""
 WITH month_ends AS (FROM {days("2016-01-01", "2018-03-31")} WHERE on_date = last_day(on_date)),
-{_in_force("month_ends")}
+{deals_in_force("month_ends")}
 SELECT on_date AS month_end, department_rk, count(*) AS deals, {total("d.deal_sum")} AS deal_sum,
        count(*) FILTER (on_holiday) AS holiday_deals,
        {total("d.deal_sum", "on_holiday")} AS holiday_sum

@@ -24,6 +24,8 @@ from tallyhouse.tables import (
     ACCOUNTS,
     BALANCES,
     CHART,
+    EXTRACT_LINES,
+    NEXT_EXTRACT_LINES,
     POSTINGS,
     REPORT,
     REPORT_COPY,
@@ -83,6 +85,18 @@ def month_end_close(
         return warehouse.read(REPORT_COPY)
 
 
+def next_month_close(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
+) -> DataFrame:
+    """Both months' trial balances after a second close that carries the stored balances on."""
+    next_report_date = Period.month_of(report_date).last + ONE_DAY
+    with Sandbox(spark, data_dir) as warehouse:
+        for archive, day in ((EXTRACT_LINES, report_date), (NEXT_EXTRACT_LINES, next_report_date)):
+            folder = unpack_delivery(warehouse, *extracts.DETAIL_EXTRACTS, archive=archive)
+            close_month(warehouse, folder, day)
+        return warehouse.read(REPORT_COPY)
+
+
 def ledger_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the ledger prefixes in use compare with the chart of accounts."""
     return rules.ledger_coverage(*read_tables(spark, data_dir, ACCOUNTS, CHART))

@@ -1,7 +1,19 @@
 """What the trial balance plans return, in DuckDB SQL."""
 
-from tallyhouse.plans.common_sql import MEASURES, MONEY, SIGN, legs, prefix_number, report, total
+from tallyhouse.plans.common_sql import (
+    MEASURES,
+    MONEY,
+    SIGN,
+    balances,
+    legs,
+    monthly_reports,
+    prefix_number,
+    report,
+    total,
+    turnover,
+)
 from tallyhouse.plans.loading_sql import LOADED_DETAIL_LAYER
+from tallyhouse.tables import DETAIL_TABLES
 
 _TOTALS = ", ".join(f"{total(f'{measure}_total')} AS {measure}_total" for measure in MEASURES)
 _DELTAS = ", ".join(
@@ -31,6 +43,25 @@ REPORT_IMPORT = f"WITH RECURSIVE {report()} {_AS_EXPORTED} UNION ALL {_AS_EXPORT
 
 MONTH_END_CLOSE = f"WITH RECURSIVE {LOADED_DETAIL_LAYER}, {report(source='loaded_')} {_AS_EXPORTED}"
 
+_AS_STORED = ", ".join(f"{table.name} AS (FROM loaded_{table.name})" for table in DETAIL_TABLES)
+
+# The middle level renames what January left behind, so that the rules can be stated once more.
+NEXT_MONTH_CLOSE = f"""
+{MONTH_END_CLOSE} UNION ALL FROM (
+    WITH {_AS_STORED}, extract_lines AS (FROM next_extract_lines),
+    january_turnover AS (FROM turnover),
+    carried AS (FROM balances WHERE on_date = '2018-01-31')
+    FROM (
+        WITH RECURSIVE {LOADED_DETAIL_LAYER}, {turnover("2018-02-01", "2018-02-28", "loaded_")},
+        {balances("2018-02-01", "2018-02-28", "loaded_", brought_forward="carried")},
+        balance_mart AS (FROM carried UNION ALL FROM balances),
+        both_months AS (FROM january_turnover UNION ALL FROM turnover),
+        {monthly_reports("2018-02-01", "2018-02-28", "loaded_", turnover_mart="both_months")}
+        {_AS_EXPORTED}
+    )
+)
+"""
+
 LEDGER_COVERAGE = f"""
 SELECT count(DISTINCT prefix) AS prefixes_in_use,
        count(DISTINCT ledger_account) AS ledger_accounts_defined,

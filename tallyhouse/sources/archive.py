@@ -47,7 +47,10 @@ class DeliveryArchive:
         return CheckedLines(layout, layout.check(filled.select("line_no", "raw_line")))
 
     def unpack(self, folder: str) -> None:
-        """Restore the files under a new ``folder``, each as ordered parts written in parallel."""
+        """Restore the files under a new ``folder``, each as ordered parts written in parallel.
+
+        A file that is not in the table is absent from the folder too.
+        """
 
         def unpack_file(extract: Extract) -> None:
             header = F.lit(self.layout(extract).header + LINE_END.encode())
@@ -58,4 +61,5 @@ class DeliveryArchive:
                 f"{folder}/{extract.file_name}", lineSep=LINE_END
             )
 
-        run_concurrently(self._lines.sparkSession, unpack_file, self._extracts)
+        present = [extract for extract in self._extracts if extract.file_name in self._headers]
+        run_concurrently(self._lines.sparkSession, unpack_file, present)

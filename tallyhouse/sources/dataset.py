@@ -6,6 +6,7 @@ A dataset is a read-only folder that holds each source table as ``<table name>.p
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.sources.literal import literal_rows
 from tallyhouse.sources.paths import path_exists
 from tallyhouse.sources.scratch import new_folder
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Warehouse, in_slices, slice_names
 from tallyhouse.tables import Table
 
 
@@ -75,12 +76,26 @@ class Sandbox(Warehouse):
     def slices(self, table: Table) -> set[str]:
         return self._assumed[table][1] if table in self._assumed else super().slices(table)
 
-    def append(self, table: Table, rows: DataFrame) -> int:
-        if table not in self._written and has_table(self.spark, self._data_dir, table):
+    def append(self, table: Table, rows: DataFrame, arranged: bool = False) -> int:
+        if self._is_borrowed(table):
             self.replace(table, self.read(table))
-        return super().append(table, rows)
-
-    def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> tuple[int, set[str]]:
+        return super().append(table, rows, arranged)
+
+    def replace_slices(
+        self, table: Table, rows: DataFrame, slices: Iterable[object], arranged: bool = False
+    ) -> Counter[str]:
+        if not self._is_borrowed(table):
+            return super().replace_slices(table, rows, slices, arranged)
+        named = slice_names(slices)
+        others = self.read(table).where(~in_slices(table, named))
+        whole = others.unionByName(rows.select(*table.columns))
+        written = super().replace_slices(table, whole, named, arranged)
+        return Counter({name: written[name] for name in named})
+
+    def _is_borrowed(self, table: Table) -> bool:
+        return table not in self._written and has_table(self.spark, self._data_dir, table)
+
+    def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> Counter[str]:
         if table in self._assumed:
             raise ValueError(f"{table.name} is assumed and cannot be written")
         outcome = super()._insert(table, rows, overwrite)

@@ -22,7 +22,6 @@ from tallyhouse.sources.scratch import materialize
 LINE_END = "\r\n"
 
 _SPLIT = ["_part", "_split_start"]
-_SCANNED = "_part string, _split_start bigint, _row_id bigint, raw_line binary"
 
 
 @dataclass(frozen=True)
@@ -33,25 +32,26 @@ class CheckedFile(CheckedLines):
     lines_rejected: int
 
 
-def read_extract(
-    spark: SparkSession, path: str, extract: Extract, missing_ok: bool = False
-) -> CheckedFile:
+class UnequalHeaders(ValueError):
+    """The parts of a file start with different lines, so their columns cannot be trusted."""
+
+
+def read_extract(spark: SparkSession, path: str, extract: Extract) -> CheckedFile:
     """Read, type and check a file in parallel, and number its lines.
 
     The text is scanned and parsed once, into a scratch table. Lines are numbered without a sort:
     a line's number is its place within its split plus the lengths of the splits before it.
+    A part with another header than the rest, or with none, raises ``UnequalHeaders``.
     """
-    if path_exists(spark, path):
-        scanned = _scan(spark, path)
-    elif missing_ok:
-        scanned = literal_rows(spark, [], _SCANNED)
-    else:
+    if not path_exists(spark, path):
         raise FileNotFoundError(path)
+    scanned = _scan(spark, path)
     first_line = scanned.where("_split_start = 0").head() if extract.by_name else None
     layout = Layout(extract, bytes(first_line.raw_line) if first_line else b"")
     checked = materialize(layout.check(scanned.withColumn("_filled", F.length("raw_line") > 0)))
 
     splits = _measure_splits(checked)
+    _require_equal_headers(path, [split for split in splits if split["_split_start"] == 0])
     lines = (
         checked.join(_line_offsets(spark, splits), _SPLIT)
         .where("_filled AND _row_id >= _first_body_id")
@@ -87,6 +87,7 @@ def _measure_splits(checked: DataFrame) -> list[Row]:
 
     measured = checked.groupBy(*_SPLIT).agg(
         F.expr("min(_row_id) + int(_split_start = 0) AS first_body_id"),
+        F.expr("min_by(nvl2(raw_line, xxhash64(raw_line), NULL), _row_id) AS first_line"),
         F.expr(f"{in_body('true')} AS lines"),
         F.expr(f"{in_body('_filled')} AS filled"),
         F.expr(f"{in_body('_filled AND reason IS NOT NULL')} AS rejected"),
@@ -95,6 +96,14 @@ def _measure_splits(checked: DataFrame) -> list[Row]:
     return sorted(measured.collect(), key=lambda split: (len(split["_part"]), split))
 
 
+def _require_equal_headers(path: str, part_starts: list[Row]) -> None:
+    """A first line that reads as a good row has left no bytes to hash, and is no header."""
+    for part in part_starts[1:]:
+        if part.first_line is None or part.first_line != part_starts[0].first_line:
+            first_name = part_starts[0]["_part"]
+            raise UnequalHeaders(f"in {path}, {part['_part']} lacks the header of {first_name}")
+
+
 def _line_offsets(spark: SparkSession, splits: list[Row]) -> DataFrame:
     offsets, line_no = [], 2
     for split in splits:

@@ -6,13 +6,16 @@ import uuid
 from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, NumericType
 
 JDBC_URL_SETTING = "spark.tallyhouse.jdbcUrl"
 
 _ROWS_PER_TRIP = "10000"
+_SPLITTABLE = DateType | NumericType
 
 
 class ReadSplit(NamedTuple):
@@ -47,6 +50,28 @@ class Database:
             }
         return self.spark.read.jdbc(self.url, table, properties=properties)
 
+    def find_split(self, table: str) -> ReadSplit | None:
+        """The first date or number column whose range gives every connection a share.
+
+        It costs the database one query for the least and greatest values.
+        """
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        schema = self.read(table).schema
+        names = [column.name for column in schema if isinstance(column.dataType, _SPLITTABLE)]
+        bounds = ", ".join(
+            f"{bound}({dialect.quoteIdentifier(name)}) AS {bound}_{place}"
+            for place, name in enumerate(names)
+            for bound in ("MIN", "MAX")
+        )
+        found = self.read(f"(SELECT {bounds} FROM {table}) bounds").first() if names else ()
+        for name, low, high in zip(names, found[::2], found[1::2], strict=True):
+            if isinstance(low, date):
+                if (high - low).days >= self.connections:
+                    return ReadSplit(name, low, high)
+            elif low is not None and high - low >= self.connections:
+                return ReadSplit(name, int(low), int(high))
+        return None
+
     def replace(self, table: str, rows: DataFrame) -> int:
         """Make ``rows`` the table's content, creating the table if it is missing.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import threading
+from collections.abc import Mapping
 from datetime import UTC, date, datetime
 from typing import NamedTuple
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources.literal import literal_rows
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.tables import RUN_LOG
+from tallyhouse.tables import RUN_LOG, Table
 
 _logger = logging.getLogger(__name__)
 
@@ -28,6 +29,7 @@ class LogEntry(NamedTuple):
     on_date: date | None
     row_count: int | None
     specification: str
+    table_name: str | None
 
 
 def read_log(warehouse: Warehouse, job: str) -> DataFrame:
@@ -38,56 +40,76 @@ def read_log(warehouse: Warehouse, job: str) -> DataFrame:
 class RunLog:
     """The log of one run of a job, as a context manager.
 
-    Entering clears the job's earlier entries, unless the run resumes an earlier one. Each entry
-    goes to Python's logging at once. As a write costs a Spark job, the table gets the entries on
-    ``flush`` and on exit, where a failure is recorded too.
+    Entering replaces the job's earlier entries, unless the run resumes an earlier one. It stores a
+    start entry for each table in ``starts``, so they can be read while the work goes on or after
+    the process is killed. Later entries go to Python's logging at once. As a write costs a Spark
+    job, the table gets them on ``flush`` and on exit, where a failure is recorded too. A process
+    that is told to end writes nothing more.
     """
 
-    def __init__(self, warehouse: Warehouse, job: str, resume: bool = False) -> None:
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        job: str,
+        resume: bool = False,
+        starts: Mapping[Table, str] | None = None,
+    ) -> None:
         self._warehouse = warehouse
         self._job = job
         self._resume = resume
+        self._starts = starts or {}
         self._run_no = 1
         self._entries: list[LogEntry] = []
         self._stored_count = 0
-        self._lock = threading.Lock()
+        self._recording, self._writing = threading.Lock(), threading.Lock()
 
     def __enter__(self) -> RunLog:
         if self._resume:
             stored = read_log(self._warehouse, self._job).collect()
             self._entries = [LogEntry(*row) for row in stored]
-            self._stored_count = len(stored)
             self._run_no += max((entry.run_no for entry in self._entries), default=0)
-        else:
+        for table, message in self._starts.items():
+            self.record("start", message, table=table)
+        if self._starts:
+            self._warehouse.replace_slices(RUN_LOG, self._as_rows(self._entries), [self._job])
+        elif not self._resume:
             self._warehouse.clear_slices(RUN_LOG, [self._job])
+        self._stored_count = len(self._entries)
         return self
 
     def __exit__(self, _kind: object, error: BaseException | None, _trace: object) -> None:
+        if isinstance(error, SystemExit | KeyboardInterrupt):
+            return
         if error is not None:
             self.record("failed", f"{type(error).__name__}: {error}".splitlines()[0])
         self.flush()
 
     def record(
-        self, step: str, message: str, on_date: date | None = None, row_count: int | None = None
+        self,
+        step: str,
+        message: str,
+        on_date: date | None = None,
+        row_count: int | None = None,
+        table: Table | None = None,
     ) -> None:
         """Add an entry stamped with the current time."""
         _logger.info("%s: %s", self._job, message)
         now = datetime.now(UTC).replace(tzinfo=None)
-        with self._lock:
+        details = now, step, on_date, row_count, message, table and table.name
+        with self._recording:
             entry_no = len(self._entries) + 1
-            self._entries.append(
-                LogEntry(self._job, self._run_no, entry_no, now, step, on_date, row_count, message)
-            )
+            self._entries.append(LogEntry(self._job, self._run_no, entry_no, *details))
 
     def flush(self) -> None:
-        """Store the entries recorded so far."""
-        with self._lock:
-            pending = self._entries[self._stored_count :]
-            if pending:
-                rows = literal_rows(self._warehouse.spark, pending, RUN_LOG.schema)
-                self._warehouse.append(RUN_LOG, rows)
+        """Store the entries recorded so far. Threads that wait for a write share the next one."""
+        with self._writing:
+            if pending := self._entries[self._stored_count :]:
+                self._warehouse.append(RUN_LOG, self._as_rows(pending), arranged=True)
                 self._stored_count += len(pending)
 
     def finished_days(self, step: str) -> set[date]:
         """The days for which this run, or one that it resumes, has logged the step."""
         return {entry.on_date for entry in self._entries if entry.step == step}
+
+    def _as_rows(self, entries: list[LogEntry]) -> DataFrame:
+        return literal_rows(self._warehouse.spark, entries, RUN_LOG.schema).coalesce(1)

@@ -10,17 +10,42 @@ from __future__ import annotations
 
 import json
 import threading
+from collections import Counter
 from collections.abc import Iterable
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.paths import make_folder, path_exists, qualified
 from tallyhouse.tables import Table
 
+# Spark's name for the partition of rows whose slice column is null.
+NULL_SLICE = "__HIVE_DEFAULT_PARTITION__"
+
 _EDITION = "edition"
 _CURRENT = "current"
+# A write counts its rows per slice with a sketch that is exact for up to this many slices.
+_MAX_SLICES = 500_000
+
+
+def slice_names(values: Iterable[object]) -> set[str]:
+    """Values of a slice column as the catalog names them. Empty text is stored as null."""
+    return {NULL_SLICE if value in (None, "") else str(value) for value in values}
+
+
+def in_slices(table: Table, values: Iterable[object]) -> Column:
+    """A filter for some slices of a table, which prunes the others."""
+    names, column = slice_names(values), F.col(table.sliced_by)
+    (kind,) = (field.type for field in table.fields if field.name == table.sliced_by)
+    listed = ", ".join(f"CAST({_quoted(name)} AS {kind})" for name in sorted(names - {NULL_SLICE}))
+    named = F.expr(f"{table.sliced_by} IN ({listed})") if listed else F.lit(False)
+    return named | column.isNull() if NULL_SLICE in names else named & column.isNotNull()
+
+
+def slices_of(table: Table, rows: DataFrame) -> set[str]:
+    """The slices of a table that some rows fall in. Runs a job that reads one column."""
+    return slice_names(value for (value,) in rows.select(table.sliced_by).distinct().collect())
 
 
 def _quoted(text: str) -> str:
@@ -78,27 +103,36 @@ class Warehouse:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
         return {unquote(partition.partition("=")[2]) for (partition,) in listed}
 
-    def append(self, table: Table, rows: DataFrame) -> int:
-        """Add rows to the table and return their number."""
-        row_count, _ = self._insert(table, _gathered(table, rows), overwrite=False)
-        return row_count
+    def append(self, table: Table, rows: DataFrame, arranged: bool = False) -> int:
+        """Add rows and return their number. ``arranged`` is as in ``replace_slices``."""
+        placed = rows if arranged else _gathered(table, rows)
+        return self._insert(table, placed, overwrite=False).total()
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Make ``rows`` the table's whole content and return their number."""
-        return self._overwrite(table, _gathered(table, rows), self.slices(table))
-
-    def replace_slices(self, table: Table, rows: DataFrame, slices: Iterable[object]) -> int:
-        """Replace the given slices with ``rows``, clearing those that get none.
-
-        Slices that are neither named nor found in ``rows`` stay untouched.
+        written = self._insert(table, _gathered(table, rows), overwrite=True)
+        if table.sliced_by or not written:
+            self._empty(table, self.slices(table) - set(written))
+        return written.total()
+
+    def replace_slices(
+        self, table: Table, rows: DataFrame, slices: Iterable[object], arranged: bool = False
+    ) -> Counter[str]:
+        """Replace the given slices with ``rows``, and return how many rows each slice got.
+
+        Named slices that get none are cleared. Slices that are neither named nor found in ``rows``
+        stay untouched. Rows that are ``arranged`` so that each task has few slices are not moved.
         """
-        named = set(map(str, slices))
-        arranged = rows if len(named) == 1 else _gathered(table, rows)
-        return self._overwrite(table, arranged, self.slices(table) & named)
+        named = slice_names(slices)
+        placed = rows if arranged or len(named) == 1 else _gathered(table, rows)
+        written = self._insert(table, placed, overwrite=True)
+        self.clear_slices(table, named - set(written))
+        return written
 
     def clear_slices(self, table: Table, slices: Iterable[object]) -> None:
-        """Remove all rows of the given slices."""
-        self._empty(table, self.slices(table) & set(map(str, slices)))
+        """Remove all rows of the given slices; numbered or dated ones go from first to last."""
+        if named := slice_names(slices):
+            self._empty(table, self.slices(table) & named)
 
     def _declare(self, table: Table) -> None:
         if self.spark.catalog.tableExists(self.name(table)):
@@ -127,31 +161,35 @@ class Warehouse:
         if found != self.location(table):
             raise ValueError(f"{self.name(table)} already lies in {found}, not under {self.root}")
 
-    def _overwrite(self, table: Table, rows: DataFrame, outdated: set[str]) -> int:
-        row_count, written = self._insert(table, rows, overwrite=True)
-        self._empty(table, outdated - written)
-        return row_count
-
-    def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> tuple[int, set[str]]:
+    def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> Counter[str]:
         self.create(table)
         partition = table.sliced_by or _EDITION
         values = [column for column in table.columns if column != partition]
         laid_out = rows.selectExpr(*values, table.sliced_by or f"'{_CURRENT}' AS {_EDITION}")
-        written = Observation()
-        slices = F.collect_set(partition).cast("array<string>")
-        laid_out = laid_out.observe(written, F.count("*").alias("rows"), slices.alias("slices"))
+        per_slice = f"approx_top_k({partition}, {_MAX_SLICES}, {_MAX_SLICES})"
+        counts = per_slice if table.sliced_by else f"array(struct('{_CURRENT}', count(1)))"
+        as_text = F.expr(counts).cast("array<struct<slice: string, rows: bigint>>")
+        seen = Observation()
+        laid_out = laid_out.observe(seen, as_text.alias("slices"))
         if table.sorted_by:
             laid_out = laid_out.sortWithinPartitions(partition, *table.sorted_by)
         laid_out.write.insertInto(self.name(table), overwrite)
         self.spark.catalog.refreshTable(self.name(table))
-        seen = written.get
-        return seen["rows"], set(seen["slices"])
+        written: Counter[str] = Counter()
+        for value, row_count in seen.get["slices"]:
+            written[value or NULL_SLICE] += row_count
+        return +written
 
     def _empty(self, table: Table, slices: set[str]) -> None:
-        partition = table.sliced_by or _EDITION
+        if not slices:
+            return
+        name, partition = self.name(table), table.sliced_by or _EDITION
         nulls = ", ".join("NULL" for column in table.columns if column != partition)
-        for value in sorted(slices):
-            named = f"PARTITION ({partition} = {_quoted(value)})"
-            # Dropping the partition alone would leave its files for a new catalog to find.
-            self.spark.sql(f"INSERT OVERWRITE {self.name(table)} {named} SELECT {nulls} LIMIT 0")
-            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP {named}")
+        specs = [
+            f"PARTITION ({partition} = {'NULL' if value == NULL_SLICE else _quoted(value)})"
+            for value in sorted(slices, key=lambda value: (len(value), value))
+        ]
+        # Dropping the partitions alone would leave their files for a new catalog to find.
+        overwrites = " ".join(f"INSERT OVERWRITE {name} {spec} SELECT {nulls}" for spec in specs)
+        self.spark.sql(f"FROM (SELECT 1 LIMIT 0) {overwrites}")
+        self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(specs)}")

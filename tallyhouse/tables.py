@@ -66,7 +66,7 @@ POSTINGS = Table(
         Field("debet_account_rk", "bigint", required=True),
         *money_fields("credit_amount", "debet_amount"),
     ),
-    sorted_by=("oper_date",),
+    sliced_by="oper_date",
 )
 
 # Postings that came through the live feed also carry the time they reached the warehouse.
@@ -82,6 +82,7 @@ SNAPSHOT = Table(
         Field("balance_out", MONEY),
     ),
     key=("on_date", "account_rk"),
+    sliced_by="on_date",
 )
 
 ACCOUNTS = Table(
@@ -145,6 +146,27 @@ CHART = Table(
     key=("ledger_account", "start_date"),
 )
 
+# An annual rate is a fraction, and a null end date means "until further notice".
+_INTEREST_TERMS = (
+    Field("start_date", "date", required=True),
+    Field("end_date", "date"),
+    Field("annual_rate", RATE),
+)
+
+LEDGER_INTEREST = Table(
+    "ds",
+    "md_ledger_interest_d",
+    (Field("ledger_account", "bigint", required=True), *_INTEREST_TERMS),
+    key=("ledger_account", "start_date"),
+)
+
+PRODUCT_INTEREST = Table(
+    "ds",
+    "md_product_interest_d",
+    (Field("product_rk", "bigint", required=True), *_INTEREST_TERMS),
+    key=("product_rk", "start_date"),
+)
+
 DEPARTMENT_ACCOUNTS = Table(
     "rd",
     "rd_account",
@@ -229,6 +251,8 @@ EXTRACT_LINES = Table(
     key=("file_name", "line_no"),
 )
 
+NEXT_EXTRACT_LINES = EXTRACT_LINES.extended(name="next_extract_lines")
+
 TURNOVER = Table(
     "dm",
     "dm_account_turnover_f",
@@ -251,6 +275,23 @@ BALANCES = Table(
     sliced_by="on_date",
 )
 
+# ``kind`` says whether ``entity_rk`` is an account or a loan deal.
+ACCRUALS = Table(
+    "dm",
+    "dm_interest_accrual_f",
+    (
+        Field("on_date", "date"),
+        Field("kind", "string"),
+        Field("entity_rk", "bigint"),
+        Field("base", MONEY),
+        Field("annual_rate", RATE),
+        Field("paused", "boolean"),
+        Field("interest", MONEY),
+    ),
+    key=("on_date", "kind", "entity_rk"),
+    sliced_by="on_date",
+)
+
 AMBIGUOUS_ACCOUNTS = Table(
     "dm",
     "dm_ambiguous_account",
@@ -323,6 +364,7 @@ RUN_LOG = Table(
         Field("on_date", "date"),
         Field("row_count", "bigint"),
         Field("specification", "string"),
+        Field("table_name", "string"),
     ),
     key=("job", "entry_no"),
     sliced_by="job",
@@ -344,5 +386,7 @@ QUARANTINE = Table(
 
 DETAIL_TABLES = (POSTINGS, SNAPSHOT, ACCOUNTS, CURRENCIES, RATES, CHART)
 UNCONSTRAINED_TABLES = (DEPARTMENT_ACCOUNTS, HISTORY, CURRENCY_NAMES, DEALS, HOLIDAYS, PRODUCTS)
+INTEREST_TABLES = (LEDGER_INTEREST, PRODUCT_INTEREST, ACCRUALS)
 MART_TABLES = (TURNOVER, BALANCES, AMBIGUOUS_ACCOUNTS, REPORT, REPORT_COPY, LOAN_MART, HISTORY_MART)
-ALL_TABLES = (*DETAIL_TABLES, *UNCONSTRAINED_TABLES, *MART_TABLES, RUN_LOG, QUARANTINE)
+LOG_TABLES = (RUN_LOG, QUARANTINE)
+ALL_TABLES = (*DETAIL_TABLES, *UNCONSTRAINED_TABLES, *INTEREST_TABLES, *MART_TABLES, *LOG_TABLES)

@@ -18,7 +18,7 @@ import pyarrow.parquet as pq
 from tallyhouse import tables
 from tallyhouse.functions.accounts import ACTIVE, PASSIVE
 from tallyhouse.functions.money import MONEY, RATE
-from tallyhouse.sources.extracts import ALL_EXTRACTS, Extract
+from tallyhouse.sources.extracts import ALL_EXTRACTS, DETAIL_EXTRACTS, Extract
 from tallyhouse.tables import Table
 
 _ARROW_TYPES = {
@@ -45,6 +45,8 @@ _ROW_COUNTS = {
     tables.HOLIDAYS: 150,
     tables.PRODUCTS: 20,
 }
+_INTEREST_TABLES = tables.LEDGER_INTEREST, tables.PRODUCT_INTEREST
+_ARCHIVES = {tables.EXTRACT_LINES: ALL_EXTRACTS, tables.NEXT_EXTRACT_LINES: DETAIL_EXTRACTS}
 _ACCOUNT_KEYS = [-7, 0, *range(1, 37), 2**40]
 _USED_KEYS = [key for key in _ACCOUNT_KEYS if key not in range(10, 16)]
 _AMOUNTS = [None, *map(Decimal, ["0", "-3", "10", "10", "0.00000001", "12345678901.12345678"])]
@@ -111,6 +113,12 @@ class _Bank:
         validity = self.day(-30, 30, 20), self.pick(None, self.day())
         return *levels, *ledger, self.pick(None, ACTIVE, PASSIVE, '"', " "), *validity
 
+    def md_ledger_interest_d(self) -> tuple:
+        return self.pick(40702, 40817, 1131), *self._interest_terms()
+
+    def md_product_interest_d(self) -> tuple:
+        return self.pick(1, 2), *self._interest_terms()
+
     def rd_account(self) -> tuple:
         key = self.pick(None, 2, 2, *[self.pick(*_ACCOUNT_KEYS, 1, 1, 99)] * 3)
         return key, self.pick(None, "", "810", " 810", "840"), self.pick(None, 1, 2)
@@ -137,6 +145,11 @@ class _Bank:
         name = self.pick(None, "z", "я", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}")
         return self.pick(None, 1, 2), name, self.load_day(), self.pick(None, self.day())
 
+    def _interest_terms(self) -> tuple:
+        start = self.day(-20, 90, 5)
+        end = self.pick(None, *(start + timedelta(length) for length in (-1, 0, 9, 30)))
+        return start, end, self.pick(None, *map(Decimal, ["0", "0.0725", "-0.01", "0.12345678"]))
+
     def _deal(self) -> int | None:
         return self.pick(None, 1, 1, 1, *[self._random.randrange(2, 25)] * 4)
 
@@ -169,7 +182,7 @@ class _Bank:
 
 def write_dataset(folder: Path, content: dict[Table, list[tuple]]) -> None:
     """Write every source table of a dataset; those missing from ``content`` are empty."""
-    for table in (*_ROW_COUNTS, tables.EXTRACT_LINES):
+    for table in (*_ROW_COUNTS, *_ARCHIVES, *_INTEREST_TABLES):
         schema = pa.schema([(field.name, _ARROW_TYPES[field.type]) for field in table.fields])
         records = [dict(zip(table.columns, row, strict=True)) for row in content.get(table, [])]
         arrow = pa.Table.from_pylist(records, schema)
@@ -185,9 +198,13 @@ def write_awkward_bank(folder: Path, seed: int = 1) -> None:
             places = [table.columns.index(column) for column in table.key]
             rows = list({tuple(row[place] for place in places): row for row in rows}.values())
         content[table] = rows
-    content[tables.EXTRACT_LINES] = [
-        (extract.file_name, 3 * place - 4, line)
-        for extract in ALL_EXTRACTS
-        for place, line in enumerate(bank.lines(extract))
-    ][::-1]
+    for archive, delivery in _ARCHIVES.items():
+        content[archive] = [
+            (extract.file_name, 3 * place - 4, line)
+            for extract in delivery
+            for place, line in enumerate(bank.lines(extract))
+        ][::-1]
+    for table in _INTEREST_TABLES:
+        rows = [bank.row(table) for _ in range(18)]
+        content[table] = list({row[:2]: row for row in rows}.values())
     write_dataset(folder, content)

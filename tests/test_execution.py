@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tallyhouse.ledger.balances import next_day_balances
+from tallyhouse.ledger.balances import SPAN, daily_balances, next_day_balances
 from tallyhouse.ledger.history import history_mart
 from tallyhouse.ledger.loans import loan_mart
 from tallyhouse.plans import balances, postings
@@ -47,6 +47,12 @@ def test_reports_per_account_add_no_shuffle_to_the_balances(spark, awkward_dir,
         assert explained(report(spark, awkward_dir, MONTH)).count("hashpartitioning") == shuffles
 
 
+def test_daily_balances_are_spelled_out_after_the_last_shuffle(spark, awkward_dir, explained):
+    weekly = SPAN.gathered_by_week(open_books(spark, awkward_dir, MONTH).spans)
+    plan = explained(daily_balances(weekly))
+    assert plan.index("Generate") < plan.index("Exchange")
+
+
 def test_the_top_accounts_are_limited_before_their_shuffle(spark, awkward_dir, explained):
     plan = explained(postings.top_accounts_per_ledger(spark, awkward_dir))
     assert "row_number(), 10, Partial" in plan

@@ -150,11 +150,9 @@ def test_an_archive_unpacks_into_parts_that_read_back_in_order(spark, tmp_path):
     assert numbered == [(number, number) for number in range(2, 501)]
 
 
-def test_a_missing_file_is_an_error_unless_allowed(spark, tmp_path):
-    path = str(tmp_path / "absent.csv")
+def test_a_missing_file_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        read_extract(spark, path, extracts.DEAL_FILE)
-    assert read_extract(spark, path, extracts.POSTING_EXTRACT, missing_ok=True).lines_read == 0
+        read_extract(spark, str(tmp_path / "absent.csv"), extracts.DEAL_FILE)
 
 
 def test_written_text_and_amounts_read_back_unchanged(spark, tmp_path):

@@ -13,14 +13,17 @@ from tallyhouse.functions.accounts import ACTIVE, PASSIVE
 from tallyhouse.functions.dates import Period
 from tallyhouse.jobs import daily_marts, exchange, loading, month_end, report
 from tallyhouse.jobs.setup import create_warehouse
+from tallyhouse.ledger.turnover import account_turnover
 from tallyhouse.plans import daily_marts_sql
 from tallyhouse.sources.extracts import RATE_EXTRACT, SNAPSHOT_EXTRACT
+from tallyhouse.sources.files import UnequalHeaders
 from tallyhouse.sources.jdbc import ReadSplit
 from tallyhouse.sources.run_log import read_log
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import bag_of, duck_over, frame_of, mismatch, rows_of
 
 JANUARY = Period(date(2018, 1, 1), date(2018, 1, 31))
+FEBRUARY, MARCH = Period.month_of(date(2018, 2, 1)), Period.month_of(date(2018, 3, 1))
 REPORT_ROW = (JANUARY.first, JANUARY.last, ACTIVE, "30102", None, *range(12))
 
 DELIVERY = {
@@ -41,6 +44,7 @@ DELIVERY = {
         f"1.1.2017;31.12.2050;1;30102840;{ACTIVE};2;840",
         f"1.1.2017;31.12.2050;2;40702810;{PASSIVE};1;810",
     ],
+    "md_currency_d.csv": [";".join(tables.CURRENCIES.columns)],
     "md_exchange_rate_d.csv": [
         "data_actual_date;data_actual_end_date;currency_rk;reduced_cource",
         "1.1.2017;31.12.2050;2;40",
@@ -85,6 +89,79 @@ def test_a_mistyped_folder_does_not_empty_the_postings(spark, warehouse, tmp_pat
     assert warehouse.read(tables.POSTINGS).count() == 1
 
 
+def test_an_incomplete_delivery_changes_nothing(warehouse, inbox, tmp_path):
+    loading.load_detail_layer(warehouse, inbox)
+    stored = set((tmp_path / "warehouse").rglob("*"))
+    incomplete = tmp_path / "incomplete"
+    incomplete.mkdir()
+    for name in list(DELIVERY)[1:]:
+        (incomplete / name).write_text("\n".join(DELIVERY[name]), encoding="utf-8")
+    with pytest.raises(FileNotFoundError, match="lacks ft_posting_f.csv$"):
+        loading.load_detail_layer(warehouse, str(incomplete))
+    assert set((tmp_path / "warehouse").rglob("*")) == stored
+
+
+@pytest.mark.parametrize("second_header", [["on_date;currency_rk;account_rk;balance_out"], []])
+def test_parts_with_unequal_headers_are_not_loaded(warehouse, tmp_path, second_header):
+    header, line, *_ = DELIVERY[SNAPSHOT_EXTRACT.file_name]
+    parts = tmp_path / SNAPSHOT_EXTRACT.file_name
+    parts.mkdir()
+    (parts / "part-0").write_text(f"{header}\n{line}\nbad")
+    (parts / "part-1").write_text("\n".join([*second_header, line]))
+    with pytest.raises(UnequalHeaders, match="part-1"):
+        loading.load_detail_layer(warehouse, str(tmp_path), [SNAPSHOT_EXTRACT])
+    assert warehouse.slices(tables.SNAPSHOT) == warehouse.slices(tables.QUARANTINE) == set()
+
+
+def test_a_clean_delivery_after_a_dirty_one_empties_the_quarantine(warehouse, inbox):
+    for bad_lines in (["bad"], [], ["bad"], []):
+        for name, lines in DELIVERY.items():
+            Path(inbox, name).write_text("\n".join(lines[:2] + bad_lines), encoding="utf-8")
+        loading.load_detail_layer(warehouse, inbox)
+        assert warehouse.read(tables.QUARANTINE).count() == len(DELIVERY) * len(bad_lines)
+
+
+def test_an_upsert_rewrites_only_the_dates_that_it_names(spark, warehouse, inbox, tmp_path):
+    older = ("2017-11-30", 1, 2, 5)
+    warehouse.replace(tables.SNAPSHOT, frame_of(spark, tables.SNAPSHOT, [older]))
+    currency = (1, "2017-01-01", None, "643", "RUB")
+    warehouse.replace(tables.CURRENCIES, frame_of(spark, tables.CURRENCIES, [currency]))
+    snapshot, currencies = _files(tmp_path, tables.SNAPSHOT), _files(tmp_path, tables.CURRENCIES)
+    loads = loading.load_detail_layer(warehouse, inbox)
+    assert loads[1] == (tables.SNAPSHOT.name, 3, 0, 1, 1, 0, 2)
+    assert snapshot < _files(tmp_path, tables.SNAPSHOT)
+    assert currencies == _files(tmp_path, tables.CURRENCIES)
+
+
+def test_one_days_turnover_opens_only_that_days_postings(warehouse, capsys):
+    stored = map(warehouse.read, (tables.POSTINGS, tables.ACCOUNTS, tables.RATES))
+    account_turnover(*stored, Period(JANUARY.last, JANUARY.last)).explain("formatted")
+    assert "PartitionFilters: [isnotnull(oper_date" in capsys.readouterr().out
+
+
+def test_a_skipped_month_does_not_reopen_the_balances(warehouse, inbox):
+    loading.load_detail_layer(warehouse, inbox)
+    daily_marts.fill_daily_marts(warehouse, JANUARY)
+    with pytest.raises(daily_marts.SkippedDays, match="2018-02-28"):
+        daily_marts.fill_daily_marts(warehouse, MARCH)
+    with pytest.raises(daily_marts.SkippedDays):
+        month_end.close_month(warehouse, inbox, date(2018, 4, 1))
+    for month in (FEBRUARY, FEBRUARY, MARCH):
+        daily_marts.fill_daily_marts(warehouse, month)
+    closing = warehouse.read(tables.BALANCES).where(f"on_date = '{MARCH.last}' AND account_rk = 1")
+    assert closing.select("balance_out").collect() == [(11,)]
+
+
+def test_accruing_again_replaces_the_days(warehouse, awkward_dir):
+    create_warehouse(warehouse, awkward_dir)
+    daily_marts.fill_daily_marts(warehouse, JANUARY)
+    daily_marts.accrue_interest(warehouse, JANUARY)
+    once = rows_of(warehouse.read(tables.ACCRUALS))
+    daily_marts.accrue_interest(warehouse, JANUARY.split(10)[1])
+    assert rows_of(warehouse.read(tables.ACCRUALS)) == once
+    assert {kind for _, kind, *_, interest in once if interest} == {"account", "loan"}
+
+
 def test_an_import_appends_again_and_a_mended_file_clears_its_rejects(warehouse, tmp_path):
     path = tmp_path / "names.csv"
     path.write_text("any header\n810,RUR,1.1.2000,,extra\n840,USD\n")
@@ -105,11 +182,11 @@ def test_a_run_that_dies_between_writing_and_logging_resumes(
     create_warehouse(warehouse, awkward_dir)
     write = warehouse.replace_slices
 
-    def die_in_the_second_step(table, rows, days):
+    def die_in_the_second_step(table, rows, days, *how):
         if table == tables.BALANCES and JANUARY.last in days:
             write(table, rows.unionByName(rows), days)
             raise RuntimeError("boom")
-        return write(table, rows, days)
+        return write(table, rows, days, *how)
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="boom"):
         patch.setattr(warehouse, "replace_slices", die_in_the_second_step)

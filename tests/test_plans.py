@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
@@ -12,11 +13,13 @@ from tests.support import duck_over, mismatch
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_root, awkward_dir):
+def comparisons(request, spark, awkward_dir):
     """The selected comparisons, run side by side because each alone leaves most cores idle."""
     with_hot_keys = spark.newSession()
     with_hot_keys.conf.set(GROUP_LIMIT_SETTING, "20")
-    inputs = {"usual": (spark, f"{data_root}/sf0.001"), "awkward": (with_hot_keys, awkward_dir)}
+    inputs = {"awkward": (with_hot_keys, awkward_dir)}
+    with suppress(pytest.skip.Exception):
+        inputs["usual"] = spark, f"{request.getfixturevalue('data_root')}/sf0.001"
 
     def compare(name, bank):
         (session, data_dir), plan = inputs[bank], PLANS[name]
@@ -31,5 +34,7 @@ def comparisons(request, spark, data_root, awkward_dir):
 @pytest.mark.parametrize("bank", ["usual", "awkward"])
 @pytest.mark.parametrize("name", [name for name, plan in PLANS.items() if stated_sql(plan)])
 def test_plan_matches_its_sql(request, comparisons, name, bank):
+    if bank == "usual":
+        request.getfixturevalue("data_root")
     difference = comparisons[request.node].result()
     assert difference is None, f"{name} on the {bank} bank: {difference}"

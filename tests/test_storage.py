@@ -15,7 +15,7 @@ from tallyhouse.sources.jdbc import Database, ReadSplit
 from tallyhouse.sources.paths import path_exists
 from tallyhouse.sources.run_log import RunLog, read_log
 from tallyhouse.sources.scratch import ScratchScope, materialize, shared_root
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import NULL_SLICE, Warehouse
 from tallyhouse.tables import BALANCES, HISTORY
 from tests.support import bag_of, frame_of, rows_of
 
@@ -60,6 +60,19 @@ def test_named_slices_are_replaced_or_cleared_and_others_stay(spark, warehouse):
     assert warehouse.slices(BALANCES) == {"2018-01-01", "2018-01-03"}
 
 
+def test_the_null_slice_is_replaced_and_cleared_like_any_other(spark, warehouse):
+    undated = [(None, 4, 4, 4), (None, 5, 5, 5)]
+    for _ in range(2):
+        warehouse.replace(BALANCES, frame_of(spark, BALANCES, ROWS + undated))
+    assert rows_of(warehouse.read(BALANCES)) == bag_of(BALANCES, ROWS + undated)
+    written = warehouse.replace_slices(BALANCES, frame_of(spark, BALANCES, undated), [None])
+    assert written == {NULL_SLICE: 2}
+    warehouse.replace(BALANCES, frame_of(spark, BALANCES, ROWS[:1]))
+    reopened = Warehouse(spark, warehouse.root, f"other_{uuid.uuid4().hex}_")
+    assert warehouse.slices(BALANCES) == reopened.slices(BALANCES) == {"2018-01-01"}
+    assert rows_of(reopened.read(BALANCES)) == bag_of(BALANCES, ROWS[:1])
+
+
 def test_a_namespace_cannot_serve_two_warehouses(spark, tmp_path):
     prefix = f"shared_{uuid.uuid4().hex}_"
     for _ in range(2):
@@ -96,11 +109,26 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_a_local_session_may_go_without_a_shared_folder(tmp_path, monkeypatch):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
-    chosen = [None]
-    context = SimpleNamespace(
-        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
-    )
-    assert shared_root(SimpleNamespace(conf={}, sparkContext=context)).startswith(tmp_path.as_uri())
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_root(session) == shared_root(session)
+    assert shared_root(session).startswith(f"file:{tmp_path}/")
+
+
+def test_a_loop_can_release_its_earlier_tables(spark):
+    with ScratchScope(spark) as scope:
+        earlier, latest = materialize(spark.range(3)), materialize(spark.range(4))
+        scope.release_all_but(latest)
+        assert not any(path_exists(spark, file) for file in earlier.inputFiles())
+        assert latest.count() == 4
+
+
+def test_the_start_entry_replaces_the_old_log_before_the_work(warehouse):
+    for message in ("first", "second"):
+        with RunLog(warehouse, "job", starts={BALANCES: message}) as log:
+            stored = read_log(warehouse, "job").select("step", "specification", "table_name")
+            assert stored.collect() == [("start", message, BALANCES.name)]
+            log.record("finish", "done")
 
 
 def test_a_run_clears_only_its_own_log_and_records_its_failure(warehouse):
@@ -141,3 +169,12 @@ def test_rows_that_the_table_refuses_do_not_empty_it(spark, database):
     with pytest.raises(Exception, match="outside the range"):
         database.replace("numbers", spark.range(1).selectExpr(f"{2**40} AS n"))
     assert database.read("numbers").count() == 3
+
+
+def test_a_read_is_split_by_the_first_column_with_a_wide_range(spark, database):
+    rows = spark.range(100).selectExpr("DATE'2018-01-01' AS on_date", "id AS account_rk")
+    database.replace("numbers", rows)
+    split = database.find_split("numbers")
+    assert split == ("account_rk", 0, 99)
+    tasks = database.read("numbers", split).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == database.connections and sum(size for _, size in tasks) == 100
