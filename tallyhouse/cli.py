@@ -57,6 +57,11 @@ def _absorb_late(warehouse: Warehouse, days: list[date], last: date, opening_day
     daily_marts.absorb_late_postings(warehouse, Days(days), last, opening_day)
 
 
+def _accrue(warehouse: Warehouse, first: date, last: date) -> None:
+    """Accrue daily interest on the stored balances and on loans for a range of days."""
+    daily_marts.accrue_interest(warehouse, Period(first, last))
+
+
 def _follow(warehouse: Warehouse, name: str, folder: str, opening_day: date | None) -> None:
     """Run a streaming job over the Parquet files that have landed since it last ran."""
     source, streaming_job = _STREAMS[name]
@@ -66,6 +71,8 @@ def _follow(warehouse: Warehouse, name: str, folder: str, opening_day: date | No
         streaming_job = partial(streaming_job, opening_day=opening_day)
     writer = streaming_job(feeds.read_feed(warehouse.spark, source, folder), warehouse)
     feeds.catch_up(warehouse.spark, writer, f"{warehouse.root}/_checkpoints/{name}")
+    if streaming_job is marts.follow_turnover:
+        marts.LIVE_TURNOVER.settle(warehouse)  # The batch jobs read the settled mart.
 
 
 def _publish(warehouse: Warehouse, table: Table, name: str | None) -> None:
@@ -142,6 +149,10 @@ def _parser() -> argparse.ArgumentParser:
     filling.add_argument("--opening-day", help=_OPENING_HELP, **_DAY)
     filling.add_argument("--resume", action="store_true", help="leave finished dates alone")
 
+    accruing = job("interest", _accrue)
+    accruing.add_argument("--first", required=True, **_DAY)
+    accruing.add_argument("--last", required=True, **_DAY)
+
     absorbing = job("absorb-late", _absorb_late)
     absorbing.add_argument("days", nargs="+", **_DAY)
     absorbing.add_argument("--last", required=True, help="the balance mart's last day", **_DAY)

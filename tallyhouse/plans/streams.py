@@ -16,7 +16,7 @@ from tallyhouse.sources.dataset import Sandbox
 from tallyhouse.sources.extracts import ACCOUNT_EXTRACT, POSTING_EXTRACT, Extract
 from tallyhouse.streaming import alerts, ingest, marts
 from tallyhouse.streaming.feeds import in_batches, replay
-from tallyhouse.tables import ARRIVED_POSTINGS, EXTRACT_LINES, HISTORY, POSTINGS, TURNOVER, Table
+from tallyhouse.tables import ARRIVED_POSTINGS, EXTRACT_LINES, HISTORY, POSTINGS, Table
 
 REPLAY_BATCHES = 3
 
@@ -27,21 +27,21 @@ def stream_posting_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings parsed from a stream of extract lines, each with its line number."""
     with Sandbox(spark, data_dir) as warehouse:
         _replay_lines(warehouse, POSTING_EXTRACT, ingest.ingest_postings)
-        return warehouse.read(ingest.INGESTED_POSTINGS).select("line_no", *POSTINGS.columns)
+        return ingest.INGESTED_POSTINGS.read(warehouse).select("line_no", *POSTINGS.columns)
 
 
 def stream_account_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account dimension after a stream of changed versions that come out of order."""
     with Sandbox(spark, data_dir) as warehouse:
         _replay_lines(warehouse, ACCOUNT_EXTRACT, ingest.upsert_accounts)
-        return warehouse.read(ingest.LIVE_ACCOUNTS)
+        return ingest.LIVE_ACCOUNTS.read(warehouse).drop("bucket")
 
 
 def stream_posting_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting once, from a stream in which some are resent much later."""
     with Sandbox(spark, data_dir) as warehouse:
         _replay_postings(warehouse, ingest.deduplicate_postings)
-        return warehouse.read(ingest.DISTINCT_POSTINGS)
+        return ingest.DISTINCT_POSTINGS.read(warehouse)
 
 
 def stream_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,14 +49,14 @@ def stream_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     with Sandbox(spark, data_dir) as warehouse:
         shuffled = in_batches(warehouse.read(HISTORY), F.hash(*HISTORY.columns), REPLAY_BATCHES)
         _replay(warehouse, shuffled, HISTORY, ingest.repair_history)
-        return warehouse.read(ingest.LIVE_HISTORY).drop("batch_no", "month")
+        return ingest.LIVE_HISTORY.read(warehouse).drop("bucket", *ingest.LIVE_HISTORY.key)
 
 
 def stream_account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turnover mart as a stream of postings, late ones included, leaves it."""
     with Sandbox(spark, data_dir) as warehouse:
         _replay_postings(warehouse, marts.follow_turnover)
-        return warehouse.read(TURNOVER)
+        return marts.LIVE_TURNOVER.read(warehouse)
 
 
 def stream_account_balance(
@@ -79,14 +79,14 @@ def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which a customer account was debited ten times or more."""
     with Sandbox(spark, data_dir) as warehouse:
         _replay_postings(warehouse, alerts.alert_on_velocity)
-        return warehouse.read(alerts.VELOCITY_ALERTS).drop("alert_month")
+        return alerts.VELOCITY_ALERTS.read(warehouse).drop("arrival_date")
 
 
 def stream_reversal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings that an opposite posting mirrored within 24 hours."""
     with Sandbox(spark, data_dir) as warehouse:
         _replay_postings(warehouse, alerts.alert_on_reversals)
-        return warehouse.read(alerts.REVERSAL_ALERTS).drop("alert_month")
+        return alerts.REVERSAL_ALERTS.read(warehouse).drop("arrival_date")
 
 
 def _replay_postings(warehouse: Sandbox, job: _Job) -> None:

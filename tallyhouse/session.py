@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 _SETTINGS = {
     # An amount that overflows must stop the job rather than turn into a null.
     "spark.sql.ansi.enabled": "true",
@@ -23,7 +24,11 @@ _SETTINGS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the session; the master and its resources come from ``spark-submit``."""
     chosen = {**_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("tallyhouse").config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName("tallyhouse").config(map=chosen).getOrCreate()
+    if is_local(spark) and spark.conf.get(_SHUFFLE_WIDTH, None) is None:
+        # Every state partition of a stream commits after every batch, so one per core is enough.
+        spark.conf.set(_SHUFFLE_WIDTH, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

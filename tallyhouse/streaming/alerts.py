@@ -1,118 +1,132 @@
-"""Alerts on a stream of postings that comes in order of ``arrived_at``.
+"""Alerts on a stream of postings, which may come in any order.
 
-Both jobs remember only the last hours of the stream. ``disorder`` says how far the source may stray
-from arrival order between batches; a row that strays further can miss its alert.
+A watermark would discard postings that come late, and one posting dated far ahead would make all
+others late. So both jobs keep what they have seen in tables sliced by arrival day, and a batch
+looks up only its own accounts on the days around its postings.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.analytics.reversals import quick_reversals
-from tallyhouse.functions.dates import Days
 from tallyhouse.functions.money import MONEY, total
 from tallyhouse.ledger.accounts import customer_accounts
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.sets import union_all
+from tallyhouse.sources.scratch import materialize, materialize_counted
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.sinks import append_unseen, for_each_batch, upsert_days
+from tallyhouse.streaming.live import BATCH_NO, LiveTable
+from tallyhouse.streaming.sinks import for_each_batch
 from tallyhouse.tables import ACCOUNTS, Field, Table, money_fields
 
-VELOCITY_ALERTS = Table(
-    "dm",
-    "live_velocity_alert",
-    (
+_DAY = Field("arrival_date", "date")
+_HALF_HOUR = timedelta(minutes=30)
+_ARRIVAL = (
+    Field("credit_account_rk", "bigint"),
+    Field("debet_account_rk", "bigint"),
+    *money_fields("credit_amount", "debet_amount"),
+    Field("arrived_at", "timestamp_ntz"),
+)
+
+
+def _debits_table(name: str, start: str) -> Table:
+    """The debits of accounts in stretches of time that begin at column ``start``."""
+    fields = (
         Field("account_rk", "bigint"),
-        Field("window_start", "timestamp_ntz"),
+        Field(start, "timestamp_ntz"),
         Field("postings", "bigint"),
         Field("debet_amount", MONEY),
-        Field("alert_month", "date"),
-    ),
-    key=("account_rk", "window_start"),
-    sliced_by="alert_month",
-)
+        _DAY,
+    )
+    return Table("dm", name, fields, sliced_by=_DAY.name, sorted_by=("account_rk",))
 
-RECENT_POSTINGS = Table(
-    "dm",
-    "live_recent_posting",
-    (
-        Field("credit_account_rk", "bigint"),
-        Field("debet_account_rk", "bigint"),
-        *money_fields("credit_amount", "debet_amount"),
-        Field("arrived_at", "timestamp_ntz"),
-    ),
-)
 
-REVERSAL_ALERTS = RECENT_POSTINGS.extended(
-    Field("reversed_at", "timestamp_ntz"),
-    Field("alert_month", "date"),
-    name="live_reversal_alert",
-    sliced_by="alert_month",
+HALF_HOUR_DEBITS = LiveTable(_debits_table("live_half_hour_debit", "half_hour").extended(BATCH_NO))
+VELOCITY_ALERTS = LiveTable(
+    _debits_table("live_velocity_alert", "window_start"), key=("account_rk", "window_start")
+)
+ARRIVALS = LiveTable(
+    Table(
+        "dm",
+        "live_arrival",
+        (*_ARRIVAL, _DAY, BATCH_NO),
+        sliced_by=_DAY.name,
+        sorted_by=("debet_account_rk",),
+    )
+)
+REVERSAL_ALERTS = LiveTable(
+    ARRIVALS.settled.extended(Field("reversed_at", "timestamp_ntz"), name="live_reversal_alert")
 )
-
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-_ONE_HOUR = timedelta(hours=1)
 
 
 def alert_on_velocity(
-    postings: DataFrame,
-    warehouse: Warehouse,
-    min_postings: int = 10,
-    disorder: timedelta = _ONE_HOUR,
+    postings: DataFrame, warehouse: Warehouse, min_postings: int = 10
 ) -> DataStreamWriter:
     """Record in ``VELOCITY_ALERTS`` each hour in which a customer is debited too often.
 
-    Hours start every 30 minutes. An alert is written as soon as its count is reached and updated
-    while its hour lasts, so it does not wait for later postings to close the window.
+    Hours start every 30 minutes. An alert is written as soon as its count is reached, and updated
+    whenever another posting of its hour comes.
     """
-    # A watermark needs an instant, so the wall clock is read as UTC, whatever the session's zone.
-    instant = f"timestamp_micros((arrived_at - {_EPOCH}) div INTERVAL '0.000001' SECOND)"
-    busy_hours = (
-        postings.dropna(subset="arrived_at")
-        .withColumn("event_time", F.expr(instant))
-        .withWatermark("event_time", f"{disorder.total_seconds():.0f} seconds")
-        .groupBy(F.window("event_time", "1 hour", "30 minutes"), "debet_account_rk")
-        .agg(F.count("*").alias("postings"), total("debet_amount").alias("debet_amount"))
-        .where(f"postings >= {min_postings}")
-        .selectExpr(
-            "debet_account_rk AS account_rk",
-            f"timestampadd(MICROSECOND, unix_micros(window.start), {_EPOCH}) AS window_start",
-            "postings",
-            "debet_amount",
+    # Truncating functions go through the session's time zone, in which some hours do not exist.
+    minutes = "extract(HOUR FROM arrived_at) * 60 + extract(MINUTE FROM arrived_at) div 30 * 30"
+    midnight = "CAST(date(arrived_at) AS timestamp_ntz)"
+    half_hour = F.expr(f"timestampadd(MINUTE, {minutes}, {midnight}) AS half_hour")
+    hours = F.array(F.col("half_hour") - _HALF_HOUR, "half_hour")
+    amount = total("debet_amount").alias("debet_amount")
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        debits = batch.groupBy(F.col("debet_account_rk").alias("account_rk"), half_hour)
+        debits = debits.agg(F.count("*").alias("postings"), amount)
+        debits = materialize(debits.withColumn(_DAY.name, F.col("half_hour").cast("date")))
+        wanted = debits.select("account_rk", _days_around("half_hour", _HALF_HOUR))
+        earlier = HALF_HOUR_DEBITS.earlier(warehouse, batch_no, wanted)
+        busy, busy_count = materialize_counted(
+            union_all([earlier, debits.withColumn("is_new", F.lit(True))])
+            .withColumn("window_start", F.explode(hours))
+            .groupBy("account_rk", "window_start")
+            .agg(F.sum("postings").alias("postings"), amount, F.max("is_new").alias("changed"))
+            .where(f"changed AND postings >= {min_postings}")
+            .withColumn(_DAY.name, F.col("window_start").cast("date"))
         )
-        .withColumn("alert_month", F.trunc("window_start", "month"))
-    )
-
-    def store(batch: DataFrame, _batch_no: int) -> None:
-        alerts = batch.join(customer_accounts(warehouse.read(ACCOUNTS)), "account_rk", "semi")
-        upsert_days(warehouse, VELOCITY_ALERTS, alerts, Days.found_in(batch, "alert_month"))
+        if busy_count:
+            versions = warehouse.read(ACCOUNTS).join(busy, "account_rk", "semi")
+            alerts = busy.join(customer_accounts(versions), "account_rk", "semi")
+            VELOCITY_ALERTS.store(warehouse, alerts, batch_no)
+        HALF_HOUR_DEBITS.store(warehouse, debits, batch_no)
 
-    return for_each_batch(busy_hours, warehouse, store, "update")
+    return for_each_batch(postings.dropna(subset="arrived_at"), warehouse, store)
 
 
 def alert_on_reversals(
-    postings: DataFrame,
-    warehouse: Warehouse,
-    within: timedelta = 24 * _ONE_HOUR,
-    disorder: timedelta = _ONE_HOUR,
+    postings: DataFrame, warehouse: Warehouse, within: timedelta = timedelta(hours=24)
 ) -> DataStreamWriter:
     """Record in ``REVERSAL_ALERTS`` each posting that an opposite one mirrors soon after.
 
-    A batch is searched together with ``RECENT_POSTINGS``, the tail of the stream that can still be
-    mirrored. A stream-to-stream join would pass every posting through its state stores, though in
-    a large batch nearly all are too old to matter by its end. The tail moves on only after the
-    alerts are stored, which makes a replay safe.
+    A batch is searched together with the ``ARRIVALS`` that could mirror it or be mirrored by it:
+    those of neighbouring days that debit an account which it credits.
     """
 
-    def store(batch: DataFrame, _batch_no: int) -> None:
-        searched = warehouse.read(RECENT_POSTINGS).unionByName(batch)
-        alerts = quick_reversals(searched, within)
-        dated = alerts.withColumn("alert_month", F.trunc("reversed_at", "month"))
-        append_unseen(warehouse, REVERSAL_ALERTS, materialize(dated))
-        cutoff = searched.select(F.max("arrived_at") - (within + disorder)).scalar()
-        warehouse.replace(RECENT_POSTINGS, searched.where(F.col("arrived_at") >= cutoff).distinct())
+    def store(batch: DataFrame, batch_no: int) -> None:
+        opposite = F.col("credit_account_rk").alias("debet_account_rk")
+        wanted = batch.select(opposite, _days_around("arrived_at", within))
+        searched = ARRIVALS.earlier(warehouse, batch_no, wanted).unionByName(batch)
+        alerts, alert_count = materialize_counted(_dated(quick_reversals(searched, within)))
+        if alert_count:
+            REVERSAL_ALERTS.store_unseen(warehouse, alerts, batch_no)
+        ARRIVALS.store(warehouse, batch, batch_no)
+
+    arrivals = postings.select(*(field.name for field in _ARRIVAL)).dropna()
+    return for_each_batch(_dated(arrivals), warehouse, store)
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_DAY.name, F.col("arrived_at").cast("date"))
+
 
-    return for_each_batch(postings.selectExpr(*RECENT_POSTINGS.columns), warehouse, store)
+def _days_around(moment: str, reach: timedelta) -> Column:
+    first, last = ((F.col(moment) + shift).cast("date") for shift in (-reach, reach))
+    return F.explode(F.sequence(first, last)).alias(_DAY.name)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,74 +12,83 @@ from tallyhouse.functions.money import MONEY
 from tallyhouse.jobs.loading import winning_lines
 from tallyhouse.ledger.history import with_corrected_opening
 from tallyhouse.operators.sets import union_all
-from tallyhouse.operators.skew import HotKeys, salted_join
-from tallyhouse.operators.upsert import upsert
 from tallyhouse.sources.extracts import CheckedLines, Layout
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_counted
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.sinks import append_unseen, for_each_batch, store_batch
-from tallyhouse.tables import ACCOUNTS, HISTORY, POSTINGS, QUARANTINE, Field, Table
+from tallyhouse.streaming.live import BATCH_NO, BUCKET, LiveTable, account_bucket
+from tallyhouse.streaming.sinks import for_each_batch
+from tallyhouse.tables import ACCOUNTS, HISTORY, POSTINGS, QUARANTINE, Field
 
-_LINE_NO, _BATCH_NO = Field("line_no", "bigint"), Field("batch_no", "bigint")
+_LINE_NO = Field("line_no", "bigint")
+_BY_ACCOUNT = {"sliced_by": BUCKET.name, "sorted_by": ("account_rk",)}
 
-INGESTED_POSTINGS = POSTINGS.extended(
-    _LINE_NO, _BATCH_NO, name="live_posting", sliced_by="batch_no"
+INGESTED_POSTINGS = LiveTable(POSTINGS.extended(_LINE_NO, BATCH_NO, name="live_posting"))
+DISTINCT_POSTINGS = LiveTable(
+    POSTINGS.extended(BATCH_NO, name="live_distinct_posting", sorted_by=("debet_account_rk",))
+)
+LIVE_ACCOUNTS = LiveTable(
+    ACCOUNTS.extended(_LINE_NO, BUCKET, name="live_account", **_BY_ACCOUNT), key=ACCOUNTS.key
 )
-DISTINCT_POSTINGS = POSTINGS.extended(name="live_distinct_posting", sliced_by="oper_date")
-LIVE_ACCOUNTS = ACCOUNTS.extended(_LINE_NO, name="live_account")
-LIVE_HISTORY = HISTORY.extended(
-    Field("corrected_account_in_sum", MONEY),
-    _BATCH_NO,
-    Field("month", "string"),
-    name="live_account_history",
-    sliced_by="month",
+# History rows may repeat, so each is known by the batch that brought it and its number there.
+LIVE_HISTORY = LiveTable(
+    HISTORY.extended(
+        Field("corrected_account_in_sum", MONEY),
+        Field("first_batch_no", "bigint"),
+        Field("row_no", "bigint"),
+        BUCKET,
+        name="live_account_history",
+        **_BY_ACCOUNT,
+    ),
+    key=("first_batch_no", "row_no"),
 )
 
 
-def quarantine_of(table: Table) -> Table:
+def quarantine_of(table: LiveTable) -> LiveTable:
     """The table that holds the bad lines of the stream that feeds ``table``."""
-    return QUARANTINE.extended(_BATCH_NO, name=f"{table.name}_rejected_lines", sliced_by="batch_no")
+    return LiveTable(QUARANTINE.extended(BATCH_NO, name=f"{table.settled.name}_rejected_lines"))
 
 
 def ingest_postings(lines: DataFrame, warehouse: Warehouse, layout: Layout) -> DataStreamWriter:
     """Parse arriving lines of the posting extract into ``INGESTED_POSTINGS``.
 
-    ``lines`` has ``line_no`` and ``raw_line`` and does not hold the header. Each batch owns one
-    slice of the table, which a replay overwrites.
+    ``lines`` has ``line_no`` and ``raw_line`` and does not hold the header.
     """
 
     def store(batch: DataFrame, batch_no: int) -> None:
         checked = _set_bad_lines_aside(warehouse, INGESTED_POSTINGS, layout, batch, batch_no)
-        store_batch(warehouse, INGESTED_POSTINGS, checked.good(), batch_no)
+        INGESTED_POSTINGS.store(warehouse, checked.good(), batch_no)
 
     return for_each_batch(lines, warehouse, store)
 
 
 def seed_live_accounts(warehouse: Warehouse) -> None:
     """Start ``LIVE_ACCOUNTS`` from the stored dimension, unless it has been started already."""
-    if not warehouse.slices(LIVE_ACCOUNTS):
+    if not warehouse.slices(LIVE_ACCOUNTS.settled):
         stored = warehouse.read(ACCOUNTS).selectExpr("*", "bigint(NULL) AS line_no")
-        warehouse.replace(LIVE_ACCOUNTS, stored)
+        warehouse.replace(LIVE_ACCOUNTS.settled, stored.select("*", account_bucket()))
 
 
 def upsert_accounts(lines: DataFrame, warehouse: Warehouse, layout: Layout) -> DataStreamWriter:
     """Apply arriving lines of the account extract to ``LIVE_ACCOUNTS``, in any order.
 
-    A row remembers the line that wrote it and yields only to a higher one. So neither a line that
-    comes late nor a replayed batch can undo a newer change.
+    A row remembers the line that wrote it and yields only to a higher one, so a line that comes
+    late cannot undo a newer change. Columns that the extract lacks keep their stored values.
     """
     key = list(LIVE_ACCOUNTS.key)
+    retained = [column for column in layout.absent_columns if column not in key]
     seed_live_accounts(warehouse)
 
     def store(batch: DataFrame, batch_no: int) -> None:
         checked = _set_bad_lines_aside(warehouse, LIVE_ACCOUNTS, layout, batch, batch_no)
-        stored = warehouse.read(LIVE_ACCOUNTS)
+        wanted = checked.good().select("account_rk", account_bucket())
+        stored = LIVE_ACCOUNTS.earlier(warehouse, batch_no, wanted)
         newer = (
             winning_lines(checked)
-            .join(stored.selectExpr(*key, "line_no AS applied_no"), key, "left")
+            .drop(*retained)
+            .join(stored.selectExpr(*key, *retained, "line_no AS applied_no"), key, "left")
             .where("applied_no IS NULL OR line_no > applied_no")
         )
-        warehouse.replace(LIVE_ACCOUNTS, upsert(stored, newer, key, keep=layout.absent_columns))
+        LIVE_ACCOUNTS.store(warehouse, newer.select("*", account_bucket()), batch_no)
 
     return for_each_batch(lines, warehouse, store)
 
@@ -86,48 +97,38 @@ def deduplicate_postings(postings: DataFrame, warehouse: Warehouse) -> DataStrea
     """Append each posting to ``DISTINCT_POSTINGS`` once, however late its copies come.
 
     With no limit on lateness, a state store would have to hold every posting for ever. The table
-    holds them anyway, so a batch is checked against the business days that it touches.
+    holds them anyway, so a batch is checked against the same days' debits of the same accounts.
     """
-    return for_each_batch(
-        postings.selectExpr(*POSTINGS.columns),
-        warehouse,
-        lambda batch, _: append_unseen(warehouse, DISTINCT_POSTINGS, batch),
-    )
+    store = partial(DISTINCT_POSTINGS.store_unseen, warehouse)
+    return for_each_batch(postings.selectExpr(*POSTINGS.columns), warehouse, store)
 
 
 def repair_history(history: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the corrected openings in ``LIVE_HISTORY`` right while rows arrive in any order.
 
-    Only the accounts in a batch are repaired again, and only the months in which a row is new or
-    gets another correction are rewritten. A replayed batch first drops its own earlier rows.
+    Only the accounts in a batch are repaired again, and only the rows that are new or get another
+    correction are written.
     """
-    account = ["account_rk"]
-    month = "coalesce(date_format(effective_date, 'yyyy-MM'), 'undated') AS month"
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        stored = warehouse.read(LIVE_HISTORY).where(f"batch_no != {batch_no}")
-        touched = batch.select(*account).distinct()
-        hot = HotKeys.find(stored, account)
-        earlier = salted_join(stored, touched, account, "semi", hot=hot, match_nulls=True)
-        others = salted_join(stored, touched, account, "anti", hot=hot, match_nulls=True)
-
-        earlier = earlier.withColumnRenamed("corrected_account_in_sum", "old_correction")
-        arrived = batch.selectExpr("*", f"{batch_no}L AS batch_no", month)
-        repaired = materialize(with_corrected_opening(union_all([earlier, arrived])))
-        changed = repaired.where(
-            f"batch_no = {batch_no} OR corrected_account_in_sum IS DISTINCT FROM old_correction"
+        identity = f"{batch_no}L AS first_batch_no", "monotonically_increasing_id() AS row_no"
+        arrived = batch.select("*", account_bucket(), *map(F.expr, identity))
+        earlier = LIVE_HISTORY.earlier(warehouse, batch_no, arrived.select("account_rk", "bucket"))
+        earlier = earlier.withColumnRenamed("corrected_account_in_sum", "before")
+        changed = with_corrected_opening(materialize(union_all([earlier, arrived]))).where(
+            f"first_batch_no = {batch_no} OR corrected_account_in_sum IS DISTINCT FROM before"
         )
-        months = [name for (name,) in changed.select("month").distinct().collect()]
-        rewritten = union_all([others, repaired]).where(F.col("month").isin(months))
-        warehouse.replace_slices(LIVE_HISTORY, rewritten, months)
+        LIVE_HISTORY.store(warehouse, changed, batch_no)
 
     return for_each_batch(history, warehouse, store)
 
 
 def _set_bad_lines_aside(
-    warehouse: Warehouse, table: Table, layout: Layout, batch: DataFrame, batch_no: int
+    warehouse: Warehouse, table: LiveTable, layout: Layout, batch: DataFrame, batch_no: int
 ) -> CheckedLines:
     filled = batch.select("line_no", "raw_line").where("length(raw_line) > 0")
-    checked = CheckedLines(layout, materialize(layout.check(filled)))
-    store_batch(warehouse, quarantine_of(table), checked.bad().hint("rebalance"), batch_no)
+    lines, rejected = materialize_counted(layout.check(filled), F.expr("reason IS NOT NULL"))
+    checked = CheckedLines(layout, lines)
+    if rejected:
+        quarantine_of(table).store(warehouse, checked.bad().hint("rebalance"), batch_no)
     return checked

@@ -14,24 +14,15 @@ from tallyhouse.ledger.balances import starting_positions
 from tallyhouse.ledger.turnover import IS_DEBIT, book_totals, daily_totals, legs
 from tallyhouse.operators.sets import union_all
 from tallyhouse.operators.upsert import latest_per_key, upsert
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.live import LiveTable
 from tallyhouse.streaming.sinks import for_each_batch, store_batch
-from tallyhouse.tables import ACCOUNTS, RATES, SNAPSHOT, TURNOVER, Field, Table, money_fields
+from tallyhouse.tables import ACCOUNTS, RATES, SNAPSHOT, TURNOVER, Field, Table
 
 _ACCOUNT = ["account_rk"]
 
-DAILY_TOTALS = Table(
-    "dm",
-    "live_daily_total",
-    (
-        Field("on_date", "date"),
-        Field("account_rk", "bigint"),
-        *money_fields("credit_amount", "debet_amount"),
-        Field("batch_no", "bigint"),
-    ),
-    key=("on_date", "account_rk"),
-    sliced_by="on_date",
-)
+LIVE_TURNOVER = LiveTable(TURNOVER, key=("on_date", "account_rk"))
 
 BALANCE_CHANGES = Table(
     "dm",
@@ -62,31 +53,23 @@ LATE_POSTINGS = Table(
 
 
 def follow_turnover(postings: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the turnover mart equal to the batch rule over all postings streamed so far.
+    """Add arriving postings to the turnover mart, which ``LIVE_TURNOVER`` reads with its changes.
 
     Any past day can still change, so a state store would keep every account and day for ever.
-    The totals are kept in ``DAILY_TOTALS`` instead, where a batch reads and rewrites only the days
-    that it touches. Those days are then converted and replaced in the mart. Each day is stamped
-    with the last batch added to it, which keeps a replay from adding it twice.
+    Instead a batch looks up the mart's totals for its own accounts and days, raises and converts
+    them, and writes just those rows. The mart must not hold the stream's postings already.
     """
+    key, amounts = LIVE_TURNOVER.key, ("credit_amount", "debet_amount")
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        days = Days.found_in(batch, "oper_date")
-        stored = warehouse.read(DAILY_TOTALS).where(days.holds("on_date"))
-        added = Days.found_in(stored.where(f"batch_no = {batch_no}"), "on_date")
-        pending = Days(set(days) - set(added))
-        raised = (
-            union_all([stored, daily_totals(batch)])
-            .where(pending.holds("on_date"))
-            .groupBy(*DAILY_TOTALS.key)
-            .agg(*(total(amount).alias(amount) for amount in ("credit_amount", "debet_amount")))
-            .withColumn("batch_no", F.lit(batch_no))
-        )
-        warehouse.replace_slices(DAILY_TOTALS, raised, pending)
-
-        totals = warehouse.read(DAILY_TOTALS).where(days.holds("on_date"))
-        booked = book_totals(totals, warehouse.read(ACCOUNTS), warehouse.read(RATES), days)
-        warehouse.replace_slices(TURNOVER, booked, days)
+        added = materialize(daily_totals(batch))
+        # The mart repeats a total for every version of its account and every rate.
+        earlier = LIVE_TURNOVER.earlier(warehouse, batch_no, added.select(*key))
+        both = union_all([earlier.select(*key, *amounts).distinct(), added])
+        raised = both.groupBy(*key).agg(*(total(amount).alias(amount) for amount in amounts))
+        days = Days.found_in(added, "on_date")
+        booked = book_totals(raised, warehouse.read(ACCOUNTS), warehouse.read(RATES), days)
+        LIVE_TURNOVER.store(warehouse, booked, batch_no)
 
     return for_each_batch(postings, warehouse, store)
 

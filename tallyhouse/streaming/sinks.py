@@ -8,9 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.dates import Days
-from tallyhouse.operators.skew import NO_HOT_KEYS, salted_join
-from tallyhouse.operators.upsert import upsert
 from tallyhouse.sources.scratch import ScratchScope, materialize
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.tables import Table
@@ -38,18 +35,3 @@ def for_each_batch(
 def store_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch_no: int) -> None:
     """Make ``rows`` the batch's own slice of a table that is sliced by ``batch_no``."""
     warehouse.replace_slices(table, rows.withColumn("batch_no", F.lit(batch_no)), [batch_no])
-
-
-def upsert_days(warehouse: Warehouse, table: Table, rows: DataFrame, days: Days) -> None:
-    """Replace the stored rows that share a key with ``rows``, rewriting only their ``days``."""
-    stored = warehouse.read(table).where(days.holds(table.sliced_by))
-    warehouse.replace_slices(table, upsert(stored, rows, table.key), days)
-
-
-def append_unseen(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
-    """Append the distinct rows that the table lacks, reading only the days that they fall on."""
-    days = Days.found_in(rows, table.sliced_by)
-    stored = warehouse.read(table).where(days.holds(table.sliced_by))
-    distinct = rows.selectExpr(*table.columns).distinct()
-    unseen = salted_join(distinct, stored, table.columns, "anti", hot=NO_HOT_KEYS, match_nulls=True)
-    warehouse.append(table, unseen)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime
 from functools import partial
 
@@ -14,8 +15,9 @@ from tallyhouse.plans import streams
 from tallyhouse.plans.catalog import PLANS, stated_sql
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import alerts, feeds, ingest, marts, sinks
-from tallyhouse.tables import ACCOUNTS, ARRIVED_POSTINGS, TURNOVER
-from tests.support import duck_over, frame_of, mismatch
+from tallyhouse.streaming.live import BATCH_NO, SETTLE_SETTING, LiveTable
+from tallyhouse.tables import ACCOUNTS, ARRIVED_POSTINGS, BALANCES, HISTORY, TURNOVER
+from tests.support import bag_of, duck_over, frame_of, mismatch, rows_of
 
 STREAMS = [name for name, plan in PLANS.items() if plan.__module__ == streams.__name__]
 
@@ -23,7 +25,7 @@ STREAMS = [name for name, plan in PLANS.items() if plan.__module__ == streams.__
 def _replay(warehouse, job, *batches):
     deliveries = [frame_of(warehouse.spark, ARRIVED_POSTINGS, batch) for batch in batches]
     bound = partial(job, warehouse=warehouse)
-    feeds.replay(deliveries, ARRIVED_POSTINGS, bound, f"{warehouse.root}/stream")
+    feeds.replay(deliveries, ARRIVED_POSTINGS, bound, f"{warehouse.root}/{uuid.uuid4().hex}")
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -49,7 +51,9 @@ def test_a_replayed_batch_changes_nothing(spark, awkward_dir, monkeypatch, name)
         monkeypatch.setattr(module, "for_each_batch", crashing_sink)
     monkeypatch.setattr(feeds, "catch_up", restart_after_crash)
 
-    result = PLANS[name](spark, awkward_dir)
+    settling = spark.newSession()
+    settling.conf.set(SETTLE_SETTING, "1")
+    result = PLANS[name](settling, awkward_dir)
     assert applied[1] == applied[2]
     assert mismatch(result, duck_over(awkward_dir), stated_sql(PLANS[name])) is None
 
@@ -61,7 +65,7 @@ def test_a_burst_is_counted_across_batches_and_a_clock_change(spark, warehouse):
         ("2018-03-11", 2, 1, 1, 1, f"2018-03-11 {time}") for time in ("02:00", "02:59", "03:00")
     )
     _replay(warehouse, alerts.alert_on_velocity, [early] * 6, [late] * 4, [late, next_hour])
-    stored = warehouse.read(alerts.VELOCITY_ALERTS).drop("alert_month")
+    stored = alerts.VELOCITY_ALERTS.read(warehouse).drop("arrival_date")
     assert stored.collect() == [(1, datetime(2018, 3, 11, 2), 11, 11)]
 
 
@@ -73,10 +77,59 @@ def test_a_mirror_in_a_later_batch_counts_for_exactly_a_day(warehouse):
     )
     batches = [original, original, at_once], [in_time, too_late], [much_later]
     _replay(warehouse, alerts.alert_on_reversals, *batches)
-    assert warehouse.read(alerts.REVERSAL_ALERTS).drop("alert_month").collect() == [
+    assert alerts.REVERSAL_ALERTS.read(warehouse).drop("arrival_date").collect() == [
         (1, 2, 10, 20, datetime(2018, 1, 1, 12), datetime(2018, 1, 2, 12))
     ]
-    assert warehouse.read(alerts.RECENT_POSTINGS).count() == 1
+
+
+def test_neither_lateness_nor_a_posting_from_the_future_loses_an_alert(spark, warehouse):
+    customer = ("2017-01-01", "2050-12-31", 1, "40817", PASSIVE, 1, "810")
+    warehouse.replace(ACCOUNTS, frame_of(spark, ACCOUNTS, [customer]))
+    debit = ("2018-01-01", 2, 1, 1, 1, "2018-01-01 23:45:00")
+    after_midnight = ("2018-01-02", 2, 1, 7, 7, "2018-01-02 00:15:00")
+    from_the_future = ("2018-01-02", 8, 9, 1, 1, "2099-01-01 00:00:00")
+    late_original = ("2018-01-01", 1, 2, 7, 7, "2018-01-01 09:00:00")
+    batches = [after_midnight, from_the_future], [from_the_future], [late_original, *[debit] * 9]
+    for job in (alerts.alert_on_velocity, alerts.alert_on_reversals):
+        _replay(warehouse, job, *batches)
+    bursts = alerts.VELOCITY_ALERTS.read(warehouse).select("window_start", "postings")
+    assert bursts.collect() == [(datetime(2018, 1, 1, 23, 30), 10)]
+    reversals = alerts.REVERSAL_ALERTS.read(warehouse).select("arrived_at", "reversed_at")
+    assert reversals.collect() == [(datetime(2018, 1, 1, 9), datetime(2018, 1, 2, 0, 15))]
+
+
+def test_a_one_row_batch_writes_its_changes_and_rewrites_nothing(spark, warehouse, tmp_path):
+    job, folder = partial(ingest.repair_history, warehouse=warehouse), f"{warehouse.root}/stream"
+    many = [(key, f"2018-01-0{day}", day, day + 2) for key in range(200) for day in (1, 3, 5)]
+    feeds.replay([frame_of(spark, HISTORY, many)], HISTORY, job, folder)
+    ingest.LIVE_HISTORY.settle(warehouse)
+    files = set((tmp_path / "warehouse" / HISTORY.layer).rglob("*.parquet"))
+
+    feeds.replay([frame_of(spark, HISTORY, [(7, "2018-01-02", 3, 99)])], HISTORY, job, folder)
+    assert files < set((tmp_path / "warehouse" / HISTORY.layer).rglob("*.parquet"))
+    written = warehouse.read(ingest.LIVE_HISTORY.recent).select("corrected_account_in_sum")
+    assert sorted(written.collect()) == [(3,), (99,)]
+    assert ingest.LIVE_HISTORY.read(warehouse).count() == len(many) + 1
+
+
+@pytest.mark.parametrize("key", [(), ("on_date", "account_rk")], ids=["added", "replaced"])
+def test_changes_are_settled_once_even_if_that_is_interrupted(spark, tmp_path, monkeypatch, key):
+    spark = spark.newSession()
+    spark.conf.set(SETTLE_SETTING, "2")
+    warehouse = Warehouse(spark, str(tmp_path), f"settling_{len(key)}_")
+    table = LiveTable(BALANCES if key else BALANCES.extended(BATCH_NO), key)
+    rows = [[("2018-01-01", 0, no, 0), ("2018-01-02", no, 0, 0)] for no in range(5)]
+    for batch_no, batch in enumerate(frame_of(spark, BALANCES, batch) for batch in rows):
+        if batch_no == 2:
+            with monkeypatch.context() as patch:
+                patch.setattr(warehouse, "clear_slices", lambda *_: None)
+                table.store(warehouse, batch, batch_no)
+            assert table.read(warehouse).count() == (4 if key else 6)
+        table.store(warehouse, batch, batch_no)
+        assert len(warehouse.slices(table.recent)) <= 2
+    current = [row for batch in rows for row in (batch[1:] if key else batch)]
+    current += rows[-1][:1] if key else []
+    assert rows_of(table.read(warehouse)) == bag_of(BALANCES, current)
 
 
 def test_folding_balance_changes_keeps_the_accounts_of_earlier_batches(warehouse):
