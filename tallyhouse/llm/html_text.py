@@ -146,13 +146,15 @@ def _content_roots(nodes: list[Node], scores: dict[Node, _Score]) -> set[Node]:
 
     path = list(_path_up(_region(scores[body].core, body)))
     threshold = min(scores[node].density for node in path)
-    roots, dense = {path[0]}, [body]
+    outermost_with_core: dict[Node, Node] = {}
+    dense = [body]
     while dense:
         node = dense.pop()
-        roots.add(_region(scores[node].core, node))
+        outermost_with_core.setdefault(scores[node].core, node)
         for child in node.children:
             if scores[child].density >= threshold and core_sum(child) >= least_sum:
                 dense.append(child)
+    roots = {_region(core, top) for core, top in outermost_with_core.items()}
     # Headings are too short to be dense, but those beside the path introduce the core.
     return roots | {child for node in path[1:3] for child in node.children if child.tag == "h1"}
 

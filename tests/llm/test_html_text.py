@@ -76,6 +76,10 @@ def test_deep_or_broken_markup_takes_no_recursion(repeated):
     assert main_text("text" + repeated * 50_000) == "text"
 
 
+def test_text_deep_in_quotations_is_found_in_linear_time():
+    assert main_text("<blockquote>" * 50_000 + "text") == "text"
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.sampled_from("<p> </p> <a> </a> <li> <td> <div> </div> <nav> <h1> x <".split())))
 def test_any_soup_of_tags_gives_trimmed_lines(pieces):
