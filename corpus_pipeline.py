@@ -63,4 +63,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with ScratchScope(spark) as scope:
         for _, stage in earlier:
             docs = materialize(stage(spark, docs, sf_dir))
+            scope.release_all_but(docs)
         return scope.keep(last(spark, docs, sf_dir))
