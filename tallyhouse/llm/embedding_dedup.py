@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Ragged, smallest_reachable
 from tallyhouse.llm.frames import Keyed, components, look_up, relabel, working_scope
-from tallyhouse.llm.workers import Values, map_groups, numpy_columns, ship_library
+from tallyhouse.llm.workers import Values, map_groups, numpy_columns, prepare_workers
 from tallyhouse.operators.skew import salted_join
 from tallyhouse.sources.scratch import materialize, materialize_counted
 
@@ -108,7 +108,7 @@ def _with_codes(vectors: DataFrame, tables: int, bits: int, seed: int) -> DataFr
                 codes = Ragged.of_lengths(codes, np.full(len(rows), tables))
                 yield rows.append_column("codes", codes.to_lists())
 
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     schema = f"{vectors.schema.toDDL()}, codes array<int>"
     return materialize(vectors.mapInArrow(add_codes, schema))
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import Ragged
 from tallyhouse.llm.frames import Keyed, by_key, look_up, working_scope
 from tallyhouse.llm.fuse_filter import FuseFilter
-from tallyhouse.llm.workers import Values, map_groups, ship_library, text_function
+from tallyhouse.llm.workers import Values, map_groups, prepare_workers, text_function
 from tallyhouse.operators.skew import LANE, NO_HOT_KEYS, in_every_lane, salted_join, shuffle_width
 from tallyhouse.sources.scratch import ScratchScope, materialize, materialize_counted
 
@@ -79,7 +79,7 @@ class Snapshot:
         Each filter travels to its bucket's probes, in several lanes if the batch is far larger
         than the snapshot. No task needs all the filters.
         """
-        ship_library(probes.sparkSession)
+        prepare_workers(probes.sparkSession)
         lanes = F.lit(max(math.ceil(count / (self.buckets * group_probes)), 1))
         routed = probes.select(
             "probe",

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Ragged, ranges
 from tallyhouse.llm.frames import unused_name, working_scope
-from tallyhouse.llm.tokenization import TOKENIZER_SLICE_BYTES, encode_documents, share_tokenizer
+from tallyhouse.llm.tokenization import encode_documents, share_tokenizer
 from tallyhouse.llm.workers import Values, map_groups, map_texts, numpy_columns
 from tallyhouse.sources.scratch import materialize
 
@@ -66,7 +66,7 @@ def cut_pieces(
 
     texts = documents.select(id_column, F.col(text_column).cast("string")).toDF("id", "text")
     schema = f"id {texts.dtypes[0][1]}, piece int, start long, length long, ids binary"
-    return map_texts(texts, cut, schema, TOKENIZER_SLICE_BYTES).withColumnRenamed("id", id_column)
+    return map_texts(texts, cut, schema).withColumnRenamed("id", id_column)
 
 
 def pack(

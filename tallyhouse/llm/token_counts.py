@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tallyhouse.llm.tokenization import TOKENIZER_SLICE_BYTES, ChunkMemo, share_tokenizer
+from tallyhouse.llm.tokenization import ChunkMemo, share_tokenizer
 from tallyhouse.llm.workers import text_function
 
 _REMEMBERED_WORDS = 1 << 15
@@ -41,7 +41,7 @@ def count_tokens(
     def count(texts: pa.Array) -> np.ndarray:
         return _counter(definition.value)(texts).sums()
 
-    n_tokens = text_function(documents.sparkSession, count, "long", TOKENIZER_SLICE_BYTES)
+    n_tokens = text_function(documents.sparkSession, count, "long")
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     counts = {"n_bytes": F.octet_length(text).cast("long"), "n_tokens": n_tokens(text)}
     return documents.withColumns(counts)

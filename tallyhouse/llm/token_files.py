@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tokenization import TOKENIZER_SLICE_BYTES, encode_documents, share_tokenizer
-from tallyhouse.llm.workers import arrow_schema, ship_library, slices
+from tallyhouse.llm.tokenization import encode_documents, share_tokenizer
+from tallyhouse.llm.workers import arrow_schema, prepare_workers, slices
 from tallyhouse.sources.literal import literal_rows
 
 _DOCUMENT_COLUMNS = "doc_id long, shard_offset long, n_tokens long, ids array<int>"
@@ -69,14 +69,14 @@ def write_tokens(
     an empty store. An existing store is never overwritten.
     """
     spark = documents.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     definition = share_tokenizer(spark, tokenizer_file)
     schema = arrow_schema(_DOCUMENT_COLUMNS)
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
         for batch in batches:
-            for part in slices(batch["text"], TOKENIZER_SLICE_BYTES):
+            for part in slices(batch["text"]):
                 ids = encode_documents(definition.value, batch["text"][part], end_id)
                 columns = [batch["doc_id"][part], written + ids.starts, ids.lengths, ids.to_lists()]
                 yield pa.record_batch(columns, schema=schema)

@@ -11,9 +11,10 @@ import json
 import os
 import re
 import string
+from array import array
 from collections.abc import Callable, Sequence
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -25,13 +26,9 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.llm.arrays import Ragged, hash_spans
-from tallyhouse.llm.workers import slices
 
-# Looking chunks up has a cost per call, so texts come in larger slices than elsewhere.
-TOKENIZER_SLICE_BYTES = 2 << 20
-
-_MEMO_BYTES = 48 << 20
-_NEW_CHUNK_BYTES = 1 << 13
+_MEMO_BYTES = 32 << 20
+_MEMO_SLOTS = 1 << 22
 # ASCII white space and separators, and the first UTF-8 bytes of all other white space.
 _MAY_START_SPACE = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 # ASCII punctuation, but for the apostrophe of contractions and the brackets of special tokens.
@@ -66,7 +63,7 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
 class ChunkMemo:
     """Maps texts to integers chunk by chunk, and remembers a bounded number of chunks.
 
-    A chunk is found through a sorted array of hashes and then compared byte by byte.
+    A hash table names the one stored chunk that a chunk may equal, and their bytes decide.
     """
 
     def __init__(
@@ -78,59 +75,75 @@ class ChunkMemo:
         self._cutter = _Cutter(settings)
         self._compute = compute
         self._max_bytes = max_bytes
-        self._chunks = pa.array([], pa.large_binary())
-        self._results = Ragged(np.zeros(0, np.int32), np.zeros(1, np.int64))
-        self._hashes, self._numbers = np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self._chunks, self._results = _Shelf(np.uint8), _Shelf(np.int32)
+        self._slots = np.zeros(_MEMO_SLOTS, np.int32)
 
     def __call__(self, texts: pa.Array) -> Ragged:
         """For each text, the results of its chunks end to end."""
         chunks, first_chunks = self._cutter.cut(Ragged.of_texts(texts))
         coded = chunks.to_binary().dictionary_encode()
-        numbers = self._remember(coded.dictionary)
-        results = self._results.take(numbers).take(coded.indices.to_numpy())
+        numbers = self._remember(Ragged.of_texts(coded.dictionary))
+        results = self._results.rows.take(numbers).take(coded.indices.to_numpy())
         self._trim()
         return Ragged(results.values, results.offsets[first_chunks])
 
-    def _remember(self, distinct: pa.Array) -> np.ndarray:
+    def _remember(self, distinct: Ragged) -> np.ndarray:
         """The number under which each chunk's result is stored, computing those that are new."""
-        spans = Ragged.of_texts(distinct)
-        hashes = hash_spans(spans.values, spans.starts, spans.lengths)
-        new = np.argsort(hashes)
-        places = np.searchsorted(self._hashes, hashes[new])
-        numbers = np.empty(len(distinct), np.int32)
-        if len(self._chunks):
-            numbers[new] = self._numbers.take(places, mode="clip")
-            differs = np.asarray(pc.not_equal(self._chunks.take(numbers), distinct))[new]
-            new, places = new[differs], places[differs]
-
-        as_met = np.sort(new)
-        numbers[as_met] = len(self._chunks) + np.arange(len(new))
-        unknown = distinct.take(as_met)
-        self._results = self._with_results_of(unknown)
-        self._chunks = pa.concat_arrays([self._chunks, unknown], pa.system_memory_pool())
-        self._hashes = np.insert(self._hashes, places, hashes[new])
-        self._numbers = np.insert(self._numbers, places, numbers[new])
+        slots = hash_spans(distinct.values, distinct.starts, distinct.lengths) % _MEMO_SLOTS
+        numbers = self._slots[slots]
+        stored = self._chunks.rows.to_binary().take(numbers)
+        is_new = np.asarray(pc.not_equal(stored, distinct.to_binary()))
+        new = distinct.take(is_new)
+
+        data, values, lengths = new.values.tobytes(), array("i"), []
+        for start, stop in pairwise(new.offsets.tolist()):
+            result = self._compute(data[start:stop])
+            values.extend(result)
+            lengths.append(len(result))
+        numbers[is_new] = self._slots[slots[is_new]] = self._chunks.count + np.arange(len(new))
+        self._chunks.extend(new)
+        self._results.extend(Ragged.of_lengths(np.asarray(values), lengths))
         return numbers
 
-    def _with_results_of(self, chunks: pa.Array) -> Ragged:
-        values, lengths = [self._results.values], [self._results.lengths]
-        for part in slices(chunks, _NEW_CHUNK_BYTES):
-            spans = Ragged.of_texts(chunks[part])
-            data = spans.values.tobytes()
-            bounds = pairwise(spans.offsets.tolist())
-            found = [self._compute(data[start:stop]) for start, stop in bounds]
-            values.append(np.fromiter(chain.from_iterable(found), np.int32))
-            lengths.append(np.fromiter(map(len, found), np.int64))
-        return Ragged.of_lengths(np.concatenate(values), np.concatenate(lengths))
-
     def _trim(self) -> None:
         """Forget the chunks that turned up last, as frequent ones turn up early."""
-        while self._chunks.nbytes + self._results.values.nbytes > self._max_bytes:
-            kept = len(self._chunks) * 7 // 8
-            offsets, stays = self._results.offsets[: kept + 1], self._numbers < kept
-            self._chunks = self._chunks[:kept]
-            self._results = Ragged(self._results.values[: offsets[-1]], offsets)
-            self._hashes, self._numbers = self._hashes[stays], self._numbers[stays]
+        while self._chunks.nbytes + self._results.nbytes > self._max_bytes:
+            self._chunks.count = self._results.count = max(self._chunks.count * 7 // 8, 1)
+            self._slots[self._slots >= self._chunks.count] = 0
+
+
+class _Shelf:
+    """Rows in buffers with room to spare, so that adding some does not copy the others.
+
+    Row 0 is empty and so equals no chunk.
+    """
+
+    def __init__(self, dtype: type) -> None:
+        self._values, self._offsets = np.zeros(0, dtype), np.zeros(2, np.int64)
+        self.count = 1
+
+    @property
+    def rows(self) -> Ragged:
+        return Ragged(self._values[: self._offsets[self.count]], self._offsets[: self.count + 1])
+
+    @property
+    def nbytes(self) -> int:
+        return self.rows.values.nbytes + self.rows.offsets[2:].nbytes
+
+    def extend(self, rows: Ragged) -> None:
+        end = self._offsets[self.count]
+        self._values = self._put(self._values, end, rows.values)
+        self._offsets = self._put(self._offsets, self.count, end + rows.offsets)
+        self.count += len(rows)
+
+    @staticmethod
+    def _put(buffer: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+        stop = start + len(values)
+        if stop > len(buffer):
+            used, buffer = buffer[:start], np.empty(4 * stop, buffer.dtype)
+            buffer[:start] = used
+        buffer[start:stop] = values
+        return buffer
 
 
 class _Cutter:

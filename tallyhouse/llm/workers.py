@@ -28,40 +28,36 @@ Values = np.ndarray | pa.Array | list
 BatchFunction = Callable[[pa.RecordBatch], Sequence[Values]]
 
 # Text is handled in slices of about this size, so that working arrays stay small.
-SLICE_BYTES = 1 << 19
+_SLICE_BYTES = 1 << 19
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * _SLICE_BYTES
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 _shipping = threading.Lock()
 
 
-def map_texts(
-    rows: DataFrame, function: BatchFunction, schema: str, slice_bytes: int = SLICE_BYTES
-) -> DataFrame:
+def map_texts(rows: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
     """Turn slices of rows that have a column ``text`` into the columns of ``schema``."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     result = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"], slice_bytes):
+            for part in slices(batch["text"]):
                 yield pa.record_batch(list(function(batch[part])), schema=result)
 
     return rows.mapInArrow(run, schema)
 
 
 def text_function(
-    spark: SparkSession,
-    function: Callable[[pa.Array], Values],
-    result_type: str,
-    slice_bytes: int = SLICE_BYTES,
+    spark: SparkSession, function: Callable[[pa.Array], Values], result_type: str
 ) -> Callable[[Column | str], Column]:
     """A column function that computes one value per text."""
-    ship_library(spark)
+    prepare_workers(spark)
     result = to_arrow_type(DataType.fromDDL(result_type))
 
     def run(texts: pa.Array) -> pa.Array:
-        parts = [pa.array(function(texts[part]), result) for part in slices(texts, slice_bytes)]
+        parts = [pa.array(function(texts[part]), result) for part in slices(texts)]
         return pa.chunked_array(parts, result).combine_chunks()
 
     return F.arrow_udf(run, result_type)
@@ -71,7 +67,7 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], function: BatchFunction, schema: str
 ) -> DataFrame:
     """Turn each group into the columns of ``schema``. The caller bounds the size of a group."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     result = arrow_schema(schema)
 
     def run(group: pa.Table) -> pa.Table:
@@ -91,15 +87,22 @@ def numpy_columns(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
     return [batch[name].to_numpy(zero_copy_only=False) for name in names]
 
 
-def slices(texts: pa.Array, slice_bytes: int) -> list[slice]:
+def slices(texts: pa.Array, slice_bytes: int = _SLICE_BYTES) -> list[slice]:
     """Runs of whole texts that exceed ``slice_bytes`` by less than one text."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     firsts = np.flatnonzero(np.diff(ends // slice_bytes, prepend=-1))
     return [slice(start, stop) for start, stop in pairwise([*firsts.tolist(), len(texts)])]
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to executors that cannot import it, once, through the shared folder."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Get a session ready to run this library's code in its Python workers.
+
+    Spark's usual batch of 10,000 documents takes tens of megabytes at each end of every task, so
+    a session that has not chosen a batch size gets a small one. Executors that cannot import the
+    library are sent it once, through the shared folder.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     with _shipping:
         if spark.sparkContext not in _supplied and not _executors_have_library(spark):
             spark.sparkContext.addPyFile(_write_archive(spark))
