@@ -3,15 +3,15 @@
 After Sun, Song and Liao, "DOM based content extraction via text density" (2011). A node's density
 is its characters per tag, lowered by its links. The subtree whose children's densities have the
 greatest sum is the core of the article. The lowest density on the path from there to the body is
-the threshold that other subtrees must reach to count as content too.
+the threshold that other subtrees must reach to count as content too. What the page itself labels as
+furniture is removed first.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -46,7 +46,7 @@ def extract_main_text(pages: DataFrame, *, html_column: str = "html") -> DataFra
 
 def main_text(html: str) -> str:
     """The article's blocks in page order, one per line, with single spaces within a block."""
-    nodes = _without_furniture(read_nodes(html))
+    nodes = _without_surroundings(_without_furniture(read_nodes(html)))
     scores = _score(nodes)
     content = _content_roots(nodes, scores)
     for node in nodes:
@@ -96,12 +96,26 @@ def _without_furniture(nodes: list[Node]) -> list[Node]:
             if node in holders:
                 holders.add(node.parent)
 
+    def is_wrapper(node: Node) -> bool:
+        is_titled = node in holds_title and node.tag != "header"
+        return node in holds_main or is_titled and 2 * chars[node] > chars[nodes[0]]
+
+    return _pruned(nodes, lambda node: node.is_furniture and not is_wrapper(node))
+
+
+def _without_surroundings(nodes: list[Node]) -> list[Node]:
+    """If some marked article has a top heading, drop the text outside such articles."""
+    inside = {node.article for node in nodes if node.tag == "h1" and node.article}
+    for node in nodes:
+        if node.parent in inside:
+            inside.add(node)
+    return _pruned(nodes, lambda node: not node.tag and node not in inside) if inside else nodes
+
+
+def _pruned(nodes: list[Node], goes: Callable[[Node], bool]) -> list[Node]:
     kept = {nodes[0]: None}
     for node in nodes[1:]:
-        is_wrapper = node in holds_main or (
-            node in holds_title and node.tag != "header" and 2 * chars[node] > chars[nodes[0]]
-        )
-        if node.parent in kept and (is_wrapper or not node.is_furniture):
+        if node.parent in kept and not goes(node):
             kept[node] = None
     for node in kept:
         node.children = [child for child in node.children if child in kept]
@@ -133,35 +147,28 @@ def _content_roots(nodes: list[Node], scores: dict[Node, _Score]) -> set[Node]:
     if scores[body].chars == scores[body].link_chars:
         return set()
 
-    def core_sum(node: Node) -> float:
-        return scores[scores[node].core].density_sum
-
-    # Where the page marks out articles, the densest one settles how far the content reaches.
-    titled = {node for title in nodes if title.tag == "h1" for node in islice(_path_up(title), 4)}
-    least_sum = _LEAST_SHARE * core_sum(body)
-    marked = [node for node in nodes if node.is_article]
-    if articles := [node for node in marked if node in titled or core_sum(node) >= least_sum]:
-        core = scores[max(articles, key=lambda node: (node in titled, core_sum(node)))].core
-        return {next(node for node in _path_up(core) if node.is_article)}
-
     path = list(_path_up(_region(scores[body].core, body)))
     threshold = min(scores[node].density for node in path)
+    least_sum = _LEAST_SHARE * scores[scores[body].core].density_sum
     outermost_with_core: dict[Node, Node] = {}
     dense = [body]
     while dense:
         node = dense.pop()
         outermost_with_core.setdefault(scores[node].core, node)
         for child in node.children:
-            if scores[child].density >= threshold and core_sum(child) >= least_sum:
+            score = scores[child]
+            if score.density >= threshold and scores[score.core].density_sum >= least_sum:
                 dense.append(child)
     roots = {_region(core, top) for core, top in outermost_with_core.items()}
     # Headings are too short to be dense, but those beside the path introduce the core.
-    return roots | {child for node in path[1:3] for child in node.children if child.tag == "h1"}
+    above = [] if path[0].article else path[1:3]
+    return roots | {child for node in above for child in node.children if child.tag == "h1"}
 
 
 def _region(node: Node, top: Node) -> Node:
-    """The element, at most ``top``, whose running text a node is part of."""
-    return next(above for above in _path_up(node) if above is top or above.tag not in _TEXT_TAGS)
+    """The article, or else the element up to ``top``, whose running text a node is part of."""
+    regions = (above for above in _path_up(node) if above is top or above.tag not in _TEXT_TAGS)
+    return node.article or next(regions)
 
 
 def _path_up(node: Node | None) -> Iterator[Node]:

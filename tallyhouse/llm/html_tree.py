@@ -17,7 +17,7 @@ def _names(names: str) -> frozenset[str]:
 
 
 HEADINGS = _names("h1 h2 h3 h4 h5 h6")
-ARTICLE_TAGS = _names("article main")
+_ARTICLE_TAGS = _names("article main")
 
 # Kinds of elements, as the HTML standard defines them.
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
@@ -71,7 +71,10 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False, slots=True)
 class Node:
-    """An element, or with no ``tag`` a block of text. The counts are a block's own."""
+    """An element, or with no ``tag`` a block of text. The counts are a block's own.
+
+    ``article`` is the innermost element, this one included, that is marked as main content.
+    """
 
     tag: str
     parent: Node | None
@@ -79,7 +82,7 @@ class Node:
     link_chars: int = 0
     links: int = 0
     is_furniture: bool = False
-    is_article: bool = False
+    article: Node | None = None
     children: list[Node] = field(default_factory=list)
 
 
@@ -131,16 +134,15 @@ class _TreeBuilder:
                 self.end_block()
             return
         attributes = _attributes(attribute_text)
-        in_article = any(self._open_tags[name] for name in ARTICLE_TAGS)
-        is_furniture = _is_furniture(tag, attributes, in_article)
+        is_furniture = _is_furniture(tag, attributes, in_article=bool(self._current.article))
         hides = _is_hidden(attributes)
         if tag in _BLOCKS:
             self.end_block()
             while self._current.tag == "p" or self._current.tag in _ENDS_BEFORE.get(tag, ()):
                 self.close(self._current.tag)
-            is_article = tag in ARTICLE_TAGS or attributes.get("role") in ARTICLE_TAGS
-            node = Node(tag, self._current, is_furniture=is_furniture, is_article=is_article)
-            self._current = self._attach(node)
+            self._current = self._attach(Node(tag, self._current, is_furniture=is_furniture))
+            if {tag, attributes.get("role")} & _ARTICLE_TAGS:
+                self._current.article = self._current
         elif attribute_text.endswith("/") and tag != "a":
             return
         else:
@@ -167,6 +169,7 @@ class _TreeBuilder:
                 break
 
     def _attach(self, node: Node) -> Node:
+        node.article = node.parent.article
         node.parent.children.append(node)
         self.nodes.append(node)
         return node

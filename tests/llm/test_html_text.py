@@ -107,3 +107,10 @@ def test_the_query_finds_the_article_element_of_each_page(spark, data_root):
         expected[page["page_id"]] = "\n".join(filter(None, blocks))
     found = queries.html_extraction(spark, f"{data_root}/sf0.1").select("page_id", "text")
     assert dict(found.collect()) == expected
+
+
+def test_density_alone_finds_the_article_when_the_markup_gives_no_hints(data_root):
+    pages = pq.read_table(f"{data_root}/sf0.1/pages.parquet")["html"].to_pylist()
+    hints = re.compile(r'(</?)(?:article|nav|footer|div class="ad")>')
+    agreeing = sum(main_text(hints.sub(r"\1div>", page)) == main_text(page) for page in pages)
+    assert agreeing > 0.9 * len(pages)
