@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import GOLDEN_GAMMA, Ragged, mix, spanning_links
+from tallyhouse.llm.arrays import GOLDEN_GAMMA, Ragged, mix, ranges, spanning_links
 from tallyhouse.llm.frames import (
     TILE,
     Keyed,
@@ -35,15 +35,15 @@ from tallyhouse.llm.frames import (
     working_scope,
 )
 from tallyhouse.llm.jaccard_join import Similarity
-from tallyhouse.llm.words import Words, shingle_sets, shingles, sliding, without_runs
+from tallyhouse.llm.words import Words, opens_run, shingle_sets, shingles, sliding
 from tallyhouse.llm.workers import Values, map_groups, map_texts, numpy_columns
+from tallyhouse.operators.sets import union_all
 from tallyhouse.operators.skew import HotKeys, salted_join
 from tallyhouse.sources.scratch import materialize
 
 _CLEANED_COLUMNS = (
     "key long, text string, removed_words long, removed_spans array<struct<start: int, stop: int>>"
 )
-_MASK_BITS = 64
 _WHITE_SPACE = b" \t\n\v\f\r"
 
 
@@ -96,10 +96,7 @@ def remove_repeated_passages(
         suspects = materialize(by_key(texts, suspect_keys, "semi"))
         cuts = _similar_paragraphs(suspects, bands, repeats)
         cuts = cuts.union(_repeated_windows(suspects, repeats))
-        per_document = cuts.groupBy("key").agg(
-            F.expr("collect_list(struct(first_word, mask, n_words)) AS cuts")
-        )
-        cleaned = scope.keep(map_texts(suspects.join(per_document, "key"), _cut, _CLEANED_COLUMNS))
+        cleaned = scope.keep(map_texts(_with_stretches(suspects, cuts), _cut, _CLEANED_COLUMNS))
     untouched = by_key(texts, cleaned.select("key"), "anti").selectExpr("*", "0L", "array()")
     return keyed.with_ids(cleaned.union(untouched), {"key": id_column})
 
@@ -135,6 +132,12 @@ class _Paragraphs:
         return cls(owners, first_words, lines.lengths[is_long], sets)
 
 
+def _window_minhashes(words: Ragged, repeats: Repeats) -> Ragged:
+    """Each window's lowest shingle. Shingles of half a window hardly ever agree by chance."""
+    width = math.ceil(repeats.min_words / 2)
+    return sliding(shingles(words, width), repeats.min_words - width + 1, np.minimum)
+
+
 def _sign(repeats: Repeats, batch: pa.RecordBatch) -> list[Values]:
     """The buckets of each paragraph, then those of each text's windows, with no ``first_word``."""
     words = Words.of(batch["text"])
@@ -142,13 +145,11 @@ def _sign(repeats: Repeats, batch: pa.RecordBatch) -> list[Values]:
     paragraphs = _Paragraphs.of(words, hashes, repeats)
     bands = band_hashes(paragraphs.sets, *repeats.banding())
     of_paragraphs = Ragged.of_lengths(bands.ravel(), np.full(len(bands), bands.shape[1]))
-    # Shingles of half a window hardly ever agree by chance.
-    width = math.ceil(repeats.min_words / 2)
-    lowest = sliding(shingles(hashes, width), repeats.min_words - width + 1, np.minimum)
+    lowest = _window_minhashes(hashes, repeats)
     return [
         pa.concat_arrays([batch["key"].take(paragraphs.owners), batch["key"]]),
         pa.concat_arrays([pa.array(paragraphs.first_words), pa.nulls(len(batch), pa.int64())]),
-        pa.concat_arrays([of_paragraphs.to_lists(), without_runs(lowest).to_lists()]),
+        pa.concat_arrays([of_paragraphs.to_lists(), lowest.where(opens_run(lowest)).to_lists()]),
     ]
 
 
@@ -186,7 +187,7 @@ def _similar_paragraphs(suspects: DataFrame, bands: DataFrame, repeats: Repeats)
         clustered = materialize(relabel(alone, "component", components(links)))
         keepers = clustered.groupBy("component").agg(F.min("key").alias("keeper"))
         removed = look_up(clustered, keepers, ["component"]).where("key != keeper")
-        return scope.keep(removed.selectExpr("key", "first_word", "1L AS mask", "n_words"))
+        return scope.keep(removed.select("key", "first_word", "n_words"))
 
 
 def _verify(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -232,33 +233,69 @@ def _compare_tile(similarity: Similarity, tile: pa.RecordBatch) -> tuple[Values,
 
 
 def _repeated_windows(suspects: DataFrame, repeats: Repeats) -> DataFrame:
-    """Cuts for windows that an earlier document has; bit ``i`` starts one at ``first_word + i``."""
-
-    def hash_windows(batch: pa.RecordBatch) -> list[Values]:
-        hashes = Words.of(batch["text"]).hashes()
-        return [batch["key"], shingles(hashes, repeats.min_words).to_lists()]
+    """Cuts for the windows that an earlier document has.
 
+    Neighbouring windows with the same MinHash form a *run*. Most repeats are whole runs, so single
+    windows are compared only among different runs of one bucket.
+    """
     with working_scope(suspects.sparkSession) as scope:
-        hashed = materialize(map_texts(suspects, hash_windows, "key long, hashes array<long>"))
-        windows = hashed.select("key", F.posexplode("hashes").alias("word", "window"))
-        holders = windows.groupBy("window").agg(F.expr("nullif(min(key), max(key)) AS keeper"))
-        repeated = look_up(windows, holders.dropna(), ["window"]).where("key != keeper")
-        block = F.expr(f"bigint(word - word % {_MASK_BITS}) AS first_word")
-        mask = F.expr(f"bit_or(shiftleft(1L, word % {_MASK_BITS})) AS mask")
-        cuts = repeated.groupBy("key", block).agg(mask)
-        return scope.keep(cuts.withColumn("n_words", F.lit(repeats.min_words).cast("long")))
+        columns = "key long, first_word long, n_words long, bucket long, run long"
+        runs = materialize(map_texts(suspects, partial(_find_runs, repeats), columns))
+        holders = F.min("key").alias("keeper"), F.expr("min(key) < max(key) AS shared")
+        distinct = materialize(runs.groupBy("run").agg(F.min("bucket").alias("bucket"), *holders))
+        keepers = distinct.where("shared").select("run", "keeper")
+        runs = materialize(look_up(runs, keepers, ["run"], "left").drop("run"))
+
+        varied = distinct.groupBy("bucket").agg(F.expr("min(keeper) < max(keeper) AS varied"))
+        originals = runs.where("key = coalesce(keeper, key)")
+        unsure = look_up(originals, varied.where("varied").select("bucket"), ["bucket"], "semi")
+        columns = "key long, first_word long, window long"
+        windows = map_texts(_with_stretches(suspects, unsure), partial(_windows, repeats), columns)
+        windows = materialize(windows).withColumn("n_words", F.lit(repeats.min_words))
+        keepers = windows.groupBy("window").agg(*holders).where("shared").drop("shared")
+        judged = union_all([runs, look_up(windows, keepers, ["window"])])
+        return scope.keep(judged.where("key != keeper").select("key", "first_word", "n_words"))
+
+
+def _find_runs(repeats: Repeats, batch: pa.RecordBatch) -> list[Values]:
+    hashes = Words.of(batch["text"]).hashes()
+    lowest, windows = _window_minhashes(hashes, repeats), shingles(hashes, repeats.min_words)
+    firsts = np.flatnonzero(opens_run(lowest))
+    owners, lengths = lowest.owners()[firsts], np.diff(firsts, append=len(lowest.values))
+    places = firsts - lowest.starts[owners], lengths + repeats.min_words - 1
+    digests = np.add.reduceat(windows.values, firsts)
+    return [batch["key"].take(owners), *places, lowest.values[firsts], digests]
+
+
+def _windows(repeats: Repeats, batch: pa.RecordBatch) -> list[Values]:
+    """The windows within each text's stretches."""
+    windows = shingles(Words.of(batch["text"]).hashes(), repeats.min_words)
+    owners, first_words, n_words = _stretches(batch)
+    counts = n_words - repeats.min_words + 1
+    owners, places = np.repeat(owners, counts), ranges(first_words, counts)
+    return [batch["key"].take(owners), places, windows.values[windows.starts[owners] + places]]
+
+
+def _with_stretches(texts: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The texts that have stretches of words, each with its list, which its length bounds."""
+    listed = F.expr("collect_list(struct(first_word, n_words)) AS stretches")
+    return texts.join(stretches.groupBy("key").agg(listed), "key")
+
+
+def _stretches(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """The row, the first word and the number of words of each stretch in a batch."""
+    owners = np.repeat(np.arange(len(batch)), batch["stretches"].value_lengths().to_numpy())
+    stretches = pa.RecordBatch.from_struct_array(batch["stretches"].flatten())
+    return [owners, *numpy_columns(stretches, "first_word", "n_words")]
 
 
 def _cut(batch: pa.RecordBatch) -> list[Values]:
-    """Apply each text's cuts."""
+    """Remove each text's stretches, which may overlap."""
     words = Words.of(batch["text"])
-    cuts = pa.RecordBatch.from_struct_array(batch["cuts"].flatten())
-    first_words, masks, n_words = numpy_columns(cuts, "first_word", "mask", "n_words")
-    owners = np.repeat(np.arange(len(batch)), batch["cuts"].value_lengths().to_numpy())
-    cut, bit = np.nonzero((masks[:, None] >> np.arange(_MASK_BITS)) & 1)
-    begins = words.starts.starts[owners[cut]] + first_words[cut] + bit
+    owners, first_words, n_words = _stretches(batch)
+    begins = words.starts.starts[owners] + first_words
     count_at = partial(np.bincount, minlength=len(words.stops) + 1)
-    depth = np.cumsum(count_at(begins) - count_at(begins + n_words[cut]))
+    depth = np.cumsum(count_at(begins) - count_at(begins + n_words))
     removed = Ragged(depth[:-1] > 0, words.starts.offsets)
 
     originals = Ragged.of_texts(batch["text"])

@@ -77,15 +77,15 @@ def shingle_sets(words: Ragged, width: int) -> Ragged:
     found = shingles(words, width)
     for row in found:
         row.sort()
-    return without_runs(found)
+    return found.where(opens_run(found))
 
 
-def without_runs(rows: Ragged) -> Ragged:
-    """Drop each value that equals the one before it in its row."""
+def opens_run(rows: Ragged) -> np.ndarray:
+    """Whether each value is the first of its row or differs from the one before it."""
     differs = np.ones(len(rows.values) + 1, bool)
     differs[1:-1] = rows.values[1:] != rows.values[:-1]
     differs[rows.offsets] = True
-    return rows.where(differs[:-1])
+    return differs[:-1]
 
 
 def _chain(left: np.ndarray, right: np.ndarray) -> np.ndarray:
