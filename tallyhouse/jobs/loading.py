@@ -58,7 +58,9 @@ def load_detail_layer(
     with RunLog(warehouse, LOAD_JOB, starts=starts) as log, ScratchScope(spark):
 
         def prepare(extract: Extract) -> _Load:
-            return _Load(warehouse, read_extract(spark, f"{folder}/{extract.file_name}", extract))
+            read = partial(read_extract, spark, f"{folder}/{extract.file_name}", extract)
+            measure = partial(_slice_sizes, warehouse, extract.table)
+            return _Load(warehouse, *run_concurrently(spark, call, [read, measure]))
 
         def finish(load: _Load) -> LoadResult:
             result = load.write()
@@ -124,13 +126,11 @@ def preview_load(stored: DataFrame, checked: CheckedLines) -> DataFrame:
 class _Load:
     """The load of one file, worked out as far as it can be without changing the table."""
 
-    def __init__(self, warehouse: Warehouse, file: CheckedFile) -> None:
+    def __init__(self, warehouse: Warehouse, file: CheckedFile, slice_sizes: dict) -> None:
         self._warehouse = warehouse
         self.file, self.table = file, file.extract.table
-        warehouse.create(self.table)
         self._stored = warehouse.read(self.table)
-        slice_column = self.table.sliced_by or F.lit(None)
-        self._slice_sizes = dict(self._stored.groupBy(slice_column).count().collect())
+        self._slice_sizes = slice_sizes
         if self.table.key:
             self._changes, self._named_keys = materialize_counted(winning_lines(file))
 
@@ -157,6 +157,15 @@ class _Load:
         return self._warehouse.replace_slices(table, rewritten, named).total() - replaced
 
 
+def _slice_sizes(warehouse: Warehouse, table: Table) -> dict[object, int]:
+    """The stored rows per slice, or all as one if a load replaces the table whole."""
+    warehouse.create(table)
+    stored = warehouse.read(table)
+    if table.key and table.sliced_by:
+        return dict(stored.groupBy(table.sliced_by).count().collect())
+    return {None: stored.count()}
+
+
 def _quarantine(warehouse: Warehouse, files: Sequence[CheckedFile]) -> None:
     """Replace the rejects of all files in one write, as the table can have only one writer."""
     names = [file.extract.file_name for file in files]
