@@ -15,23 +15,24 @@ import hashlib
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Ragged
 from tallyhouse.llm.frames import Keyed, by_key, look_up, working_scope
 from tallyhouse.llm.fuse_filter import FuseFilter
 from tallyhouse.llm.workers import Values, map_groups, prepare_workers, text_function
-from tallyhouse.operators.skew import LANE, NO_HOT_KEYS, in_every_lane, salted_join, shuffle_width
+from tallyhouse.operators.sets import union_all
+from tallyhouse.operators.skew import LANE, NO_HOT_KEYS, in_every_lane, shuffle_width
 from tallyhouse.sources.scratch import ScratchScope, materialize, materialize_counted
 
 _TEXT_COLUMNS = "bucket int, probe long, text_id long, body binary"
 _FILTER_COLUMNS = "bucket int, buckets int, filter binary"
 _MAX_LISTED_BUCKETS = 500
+_TEXTS_PER_LANE = 64
 
 
 def sha256(body: memoryview) -> bytes:
@@ -118,19 +119,18 @@ def match_batch(
         keyed_probes = digests.selectExpr("key", "xxhash64(digest) AS probe")
         probes, count = materialize_counted(keyed_probes.groupBy("probe").count())
         positives = [materialize(snapshot.screen(probes, count)) for snapshot in snapshots]
-        doubtful = reduce(DataFrame.union, positives, probes.where("count > 1").select("probe"))
-        suspects = look_up(keyed_probes, doubtful, ["probe"], "semi")
-        suspects = materialize(_with_bodies(batch, suspects))
+        repeated = probes.where("count > 1")
+        doubtful = union_all([repeated, *positives]).groupBy("probe").agg(_lanes(spark))
+        suspects = materialize(_with_bodies(batch, look_up(keyed_probes, doubtful, ["probe"])))
 
-        groups = suspects.groupBy("probe", "body").agg(F.max("key").alias("text_id"))
+        groups = suspects.groupBy("probe", "body", "lanes").agg(F.max("key").alias("text_id"))
         for snapshot, passed in zip(snapshots, positives, strict=True):
-            stored = snapshot.texts_of(passed).selectExpr("probe", "body", "text_id AS stored_id")
+            stored = snapshot.texts_of(passed).selectExpr("probe", "body", "text_id AS stored")
             groups = groups.join(stored, ["probe", "body"], "left")
-            groups = groups.selectExpr("probe", "body", "coalesce(stored_id, text_id) AS text_id")
+            groups = groups.withColumn("text_id", F.coalesce("stored", "text_id")).drop("stored")
 
-        groups = groups.withColumnRenamed("body", "group_body")
-        same_bytes = F.expr("body = group_body")
-        checked = salted_join(suspects, groups, ["probe"], "inner", condition=same_bytes)
+        spread = suspects.withColumn(LANE, F.pmod(F.hash("key"), "lanes"))
+        checked = spread.join(in_every_lane(groups, F.col("lanes")), ["probe", "body", LANE])
         matches = digests.join(checked.select("key", "text_id"), "key", "left")
         return scope.keep(matches.withColumn("text_id", F.coalesce("text_id", "key")))
 
@@ -180,6 +180,12 @@ def _verdicts(texts: DataFrame, scope: ScratchScope) -> DataFrame:
     )
 
 
+def _lanes(spark: SparkSession) -> Column:
+    """Among how many tasks the byte checks of a probe's ``count`` rows are shared."""
+    needed = F.ceil(F.coalesce(F.max("count"), F.lit(1)) / _TEXTS_PER_LANE)
+    return F.least(needed, F.lit(shuffle_width(spark))).alias("lanes")
+
+
 def _normalised(texts: pa.Array) -> Ragged:
     return Ragged.of_texts(pc.ascii_lower(texts))
 
