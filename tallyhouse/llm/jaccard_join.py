@@ -47,13 +47,15 @@ _LINK_COLUMNS = "src long, dst long"
 _PROFILE_COLUMNS = "key long, n_shingles long, digest binary, lowest array<long>, spare long"
 # Step 2 asks for one shared hash, and for one more per this many shingles.
 _SHINGLES_PER_WITNESS = 14
+# A search also costs a step for each document of the shard, however short it is.
+_WEIGHT = "size + 2000"
 
 
 @dataclass(frozen=True)
 class Similarity:
     """Texts link if the Jaccard similarity of their ``width``-word shingles reaches ``threshold``.
 
-    A shard holds about ``shard_shingles`` shingles, which changes no result.
+    A shard holds at most about ``shard_shingles`` shingles, which changes no result.
     """
 
     width: int = 5
@@ -198,7 +200,7 @@ def _homes(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document's ``shard``. The documents of a very popular shingle fill several."""
     best = F.expr("max(struct(popularity, shingle, hub, size)) AS best")
     anchored = materialize(prefixes.groupBy("key").agg(best).select("key", "best.*"))
-    lanes = F.ceil(F.sum("size") / similarity.shard_shingles).alias("lanes")
+    lanes = F.ceil(F.sum(F.expr(_WEIGHT)) / similarity.shard_shingles).alias("lanes")
     crowded = anchored.groupBy("shingle").agg(lanes).where("lanes > 1")
     shard = "xxhash64(shingle, pmod(xxhash64(key), coalesce(lanes, 1))) AS shard"
     placed = look_up(anchored, crowded, ["shingle"], "left")
@@ -258,7 +260,7 @@ def _search_visited(
         index = ShardIndex(members.take(~visitor), similarity.ratio)
         return link_classes(index, classes[~visitor], members.take(visitor), classes[visitor])
 
-    columns = "key", "component", "shard AS bucket", "size AS weight"
+    columns = "key", "component", "shard AS bucket", f"{_WEIGHT} AS weight"
     members = homes.selectExpr(*columns, "false AS visitor")
     members = members.union(visits.selectExpr(*columns, "true AS visitor"))
     tiles = in_tiles(members, similarity.shard_shingles)
