@@ -1,14 +1,19 @@
 """Near-duplicate vectors by random-hyperplane hashing, exact cosines and connected components.
 
-In each of several tables, a vector's code is the signs of its products with a few random planes
-(Charikar, 2002). Vectors with the same code are compared in double precision, in tiles of bounded
-size. A pair counts only in the first table that brings it together, so link counts add up without
-the pairs ever being written. Equal vectors are compared once, whatever their number.
+A vector's *sketch* is the signs of its products with a pool of random planes (Charikar, 2002). Each
+of several tables draws a few of those planes, and vectors with the same signs there share a bucket.
+
+Only sketches travel to every table. Two vectors of a bucket are *candidates* if their sketches are
+close and no earlier table has brought them together, which the sketches tell as well. A vector then
+goes just where it has candidates, to be compared in double precision. As every pair has one place,
+link counts add up without the pairs ever being written. Buckets are cut into tiles of bounded size,
+and equal vectors are compared once, whatever their number.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -21,10 +26,14 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import Ragged, smallest_reachable
 from tallyhouse.llm.frames import Keyed, components, look_up, relabel, working_scope
 from tallyhouse.llm.workers import Values, map_groups, numpy_columns, prepare_workers
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import NO_HOT_KEYS, salted_join
 from tallyhouse.sources.scratch import materialize, materialize_counted
 
 _MIN_BITS, _MAX_BITS = 6, 31
+_PLANES = 256
+_SKETCH = [f"signs_{word}" for word in range(_PLANES // 64)]
+_TILE = ["bucket", "low", "high"]
+_PLACE = ["leader", "table", "lane", *_TILE]
 _IS_COMPARABLE = (
     "forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
 )
@@ -48,12 +57,42 @@ class Hashing:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
             raise ValueError("the threshold and the recall must lie between 0 and 1")
 
+    @property
+    def max_distance(self) -> int:
+        """In how many signs candidates may differ. It uses a tenth of the permitted misses."""
+        at_least = np.cumsum(self._distance_chances()[::-1])
+        return int(np.count_nonzero(at_least > (1 - self.recall) / 10)) - 1
+
     def shape(self, n_vectors: int) -> tuple[int, int]:
         """The number of tables, and of planes in each."""
         bits = math.ceil(math.log2(max(n_vectors / self.bucket_vectors, 1)))
         bits = min(max(bits, _MIN_BITS), _MAX_BITS)
-        missed = 1 - (1 - math.acos(self.threshold) / math.pi) ** bits
-        return math.ceil(math.log(1 - self.recall, missed)) if missed else 1, bits
+        chances, missed = self._distance_chances(), np.ones(_PLANES + 1)
+        for distance in range(self.max_distance + 1):
+            missed[distance] -= math.comb(_PLANES - distance, bits) / math.comb(_PLANES, bits)
+
+        def are_enough(tables: int) -> bool:
+            return chances @ missed**tables <= 1 - self.recall
+
+        return bisect_left(range(1 << 31), True, key=are_enough), bits
+
+    def masks(self, n_vectors: int) -> np.ndarray:
+        """For each table, a sketch with the bits of its planes set."""
+        tables, bits = self.shape(n_vectors)
+        is_drawn = np.tile(np.arange(_PLANES) < bits, (tables, 1))
+        return _packed(np.random.default_rng(self.seed).permuted(is_drawn, axis=1))
+
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """The signs of vectors of one length, 64 to an integer."""
+        length = vectors.shape[1]
+        planes = np.random.default_rng([self.seed, length]).normal(size=(length, _PLANES))
+        return _packed(vectors @ planes > 0)
+
+    def _distance_chances(self) -> np.ndarray:
+        """How likely a pair right at the threshold is to differ in 0, 1, 2, ... signs."""
+        parted, distances = math.acos(self.threshold) / math.pi, np.arange(_PLANES + 1)
+        ways = np.array([math.comb(_PLANES, distance) for distance in distances], float)
+        return ways * parted**distances * (1 - parted) ** (_PLANES - distances)
 
 
 def near_duplicate_vectors(
@@ -77,10 +116,7 @@ def near_duplicate_vectors(
         totals = F.min("key").alias("leader"), F.count("*").alias("copies")
         distinct, count = materialize_counted(usable.groupBy("vector").agg(*totals))
 
-        compare = partial(_compare_tile, hashing.threshold)
-        tiles = _tiles(_with_codes(distinct, *hashing.shape(count), hashing.seed), hashing)
-        columns = "leader long, found long, root long"
-        found = materialize(map_groups(tiles, ["bucket", "low", "high"], compare, columns))
+        found = _search(distinct, hashing, hashing.masks(count))
         labels = components(found.selectExpr("leader AS src", "root AS dst"))
 
         repeated = distinct.where("copies > 1")
@@ -96,32 +132,42 @@ def near_duplicate_vectors(
         return scope.keep(keyed.with_ids(result, {"key": id_column, "leader": "component_id"}))
 
 
-def _with_codes(vectors: DataFrame, tables: int, bits: int, seed: int) -> DataFrame:
-    def add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search(vectors: DataFrame, hashing: Hashing, masks: np.ndarray) -> DataFrame:
+    """Screen every tile by its sketches, then send it only the vectors that have candidates."""
+    sketched = _with_sketches(vectors, hashing)
+    tiles = _tiles(sketched, hashing, masks)
+    screen = partial(_screen_tile, hashing.max_distance, masks)
+    places = map_groups(tiles, _TILE, screen, tiles.select(_PLACE).schema.toDDL())
+    wanted = look_up(sketched, places, ["leader"], hot=NO_HOT_KEYS)
+    compare = partial(_compare_tile, hashing.threshold, hashing.max_distance, masks)
+    return materialize(map_groups(wanted, _TILE, compare, "leader long, found long, root long"))
+
+
+def _with_sketches(vectors: DataFrame, hashing: Hashing) -> DataFrame:
+    def add_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lengths = batch["vector"].value_lengths().to_numpy()
+            lengths = batch["length"].to_numpy()
             for length in np.unique(lengths).tolist():
                 rows = batch.filter(lengths == length)
-                planes = np.random.default_rng([seed, length]).normal(size=(length, tables * bits))
-                signs = (_matrix(rows["vector"]) @ planes > 0).reshape(-1, bits)
-                codes = (signs @ (1 << np.arange(bits))).astype(np.int32)
-                codes = Ragged.of_lengths(codes, np.full(len(rows), tables))
-                yield rows.append_column("codes", codes.to_lists())
+                words = hashing.sketches(_matrix(rows["vector"])).T
+                yield pa.record_batch([*rows.columns, *words], [*rows.column_names, *_SKETCH])
 
     prepare_workers(vectors.sparkSession)
-    schema = f"{vectors.schema.toDDL()}, codes array<int>"
-    return materialize(vectors.mapInArrow(add_codes, schema))
-
-
-def _tiles(vectors: DataFrame, hashing: Hashing) -> DataFrame:
-    """Each vector once per table and tile, with its codes in the ``earlier`` tables."""
-    entries = vectors.select("*", F.posexplode("codes").alias("table", "code")).selectExpr(
-        "leader",
-        "copies",
-        "vector",
-        "slice(codes, 1, table) AS earlier",
-        "xxhash64(size(vector), table, code) AS bucket",
-    )
+    vectors = vectors.withColumn("length", F.size("vector"))
+    schema = ", ".join([vectors.schema.toDDL(), *(f"{word} long" for word in _SKETCH)])
+    return materialize(vectors.mapInArrow(add_sketches, schema))
+
+
+def _tiles(vectors: DataFrame, hashing: Hashing, masks: np.ndarray) -> DataFrame:
+    """Each vector's sketch once per table and tile."""
+    table = F.col("table")
+    code = [
+        F.col(word).bitwiseAND(F.lit(drawn)[table])
+        for word, drawn in zip(_SKETCH, masks.T, strict=True)
+    ]
+    entries = vectors.withColumn("table", F.expr(f"explode(sequence(0, {len(masks) - 1}))"))
+    bucket = F.xxhash64("length", table, *code).alias("bucket")
+    entries = entries.select("leader", table, *_SKETCH, bucket)
     lanes = F.ceil(F.count("*") / (2 * hashing.bucket_vectors)).alias("lanes")
     crowded = entries.groupBy("bucket").agg(lanes).where("lanes > 1")
     spread = look_up(entries, crowded, ["bucket"], "left").selectExpr(
@@ -133,21 +179,25 @@ def _tiles(vectors: DataFrame, hashing: Hashing) -> DataFrame:
     return spread.selectExpr(*entries.columns, "lane", *tile)
 
 
-def _compare_tile(threshold: float, tile: pa.RecordBatch) -> list[Values]:
+def _screen_tile(max_distance: int, masks: np.ndarray, tile: pa.RecordBatch) -> list[Values]:
+    """The places of the vectors that have a candidate in this tile."""
+    rows, columns, are_candidates = _candidates(max_distance, masks, tile)
+    wanted = np.union1d(rows[are_candidates.any(axis=1)], columns[are_candidates.any(axis=0)])
+    return tile.select(_PLACE).take(wanted).columns
+
+
+def _compare_tile(
+    threshold: float, max_distance: int, masks: np.ndarray, tile: pa.RecordBatch
+) -> list[Values]:
     """For each vector with new links: how many rows they lead to, and a vector to connect it to."""
     leaders, copies = numpy_columns(tile, "leader", "copies")
-    lane, low, high = numpy_columns(tile, "lane", "low", "high")
+    rows, columns, are_candidates = _candidates(max_distance, masks, tile)
     vectors = _matrix(tile["vector"])
     squares = np.einsum("ij,ij->i", vectors, vectors)
-    rows, columns = np.flatnonzero(lane == low), np.flatnonzero(lane == high)
     cosines = vectors[rows] @ vectors[columns].T
     cosines /= np.sqrt(np.outer(squares[rows], squares[columns]))
-    linked = cosines >= threshold
-    left, right = np.nonzero(np.triu(linked, 1) if low[0] == high[0] else linked)
+    left, right = np.nonzero(are_candidates & (cosines >= threshold))
     left, right = rows[left], columns[right]
-    for codes in tile["earlier"].flatten().to_numpy().reshape(len(tile), -1).T:
-        is_new = codes[left] != codes[right]
-        left, right = left[is_new], right[is_new]
 
     found = np.zeros(len(tile), np.int64)
     np.add.at(found, left, copies[right])
@@ -156,6 +206,36 @@ def _compare_tile(threshold: float, tile: pa.RecordBatch) -> list[Values]:
     return [column[found > 0] for column in (leaders, found, roots)]
 
 
+def _candidates(
+    max_distance: int, masks: np.ndarray, tile: pa.RecordBatch
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The members of a tile's two lanes, and a matrix of the pairs that are candidates here."""
+    table, lane, low, high = numpy_columns(tile, "table", "lane", "low", "high")
+    rows, columns = np.flatnonzero(lane == low), np.flatnonzero(lane == high)
+    words = np.array(numpy_columns(tile, *_SKETCH)).view(np.uint64)
+    distances = np.zeros((len(rows), len(columns)), np.uint16)
+    for word in words:
+        distances += np.bitwise_count(word[rows, None] ^ word[columns])
+    are_close = distances <= max_distance
+    left, right = np.nonzero(np.triu(are_close, 1) if low[0] == high[0] else are_close)
+
+    for mask in masks[: table[0]].view(np.uint64):
+        if not len(left):
+            break
+        codes = words & mask[:, None]
+        are_apart = np.zeros(len(left), bool)
+        for word in codes:
+            are_apart |= word[rows][left] != word[columns][right]
+        left, right = left[are_apart], right[are_apart]
+    are_candidates = np.zeros_like(are_close)
+    are_candidates[left, right] = True
+    return rows, columns, are_candidates
+
+
+def _packed(signs: np.ndarray) -> np.ndarray:
+    return np.packbits(signs, axis=1).view(np.int64)
+
+
 def _matrix(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length, each scaled by a power of two so that no square overflows."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)

@@ -6,6 +6,7 @@ from collections import Counter
 from math import inf, nan
 
 import numpy as np
+import pytest
 
 from tallyhouse.llm.embedding_dedup import Hashing, near_duplicate_vectors
 from tallyhouse.sources.literal import literal_rows
@@ -59,3 +60,20 @@ def test_an_empty_table_has_no_links(spark):
 
 def test_codes_grow_with_the_input():
     assert Hashing().shape(0)[1] < Hashing().shape(10**6)[1] < Hashing().shape(10**10)[1]
+
+
+@pytest.mark.parametrize(("threshold", "n_vectors"), [(0.9, 10**3), (0.9, 10**8), (0.6, 10**5)])
+def test_pairs_right_at_the_threshold_are_candidates_as_often_as_promised(threshold, n_vectors):
+    hashing = Hashing(threshold, recall=0.95)
+    axes, _ = np.linalg.qr(np.random.default_rng(1).normal(size=(10_000, 200, 2)))
+    turned = axes @ [threshold, np.sqrt(1 - threshold**2)]
+    differing = hashing.sketches(axes[:, :, 0]) ^ hashing.sketches(turned)
+    are_close = np.bitwise_count(differing.view(np.uint64)).sum(axis=1) <= hashing.max_distance
+    meet = np.any([~(differing & mask).any(axis=1) for mask in hashing.masks(n_vectors)], axis=0)
+    assert 0.94 < (are_close & meet).mean() < 0.975
+
+
+def test_a_threshold_of_one_links_only_parallel_vectors(spark):
+    rows = [(1, [3.0, 4.0]), (2, [6.0, 8.0]), (3, [3.0, 4.01])]
+    result = near_duplicate_vectors(_embeddings(spark, rows), Hashing(threshold=1))
+    assert sorted(result.collect()) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
