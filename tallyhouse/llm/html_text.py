@@ -10,6 +10,7 @@ furniture is removed first.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -26,6 +27,12 @@ _TEXT_TAGS = HEADINGS | {"", "blockquote", "dd", "dl", "dt", "li", "ol", "p", "p
 # Menus can make the body, and so the threshold, thinner than any stray line. A further part of the
 # article must therefore also have this share of the core's density sum.
 _LEAST_SHARE = 0.25
+# Usual titles of reader comments in English, German, French and Spanish, with or without a count.
+_COMMENTS_TITLE = re.compile(
+    r"(?:\d+ |reader |user )?(?:comments?|(?:leser)?kommentare?|commentaires?|comentarios?)"
+    r"(?: \(\d+\))?:?|\d+ (?:replies|responses)|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
 
 
 def extract_main_text(pages: DataFrame, *, html_column: str = "html") -> DataFrame:
@@ -46,7 +53,9 @@ def extract_main_text(pages: DataFrame, *, html_column: str = "html") -> DataFra
 
 def main_text(html: str) -> str:
     """The article's blocks in page order, one per line, with single spaces within a block."""
-    nodes = _without_surroundings(_without_furniture(read_nodes(html)))
+    nodes = read_nodes(html)
+    _mark_titled_comments(nodes)
+    nodes = _without_surroundings(_without_furniture(nodes))
     scores = _score(nodes)
     content = _content_roots(nodes, scores)
     for node in nodes:
@@ -82,6 +91,18 @@ class _Score:
         return chars / tags * math.log(plainness, base)
 
 
+def _mark_titled_comments(nodes: list[Node]) -> None:
+    """Outside an ``article``, a region that opens with the title of comments is furniture."""
+    for node in nodes:
+        title = node.parent
+        if not node.text or title.tag not in HEADINGS or title.tag == "h1":
+            continue
+        if _COMMENTS_TITLE.fullmatch(node.text) and (node.article or node).tag != "article":
+            while title.parent.parent and len(title.parent.children) == 1:
+                title = title.parent
+            title.parent.is_furniture |= title.parent.children[0] is title
+
+
 def _without_furniture(nodes: list[Node]) -> list[Node]:
     """Drop furniture, unless its name is only a remark on the layout around the article.
 

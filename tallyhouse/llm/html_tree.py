@@ -1,7 +1,7 @@
 """A forgiving reader that turns HTML into a tree of blocks, without the page's furniture.
 
 Inline markup leaves no trace except that links are counted. Elements that say, by their tag, role,
-class or id, that they are not content are marked as *furniture*.
+class, id or microdata, that they are not content are marked as *furniture*.
 """
 
 from __future__ import annotations
@@ -51,6 +51,13 @@ _FURNITURE_WORDS = _names(
     "navigation newsletter notice pagination popup promo related replies reply share sidebar "
     "signup social sponsor sponsored subscribe toolbar widget"
 )
+# Such a word is often joined to a place before it or a container after it, as in "topnavbox".
+_FURNITURE_NAME = re.compile(
+    rf"(?:bottom|left|main|right|side|site|sub|top)?({'|'.join(sorted(_FURNITURE_WORDS))})"
+    r"(?:area|bar|block|box|links|list|slot|wrap|wrapper)?"
+)
+# A class that gives an element's topic or state, such as "tag-social", does not say what it is.
+_REMARK = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -134,7 +141,10 @@ class _TreeBuilder:
                 self.end_block()
             return
         attributes = _attributes(attribute_text)
-        is_furniture = _is_furniture(tag, attributes, in_article=bool(self._current.article))
+        # Within a listing, classes such as "comment" are syntax highlighting.
+        is_highlighted = tag == "span" and (self._open_tags["pre"] or self._open_tags["code"])
+        in_article = bool(self._current.article)
+        is_furniture = not is_highlighted and _is_furniture(tag, attributes, in_article)
         hides = _is_hidden(attributes)
         if tag in _BLOCKS:
             self.end_block()
@@ -188,9 +198,15 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 
 
 def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
-    signs = {word.lower() for word in _NAME_WORD.findall(names)} & _FURNITURE_WORDS
-    signs |= {tag} & _FURNITURE_TAGS | {attributes.get("role")} & _FURNITURE_ROLES
-    if in_article:
-        signs.discard("header")  # It holds the article's title.
+    # A heading's id is an anchor made of its own words.
+    naming = ("class", "itemprop") if tag in HEADINGS else ("class", "itemprop", "id")
+    signs = {tag} & _FURNITURE_TAGS | {attributes.get("role")} & _FURNITURE_ROLES
+    signs.update(*(_furniture_words(attributes[name]) for name in naming if name in attributes))
+    if in_article or tag in HEADINGS:
+        signs.discard("header")  # It is, or holds, a title of the article.
     return bool(signs)
+
+
+def _furniture_words(names: str) -> set[str]:
+    words = map(str.lower, _NAME_WORD.findall(_REMARK.sub("", names)))
+    return {found[1] for found in map(_FURNITURE_NAME.fullmatch, words) if found}

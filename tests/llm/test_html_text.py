@@ -39,6 +39,13 @@ LAYOUTS = {
         <footer>Filed under weather</footer></article>""",
     "split by an advert": f"""<ul>{LINKS}</ul><div><h1>Flood</h1><div><p>{FIRST}</div>
         <div class="ad">Buy</div><div><h2>Later</h2><p>Yes.<p>{SECOND}</div></div>""",
+    "titled comments": f"""<div>{STORY}</div><div><h3>2 Comments</h3><div><p>{OPINION}</div>
+        <div><p>{OPINION}</div></div>""",
+    "wrapped comment title": f"""<main><div>{STORY}</div><section><div><h2>Kommentare (1)</h2></div>
+        <p>{OPINION}</section></main>""",
+    "comments as microdata": f'<div>{STORY}</div><div itemprop="comment"><p>{OPINION}</div>',
+    "joined names": f"""<div>{STORY}<ins class="adslot">Buy</ins></div>
+        <ol class="commentlist"><li>{OPINION}</ol><div id="leftsidebar">{OPINION}</div>""",
     "bare": STORY,
 }
 
@@ -67,6 +74,26 @@ def test_markup_is_read_as_a_browser_would(markup, text):
     assert main_text(f"<article>{markup}") == text
 
 
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        ('<h2 id="related-work">Related work</h2>', "Related work"),
+        ('<h2 class="section-header">Damage</h2>', "Damage"),
+        ('<pre>x = 1 <span class="token comment"># one</span></pre>', "x = 1 # one"),
+        ('<p class="tag-social category-ads has-comments">More rain.</p>', "More rain."),
+        ('<p class="commentary address">More rain.</p>', "More rain."),
+        ("<h2>Comments</h2><p>The mayor made none.</p>", "Comments\nThe mayor made none."),
+    ],
+)
+def test_parts_of_the_article_are_not_mistaken_for_furniture(markup, text):
+    assert main_text(f"<ul>{LINKS}</ul><div>{STORY}{markup}</div>") == f"{STORY_TEXT}\n{text}"
+
+
+def test_an_article_may_have_a_section_on_comments():
+    page = f"<article>{STORY}<section><h2>Comments</h2><p>None.</section></article>"
+    assert main_text(page) == f"{STORY_TEXT}\nComments\nNone."
+
+
 def test_a_page_of_furniture_has_no_text():
     assert main_text(f"<ul>{LINKS}</ul><footer>All rights reserved</footer>") == ""
 
