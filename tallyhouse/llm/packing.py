@@ -103,6 +103,23 @@ def pack(
         return Packing(scope.keep(result), n_sequences, lower_bound(lengths, counts, capacity))
 
 
+def join_sequences(placed: DataFrame) -> DataFrame:
+    """The training sequences made of pieces that ``cut_pieces`` cut and ``pack`` placed.
+
+    A row has the ``sequence_id``, its ``length``, its unpadded ``ids`` as little-endian 32-bit
+    integers, and ``piece_offsets``, where attention starts afresh. The capacity bounds a sequence's
+    pieces. Other columns are ignored, and no pieces make no sequences.
+    """
+    in_order = F.expr("array_sort(collect_list(struct(offset, ids))) AS pieces")
+    sequences = placed.groupBy("sequence_id").agg(F.sum("length").alias("length"), in_order)
+    return sequences.selectExpr(
+        "sequence_id",
+        "length",
+        "aggregate(pieces.ids, X'', (before, piece) -> concat(before, piece)) AS ids",
+        "pieces.offset AS piece_offsets",
+    )
+
+
 def best_fit(lengths: list[int], capacity: int) -> list[int]:
     """Put each length in the fullest bin that has room. A bin is named by its first item."""
     rooms: list[int] = []

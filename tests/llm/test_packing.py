@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm.packing import best_fit, cut_pieces, lower_bound, pack
+from tallyhouse.llm.packing import best_fit, cut_pieces, join_sequences, lower_bound, pack
 from tallyhouse.llm.queries import TRAINING_TOKENIZER, packed_pieces
 from tallyhouse.llm.tokenization import tokenizer_path
 from tallyhouse.sources.literal import literal_rows
@@ -95,3 +95,20 @@ def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
 
 def test_no_documents_make_no_sequences(spark):
     assert packed_pieces(documents(spark, [])).isEmpty()
+
+
+def test_the_sequences_give_every_document_back(spark):
+    corpus = documents(spark, enumerate(ODD_TEXTS))
+    pieces = cut_pieces(corpus, tokenizer_path(TRAINING_TOKENIZER), capacity=256, end_id=0)
+    packing = pack(pieces, 256)
+    sequences = {row.sequence_id: row for row in join_sequences(packing.pieces).collect()}
+    assert len(sequences) == packing.n_sequences
+    assert all(len(row.ids) == 4 * row.length <= 4 * 256 for row in sequences.values())
+
+    restored = [[] for _ in ODD_TEXTS]
+    for piece in packing.pieces.orderBy("doc_id", "piece").collect():
+        row = sequences[piece.sequence_id]
+        parts = np.split(np.frombuffer(row.ids, "<u4"), row.piece_offsets[1:])
+        restored[piece.doc_id] += parts[row.piece_offsets.index(piece.offset)].tolist()
+    assert restored == [[*ids, 0] for ids in library_ids(TRAINING_TOKENIZER, ODD_TEXTS)]
+    assert join_sequences(packing.pieces.limit(0)).isEmpty()
