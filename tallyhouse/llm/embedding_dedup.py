@@ -8,6 +8,10 @@ close and no earlier table has brought them together, which the sketches tell as
 goes just where it has candidates, to be compared in double precision. As every pair has one place,
 link counts add up without the pairs ever being written. Buckets are cut into tiles of bounded size,
 and equal vectors are compared once, whatever their number.
+
+A mass of near copies overfills a bucket of every table. Those within half the threshold's angle of
+their centre form a *crowd*: by the triangle inequality any two of them link, so one cosine each
+verifies all their pairs. Its members still meet every other vector in the tables.
 """
 
 from __future__ import annotations
@@ -17,10 +21,11 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Ragged, smallest_reachable
@@ -32,6 +37,8 @@ from tallyhouse.sources.scratch import materialize, materialize_counted
 _MIN_BITS, _MAX_BITS = 6, 31
 _PLANES = 256
 _SKETCH = [f"signs_{word}" for word in range(_PLANES // 64)]
+# Crowds are numbered from 1. Any further ones are compared pair by pair like all other vectors.
+_MAX_CROWDS, _SAMPLED_PER_BUCKET = 256, 16
 _TILE = ["bucket", "low", "high"]
 _PLACE = ["leader", "table", "lane", *_TILE]
 _IS_COMPARABLE = (
@@ -57,6 +64,15 @@ class Hashing:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
             raise ValueError("the threshold and the recall must lie between 0 and 1")
 
+    @property
+    def lane_vectors(self) -> int:
+        return 2 * self.bucket_vectors
+
+    @property
+    def crowd_cosine(self) -> float:
+        """The cosine of half the threshold's angle, with a margin for rounding."""
+        return math.sqrt((1 + self.threshold) / 2) + 1e-9
+
     @property
     def max_distance(self) -> int:
         """In how many signs candidates may differ. It uses a tenth of the permitted misses."""
@@ -134,13 +150,14 @@ def near_duplicate_vectors(
 
 def _search(vectors: DataFrame, hashing: Hashing, masks: np.ndarray) -> DataFrame:
     """Screen every tile by its sketches, then send it only the vectors that have candidates."""
-    sketched = _with_sketches(vectors, hashing)
+    sketched = _with_crowds(_with_sketches(vectors, hashing), hashing, masks)
     tiles = _tiles(sketched, hashing, masks)
     screen = partial(_screen_tile, hashing.max_distance, masks)
     places = map_groups(tiles, _TILE, screen, tiles.select(_PLACE).schema.toDDL())
     wanted = look_up(sketched, places, ["leader"], hot=NO_HOT_KEYS)
     compare = partial(_compare_tile, hashing.threshold, hashing.max_distance, masks)
-    return materialize(map_groups(wanted, _TILE, compare, "leader long, found long, root long"))
+    found = map_groups(wanted, _TILE, compare, "leader long, found long, root long")
+    return materialize(found.union(_crowd_links(sketched)))
 
 
 def _with_sketches(vectors: DataFrame, hashing: Hashing) -> DataFrame:
@@ -158,22 +175,91 @@ def _with_sketches(vectors: DataFrame, hashing: Hashing) -> DataFrame:
     return materialize(vectors.mapInArrow(add_sketches, schema))
 
 
-def _tiles(vectors: DataFrame, hashing: Hashing, masks: np.ndarray) -> DataFrame:
-    """Each vector's sketch once per table and tile."""
-    table = F.col("table")
+def _with_crowds(vectors: DataFrame, hashing: Hashing, masks: np.ndarray) -> DataFrame:
+    """Add each vector's ``crowd``: the first whose centre is close enough, or else 0."""
+    sample = _sample_overfull(vectors, hashing, masks)
+    centres = list(islice(_centres(sample, hashing), _MAX_CROWDS))
+    if not centres:
+        return vectors.withColumn("crowd", F.lit(0))
+
+    def crowd_of(batch: pa.Array) -> pa.Array:
+        crowds, lengths = np.zeros(len(batch), np.int32), batch.value_lengths().to_numpy()
+        centre_lengths = np.array([len(centre) for centre in centres])
+        for length in np.intersect1d(lengths, centre_lengths):
+            numbers, fits = np.flatnonzero(centre_lengths == length), lengths == length
+            cosines = _directions(batch.filter(fits)) @ np.array([centres[n] for n in numbers]).T
+            is_within = cosines >= hashing.crowd_cosine
+            crowds[fits] = np.where(is_within.any(axis=1), numbers[is_within.argmax(axis=1)] + 1, 0)
+        return pa.array(crowds)
+
+    return materialize(vectors.withColumn("crowd", F.arrow_udf(crowd_of, "int")("vector")))
+
+
+def _sample_overfull(vectors: DataFrame, hashing: Hashing, masks: np.ndarray) -> pa.Array:
+    """A few vectors from each of the first table's most overfull buckets, the fullest first."""
+    bucketed = vectors.withColumn("bucket", _bucket(masks[:1], F.lit(0)))
+    overfull = bucketed.groupBy("bucket").count().where(F.col("count") > hashing.lane_vectors)
+    fullest = F.broadcast(overfull.orderBy(F.desc("count"), "bucket").limit(_MAX_CROWDS))
+    is_drawn = f"pmod(xxhash64(leader), count) < {_SAMPLED_PER_BUCKET}"
+    drawn = bucketed.join(fullest, "bucket").where(is_drawn).orderBy(F.desc("count"), "leader")
+    sample = drawn.select("vector").limit(_MAX_CROWDS * _SAMPLED_PER_BUCKET)
+    return sample.toArrow()["vector"].combine_chunks()
+
+
+def _centres(sample: pa.Array, hashing: Hashing) -> Iterator[np.ndarray]:
+    """The mean direction of each group of sampled vectors that is tight enough to be a crowd."""
+    lengths = sample.value_lengths().to_numpy()
+    for length in dict.fromkeys(lengths):
+        left = _directions(sample.filter(lengths == length))
+        while len(left):
+            is_linked = np.append(True, left[1:] @ left[0] >= hashing.threshold)
+            group, left = left[is_linked], left[~is_linked]
+            centre = group.sum(axis=0)
+            centre /= np.linalg.norm(centre)
+            if np.count_nonzero(group @ centre >= hashing.crowd_cosine) > 2:
+                yield centre
+
+
+def _crowd_links(vectors: DataFrame) -> DataFrame:
+    """For each member of a crowd: how many rows the others stand for, and the first member."""
+    members = vectors.where("crowd > 0").select("leader", "copies", "crowd")
+    totals = F.sum("copies").alias("total"), F.min("leader").alias("root")
+    crowds = F.broadcast(members.groupBy("crowd").agg(*totals))  # At most _MAX_CROWDS rows.
+    return members.join(crowds, "crowd").selectExpr("leader", "total - copies AS found", "root")
+
+
+def _bucket(masks: np.ndarray, table: Column) -> Column:
     code = [
         F.col(word).bitwiseAND(F.lit(drawn)[table])
         for word, drawn in zip(_SKETCH, masks.T, strict=True)
     ]
+    return F.xxhash64("length", table, *code)
+
+
+def _tiles(vectors: DataFrame, hashing: Hashing, masks: np.ndarray) -> DataFrame:
+    """Each vector's sketch once per table and tile.
+
+    The ``main`` crowd of an overfull bucket has lanes of its own, which never meet each other. A
+    bucket that holds nothing but one crowd has no tiles.
+    """
     entries = vectors.withColumn("table", F.expr(f"explode(sequence(0, {len(masks) - 1}))"))
-    bucket = F.xxhash64("length", table, *code).alias("bucket")
-    entries = entries.select("leader", table, *_SKETCH, bucket)
-    lanes = F.ceil(F.count("*") / (2 * hashing.bucket_vectors)).alias("lanes")
-    crowded = entries.groupBy("bucket").agg(lanes).where("lanes > 1")
-    spread = look_up(entries, crowded, ["bucket"], "left").selectExpr(
+    bucket = _bucket(masks, F.col("table")).alias("bucket")
+    entries = entries.select("leader", "crowd", "table", *_SKETCH, bucket)
+    shares = entries.groupBy("bucket", "crowd").count()
+    largest = "max(struct(IF(crowd > 0, count, 0) AS size, nullif(crowd, 0) AS crowd)) AS largest"
+    sizes = shares.groupBy("bucket").agg(F.expr("sum(count) AS size"), F.expr(largest))
+    divided = sizes.where(f"size > {hashing.lane_vectors} OR size = largest.size").selectExpr(
+        "bucket",
+        "largest.crowd AS main",
+        f"ceil(largest.size / {hashing.lane_vectors}) AS main_lanes",
+        f"ceil((size - largest.size) / {hashing.lane_vectors}) AS lanes",
+    )
+    sized = look_up(entries, divided, ["bucket"], "left").fillna({"lanes": 1, "main_lanes": 0})
+    draw = "xxhash64(leader)"
+    spread = sized.where("lanes > 0").selectExpr(
         *entries.columns,
-        "pmod(xxhash64(leader), coalesce(lanes, 1)) AS lane",
-        "explode(sequence(0, coalesce(lanes, 1) - 1)) AS other",
+        f"IF(crowd = main, lanes + pmod({draw}, main_lanes), pmod({draw}, lanes)) AS lane",
+        "explode(sequence(0, lanes + IF(crowd = main, 0, main_lanes) - 1)) AS other",
     )
     tile = "least(lane, other) AS low", "greatest(lane, other) AS high"
     return spread.selectExpr(*entries.columns, "lane", *tile)
@@ -210,13 +296,14 @@ def _candidates(
     max_distance: int, masks: np.ndarray, tile: pa.RecordBatch
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The members of a tile's two lanes, and a matrix of the pairs that are candidates here."""
-    table, lane, low, high = numpy_columns(tile, "table", "lane", "low", "high")
+    table, lane, low, high, crowd = numpy_columns(tile, "table", "lane", "low", "high", "crowd")
     rows, columns = np.flatnonzero(lane == low), np.flatnonzero(lane == high)
     words = np.array(numpy_columns(tile, *_SKETCH)).view(np.uint64)
     distances = np.zeros((len(rows), len(columns)), np.uint16)
     for word in words:
         distances += np.bitwise_count(word[rows, None] ^ word[columns])
-    are_close = distances <= max_distance
+    are_in_one_crowd = (crowd[rows, None] == crowd[columns]) & (crowd[columns] > 0)
+    are_close = (distances <= max_distance) & ~are_in_one_crowd
     left, right = np.nonzero(np.triu(are_close, 1) if low[0] == high[0] else are_close)
 
     for mask in masks[: table[0]].view(np.uint64):
@@ -241,3 +328,8 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
     return np.ldexp(matrix, -exponents)
+
+
+def _directions(vectors: pa.Array) -> np.ndarray:
+    matrix = _matrix(vectors)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

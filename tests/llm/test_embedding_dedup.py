@@ -8,7 +8,9 @@ from math import inf, nan
 import numpy as np
 import pytest
 
+from tallyhouse.llm import embedding_dedup
 from tallyhouse.llm.embedding_dedup import Hashing, near_duplicate_vectors
+from tallyhouse.llm.workers import map_groups
 from tallyhouse.sources.literal import literal_rows
 from tests.llm.support import bag, smallest_linked, with_clashes
 
@@ -23,8 +25,17 @@ def _clusters(count, centres):
     vectors = random.normal(size=(centres, 32))[random.integers(centres, size=count)]
     vectors = (vectors + random.normal(0, 0.36, vectors.shape)).astype(np.float32)
     vectors[: count // 10] = vectors[-1]
+    return vectors.tolist(), _all_links(vectors)
+
+
+def _all_links(vectors):
     units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
-    return vectors.tolist(), (units @ units.T >= 0.9) & ~np.eye(count, dtype=bool)
+    return (units @ units.T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
+
+
+def _result_of(linked):
+    labels = smallest_linked(len(linked), lambda *pair: linked[pair])
+    return [(key, linked[key].sum(), label, key == label) for key, label in enumerate(labels)]
 
 
 def test_nearly_all_links_are_found_and_no_others(spark):
@@ -35,14 +46,40 @@ def test_nearly_all_links_are_found_and_no_others(spark):
     assert found[real < 100].sum() >= 0.99 * real[real < 100].sum() > 1000
 
 
-def test_crowded_buckets_are_tiled_without_counting_a_pair_twice(spark, as_if_large):
+def test_overfull_buckets_are_tiled_without_counting_a_pair_twice(spark, as_if_large):
     vectors, linked = _clusters(400, centres=3)
     hashing = Hashing(recall=1 - 1e-7, bucket_vectors=8)
     result = near_duplicate_vectors(_embeddings(spark, enumerate(vectors), "float"), hashing)
-    labels = smallest_linked(len(vectors), lambda *pair: linked[pair])
-    assert sorted(result.collect()) == [
-        (key, linked[key].sum(), label, key == label) for key, label in enumerate(labels)
-    ]
+    assert sorted(result.collect()) == _result_of(linked)
+
+
+def test_crowds_keep_their_links_with_stragglers_and_with_each_other(spark):
+    random = np.random.default_rng(2)
+    centres = np.pad([[1, 0], [0.89, np.sqrt(1 - 0.89**2)]], [(0, 0), (0, 30)])
+    spreads = random.choice([0.01, 0.035, 0.07], (500, 1), p=[0.8, 0.1, 0.1])
+    long = centres[random.integers(2, size=500)] + spreads * random.normal(size=(500, 32))
+    long[:40] = long[40:80]
+    short = 1 + random.normal(0, 0.02, (100, 5))
+    linked = np.zeros((600, 600), bool)
+    linked[:500, :500], linked[500:, 500:] = _all_links(long), _all_links(short)
+
+    embeddings = _embeddings(spark, enumerate(long.tolist() + short.tolist()))
+    result = near_duplicate_vectors(embeddings, Hashing(recall=1 - 1e-7, bucket_vectors=16))
+    assert sorted(result.collect()) == _result_of(linked)
+
+
+def test_a_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    compared = []
+
+    def counting_rows(tiles, *arguments):
+        compared.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "map_groups", counting_rows)
+    vectors = 1 + np.random.default_rng(3).normal(0, 0.05, (5000, 32))
+    result = near_duplicate_vectors(_embeddings(spark, enumerate(vectors.tolist())))
+    assert bag(result, "n_links", "component_id") == {(4999, 0): 5000}
+    assert compared == [0, 0]
 
 
 def test_odd_vectors_link_with_nothing_and_odd_ids_are_vectors(spark):
