@@ -1,4 +1,4 @@
-"""Classes of near-duplicate texts: an exact Jaccard join on word shingles.
+"""Classes and pairs of near-duplicate texts: an exact Jaccard join on word shingles.
 
 Links are found by T-occurrence search (``divide_skip``) in bounded *shards* of an inverted index.
 The steps here decide which documents have to meet in which shard, and none of them loses a link:
@@ -10,7 +10,8 @@ The steps here decide which documents have to meet in which shard, and none of t
    lives in a shard of its most popular prefix shingle, so near copies mostly live together, and
    each shard is searched for its own documents.
 4. A document then visits the other shards that hold its prefix shingles, unless its class already
-   accounts for them. A huge class of near copies therefore costs linear work.
+   accounts for them. A huge class of near copies therefore costs linear work, unless
+   ``similar_pairs`` is asked to list its links.
 
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit hashes.
 """
@@ -84,6 +85,19 @@ class Similarity:
         return overlap * (above + below) >= (size + other_size) * above
 
 
+@dataclass(frozen=True)
+class SimilarPairs:
+    """Every link of a corpus, with the copies of a shingle set folded into their smallest id.
+
+    ``members`` has each row's id, ``n_shingles``, ``representative_id`` and ``n_links``, the number
+    of other rows that it links with. ``pairs`` has each two linked representatives once, as
+    ``smaller_id``, ``larger_id`` and their ``jaccard`` similarity.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
 def similarity_classes(
     documents: DataFrame,
     similarity: Similarity = Similarity(),
@@ -119,13 +133,35 @@ def drop_near_duplicates(
     return keyed.join(dropped, "anti")
 
 
-def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    def whole_sets(batch: pa.RecordBatch) -> list[Values]:
-        return [batch["key"], similarity.sets(batch["text"]).to_lists()]
+def similar_pairs(
+    documents: DataFrame,
+    similarity: Similarity = Similarity(),
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> SimilarPairs:
+    """The links behind ``similarity_classes``, to audit a removal or to choose a threshold.
 
-    members, sociable = _screen(texts, similarity)
-    wanted = by_key(texts, sociable, "semi")
-    sets = materialize(map_texts(wanted, whole_sets, "key long, shingles array<long>"))
+    Odd rows and other columns are treated as there. The work is tiled, but it grows with the pairs
+    returned, so use the classes where only they matter.
+    """
+    with working_scope(documents.sparkSession) as scope:
+        keyed = Keyed(documents, id_column)
+        members, sets = _members_and_sets(keyed.texts(text_column), similarity)
+        pairs = _pairs(sets, similarity)
+
+        copies = members.groupBy("component").count()
+        ends = pairs.selectExpr("stack(2, src, dst, dst, src) AS (own, component)")
+        reached = copies.union(look_up(ends, copies, ["component"]).select("own", "count"))
+        totals = reached.groupBy("component").agg(F.expr("sum(count) - 1 AS n_links"))
+        members = look_up(members, totals, ["component"])
+        members = keyed.with_ids(members, {"key": id_column, "component": "representative_id"})
+        pairs = keyed.with_ids(pairs, {"src": "smaller_id", "dst": "larger_id"})
+        return SimilarPairs(scope.keep(members), scope.keep(pairs))
+
+
+def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    members, sets = _members_and_sets(texts, similarity)
     prefixes = _shared_prefixes(sets, similarity)
     homes = _homes(prefixes, similarity)
     at_home = components(_search_homes(sets, homes, similarity))
@@ -135,6 +171,28 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return relabel(relabel(members, "component", at_home), "component", abroad)
 
 
+def _pairs(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every link once. Each document is a class of its own here, and also visits its home."""
+    prefixes = _shared_prefixes(sets, similarity)
+    homes = _homes(prefixes, similarity).withColumn("component", F.col("key"))
+    visits = _visits(prefixes, homes, similarity)
+    tiles = _visited_tiles(sets, homes, visits.union(homes.select(visits.columns)), similarity)
+    columns = f"{_LINK_COLUMNS}, jaccard double"
+    found = map_groups(tiles, TILE, partial(_pairs_in_tile, similarity), columns)
+    return materialize(found.where("src != dst").distinct())
+
+
+def _members_and_sets(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Every document with its leader, and the whole sets of the leaders that may have links."""
+
+    def whole_sets(batch: pa.RecordBatch) -> list[Values]:
+        return [batch["key"], similarity.sets(batch["text"]).to_lists()]
+
+    members, sociable = _screen(texts, similarity)
+    wanted = by_key(texts, sociable, "semi")
+    return members, materialize(map_texts(wanted, whole_sets, "key long, shingles array<long>"))
+
+
 def _screen(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """Every document with its leader as ``component``, and the leaders that may have links."""
     with working_scope(texts.sparkSession) as scope:
@@ -260,8 +318,32 @@ def _search_visited(
         index = ShardIndex(members.take(~visitor), similarity.ratio)
         return link_classes(index, classes[~visitor], members.take(visitor), classes[visitor])
 
+    return map_groups(_visited_tiles(sets, homes, visits, similarity), TILE, search, _LINK_COLUMNS)
+
+
+def _visited_tiles(
+    sets: DataFrame, homes: DataFrame, visits: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The sets of each visited shard together with those of its visitors, in bounded tiles."""
     columns = "key", "component", "shard AS bucket", f"{_WEIGHT} AS weight"
     members = homes.selectExpr(*columns, "false AS visitor")
     members = members.union(visits.selectExpr(*columns, "true AS visitor"))
-    tiles = in_tiles(members, similarity.shard_shingles)
-    return map_groups(by_key(sets, tiles), TILE, search, _LINK_COLUMNS)
+    return by_key(sets, in_tiles(members, similarity.shard_shingles))
+
+
+def _pairs_in_tile(similarity: Similarity, tile: pa.RecordBatch) -> list[Values]:
+    """The smaller key, the larger key and the similarity of each linked visitor and resident."""
+    keys, visitor = numpy_columns(tile, "key", "visitor")
+    if visitor.all() or not visitor.any():
+        return [[], [], []]
+    members = Ragged.of_lists(tile["shingles"])
+    residents, resident_keys = members.take(~visitor), keys[~visitor]
+    index, everyone = ShardIndex(residents, similarity.ratio), np.ones(len(residents), bool)
+    found = []
+    for key, query in zip(keys[visitor], members.take(visitor), strict=True):
+        matches = np.concatenate(list(index.search(query, everyone)))
+        partners, others = residents.take(matches), resident_keys[matches]
+        shared = partners.where(np.isin(partners.values, query)).lengths
+        jaccard = shared / (len(query) + partners.lengths - shared)
+        found.append((np.minimum(key, others), np.maximum(key, others), jaccard))
+    return [np.concatenate(column) for column in zip(*found, strict=True)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -13,7 +14,12 @@ from hypothesis import strategies as st
 
 from tallyhouse.llm.arrays import Ragged
 from tallyhouse.llm.divide_skip import ShardIndex, merge_skip
-from tallyhouse.llm.jaccard_join import Similarity, drop_near_duplicates, similarity_classes
+from tallyhouse.llm.jaccard_join import (
+    Similarity,
+    drop_near_duplicates,
+    similar_pairs,
+    similarity_classes,
+)
 from tests.llm.support import ODD_TEXTS, bag, documents, edited, prose, shingles_of, smallest_linked
 
 
@@ -92,5 +98,34 @@ def test_one_row_of_each_class_stays_even_if_ids_repeat_or_are_null(spark):
     assert bag(drop_near_duplicates(documents(spark, rows))) == bag(documents(spark, kept))
 
 
-def test_an_empty_table_has_no_classes(spark):
+def test_pairs_and_link_counts_are_those_of_trying_every_pair(spark):
+    texts = [*_families(Random(5)), *ODD_TEXTS, *ODD_TEXTS, ODD_TEXTS[-1] + " more"]
+    sets = [shingles_of(text, 5) for text in texts]
+    firsts = [sets.index(own) if own else key for key, own in enumerate(sets)]
+    pairs, n_links = Counter(), Counter()
+    for one, other in combinations(range(len(sets)), 2):
+        shared = len(sets[one] & sets[other])
+        either = len(sets[one]) + len(sets[other]) - shared
+        if shared and 5 * shared >= 4 * either:
+            n_links.update((one, other))
+            if (firsts[one], firsts[other]) == (one, other):
+                pairs[one, other, shared / either] = 1
+
+    found = similar_pairs(documents(spark, enumerate(texts)), Similarity(shard_shingles=40_000))
+    assert bag(found.pairs) == pairs and len(pairs) > 1000
+    assert sorted(found.members.collect()) == [
+        (key, len(sets[key]), first, n_links[key]) for key, first in enumerate(firsts)
+    ]
+
+
+def test_rows_with_null_or_repeated_ids_count_as_links(spark):
+    rows = [(7, "a b c d"), (7, "a b c d"), (None, "a b c d e"), (8, None), (8, None)]
+    found = similar_pairs(documents(spark, rows), Similarity(width=1))
+    assert found.pairs.collect() == [(7, None, 0.8)]
+    assert bag(found.members) == {(7, 4, 7, 2): 2, (None, 5, None, 2): 1, (8, 0, 8, 0): 2}
+
+
+def test_an_empty_table_has_no_classes_and_no_pairs(spark):
     assert similarity_classes(documents(spark, [])).isEmpty()
+    found = similar_pairs(documents(spark, []))
+    assert found.members.isEmpty() and found.pairs.isEmpty()
