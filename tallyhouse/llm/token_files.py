@@ -8,13 +8,14 @@ written last, so a store that has it is complete.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.llm.tokenization import encode_documents, share_tokenizer
 from tallyhouse.llm.workers import arrow_schema, prepare_workers, slices
@@ -41,13 +42,14 @@ class Layout:
         if self.encoding not in _ENCODING_OPTIONS:
             raise ValueError(f"the encoding must be one of {', '.join(_ENCODING_OPTIONS)}")
 
-    def writer_options(self) -> dict[str, str]:
+    def writer_options(self, metadata_columns: Sequence[str] = ()) -> dict[str, str]:
         return {
             "parquet.block.size": str(self.row_group_bytes),
             "parquet.page.size": str(self.page_bytes),
             "parquet.page.row.count.limit": str(self.page_documents),
             "parquet.page.size.row.check.min": "1",
             "parquet.enable.dictionary": "false",
+            **{f"parquet.enable.dictionary#metadata.{name}": "true" for name in metadata_columns},
             **_ENCODING_OPTIONS[self.encoding],
         }
 
@@ -59,55 +61,64 @@ def write_tokens(
     *,
     end_id: int,
     layout: Layout = Layout(),
+    metadata_columns: Sequence[str] = (),
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> None:
     """Encode every whole text, append ``end_id``, and write a new store in order of integer ids.
 
     A null or empty text is just the end id. Null ids come first. Rows with the same id are all
-    written, in the order of their texts' hashes. Other columns are ignored, and no documents make
-    an empty store. An existing store is never overwritten.
+    written, in the order of their texts' hashes. ``metadata_columns`` are stored in one struct,
+    ``metadata``, where no name can clash. Other columns are ignored, and no documents make an empty
+    store. An existing store is never overwritten.
     """
     spark = documents.sparkSession
     prepare_workers(spark)
     definition = share_tokenizer(spark, tokenizer_file)
     schema = arrow_schema(_DOCUMENT_COLUMNS)
+    metadata = [F.struct(*metadata_columns).alias("metadata")] if metadata_columns else []
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
         for batch in batches:
+            has_more = "metadata" in batch.column_names
             for part in slices(batch["text"]):
                 ids = encode_documents(definition.value, batch["text"][part], end_id)
                 columns = [batch["doc_id"][part], written + ids.starts, ids.lengths, ids.to_lists()]
-                yield pa.record_batch(columns, schema=schema)
+                rows = pa.record_batch(columns, schema=schema)
+                yield rows.append_column("metadata", batch["metadata"][part]) if has_more else rows
                 written += len(ids.values)
 
     texts = documents.select(
         F.col(id_column).cast("long").alias("doc_id"),
         F.col(text_column).cast("string").alias("text"),
         F.spark_partition_id().alias("origin"),
+        *metadata,
     )
     # The partition of origin lets a mass of equal rows be split among shards.
     order = ["doc_id", F.xxhash64("text"), "origin"]
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    tokens = ordered.mapInArrow(encode_shard, _DOCUMENT_COLUMNS)
+    fields = [*StructType.fromDDL(_DOCUMENT_COLUMNS), *documents.select(metadata).schema]
+    tokens = ordered.mapInArrow(encode_shard, StructType(fields))
     writer = tokens.withColumn("shard", F.spark_partition_id()).write
-    writer.options(**layout.writer_options()).parquet(f"{path}/tokens")
+    writer.options(**layout.writer_options(metadata_columns)).parquet(f"{path}/tokens")
     _write_shard_starts(spark, path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """Each document's ``doc_id``, ``start`` in the stream of all ids, ``n_tokens`` and ``ids``.
 
-    Filters on ``doc_id`` reach the files, and ``ids`` is read only if it is selected.
+    ``metadata`` follows if the store has any. Filters on it or on ``doc_id`` reach the files, and
+    ``ids`` is read only if it is selected.
     """
     shards = spark.read.schema(_SHARD_COLUMNS).parquet(f"{path}/shards")  # One row per file.
     tokens = _stored_tokens(spark, path).join(F.broadcast(shards), "shard")
-    return tokens.selectExpr("doc_id", "shard_start + shard_offset AS start", "n_tokens", "ids")
+    placed = tokens.withColumnRenamed("shard_offset", "start")
+    return placed.withColumn("start", F.expr("shard_start + start")).drop("shard", "shard_start")
 
 
 def _stored_tokens(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(f"{_DOCUMENT_COLUMNS}, shard int").parquet(f"{path}/tokens")
+    return spark.read.parquet(f"{path}/tokens")
 
 
 def _write_shard_starts(spark: SparkSession, path: str) -> None:

@@ -124,6 +124,21 @@ def test_ids_come_back_in_order_from_indexed_files(spark, tmp_path, encoding, st
     assert any(stored_as in "".join(column.encodings) for column in columns)
 
 
+def test_metadata_is_stored_beside_the_ids_and_read_without_them(spark, tmp_path, capsys):
+    rows = documents(spark, [(3, "a b c", "web"), (1, "a", "books"), (2, None, None)])
+    store, tokenizer = str(tmp_path / "store"), tokenizer_path(TRAINING_TOKENIZER)
+    write_tokens(rows, store, tokenizer, end_id=2, metadata_columns=["source", "n_tokens"])
+    stored = read_tokens(spark, store)
+    assert sorted(stored.drop("ids").collect()) == [
+        (1, 0, 2, ("books", "n_tokens")),
+        (2, 2, 1, (None, "n_tokens")),
+        (3, 3, 4, ("web", "n_tokens")),
+    ]
+    stored.where("metadata.source = 'web'").select("n_tokens").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "EqualTo(metadata.source,web)" in plan and "ids:array" not in plan
+
+
 def test_an_empty_store_reads_back_and_is_not_overwritten(spark, tmp_path):
     arguments = documents(spark, []), str(tmp_path / "store"), tokenizer_path(TRAINING_TOKENIZER)
     write_tokens(*arguments, end_id=2)
