@@ -4,7 +4,7 @@ After Sun, Song and Liao, "DOM based content extraction via text density" (2011)
 is its characters per tag, lowered by its links. The subtree whose children's densities have the
 greatest sum is the core of the article. The lowest density on the path from there to the body is
 the threshold that other subtrees must reach to count as content too. What the page itself labels as
-furniture is removed first.
+furniture is removed first, and so is what has the shape of it (``html_boxes``).
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Ragged
+from tallyhouse.llm.html_boxes import RUNNING_TEXT_CHARS, find_boxes
 from tallyhouse.llm.html_tree import HEADINGS, Node, read_nodes
 from tallyhouse.llm.workers import text_function
 
@@ -56,6 +57,8 @@ def main_text(html: str) -> str:
     nodes = read_nodes(html)
     _mark_titled_comments(nodes)
     nodes = _without_surroundings(_without_furniture(nodes))
+    if boxes := find_boxes(nodes):
+        nodes = _pruned(nodes, lambda node: node in boxes)
     scores = _score(nodes)
     content = _content_roots(nodes, scores)
     for node in nodes:
@@ -182,8 +185,16 @@ def _content_roots(nodes: list[Node], scores: dict[Node, _Score]) -> set[Node]:
                 dense.append(child)
     roots = {_region(core, top) for core, top in outermost_with_core.items()}
     # Headings are too short to be dense, but those beside the path introduce the core.
-    above = [] if path[0].article else path[1:3]
-    return roots | {child for node in above for child in node.children if child.tag == "h1"}
+    above = [] if path[0].article else path[1:]
+    roots.update(child for node in above[:2] for child in node.children if child.tag == "h1")
+    return roots | {node for node in above[:-1] if _opens_article(node, scores)}
+
+
+def _opens_article(node: Node, scores: dict[Node, _Score]) -> bool:
+    """Whether a title and a paragraph are its children, so that a core below is only a section."""
+    paragraphs = (scores[child] for child in node.children if child.tag == "p")
+    has_lead = any(score.chars - score.link_chars >= RUNNING_TEXT_CHARS for score in paragraphs)
+    return has_lead and any(child.tag == "h1" for child in node.children)
 
 
 def _region(node: Node, top: Node) -> Node:

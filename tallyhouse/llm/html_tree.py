@@ -27,6 +27,7 @@ _BLOCKS = HEADINGS | _names(
     "figcaption figure footer form header hgroup hr legend li main menu nav ol p pre section "
     "summary table tbody td tfoot th thead tr ul"
 )
+_CONTROLS = _names("button form input select")
 _DOCUMENT_TAGS = _names("body head html")
 # For a start tag, the open elements that it ends if they are the innermost.
 _ENDS_BEFORE = {
@@ -89,6 +90,7 @@ class Node:
     link_chars: int = 0
     links: int = 0
     is_furniture: bool = False
+    has_control: bool = False
     article: Node | None = None
     children: list[Node] = field(default_factory=list)
 
@@ -136,6 +138,7 @@ class _TreeBuilder:
         self._pieces, self._link_chars, self._links = [], 0, 0
 
     def open(self, tag: str, attribute_text: str) -> None:
+        self._current.has_control |= tag in _CONTROLS
         if tag in _VOID:
             if tag in _BLOCKS:
                 self.end_block()

@@ -21,6 +21,7 @@ STORY = f"<h1>Flood</h1><p>{FIRST}</p><h2>Later</h2><p>Yes.</p><p>{SECOND}</p>"
 STORY_TEXT = f"Flood\n{FIRST}\nLater\nYes.\n{SECOND}"
 LINKS = "".join(f'<li><a href="/{number}">Section {number}</a>' for number in range(8))
 OPINION = "I disagree with all of this at great length. " * 40
+TAG_SOUP = "<p> </p> <a> </a> <li> <td> <div> </div> <nav> <h1> </h1> <input> x <"
 
 LAYOUTS = {
     "semantic": f"""<header>The Daily</header><nav><ul>{LINKS}</ul></nav><main><article>{STORY}
@@ -46,6 +47,12 @@ LAYOUTS = {
     "comments as microdata": f'<div>{STORY}</div><div itemprop="comment"><p>{OPINION}</div>',
     "joined names": f"""<div>{STORY}<ins class="adslot">Buy</ins></div>
         <ol class="commentlist"><li>{OPINION}</ol><div id="leftsidebar">{OPINION}</div>""",
+    "comments with bylines": f"<div>{STORY}</div>" + f"<div><b>Kim</b><p>{OPINION}</div>" * 2,
+    "comments with links": f"<div>{STORY}</div><ol>" + f"<li><p>{OPINION}<p><a>Answer</a>" * 3,
+    "teasers": f"<main><div>{STORY}</div>" + f"<div><h3><a>Drought</a></h3>{OPINION}</div>" * 2,
+    "unnamed notice": f"<div><p>{OPINION}</p><button>Agree</button></div><div>{STORY}</div>",
+    "lead apart from the rest": f"""<div><div><h1>Flood</h1><p>{FIRST}</div>
+        <div><h2>Later</h2><p>Yes.<p>{SECOND}</div></div><ul>{LINKS}</ul>""",
     "bare": STORY,
 }
 
@@ -94,6 +101,29 @@ def test_an_article_may_have_a_section_on_comments():
     assert main_text(page) == f"{STORY_TEXT}\nComments\nNone."
 
 
+@pytest.mark.parametrize("opening", [f"<div>{STORY}", f"<article><div>{STORY}</div>"])
+def test_an_interview_within_the_story_is_not_taken_for_comments(opening):
+    page = opening + f"<div><b>Mayor</b><p>{SECOND}</div>" * 2
+    assert main_text(page) == STORY_TEXT + f"\nMayor\n{SECOND}" * 2
+
+
+def test_a_menu_and_a_body_with_a_byline_are_no_row_of_comments():
+    head = f"<div><ul>{LINKS}</ul></div><div><h1>Flood</h1><p>{SECOND}</div>"
+    page = f"{head}<div><p>By Kim<p>{FIRST}</div><div><ul>{LINKS}</ul></div>"
+    assert main_text(page) == f"Flood\n{SECOND}\nBy Kim\n{FIRST}"
+
+
+def test_a_short_article_with_a_button_is_no_notice():
+    page = f"<div><h1>Flood</h1><p>{SECOND}</div><article><p>{FIRST}</p><button>Print</button>"
+    assert main_text(page) == f"Flood\n{SECOND}\n{FIRST}"
+
+
+def test_a_long_section_does_not_push_out_the_lead():
+    section = f"<p>{FIRST}" * 12
+    page = f"<ul>{LINKS}</ul><div><h1>Flood</h1><p>{SECOND}</p><section>{section}</section></div>"
+    assert main_text(page) == f"Flood\n{SECOND}" + f"\n{FIRST}" * 12
+
+
 def test_a_page_of_furniture_has_no_text():
     assert main_text(f"<ul>{LINKS}</ul><footer>All rights reserved</footer>") == ""
 
@@ -108,7 +138,7 @@ def test_text_deep_in_quotations_is_found_in_linear_time():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <a> </a> <li> <td> <div> </div> <nav> <h1> x <".split())))
+@given(st.lists(st.sampled_from([*TAG_SOUP.split(), FIRST])))
 def test_any_soup_of_tags_gives_trimmed_lines(pieces):
     text = main_text(" ".join(pieces))
     assert not text or all(line and line == line.strip() for line in text.split("\n"))
