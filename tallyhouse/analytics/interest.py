@@ -15,7 +15,7 @@ from tallyhouse.functions.dates import Period
 from tallyhouse.functions.money import or_zero, to_money, total
 from tallyhouse.ledger.accounts import account_timeline, with_version
 from tallyhouse.ledger.balances import typed_versions
-from tallyhouse.operators.intervals import Validity
+from tallyhouse.operators.intervals import Validity, daily_task_count
 from tallyhouse.tables import ACCRUALS
 
 DAYS_PER_YEAR = 365
@@ -23,13 +23,22 @@ DAYS_PER_YEAR = 365
 _TERM = Validity("start_date", "end_date")
 
 
+def gathered_by_account(rows: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
+    """Bring each account's rows together, in tasks that have room for all its days."""
+    return rows.repartition(daily_task_count(accounts, period), "account_rk")
+
+
 def account_accruals(
     balances: DataFrame, accounts: DataFrame, rates: DataFrame, period: Period
 ) -> DataFrame:
-    """What each daily balance earns at the rate of that day's ledger account."""
+    """What each daily balance earns at the rate of that day's ledger account.
+
+    Balances that come from spans ``gathered_by_account`` are neither shuffled nor sorted here.
+    """
     versions = typed_versions(accounts).withColumn("ledger_account", ledger_number(ledger_prefix()))
     timeline = account_timeline(versions, period, "ledger_account")
-    days = with_version(balances.where(period.holds("on_date")), timeline).selectExpr(
+    lookup = gathered_by_account(timeline, accounts, period).hint("shuffle_hash")
+    days = with_version(balances.where(period.holds("on_date")), lookup).selectExpr(
         "*", "'account' AS kind", "account_rk AS entity_rk", "balance_out AS base"
     )
     return _accrued(days.withColumn("paused", F.lit(False)), rates, "ledger_account", period)
@@ -74,5 +83,6 @@ def _accrued(days: DataFrame, rates: DataFrame, key: str, period: Period) -> Dat
     return (
         days.join(valid.groupBy(key, "on_date").agg(latest), [key, "on_date"], "left")
         .withColumns({"base": or_zero("base"), "interest": or_zero(earned)})
+        .withColumn("month_start", F.trunc("on_date", "month"))
         .select(*ACCRUALS.columns)
     )

@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Days, Period
 from tallyhouse.functions.money import total
-from tallyhouse.operators.intervals import Validity, reach_before
+from tallyhouse.operators.intervals import Validity, daily_task_count, reach_before
 from tallyhouse.operators.sets import union_all
 
 _EFFECTIVE = Validity("effective_from_date", "effective_to_date")
 _PAUSE = Validity("loan_holiday_start_date", "ends_on")
 # Among rows of one deal and date, the greatest by these columns in turn counts.
 _TERMS = ("deal_sum", "product_rk", "department_rk")
+# Up to this many days, shuffling a row per day costs about as much as gathering the versions.
+_FEW_DAYS = 4
 
 
 def distinct_holidays(holidays: DataFrame) -> DataFrame:
@@ -39,17 +41,31 @@ def distinct_holidays(holidays: DataFrame) -> DataFrame:
 
 
 def deals_in_force(deals: DataFrame, holidays: DataFrame, days: Days) -> DataFrame:
-    """One row per ``on_date`` and deal in force, with its terms and ``on_holiday``."""
-    paused = _PAUSE.per_day(_PAUSE.open_ended(distinct_holidays(holidays)), days).selectExpr(
-        "on_date", "deal_rk", "true AS paused"
-    )
-    stated = _EFFECTIVE.per_day(_EFFECTIVE.open_ended(deals.dropna(subset="deal_rk")), days).select(
-        "on_date", "deal_rk", F.struct(_EFFECTIVE.start, *_TERMS).alias("version")
-    )
+    """One row per ``on_date`` and deal in force, with its terms and ``on_holiday``.
+
+    Over more than a few days, a deal's versions and holidays are brought together before they are
+    spelled out by day, so the daily rows are never shuffled.
+    """
+    start, end = _EFFECTIVE.start, _EFFECTIVE.end
+    paused = distinct_holidays(holidays).selectExpr(
+        "deal_rk", f"{_PAUSE.start} AS {start}", f"{_PAUSE.end} AS {end}", "true AS paused"
+    )
+    stated = deals.dropna(subset="deal_rk").select(
+        "deal_rk", start, end, F.struct(start, *_TERMS).alias("version")
+    )
+    stretches = _EFFECTIVE.open_ended(union_all([stated, paused]))
+    latest = F.max("version").alias("version")
+    if len(days) > _FEW_DAYS:
+        stretches = (
+            _EFFECTIVE.clipped(stretches, days)
+            .groupBy("deal_rk", start, end, "paused")
+            .agg(latest)
+            .repartition(daily_task_count(deals, days), "deal_rk")
+        )
     return (
-        union_all([stated, paused])
-        .groupBy("on_date", "deal_rk")
-        .agg(F.max("version").alias("version"), F.expr("count(paused) > 0 AS on_holiday"))
+        _EFFECTIVE.per_day(stretches, days)
+        .groupBy("deal_rk", "on_date")
+        .agg(latest, F.expr("count(paused) > 0 AS on_holiday"))
         .where("version IS NOT NULL")
         .select("on_date", "deal_rk", "version.*", "on_holiday")
     )

@@ -7,6 +7,7 @@ from which a stopped run resumes.
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from tallyhouse.functions.dates import Days, Period
 from tallyhouse.ledger import balances
 from tallyhouse.ledger.turnover import account_turnover
 from tallyhouse.sources.run_log import RunLog
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Warehouse, in_slices
 from tallyhouse.tables import (
     ACCOUNTS,
     ACCRUALS,
@@ -131,12 +132,23 @@ def absorb_late_postings(
 
 
 def accrue_interest(warehouse: Warehouse, period: Period) -> None:
-    """Replace a period's daily interest on the stored balances and on the loans in force."""
+    """Replace a period's daily interest on the stored balances and on the loans in force.
+
+    The mart is stored by month, so a month that the period covers in part is rewritten with its
+    other days as they were.
+    """
+    months = {day.replace(day=1) for day in period}
+    partial = {month for month in months if not set(Period.month_of(month)) <= set(period)}
+    in_period = period.holds("on_date")
     with RunLog(warehouse, INTEREST_JOB) as log:
         of_accounts = map(warehouse.read, (BALANCES, ACCOUNTS, LEDGER_INTEREST))
         of_loans = map(warehouse.read, (DEALS, HOLIDAYS, PRODUCT_INTEREST))
         rows = account_accruals(*of_accounts, period).union(loan_accruals(*of_loans, period))
-        _replace_days(warehouse, ACCRUALS, rows, period, log, "interest")
+        kept = warehouse.read(ACCRUALS).where(in_slices(ACCRUALS, partial) & ~in_period)
+        warehouse.replace_slices(ACCRUALS, rows.union(kept), months, arranged=True)
+        stored = warehouse.read(ACCRUALS).where(in_slices(ACCRUALS, months) & in_period)
+        counts = stored.groupBy("on_date").count().collect()
+        _log_days(log, "interest", period, Counter({str(day): count for day, count in counts}))
 
 
 def find_opening_day(warehouse: Warehouse, period: Period, named: date | None = None) -> date:
@@ -169,7 +181,10 @@ def _replace_days(
     step: str,
     arranged: bool = False,
 ) -> None:
-    written = warehouse.replace_slices(mart, rows, days, arranged)
+    _log_days(log, step, days, warehouse.replace_slices(mart, rows, days, arranged))
+
+
+def _log_days(log: RunLog, step: str, days: Days, written: Counter[str]) -> None:
     for day in days:
         row_count = written[str(day)]
         log.record(step, f"Wrote {step} for {day}: {row_count} rows", day, row_count)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -13,6 +14,8 @@ from tallyhouse.functions.dates import Days, Period, day_literal
 
 # Up to this many days, testing each against an interval beats walking the interval.
 _FEW_DAYS = 64
+# A task can sort this many daily rows in about 300 MB of memory.
+_DAILY_ROWS_PER_TASK = 2_000_000
 
 
 def reach_before(end: Column | str, in_order: WindowSpec) -> Column:
@@ -20,6 +23,15 @@ def reach_before(end: Column | str, in_order: WindowSpec) -> Column:
     return F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
 
 
+def daily_task_count(versions: DataFrame, days: Days) -> int:
+    """How many tasks a row per version and day calls for. Runs a job that counts the versions.
+
+    Spark sizes tasks by their input, which says little if each row is yet to be repeated per day.
+    """
+    needed = math.ceil(versions.count() * len(days) / _DAILY_ROWS_PER_TASK)
+    return max(needed, versions.sparkSession.sparkContext.defaultParallelism)
+
+
 @dataclass(frozen=True)
 class Validity:
     """The two columns that bound a row's validity. A null in either makes it valid on no day."""

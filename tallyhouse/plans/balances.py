@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import balances
-from tallyhouse.analytics.interest import monthly_interest
+from tallyhouse.analytics.interest import gathered_by_account, monthly_interest
 from tallyhouse.functions.dates import Period
 from tallyhouse.jobs.daily_marts import accrue_interest
 from tallyhouse.ledger.balances import daily_balances
@@ -57,7 +57,9 @@ def balance_aging(spark: SparkSession, data_dir: str, period: Period = QUARTER)
 
 def interest_accrual(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
     """Each account's and loan's interest per month, from the written daily accruals."""
+    books = open_books(spark, data_dir, period)
+    spans = gathered_by_account(books.spans, books.accounts, period)
     with Sandbox(spark, data_dir) as warehouse:
-        warehouse.assume(BALANCES, daily_balances(open_books(spark, data_dir, period).spans))
+        warehouse.assume(BALANCES, daily_balances(spans))
         accrue_interest(warehouse, period)
         return monthly_interest(warehouse.read(ACCRUALS))

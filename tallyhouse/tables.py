@@ -275,7 +275,8 @@ BALANCES = Table(
     sliced_by="on_date",
 )
 
-# ``kind`` says whether ``entity_rk`` is an account or a loan deal.
+# ``kind`` says whether ``entity_rk`` is an account or a loan deal. Its days of a month are stored
+# side by side: they mostly repeat each other, so they compress well and add up before a shuffle.
 ACCRUALS = Table(
     "dm",
     "dm_interest_accrual_f",
@@ -283,13 +284,15 @@ ACCRUALS = Table(
         Field("on_date", "date"),
         Field("kind", "string"),
         Field("entity_rk", "bigint"),
+        Field("month_start", "date"),
         Field("base", MONEY),
         Field("annual_rate", RATE),
         Field("paused", "boolean"),
         Field("interest", MONEY),
     ),
     key=("on_date", "kind", "entity_rk"),
-    sliced_by="on_date",
+    sliced_by="month_start",
+    sorted_by=("entity_rk", "kind", "on_date"),
 )
 
 AMBIGUOUS_ACCOUNTS = Table(

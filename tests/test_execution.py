@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.ledger.balances import SPAN, daily_balances, next_day_balances
 from tallyhouse.ledger.history import history_mart
@@ -15,6 +16,7 @@ from tallyhouse.plans.inputs import checked_lines, open_books
 from tallyhouse.sources.dataset import read_table, read_tables
 from tallyhouse.sources.extracts import POSTING_EXTRACT
 from tallyhouse.tables import (
+    ACCRUALS,
     CHART,
     CURRENCY_NAMES,
     DEALS,
@@ -53,6 +55,27 @@ def test_daily_balances_are_spelled_out_after_the_last_shuffle(spark, awkward_di
     assert plan.index("Generate") < plan.index("Exchange")
 
 
+def test_daily_interest_is_written_and_totalled_without_shuffling_days(
+    spark, awkward_dir, explained, monkeypatch
+):
+    plans, insert = {}, DataFrameWriter.insertInto
+
+    def recording(writer, name, overwrite):
+        plans[name.partition(".")[2]] = explained(writer._df)
+        insert(writer, name, overwrite)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", recording)
+    monthly = balances.interest_accrual(spark, awkward_dir)
+    shuffled = re.findall(r"\) Exchange\nInput.*", plans[ACCRUALS.name])
+    dated = [columns for columns in shuffled if "on_date#" in columns]
+    assert dated
+    assert not re.search("(deal_rk|entity_rk|balance_out)#", " ".join(dated))
+
+    stored = spark.read.parquet(*monthly.inputFiles())
+    per_file = stored.select("kind", "entity_rk", "_metadata.file_path").distinct()
+    assert per_file.count() == monthly.count() < stored.count()
+
+
 def test_the_top_accounts_are_limited_before_their_shuffle(spark, awkward_dir, explained):
     plan = explained(postings.top_accounts_per_ledger(spark, awkward_dir))
     assert "row_number(), 10, Partial" in plan

@@ -162,6 +162,25 @@ def test_accruing_again_replaces_the_days(warehouse, awkward_dir):
     assert {kind for _, kind, *_, interest in once if interest} == {"account", "loan"}
 
 
+def test_accruing_parts_of_months_keeps_their_other_days(warehouse):
+    def accrue(period, amount, end):
+        deal = (1, "n", "name", amount, 1, 1, 1, "2017-01-01", 1, 1, "a", "2017-01-01", end)
+        warehouse.replace(tables.DEALS, frame_of(warehouse.spark, tables.DEALS, [deal]))
+        daily_marts.accrue_interest(warehouse, period)
+
+    rates = frame_of(warehouse.spark, tables.PRODUCT_INTEREST, [(1, "2017-01-01", None, "0.1")])
+    warehouse.replace(tables.PRODUCT_INTEREST, rates)
+    quarter, rerun = Period(JANUARY.first, MARCH.last), Period(date(2018, 1, 30), date(2018, 3, 2))
+    accrue(quarter, 3650, None)
+    accrue(rerun, 7300, "2018-01-30")
+
+    stored = warehouse.read(tables.ACCRUALS).select("on_date", "interest").collect()
+    untouched = [(day, 1) for day in quarter if day not in rerun]
+    assert sorted(stored) == sorted([*untouched, (rerun.first, 2)])
+    logged = read_log(warehouse, daily_marts.INTEREST_JOB).select("on_date", "row_count").collect()
+    assert sorted(logged) == [(day, int(day == rerun.first)) for day in rerun]
+
+
 def test_an_import_appends_again_and_a_mended_file_clears_its_rejects(warehouse, tmp_path):
     path = tmp_path / "names.csv"
     path.write_text("any header\n810,RUR,1.1.2000,,extra\n840,USD\n")
